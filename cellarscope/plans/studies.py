@@ -9,6 +9,8 @@ Both studies write these tables:
 - ``components``: the top three principal components of the unscaled features.
 - ``clustered``: every other line with its fields, raw and scaled vector and cluster.
 - ``points_3d`` and ``points_2d``: component scores with cluster and grade band.
+
+The fitted model is saved in the same folder, for ``load_model``.
 """
 
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ from cellarscope.operators.profile import count_grades
 from cellarscope.operators.scaling import RobustScaler, fit_robust_scaler
 from cellarscope.operators.silhouette import with_silhouettes
 from cellarscope.plans.evaluation import grade_by_cluster
-from cellarscope.plans.maintenance import export_clusters
+from cellarscope.plans.maintenance import export_clusters, save_model
 from cellarscope.plans.presets import Preset
 from cellarscope.plans.views import component_points, raw_points
 from cellarscope.runtime import cached, concurrently, new_run_folder, small_table
@@ -127,6 +129,7 @@ def _cluster_exports(input_path: str, output: OutputFolder, preset: Preset) -> _
         (scaler, fit, clustered), components, _ = concurrently(
             spark, cluster, lambda: fit_components(kept, features), lambda: output.write_all(profile)
         )
+    save_model(spark, fit.model, output.path)
     views = {
         "scaler": small_table(spark, zip(features, scaler.ranges), "feature string, iqr double"),
         "centers": fit.centers_table(spark),
