@@ -35,7 +35,7 @@ class PointBlocks:
 
     def __init__(self, df: DataFrame, features: Features):
         self.features = features
-        self.frame = df.select(vector(features)).mapInArrow(_pack, _BLOCK_SCHEMA)
+        self.frame = df.select(vector(features).alias("point")).mapInArrow(_pack, _BLOCK_SCHEMA)
 
     def map(self, emit: Callable[[np.ndarray], Iterable[dict]], schema: str) -> DataFrame:
         """A table of the few rows, given as dicts, that ``emit`` makes of each block."""

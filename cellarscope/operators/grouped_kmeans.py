@@ -106,6 +106,8 @@ def _step(assigned: DataFrame, features: Sequence[str], key: str, k: int) -> Dat
         F.array(*map(F.avg, columns)).alias("mean"),
         F.array(*[F.max_by(column, "sq_distance") for column in columns]).alias("farthest"),
     )
+    # At cost 0 a centre lies on all its rows, and averaging them could only blur it.
+    clusters = clusters.withColumn("mean", F.expr("if(cost = 0, center, mean)"))
     moves = F.zip_with("center", "mean", lambda old, new: (new - old) * (new - old))
     gain = F.sum(F.col("n") * F.aggregate(moves, F.lit(0.0), lambda total, move: total + move))
     groups = clusters.groupBy(key).agg(

@@ -11,6 +11,7 @@ from tests.support.lab import Lab
 from tests.support.made_up import BUILDERS
 
 DEFAULT_TABLES = ("sf0.001", "awkward")
+WITHOUT_SPREAD = ("all_equal", "one_row", "no_rows")
 
 
 def pytest_addoption(parser):
@@ -25,6 +26,8 @@ def pytest_generate_tests(metafunc):
     if "lab" in metafunc.fixturenames:
         extra = [name for mark in metafunc.definition.iter_markers("also_on") for name in mark.args]
         chosen = metafunc.config.getoption("tables", None) or [*DEFAULT_TABLES, *extra]
+        if metafunc.definition.get_closest_marker("needs_spread"):
+            chosen = [name for name in chosen if name not in WITHOUT_SPREAD]
         metafunc.parametrize("lab", chosen, indirect=True)
 
 
