@@ -11,7 +11,7 @@ from cellarscope.functions.sql_text import number, quoted
 Features = Sequence[str] | str
 
 # Formulas with more terms than this outgrow the JVM's compiler, and run faster on Arrow batches.
-MAX_FORMULA_TERMS = 128
+MAX_FORMULA_TERMS = 96
 
 
 def fits_formula(features: Features, vectors: int) -> bool:
@@ -55,8 +55,11 @@ def smallest(columns: Sequence[str]) -> Column:
 
 
 def label_of_smallest(columns: Mapping[int, str]) -> Column:
-    """The label of the column with the smallest value; ties go to the lowest label."""
+    """The label of the column with the smallest value; ties go to the lowest label.
+
+    It is never null, so a join on it adds no null test that would repeat the formulas behind it.
+    """
     names = {label: quoted(columns[label]) for label in sorted(columns)}
     least = f"least({', '.join(names.values())}, NULL)"
     branches = " ".join(f"WHEN {name} THEN {label}" for label, name in names.items())
-    return F.expr(f"CASE {least} {branches} END")
+    return F.expr(f"CASE {least} {branches} ELSE {min(names)} END")

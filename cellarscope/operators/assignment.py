@@ -84,9 +84,12 @@ class ClusterModel:
 
     def with_distances(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add a column with the squared distance to each centre, and return their names too."""
-        raw = [F.expr(f"double({quoted(name)})") for name in self.features]
-        values = self.scaler.columns() if self.scaler else raw
-        position = {f"_coordinate_{index}": value for index, value in enumerate(values)}
+        values = self.scaler.formulas() if self.scaler else map(quoted, self.features)
+        # Coordinates that cannot be null spare every term its null checks, which halves the code.
+        position = {
+            f"_coordinate_{index}": F.expr(f"coalesce({value}, 0D)")
+            for index, value in enumerate(values)
+        }
         distances = {
             f"_distance_{cluster}": squared_distance(list(position), center)
             for cluster, center in enumerate(self.centers)
@@ -109,10 +112,8 @@ class ClusterModel:
     def _nearest_by_batch(self, vectors: Column) -> Column:
         @F.arrow_udf("cluster int, sq_distance double")
         def nearest_center(batch: pa.Array) -> pa.Array:
-            labels, distances = self.nearest(as_points(batch).astype(float))
-            return pa.StructArray.from_arrays(
-                [labels.astype(np.int32), distances], ["cluster", "sq_distance"]
-            )
+            found = self.nearest(as_points(batch).astype(float))
+            return pa.StructArray.from_arrays(found, ["cluster", "sq_distance"])
 
         return nearest_center(vectors)
 

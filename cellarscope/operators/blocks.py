@@ -6,19 +6,22 @@ many models at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import Features, vector
 from cellarscope.runtime import cached
 
-_BLOCK_SCHEMA = "rows bigint, dtype string, data binary"
+_BLOCK_SCHEMA = "part bigint, rows bigint, dtype string, data binary"
+
+# Up to this many tasks hand in their subtotals directly, which saves every pass a stage.
+MAX_UNSHUFFLED_SUBTOTALS = 32
 
 
 @dataclass(frozen=True)
@@ -30,12 +33,18 @@ class Spread:
     variance: np.ndarray
 
 
+@dataclass
 class PointBlocks:
     """A DataFrame whose rows are blocks of points. Tasks see a block as an (n, d) double array."""
 
-    def __init__(self, df: DataFrame, features: Features):
-        self.features = features
-        self.frame = df.select(vector(features).alias("point")).mapInArrow(_pack, _BLOCK_SCHEMA)
+    frame: DataFrame
+    features: Features
+    few_partitions: bool = False
+
+    def parts(self) -> list[tuple[int, "PointBlocks"]]:
+        """The blocks of each part that the rows were packed by, in ascending order."""
+        parts = sorted(part for (part,) in self.frame.select("part").distinct().collect())
+        return [(part, replace(self, frame=self.frame.where(f"part = {part}"))) for part in parts]
 
     def map(self, emit: Callable[[np.ndarray], Iterable[dict]], schema: str) -> DataFrame:
         """A table of the few rows, given as dicts, that ``emit`` makes of each block."""
@@ -59,10 +68,12 @@ class PointBlocks:
                 yield pa.record_batch({"cell": np.arange(cells.size), "value": cells.ravel()})
 
         subtotals = self.frame.mapInArrow(subtotal, "cell bigint, value double")
-        totals = dict(subtotals.groupBy("cell").agg(F.sum("value")).collect())
-        if not totals:
+        if not self.few_partitions:
+            subtotals = subtotals.groupBy("cell").agg(F.sum("value").alias("value"))
+        cells, values = subtotals.toArrow().columns
+        if not len(cells):
             return np.zeros(np.maximum(shape, 0))
-        return np.array([totals[cell] for cell in range(len(totals))]).reshape(shape)
+        return np.bincount(cells, values).reshape(shape)
 
     @cached_property
     def spread(self) -> Spread:
@@ -73,12 +84,34 @@ class PointBlocks:
         return Spread(int(counts.max(initial=0)), mean, np.abs(mean_square - mean**2) + rounding)
 
 
+def pack(df: DataFrame, features: Features, part: Column | None = None) -> PointBlocks:
+    """The features of ``df``, which must be finite, as blocks for a single pass.
+
+    Args:
+        part: An integer of few values, by which each partition is sorted. No block mixes parts.
+    """
+    parts = [] if part is None else [part.alias("part")]
+    rows = df.select(vector(features).alias("point"), *parts)
+    return PointBlocks(rows.mapInArrow(_pack, _BLOCK_SCHEMA), features)
+
+
 @contextmanager
-def point_blocks(df: DataFrame, features: Features) -> Iterator[PointBlocks]:
-    """The features of ``df``, which must be finite, as blocks cached within a ``with`` block."""
-    blocks = PointBlocks(df, features)
-    with cached(blocks.frame):
-        yield blocks
+def point_blocks(
+    df: DataFrame, features: Features, part: Column | None = None, use_all_cores: bool = False
+) -> Iterator[PointBlocks]:
+    """Like :func:`pack`, but cached within a ``with`` block.
+
+    Args:
+        use_all_cores: Deal out the blocks if they lie in fewer partitions than there are cores.
+            That pays when every pass serves many models.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    with ExitStack() as caches:
+        frame = caches.enter_context(cached(pack(df, features, part).frame))
+        partitions = frame.rdd.getNumPartitions()
+        if use_all_cores and partitions < cores:
+            frame, partitions = caches.enter_context(cached(frame.repartition(cores))), cores
+        yield PointBlocks(frame, features, partitions <= MAX_UNSHUFFLED_SUBTOTALS)
 
 
 def as_points(vectors: pa.Array) -> np.ndarray:
@@ -89,14 +122,17 @@ def as_points(vectors: pa.Array) -> np.ndarray:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = as_points(batch.column(0))
-        block = {"rows": len(points), "dtype": points.dtype.str, "data": points.tobytes("F")}
-        yield pa.RecordBatch.from_pylist([block])
+        parts, starts = np.unique(batch["part"] if batch.num_columns > 1 else 0, return_index=True)
+        blocks = [
+            {"part": part, "rows": len(run), "dtype": run.dtype.str, "data": run.tobytes("F")}
+            for part, run in zip(parts.tolist(), np.split(as_points(batch["point"]), starts[1:]))
+        ]
+        yield pa.RecordBatch.from_pylist(blocks)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        for rows, dtype, data in zip(*batch.columns):
+        for rows, dtype, data in zip(batch["rows"], batch["dtype"], batch["data"]):
             values = np.frombuffer(data.as_buffer(), dtype.as_py())
             yield values.reshape(rows.as_py(), -1, order="F").astype(float)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import Features, fits_formula, vector
 from cellarscope.functions.sql_text import number, quoted
-from cellarscope.operators.blocks import PointBlocks
+from cellarscope.operators.blocks import pack
 from cellarscope.operators.scaling import RobustScaler
 from cellarscope.runtime import small_table
 
@@ -53,7 +53,7 @@ def covariance(df: DataFrame, features: Features) -> Covariance:
     whose spread is tiny beside its mean, and makes the variance of a constant exactly 0.
     """
     origin = _origin(df, features)
-    if fits_formula(features, len(features)):
+    if fits_formula(features, len(origin) // 2 + 2):
         offsets = as_offsets(df, features, [number(value) for value in origin])
         sums = np.array(offsets.agg(product_sums(features)).first()[0], dtype=float)
     else:
@@ -102,4 +102,4 @@ def _product_sums_by_block(df: DataFrame, features: Features, origin: np.ndarray
         factors = np.column_stack([np.ones(len(points)), points - origin])
         return (factors.T @ factors)[triangle]
 
-    return PointBlocks(df, features).total(summarize, triangle[0].shape)
+    return pack(df, features).total(summarize, triangle[0].shape)

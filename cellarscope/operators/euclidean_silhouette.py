@@ -6,8 +6,8 @@ distances, and are sampled with higher odds. A large cluster needs little precis
 rows each meet one of several thinner panels of the sample, whose errors cancel in the mean.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.geometry import squared_distance, vector
 from cellarscope.operators.blocks import as_points
 from cellarscope.operators.ranking import uniform_draw
-from cellarscope.operators.silhouette import MAX_CLUSTERS, cluster_moments
+from cellarscope.operators.silhouette import MAX_CLUSTERS, cluster_moments, contrast
 from cellarscope.runtime import collect_bounded
 
 # At this expected sample size per cluster, the standard error of a mean silhouette is about 0.003.
@@ -26,28 +26,6 @@ _MAX_PANELS = 32
 _MIN_ROWS_PER_PANEL = 256
 
 
-@dataclass(frozen=True, eq=False)
-class _ClusterSample:
-    """The sampled rows of a cluster of ``n`` rows: those whose ``draw`` is below their ``odds``."""
-
-    n: int
-    mean: np.ndarray
-    points: np.ndarray
-    odds: np.ndarray
-    draws: np.ndarray
-
-    def mean_distances(self, points: np.ndarray, panel: int, panels: int) -> np.ndarray:
-        """Each point's mean distance to the cluster's rows, as one of the panels estimates it."""
-        # A row is in a panel with the chance odds / panels, so the remotest are in all of them.
-        chosen = (np.arange(len(self.odds)) - panel) % panels + self.draws < self.odds
-        weights = 1 / np.minimum(1.0, self.odds[chosen] / panels)
-        left, right = points - self.mean, self.points[chosen] - self.mean
-        squares = left @ (-2 * right.T)
-        squares += np.square(left).sum(axis=1)[:, None]
-        squares += np.square(right).sum(axis=1)
-        return np.sqrt(np.abs(squares, out=squares), out=squares) @ weights / weights.sum()
-
-
 def estimate_silhouettes(
     df: DataFrame, features: Sequence[str], row_id: str, seed: int = 1
 ) -> DataFrame:
@@ -60,23 +38,27 @@ def estimate_silhouettes(
     moments = collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters")
     score = F.lit(None).cast("double")
     if len(moments) > 1:
-        samples = _draw_samples(df, features, moments, uniform_draw(row_id, seed))
-        shared = df.sparkSession.sparkContext.broadcast(samples)
+        sizes = {row.cluster: row.n for row in moments}
+        drawn = _draw_sample(df, features, moments, uniform_draw(row_id, seed))
+        sample = df.sparkSession.sparkContext.broadcast(drawn)
 
         @F.arrow_udf("double")
-        def silhouette(points: pa.Array, clusters: pa.Array, lots: pa.Array) -> pa.Array:
-            rows = as_points(points), clusters.to_numpy(), lots.to_numpy()
-            clusters = {key: _ClusterSample(**fields) for key, fields in shared.value.items()}
-            return pa.array(_score_rows(*rows, clusters))
+        def silhouette(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            scorer = _Scorer(sample.value, sizes)
+            for points, clusters, lots in batches:
+                yield pa.array(scorer.score(as_points(points), clusters.to_numpy(), lots.to_numpy()))
 
         score = silhouette(vector(features), "cluster", uniform_draw(row_id, seed + 1))
     return df.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(score).alias("silhouette"))
 
 
-def _draw_samples(
+def _draw_sample(
     df: DataFrame, features: Sequence[str], moments: Sequence[Row], draw: Column
-) -> dict[int, dict]:
-    """The fields of a sample per cluster. Its odds add up to ``SAMPLE_ROWS`` at any table size."""
+) -> pa.Table:
+    """The rows whose ``draw`` is below their ``odds``.
+
+    The odds of a cluster add up to ``SAMPLE_ROWS``, which bounds the sample at any table size.
+    """
     odds = []
     for row in moments:
         remoteness = squared_distance(features, row.mean) / row.spread if row.spread else F.lit(1.0)
@@ -90,33 +72,52 @@ def _draw_samples(
     )
     # The generator keeps the filter from being pushed down, which would repeat every formula.
     candidates = df.select(F.inline(F.array(candidate)))
-    drawn = candidates.where("draw < odds").toArrow().sort_by("draw")
-    samples = {}
-    for row in moments:
-        members = drawn.filter(drawn["cluster"].to_numpy() == row.cluster)
-        samples[row.cluster] = {
-            "n": row.n,
-            "mean": np.array(row.mean),
-            "points": as_points(members["point"].combine_chunks()),
-            "odds": members["odds"].to_numpy(),
-            "draws": members["draw"].to_numpy(),
-        }
-    return samples
-
-
-def _score_rows(
-    points: np.ndarray, labels: np.ndarray, lots: np.ndarray, samples: dict[int, _ClusterSample]
-) -> np.ndarray:
-    scores = np.zeros(len(points))
-    for cluster, own in samples.items():
-        if own.n == 1:
-            continue
-        others = [sample for sample in samples.values() if sample is not own]
-        panels = int(np.clip(own.n // _MIN_ROWS_PER_PANEL, 1, _MAX_PANELS))
-        panel_of_row = np.where(labels == cluster, (lots * panels).astype(int), -1)
-        for panel in range(panels):
-            rows = np.flatnonzero(panel_of_row == panel)
-            a = own.mean_distances(points[rows], panel, panels) * own.n / (own.n - 1)
-            b = np.min([other.mean_distances(points[rows], panel, panels) for other in others], 0)
-            scores[rows] = np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b)
-    return scores
+    return candidates.where("draw < odds").toArrow().sort_by("draw")
+
+
+class _Scorer:
+    """Scores the rows of one task against the panels of a sample."""
+
+    def __init__(self, sample: pa.Table, sizes: dict[int, int]):
+        self._sizes = sizes
+        self._points = as_points(sample["point"].combine_chunks()).astype(float)
+        self._clusters, self._odds, self._draws = (
+            sample[name].to_numpy() for name in ("cluster", "odds", "draw")
+        )
+        self._panel = cache(self._make_panel)
+
+    def score(self, points: np.ndarray, clusters: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The silhouettes of rows, each by the panel that its lot in [0, 1) picks."""
+        scores = np.zeros(len(points))
+        for own, size in self._sizes.items():
+            members = np.flatnonzero((clusters == own) & (size > 1))
+            panels = min(max(size // _MIN_ROWS_PER_PANEL, 1), _MAX_PANELS)
+            picks = (lots[members] * panels).astype(int)
+            for panel in np.unique(picks):
+                rows = members[picks == panel]
+                reach = {
+                    cluster: self._mean_distances(points[rows], cluster, panel, panels)
+                    for cluster in self._sizes
+                }
+                to_own = reach.pop(own) * size / (size - 1)
+                scores[rows] = contrast(to_own, np.min(list(reach.values()), axis=0))
+        return scores
+
+    def _mean_distances(self, points: np.ndarray, *panel: int) -> np.ndarray:
+        origin, factors, weights = self._panel(*panel)
+        offsets = points - origin
+        terms = np.column_stack([offsets, np.square(offsets).sum(axis=1), np.ones(len(points))])
+        squares = terms @ factors
+        return np.sqrt(np.abs(squares, out=squares), out=squares) @ weights
+
+    def _make_panel(self, cluster: int, panel: int, panels: int) -> tuple[np.ndarray, ...]:
+        """An origin, the matrix that turns (x, x.x, 1) into squared distances, and the weights."""
+        # A row is in a panel with the chance odds / panels, so the remotest are in all of them.
+        members = np.flatnonzero(self._clusters == cluster)
+        turn = (np.arange(len(members)) - panel) % panels
+        chosen = members[turn + self._draws[members] < self._odds[members]]
+        weights = 1 / np.minimum(1.0, self._odds[chosen] / panels)
+        origin = np.median(self._points[chosen], axis=0)
+        offsets = self._points[chosen] - origin
+        factors = np.vstack([-2 * offsets.T, np.ones(len(chosen)), np.square(offsets).sum(axis=1)])
+        return origin, factors, weights / weights.sum()

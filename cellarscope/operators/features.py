@@ -27,7 +27,8 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
 
 def with_vectors(df: DataFrame, scaler: RobustScaler) -> DataFrame:
     """Add a scaler's features as the vectors ``features`` and ``scaled_features``."""
-    return assemble(df, scaler.features).withColumn("scaled_features", F.array(*scaler.columns()))
+    scaled = F.array(*map(F.expr, scaler.formulas()))
+    return assemble(df, scaler.features).withColumn("scaled_features", scaled)
 
 
 def vector_elements(df: DataFrame, features: Sequence[str], column: str = "features") -> DataFrame:

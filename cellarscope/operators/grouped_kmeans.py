@@ -69,7 +69,7 @@ def assign_per_group(
 def _fit_in_tasks(df: DataFrame, features: Sequence[str], key: str, k: int, seed: int) -> DataFrame:
     def fit(group: pa.Table) -> pa.Table:
         points = as_points(group["point"].combine_chunks()).astype(float)
-        centers = fit_in_memory(points, np.ones(len(points)), k, seed)
+        centers = fit_in_memory(points, np.ones(len(points)), k, seed, 1, MIN_GAIN)
         return pa.table(
             {key: group[key][:1], "n_total": [len(points)], "centers": [centers.tolist()]}
         )

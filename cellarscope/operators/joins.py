@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from cellarscope.runtime import checkpoint
 
-# The sides joined here have rows of at most a few hundred bytes, so this is tens of megabytes.
+# Either limit amounts to tens of megabytes: a group's row has at most a few hundred bytes.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it has few enough rows. It should be cheap to count."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def without_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose numeric key is not in ``other``, a table that is cheap to count.
+
+    While those keys are few enough to broadcast, ``df`` is not shuffled.
+    """
+    keys = other.select(key)
+    return df.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, key, "anti")
 
 
 def join_null_safe(

@@ -2,8 +2,7 @@
 
 import numpy as np
 
-_LOCAL_ITERATIONS = 100
-_LOCAL_MIN_GAIN = 1e-5
+_MAX_ITERATIONS = 100
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -16,20 +15,30 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return distances
 
 
+def smallest_rows(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column, the first row that holds its smallest value, and that value."""
+    least = distances.min(axis=0)
+    # Counting the rows before the smallest is several times faster than argmin across rows.
+    rows, searching = np.zeros(len(least), np.int32), np.ones(len(least), bool)
+    for row in distances[:-1]:
+        searching &= row > least
+        rows += searching
+    return rows, least
+
+
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the lower one on ties, and its squared distance to it."""
-    distances = squared_distances(points, centers)
-    return distances.argmin(axis=0), distances.min(axis=0)
+    return smallest_rows(squared_distances(points, centers))
 
 
-def sums_by_label(labels: np.ndarray, columns, k: int) -> np.ndarray:
-    """For each of k labels, a row with its count and its sum of every column."""
-    sums = [np.bincount(labels, column, k) for column in columns]
-    return np.column_stack([np.bincount(labels, minlength=k), *sums])
+def sums_by_label(labels: np.ndarray, k: int, *values: np.ndarray) -> np.ndarray:
+    """For each label below k, a row with its count and its sums of the given columns or points."""
+    members = (labels == np.arange(k, dtype=labels.dtype)[:, None]).astype(float)
+    return np.column_stack([members.sum(axis=1), *(members @ part for part in values)])
 
 
 def fit_in_memory(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int = 1
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int, min_gain: float
 ) -> np.ndarray:
     """The best of some weighted K-means++ fits: k centres, unless distinct points are fewer.
 
@@ -39,36 +48,38 @@ def fit_in_memory(
     order = np.lexsort(points.T)
     points, weights = np.asfortranarray(points[order]), weights[order]
     random = np.random.default_rng(seed)
-    fits = [_settle(points, weights, _scatter(points, weights, k, random)) for _ in range(restarts)]
+    starts = [_draw_centers(points, weights, k, random) for _ in range(restarts)]
+    fits = [_settle(points, weights, start, min_gain) for start in starts]
     _, centers = min(fits, key=lambda fit: fit[0])
     return centers[np.argsort(np.square(centers).sum(axis=1))]
 
 
-def _scatter(
+def _draw_centers(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Draw centres one by one, each with odds that grow with its distance from the others."""
     chosen, odds, distances = [], weights, np.inf
     while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        running = odds.cumsum()
+        chosen.append(running.searchsorted(random.random() * running[-1], side="right"))
         distances = np.minimum(distances, squared_distances(points, points[chosen[-1:]])[0])
         odds = weights * distances
     return points[chosen]
 
 
 def _settle(
-    points: np.ndarray, weights: np.ndarray, centers: np.ndarray
+    points: np.ndarray, weights: np.ndarray, centers: np.ndarray, min_gain: float
 ) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations; returns the cost and the centres."""
+    """Lloyd's iterations until one would save under ``min_gain`` of the cost; cost and centres."""
     weighted = np.column_stack([weights, points * weights[:, None]])
-    for _ in range(_LOCAL_ITERATIONS):
+    for _ in range(_MAX_ITERATIONS):
         labels, distances = nearest(points, centers)
         cost = weights @ distances
         totals = (labels == np.arange(len(centers))[:, None]) @ weighted
         mass, sums = totals[:, :1], totals[:, 1:]
         if not mass.all():
             centers[mass.argmin()] = points[distances.argmax()]
-        elif cost and (mass * np.square(sums / mass - centers)).sum() > _LOCAL_MIN_GAIN * cost:
+        elif cost and (mass * np.square(sums / mass - centers)).sum() > min_gain * cost:
             centers = sums / mass
         else:
             break

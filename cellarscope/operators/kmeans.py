@@ -152,7 +152,7 @@ def measure(blocks: PointBlocks, models: Sequence[ClusterModel]) -> list[Cluster
 def _cluster_totals(points: np.ndarray, model: ClusterModel) -> np.ndarray:
     coordinates = model.coordinates(points)
     labels, distances = nearest(coordinates, model.centers)
-    return sums_by_label(labels, [distances, *coordinates.T], model.k)
+    return sums_by_label(labels, model.k, distances, coordinates)
 
 
 def _clustering(model: ClusterModel, totals: np.ndarray) -> Clustering:

@@ -6,7 +6,7 @@ ascending rank ceil(p * n), and equal values each take a rank. All features must
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import feature_name, vector
@@ -19,8 +19,9 @@ QUARTILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # out of 100, which leaves a wide margin to the 0.1% that is promised.
 SKETCH_SIZE = 16384
 
-_BUCKETS_PER_OCTAVE = 128
-_OCTAVES_BELOW_ONE = 1075
+# A whole number that never falls as the value rises: 128 buckets per power of two, counted from
+# the smallest double there is.
+_BUCKET = "int(coalesce(signum(value) * (log2(abs(value)) + 1075) * 128, 0))"
 
 
 def exact_quartiles(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -34,19 +35,20 @@ def exact_quartiles(df: DataFrame, features: Sequence[str], by: Sequence[str] =
     series = [*by, "position"]
     values = df.select(*by, F.posexplode(vector(features)).alias("position", "value"))
     counts = values.groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    counts = counts.withColumn("bucket", _bucket(F.col("value")))
-
-    in_bucket = Window.partitionBy(*series, "bucket").orderBy("value")
-    ranked = join_null_safe(counts, _quartile_buckets(counts, series), [*series, "bucket"])
-    ranked = ranked.withColumn("last_rank", F.col("before") + F.sum("copies").over(in_bucket))
-    quartiles = ranked.groupBy(*series).agg(
-        F.max("n").alias("n"),
-        *[
-            F.min(F.when(F.col("last_rank") >= rank_at(level, "n"), F.col("value"))).alias(name)
-            for name, level in QUARTILE_LEVELS.items()
-        ],
-    )
-    return _report(quartiles, features, by)
+    counts = checkpoint(counts.withColumn("bucket", F.expr(_BUCKET)))
+
+    buckets = _quartile_buckets(counts, series)
+    if not by:
+        # Without groups there are at most three such buckets per feature.
+        buckets = F.broadcast(buckets)
+    candidates = join_null_safe(counts, buckets, [*series, "bucket"])
+    in_bucket = F.sum("copies").over(Window.partitionBy(*series, "bucket").orderBy("value"))
+    ranked = candidates.repartition(*series).withColumn("in_bucket", in_bucket)
+    reached = [
+        F.expr(f"min(if(before + in_bucket >= {rank_at(level, 'n')}, value, NULL)) AS {name}")
+        for name, level in QUARTILE_LEVELS.items()
+    ]
+    return _report(ranked.groupBy(*series, "n").agg(*reached), features, by)
 
 
 def approximate_quartiles(
@@ -56,7 +58,8 @@ def approximate_quartiles(
 
     Only fixed-size sketches are shuffled, however many distinct values there are.
     """
-    sketches = [f"kll_sketch_agg_double({quoted(name)}, {SKETCH_SIZE})" for name in features]
+    columns = [f"double({quoted(name)})" for name in features]
+    sketches = [f"kll_sketch_agg_double({column}, {SKETCH_SIZE})" for column in columns]
     sketched = df.groupBy(*by).agg(
         F.count("*").alias("n"), F.expr(f"array({', '.join(sketches)})").alias("sketches")
     )
@@ -72,15 +75,9 @@ def approximate_quartiles(
     return _report(quartiles, features, by)
 
 
-def rank_at(level: float, count: str) -> Column:
-    """The ascending rank, from 1, of the quantile at ``level`` among ``count`` values."""
-    return F.ceil(F.col(count) * level)
-
-
-def _bucket(value: Column) -> Column:
-    """A whole number that never falls as the value rises, on a logarithmic scale."""
-    octaves = F.log2(F.abs(value)) + _OCTAVES_BELOW_ONE
-    return F.coalesce(F.signum(value) * octaves * _BUCKETS_PER_OCTAVE, F.lit(0)).cast("int")
+def rank_at(level: float, count: str) -> str:
+    """SQL for the ascending rank, from 1, of the quantile at ``level`` among ``count`` values."""
+    return f"ceil({count} * {number(level)})"
 
 
 def _quartile_buckets(counts: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -93,11 +90,11 @@ def _quartile_buckets(counts: DataFrame, series: Sequence[str]) -> DataFrame:
             "before": F.sum("size").over(whole.orderBy("bucket")) - F.col("size"),
         }
     )
-    ranks = F.array(*[rank_at(level, "n") - F.col("before") for level in QUARTILE_LEVELS.values()])
-    return located.where(F.exists(ranks, lambda rank: rank.between(1, F.col("size"))))
+    ranks = [rank_at(level, "n") for level in QUARTILE_LEVELS.values()]
+    return located.where(" OR ".join(f"{rank} - before BETWEEN 1 AND size" for rank in ranks))
 
 
 def _report(quartiles: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    widened = [F.col(name).cast("double") for name in QUARTILE_LEVELS]
-    named = quartiles.select(*by, feature_name(features, "position").alias("feature"), "n", *widened)
-    return named.withColumn("iqr", F.col("q3") - F.col("q1"))
+    widened = [F.expr(f"double({name}) AS {name}") for name in QUARTILE_LEVELS]
+    name = feature_name(features, "position").alias("feature")
+    return quartiles.select(*by, name, "n", *widened).withColumn("iqr", F.expr("q3 - q1"))

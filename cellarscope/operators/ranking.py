@@ -31,6 +31,32 @@ def top_rows_per_group(
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
+def extremes_per_group(df: DataFrame, key: str, value: str, row_id: str, count: int) -> DataFrame:
+    """Each group's rows with the smallest and with the largest values; ties go to the lower id.
+
+    Adds ``largest``, which tells the two lists apart, and ``rank_no``. To avoid sorting the table,
+    a first pass deals each group into lots. Rows beyond the best values of ``count`` lots cannot
+    be on a list, so only the others are ranked.
+    """
+    lots = df.groupBy(key, F.pmod(F.xxhash64(row_id), F.lit(4 * count))).agg(
+        F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+    limits = lots.groupBy(key).agg(
+        F.sum("n").alias("n_total"),
+        F.get(F.sort_array(F.collect_list("low")), count - 1).alias("_low"),
+        F.get(F.sort_array(F.collect_list("high"), asc=False), count - 1).alias("_high"),
+    )
+    lists = F.array(
+        F.when(F.col(value) > F.col("_low"), None).otherwise(False),
+        F.when(F.col(value) < F.col("_high"), None).otherwise(True),
+    )
+    rows = GroupTable(limits, key).attach(df)
+    candidates = rows.withColumn("largest", F.explode(lists)).where("largest IS NOT NULL")
+    order = [F.when(F.col("largest"), -F.col(value)).otherwise(F.col(value)), row_id]
+    ranked = top_rows_per_group(candidates, [key, "largest"], order, count)
+    return ranked.drop("n_total", "_low", "_high")
+
+
 def sample_per_group(df: DataFrame, key: str, row_id: str, size: int, seed: int = 1) -> DataFrame:
     """Draw ``size`` rows, or all there are, from each group: uniformly, without replacement.
 

@@ -6,7 +6,6 @@ A sample's newest message has the highest ``revision``, and then the highest ``m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.operators.joins import broadcast_if_small
 from cellarscope.runtime import checkpoint
 
 RECENCY = ("revision", "message_id")
@@ -31,11 +30,3 @@ def winning_messages(messages: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     rivals = earlier.join(messages.select("sample_id").distinct(), "sample_id", "left_semi")
     return checkpoint(newest_messages(messages.unionByName(rivals)))
-
-
-def without_samples(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows whose sample is not in ``changes``, a stored table with one row per sample.
-
-    While the changes are few enough to broadcast, the stored rows are not shuffled.
-    """
-    return stored.join(broadcast_if_small(changes.select("sample_id")), "sample_id", "left_anti")

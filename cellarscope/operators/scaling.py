@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.sql_text import number, quoted
@@ -34,16 +34,16 @@ class RobustScaler:
     ranges: tuple[float, ...]
     n: int
 
-    def columns(self) -> list[Column]:
-        """The scaled features, in order."""
+    def formulas(self) -> list[str]:
+        """SQL for each scaled feature."""
         return [
-            F.expr(f"{quoted(name)} / {number(spread)}" if spread else number(0))
+            f"{quoted(name)} / {number(spread)}" if spread else number(0)
             for name, spread in zip(self.features, self.ranges)
         ]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns by their scaled values."""
-        return df.withColumns(dict(zip(self.features, self.columns())))
+        return df.withColumns(dict(zip(self.features, map(F.expr, self.formulas()))))
 
     def scale(self, points: np.ndarray) -> np.ndarray:
         """Scale an array that has one point per row."""
@@ -99,12 +99,11 @@ def _ranges_by_sorting(df: DataFrame, features: Sequence[str], key: str) -> Data
     # Lists do not shrink when they are built before the shuffle, so plain rows are shuffled.
     groups = df.repartition(key).groupBy(key)
     lists = groups.agg(F.count("*").alias("n_total"), F.array(*ascending).alias("_values"))
-
-    def quartile(values: Column, name: str) -> Column:
-        rank = rank_at(QUARTILE_LEVELS[name], "n_total").cast("int")
-        return F.element_at(values, rank).cast("double")
-
-    ranges = F.transform("_values", lambda values: quartile(values, "q3") - quartile(values, "q1"))
+    q1, q3 = (
+        f"double(element_at(sorted, int({rank_at(QUARTILE_LEVELS[name], 'n_total')})))"
+        for name in ("q1", "q3")
+    )
+    ranges = F.expr(f"transform(_values, sorted -> {q3} - {q1})")
     return lists.select(key, "n_total", ranges.alias("_ranges"))
 
 

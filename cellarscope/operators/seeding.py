@@ -19,6 +19,7 @@ from cellarscope.operators.kernels import fit_in_memory
 from cellarscope.operators.scaling import RobustScaler
 
 CORESET_ROWS = 8192
+_CORESET_MIN_GAIN = 1e-5
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class KMeansSpec:
     k: int = 2
     seed: int = 1
     scaler: RobustScaler | None = None
-    restarts: int = 3
+    restarts: int = 4
 
     def __post_init__(self):
         if self.k < 1 or self.restarts < 1:
@@ -55,17 +56,22 @@ def choose_starts(blocks: PointBlocks, specs: Sequence[KMeansSpec]) -> list[Clus
     def draw(points: np.ndarray) -> Iterator[dict]:
         # Seeding with the block's content makes a task that is run again draw the same rows.
         fingerprint = zlib.crc32(points[:, 0].tobytes())
+        samples = {}
         for index, spec in enumerate(specs):
-            sample = _coreset(points, spec, spread, np.random.default_rng([spec.seed, fingerprint]))
-            if len(sample):
-                yield {"spec": index, "sample": sample.tobytes()}
+            kind = spec.seed, spec.scaler
+            if kind not in samples:
+                random = np.random.default_rng([spec.seed, fingerprint])
+                samples[kind] = _coreset(points, spec, spread, random).tobytes()
+            if samples[kind]:
+                yield {"spec": index, "sample": samples[kind]}
 
     def fit(parts: pa.Table) -> pa.Table:
         index = parts["spec"][0].as_py()
         spec = specs[index]
         sample = np.frombuffer(b"".join(parts["sample"].to_pylist()))
         sample = sample.reshape(-1, 1 + len(spread.mean))
-        centers = fit_in_memory(sample[:, 1:], sample[:, 0], spec.k, spec.seed, spec.restarts)
+        weights, points = sample[:, 0], sample[:, 1:]
+        centers = fit_in_memory(points, weights, spec.k, spec.seed, spec.restarts, _CORESET_MIN_GAIN)
         return pa.table({"spec": [index], "centers": [centers.tolist()]})
 
     samples = blocks.map(draw, "spec bigint, sample binary")

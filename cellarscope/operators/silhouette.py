@@ -9,20 +9,32 @@ spread around it. So one aggregation and one more pass give exact results.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import elements, label_of_smallest, smallest, squared_distance
-from cellarscope.functions.sql_text import quoted
+from cellarscope.functions.geometry import (
+    elements,
+    fits_formula,
+    label_of_smallest,
+    smallest,
+    squared_distance,
+    vector,
+)
+from cellarscope.functions.sql_text import number, quoted
 from cellarscope.operators.assignment import ClusterModel
-from cellarscope.operators.blocks import PointBlocks, point_blocks
+from cellarscope.operators.blocks import PointBlocks, as_points, point_blocks
 from cellarscope.operators.joins import GroupTable
-from cellarscope.operators.kernels import squared_distances, sums_by_label
+from cellarscope.operators.kernels import smallest_rows, squared_distances, sums_by_label
 from cellarscope.runtime import collect_bounded
 
-MAX_CLUSTERS = 256
+MAX_CLUSTERS = 4096
+
+# Splits a block into one (points, labels) pair for each of several ways to cluster it.
+_Labeller = Callable[[np.ndarray], Sequence[tuple[np.ndarray, np.ndarray]]]
 
 
 def cluster_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -43,13 +55,19 @@ def cluster_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 
 def with_silhouettes(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``neighbor_cluster`` and ``silhouette`` to rows that all have an integer ``cluster``."""
-    moments = collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters")
+    """Add ``neighbor_cluster`` and ``silhouette`` to rows whose ``cluster`` is an integer from 0."""
+    moments = sorted(collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters"))
+    if len(moments) < 2:
+        return _with_result(df, F.lit(None).cast("int"), F.lit(None).cast("double"))
+    # The formula that assigned the rows is as long as this one, and is compiled together with it.
+    if not fits_formula(features, 2 * len(moments)):
+        found = _Clusters(*map(np.array, zip(*moments))).by_batch(vector(features))
+        return _with_result(df, found["neighbor"], found["silhouette"])
     clusters = {
-        row.cluster: (F.lit(row.n), squared_distance(features, row.mean) + row.spread)
-        for row in moments
+        cluster: (number(n), squared_distance(features, mean) + spread)
+        for cluster, n, mean, spread in moments
     }
-    return _with_scores(df, clusters)
+    return _with_formula(df, clusters)
 
 
 def mean_silhouette(df: DataFrame, features: Sequence[str]) -> float | None:
@@ -68,49 +86,11 @@ def with_silhouettes_per_group(
     )
     slots = {f"_cluster_{cluster}": F.col("clusters")[cluster] for cluster in range(k)}
     rows = GroupTable(moments.withColumns(slots).drop("clusters"), key).attach(df)
-    clusters = {
-        cluster: (
-            F.col(f"{slot}.n"),
-            squared_distance(features, elements(f"{slot}.mean", len(features)))
-            + F.col(f"{slot}.spread"),
-        )
-        for cluster, slot in enumerate(slots)
-    }
-    return _with_scores(rows, clusters).drop("n_total", *slots)
-
-
-# Splits a block into one (points, labels) pair for each of several ways to cluster it.
-Labeller = Callable[[np.ndarray], Sequence[tuple[np.ndarray, np.ndarray]]]
-
-
-def silhouette_sums(
-    blocks: PointBlocks, label: Labeller, ways: int, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Score several clusterings, with labels below k, in passes that they share.
-
-    Returns:
-        Each cluster's size and its summed silhouette, as two (ways, k) arrays.
-    """
-
-    def first_moments(block: np.ndarray) -> np.ndarray:
-        return np.stack([sums_by_label(labels, points.T, k) for points, labels in label(block)])
-
-    totals = blocks.total(first_moments, (ways, k, -1))
-    if not totals.size:
-        return np.zeros((ways, k), np.int64), np.zeros((ways, k))
-    sizes = totals[..., 0]
-    means = totals[..., 1:] / np.maximum(totals[..., :1], 1)
-
-    def scatter(block: np.ndarray) -> np.ndarray:
-        return np.stack([_scatter(*way, mean) for way, mean in zip(label(block), means)])
-
-    spreads = blocks.total(scatter, (ways, k)) / np.maximum(sizes, 1)
-
-    def scores(block: np.ndarray) -> np.ndarray:
-        clusterings = zip(label(block), zip(sizes, means, spreads))
-        return np.stack([_score_sums(*way, *moments) for way, moments in clusterings])
-
-    return sizes.astype(np.int64), blocks.total(scores, (ways, k))
+    clusters = {}
+    for cluster, slot in enumerate(slots):
+        to_mean = squared_distance(features, elements(f"{slot}.mean", len(features)))
+        clusters[cluster] = f"{slot}.n", to_mean + F.col(f"{slot}.spread")
+    return _with_formula(rows, clusters).drop("n_total", *slots)
 
 
 def model_silhouettes(blocks: PointBlocks, models: Sequence[ClusterModel]) -> list[float | None]:
@@ -119,7 +99,7 @@ def model_silhouettes(blocks: PointBlocks, models: Sequence[ClusterModel]) -> li
     def label(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         return [(points, model.nearest(points)[0]) for model in models]
 
-    sizes, sums = silhouette_sums(blocks, label, len(models), max(model.k for model in models))
+    sizes, sums = _sums_by_cluster(blocks, label, len(models), max(model.k for model in models))
     return [
         float(total.sum() / size.sum()) if np.count_nonzero(size) > 1 else None
         for size, total in zip(sizes, sums)
@@ -141,11 +121,11 @@ def label_silhouettes(
     }
 
     def label(block: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        points, columns = block.T[:width], block.T[width:].astype(np.intp)
+        points, columns = block.T[:width], block.T[width:].astype(np.int32)
         return [(points.compress(tag >= 0, axis=1).T, tag[tag >= 0]) for tag in columns]
 
     with point_blocks(df.withColumns(tags), [*features, *tags]) as blocks:
-        sizes, sums = silhouette_sums(blocks, label, len(labels), k)
+        sizes, sums = _sums_by_cluster(blocks, label, len(labels), k)
     return [
         [
             (index, size[index], total[index] / size[index] if size[index] < size.sum() else None)
@@ -155,46 +135,95 @@ def label_silhouettes(
     ]
 
 
-def _with_scores(df: DataFrame, clusters: Mapping[int, tuple[Column, Column]]) -> DataFrame:
-    """Score rows, given each cluster's size and the row's mean squared distance to its rows."""
-    if len(clusters) < 2:
-        nothing = F.lit(None)
-        return df.withColumns(
-            {"neighbor_cluster": nothing.cast("int"), "silhouette": nothing.cast("double")}
-        )
-    reach = {f"_reach_{cluster}": distance for cluster, (_, distance) in clusters.items()}
-    own, others = [], {}
-    for (cluster, (size, _)), distance in zip(clusters.items(), map(F.col, reach)):
-        is_own = F.col("cluster") == cluster
-        own.append(F.when(is_own, F.try_divide(distance * size, size - 1)))
-        others[f"_other_{cluster}"] = F.when(~is_own, distance)
-    a, b = F.col("_own"), smallest(list(others))
-    silhouette = F.when(a != b, (b - a) / F.greatest(a, b)).when(b.isNotNull(), 0.0)
-    neighbor = label_of_smallest(dict(zip(clusters, others)))
-    return (
-        df.withColumns(reach)
-        .withColumns({"_own": F.coalesce(*own), **others})
-        .withColumns({"neighbor_cluster": neighbor, "silhouette": silhouette})
-        .drop("_own", *reach, *others)
-    )
+def contrast(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """(b - a) / max(a, b), or 0 where they are equal."""
+    return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b)
+
+
+def _with_result(df: DataFrame, neighbor: Column, silhouette: Column) -> DataFrame:
+    return df.withColumns({"neighbor_cluster": neighbor, "silhouette": silhouette})
+
+
+def _with_formula(df: DataFrame, clusters: Mapping[int, tuple[str, Column]]) -> DataFrame:
+    """Score rows, given SQL for each cluster's size and the mean squared distance to its rows."""
+    reach, own, others = {}, [], {}
+    for cluster, (size, distance) in clusters.items():
+        name = f"_reach_{cluster}"
+        reach[name] = distance
+        own.append(f"WHEN {cluster} THEN try_divide({name} * {size}, {size} - 1)")
+        others[f"_other_{cluster}"] = F.expr(f"if(cluster = {cluster}, NULL, {name})")
+    sides = {"_a": F.expr(f"CASE cluster {' '.join(own)} END"), "_b": smallest(list(others))}
+    silhouette = "CASE WHEN _a != _b THEN (_b - _a) / greatest(_a, _b) WHEN _b >= 0 THEN 0 END"
+    neighbor = F.when(F.isnotnull("_b"), label_of_smallest(dict(zip(clusters, others))))
+    measured = df.withColumns(reach).withColumns(others).withColumns(sides)
+    return _with_result(measured, neighbor, F.expr(silhouette)).drop(*reach, *others, *sides)
+
+
+@dataclass(frozen=True, eq=False)
+class _Clusters:
+    """The moments of the filled clusters, by ascending label, to score arrays of points with."""
+
+    labels: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+
+    def score(self, points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's neighbouring cluster and silhouette."""
+        if len(self.labels) < 2:
+            return labels, np.zeros(len(points))
+        places, rows = np.searchsorted(self.labels, labels), np.arange(len(points))
+        sizes = self.sizes[places]
+        reach = squared_distances(points, self.means)
+        reach += self.spreads[:, None]
+        a = reach[places, rows] * sizes / np.maximum(sizes - 1, 1)
+        reach[places, rows] = np.inf
+        neighbors, b = smallest_rows(reach)
+        return self.labels[neighbors], np.where(sizes > 1, contrast(a, b), 0.0)
+
+    def by_batch(self, vectors: Column) -> Column:
+        """:meth:`score` as a struct column."""
+
+        @F.arrow_udf("neighbor int, silhouette double")
+        def silhouette(points: pa.Array, labels: pa.Array) -> pa.Array:
+            neighbors, scores = self.score(as_points(points).astype(float), labels.to_numpy())
+            columns = neighbors.astype(np.int32), scores
+            return pa.StructArray.from_arrays(columns, ["neighbor", "silhouette"])
+
+        return silhouette(vectors, "cluster")
+
+
+def _sums_by_cluster(
+    blocks: PointBlocks, label: _Labeller, ways: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster sizes and summed silhouettes, as (ways, k) arrays, from passes that all ways share."""
+
+    def feature_sums(block: np.ndarray) -> np.ndarray:
+        return np.stack([sums_by_label(labels, k, points) for points, labels in label(block)])
+
+    totals = blocks.total(feature_sums, (ways, k, -1))
+    if not totals.size:
+        return np.zeros((ways, k), np.int64), np.zeros((ways, k))
+    sizes = totals[..., 0]
+    means = totals[..., 1:] / np.maximum(totals[..., :1], 1)
+
+    def scatter(block: np.ndarray) -> np.ndarray:
+        sums = np.zeros((ways, k))
+        for way, (points, labels) in enumerate(label(block)):
+            gaps = points.T - means[way].T.take(labels, axis=1)
+            sums[way] = np.bincount(labels, np.einsum("ij,ij->j", gaps, gaps), k)
+        return sums
+
+    spreads = blocks.total(scatter, (ways, k)) / np.maximum(sizes, 1)
+    clusterings = [
+        _Clusters(np.flatnonzero(filled), sizes[way, filled], means[way, filled], spreads[way, filled])
+        for way, filled in enumerate(sizes > 0)
+    ]
 
+    def score_sums(block: np.ndarray) -> np.ndarray:
+        sums = np.zeros((ways, k))
+        for way, (points, labels) in enumerate(label(block)):
+            sums[way] = np.bincount(labels, clusterings[way].score(points, labels)[1], k)
+        return sums
 
-def _scatter(points: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
-    gaps = sum(np.square(values - mean[labels]) for values, mean in zip(points.T, means.T))
-    return np.bincount(labels, gaps, len(means)).astype(float)
-
-
-def _score_sums(
-    points: np.ndarray, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, spreads: np.ndarray
-) -> np.ndarray:
-    filled = sizes > 0
-    if filled.sum() < 2:
-        return np.zeros(len(sizes))
-    reach = squared_distances(points, means[filled]) + spreads[filled, None]
-    own = (np.cumsum(filled) - 1)[labels], np.arange(len(points))
-    a = reach[own] * (sizes / np.maximum(sizes - 1, 1))[labels]
-    reach[own] = np.inf
-    b = reach.min(axis=0)
-    counts = (sizes[labels] > 1) & (a != b)
-    scores = np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=counts)
-    return np.bincount(labels, scores, len(sizes)).astype(float)
+    return sizes.astype(np.int64), blocks.total(score_sums, (ways, k))

@@ -23,7 +23,7 @@ from cellarscope.schema import GRADE
 MAX_FEATURES = 12
 SEARCH_STOP = StopRule(min_gain=1e-3)
 
-_CHUNK_ROWS = 128
+_CHUNK_ROWS = 32
 _SCHEMA = (
     "rank_no int, features string, n_features int, n_total bigint, n_graded bigint,"
     " adjusted_rand double, accuracy double, cost double"
@@ -47,7 +47,7 @@ def rank_feature_subsets(
         return small_table(df.sparkSession, [], _SCHEMA)
     masks = np.array(list(product([True, False], repeat=len(features)))[:-1])
     sides = {"_low": is_low(grade).cast("float"), "_high": is_high(grade).cast("float")}
-    with point_blocks(df.withColumns(sides), [*features, *sides]) as blocks:
+    with point_blocks(df.withColumns(sides), [*features, *sides], use_all_cores=True) as blocks:
         counts, costs = _fit_all(blocks, scaler, spread, masks, stop)
 
     rows = []

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.features import usable, with_vectors
+from cellarscope.operators.joins import without_keys
 from cellarscope.operators.kmeans import fit_kmeans
-from cellarscope.operators.revisions import (
-    RECENCY,
-    distinct_messages,
-    winning_messages,
-    without_samples,
-)
+from cellarscope.operators.revisions import RECENCY, distinct_messages, winning_messages
 from cellarscope.operators.scaling import RobustScaler, fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.plans.inputs import assigned_samples, given_model, usable_samples
@@ -61,7 +57,7 @@ def merge_samples(messages: DataFrame, store_dir: str) -> DataFrame:
     stored = table.read()
     merged_before = stored.where(F.col("message_id").isNotNull())
     winners = winning_messages(messages.select(*stored.columns), merged_before)
-    return table.replace(without_samples(stored, winners).unionByName(winners))
+    return table.replace(without_keys(stored, winners, "sample_id").unionByName(winners))
 
 
 def store_assignments(samples: DataFrame, model: ClusterModel, store_dir: str) -> None:
@@ -82,9 +78,9 @@ def update_assignments(messages: DataFrame, model: ClusterModel, store_dir: str)
     applied, assignments = output.read("applied_messages"), output.read("assignments")
     scored = model.score(messages).select("sample_id", *RECENCY, "cluster")
     winners = winning_messages(scored, applied)
-    output.write("applied_messages", without_samples(applied, winners).unionByName(winners))
     assigned = winners.select("sample_id", "cluster").dropna()
-    output.write("assignments", without_samples(assignments, winners).unionByName(assigned))
+    output.write("applied_messages", without_keys(applied, winners, "sample_id").union(winners))
+    output.write("assignments", without_keys(assignments, winners, "sample_id").union(assigned))
 
     old, new = F.col("old_cluster"), F.col("new_cluster")
     change = (

@@ -125,7 +125,7 @@ def _fit_settings(
     presets = list(dict.fromkeys(settings.values()))
     needs_scaler = any(preset.scale_data for preset in presets)
     scaler = fit_robust_scaler(samples, features) if needs_scaler else None
-    with point_blocks(samples, features) as blocks:
+    with point_blocks(samples, features, use_all_cores=True) as blocks:
         fits = fit_many(blocks, [preset.spec(scaler) for preset in presets])
         silhouettes = model_silhouettes(blocks, [fit.model for fit in fits])
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.grades import grade_band, grade_key
@@ -10,7 +10,7 @@ from cellarscope.operators.components import Components, fit_components
 from cellarscope.operators.features import usable
 from cellarscope.operators.histogram import density_grid
 from cellarscope.operators.quantiles import approximate_quartiles
-from cellarscope.operators.ranking import sample_per_group, top_rows_per_group
+from cellarscope.operators.ranking import extremes_per_group, sample_per_group
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.plans.inputs import (
     assigned_samples,
@@ -127,21 +127,15 @@ def scatter_point_sample(spark: SparkSession, data_dir: str, per_grade: int = 50
     samples = usable_samples(spark, data_dir)
     drawn = sample_per_group(usable(samples, [GRADE]), GRADE, "sample_id", per_grade)
     points = fit_components(samples, SELECTED_FEATURES).project(drawn, 2)
-    return points.select(GRADE, "draw_no", "sample_id", "pc1", "pc2", "weight")
+    return points.select(grade_key().alias(GRADE), "draw_no", "sample_id", "pc1", "pc2", "weight")
 
 
 def cluster_extremes(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each style's most and least typical samples, by their distance to its profile."""
     clustered = assigned_samples(spark, data_dir)
-
-    def extremes(kind: str, order: Column) -> DataFrame:
-        ranked = top_rows_per_group(clustered, ["cluster"], [order, "sample_id"], count)
-        return ranked.withColumn("kind", F.lit(kind))
-
-    both = extremes("nearest", F.asc("sq_distance")).union(
-        extremes("farthest", F.desc("sq_distance"))
-    )
-    return both.select("cluster", "kind", "rank_no", "sample_id", GRADE, "sq_distance")
+    ranked = extremes_per_group(clustered, "cluster", "sq_distance", "sample_id", count)
+    kind = F.when(F.col("largest"), "farthest").otherwise("nearest").alias("kind")
+    return ranked.select("cluster", kind, "rank_no", "sample_id", GRADE, "sq_distance")
 
 
 def cluster_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

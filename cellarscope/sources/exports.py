@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cellarscope.functions.validity import is_finite
+from cellarscope.runtime import checkpoint
 from cellarscope.schema import FIELD_SCHEMA, FIELDS
 from cellarscope.sources.catalog import SCHEMAS
 
@@ -62,15 +63,16 @@ def exports_in_table(lines: DataFrame) -> Exports:
     however many files there are and however uneven their sizes.
     """
     filled = lines.where(F.btrim("raw_line", F.lit(" \t")) != "")
-    latest_header = _first_lines(filled).agg(F.max("line_no")).first()[0] or 0
-    opening = filled.where(F.col("line_no") <= latest_header)
-    data = filled.where(F.col("line_no") > latest_header).unionByName(
-        opening.join(_first_lines(opening), ["file_id", "line_no"], "left_anti")
-    )
+    headers = checkpoint(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    is_early = F.col("line_no") <= (headers.agg(F.max("line_no")).first()[0] or 0)
+    early_data = filled.where(is_early).join(headers, ["file_id", "line_no"], "left_anti")
+    data = filled.where(~is_early).unionByName(early_data)
     return Exports(lines.select("file_id").distinct(), data.select("file_id", "raw_line"))
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The data lines of the files that appear under a folder, as a stream."""
     reader = spark.readStream
     if files_per_batch is not None:
@@ -91,7 +93,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def typed_rows(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     """Like :func:`with_fields`, but only rows with a bad feature keep their text, to be cached."""
-    return with_fields(lines).withColumn("raw_line", F.when(~is_finite(*features), F.col("raw_line")))
+    text_if_bad = F.when(~is_finite(*features), F.col("raw_line"))
+    return with_fields(lines).withColumn("raw_line", text_if_bad)
 
 
 def read_delimited(
@@ -102,10 +105,6 @@ def read_delimited(
     return spark.read.schema(schema).options(header=True, **options).csv(path)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-
-
 def _data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     lines = reader.schema("raw_line string").options(**_WHOLE_LINE_OPTIONS).csv(path)
     return lines.selectExpr(_FILE_PATH_AS_ID, "raw_line")

@@ -22,8 +22,8 @@ from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import thin_out
 from cellarscope.streaming.runner import start
 
-# One state entry covers 1024 consecutive sample ids, so Python is called per range, not per id.
-_RANGE_BITS = 10
+# One state entry covers 8192 consecutive sample ids, so Python is called per range, not per id.
+_RANGE_BITS = 13
 
 # pandas reads a null grade as NaN, so ``has_grade`` tells the two apart.
 _MESSAGE = np.dtype(

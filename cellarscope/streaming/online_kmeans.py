@@ -6,7 +6,7 @@ all that is kept, and it does not matter where batches begin and end. A message
 a later month has begun still counts in its own month; no assignment is ever revised.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarscope.functions.periods import month_start
 from cellarscope.operators.assignment import ClusterModel
-from cellarscope.operators.blocks import PointBlocks
+from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.features import usable
 from cellarscope.operators.kmeans import measure
 from cellarscope.plans.inputs import given_model
-from cellarscope.runtime import cached, new_run_folder, small_table
+from cellarscope.runtime import new_run_folder, small_table
 from cellarscope.schema import ddl
 from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import each_message_once
 from cellarscope.streaming.runner import start
 
+_EPOCH = date(1970, 1, 1)
+
 # By month, as ISO text: for each cluster, its number of messages and then their feature sums.
 _Totals = dict[str, list[list[float]]]
 
@@ -59,15 +61,14 @@ def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _add_batch(earlier: _Totals, batch: DataFrame, initial: ClusterModel) -> _Totals:
     totals = dict(earlier)
-    # In month order, the cache can skip the other months' rows.
-    with cached(batch.sortWithinPartitions("month")) as rows:
-        for (month,) in sorted(rows.select("month").distinct().collect()):
-            key = month.isoformat()
-            model = _model_after([sums for other, sums in totals.items() if other < key], initial)
-            blocks = PointBlocks(rows.where(F.col("month") == month), model.features)
-            (step,) = measure(blocks, [model])
+    by_month = batch.sortWithinPartitions("month")
+    with point_blocks(by_month, initial.features, part=F.unix_date("month")) as blocks:
+        for day, messages in blocks.parts():
+            month = str(_EPOCH + timedelta(days=day))
+            before = [sums for other, sums in totals.items() if other < month]
+            (step,) = measure(messages, [_model_after(before, initial)])
             added = np.column_stack([step.sizes, step.means * step.sizes[:, None]])
-            totals[key] = (added + totals.get(key, 0)).tolist()
+            totals[month] = (added + totals.get(month, 0)).tolist()
     return totals
 
 

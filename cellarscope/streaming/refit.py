@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from cellarscope.operators.kmeans import Clustering, fit_kmeans
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.plans.inputs import usable_samples
-from cellarscope.runtime import cached, new_run_folder
+from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
 from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
@@ -72,34 +73,29 @@ def start_adaptive_scoring(
 ) -> StreamingQuery:
     """Append each message to ``scored`` once, with its ``model_version``, cluster and distance.
 
-    The journal ``models`` holds every version. ``initial`` is version 1, unless the folder has a
-    history already.
+    The table ``messages`` keeps their features, to refit on, and the journal ``models`` every
+    version. ``initial`` is version 1, unless the folder has a history already.
     """
     output = OutputFolder(messages.sparkSession, output_dir)
-    journal, scored = output.journal("models"), output.table("scored")
+    features, journal = initial.model.features, output.journal("models")
     if not journal.count():
-        first = _version(initial, date.min)
-        journal.add({"batch_id": -1, "unchecked_from": str(date.min), "versions": [first]})
+        first = _version(initial, initial.model, date.min)
+        journal.add({"batch_id": -1, "open_month": str(date.min), "versions": [first]})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = journal.latest(before_batch=batch_id)
-        with cached(batch):
-            months = [month for (month,) in batch.select(_MONTH).distinct().collect()]
-            unchecked_from = date.fromisoformat(state["unchecked_from"])
-            open_month = max([unchecked_from, *months])
-            versions = state["versions"]
-            if open_month > unchecked_from:
-                known = batch
-                if scored.exists(before_batch=batch_id):
-                    known = known.union(scored.read(before_batch=batch_id).select(*batch.columns))
-                closed = _between(known, unchecked_from, open_month)
-                versions = _refit_on_drift(usable(closed, initial.model.features), versions, rule)
-            scored.append(_score(batch, versions, min(months, default=open_month)), batch_id)
-        journal.add({"batch_id": batch_id, "unchecked_from": str(open_month), "versions": versions})
-
-    dated = messages.select(
-        "message_id", "sample_id", month_start("sent_at").alias(_MONTH), *initial.model.features
-    )
+        versions, was_open = state["versions"], date.fromisoformat(state["open_month"])
+        stored = output.table("messages").append(batch.sortWithinPartitions(_MONTH), batch_id)
+        earliest, latest = stored.agg(F.min(_MONTH), F.max(_MONTH)).first()
+        open_month = max(was_open, latest or was_open)
+        if open_month > was_open:
+            closed = _between(output.read("messages"), was_open, open_month)
+            versions = _refit_on_drift(usable(closed, features), versions, rule)
+        output.table("scored").append(_score(stored, versions, earliest or open_month), batch_id)
+        journal.add({"batch_id": batch_id, "open_month": str(open_month), "versions": versions})
+
+    month = month_start("sent_at").alias(_MONTH)
+    dated = messages.select("message_id", "sample_id", month, *features)
     return start(each_message_once(dated).writeStream.foreachBatch(process), output, interval)
 
 
@@ -120,19 +116,16 @@ def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     output = OutputFolder(spark, new_run_folder(spark, "adaptive-scoring"))
     feed = stream_table(spark, data_dir, "lab_arrivals")
     start_adaptive_scoring(feed, initial, output.path).awaitTermination()
-    return output.read("scored").drop(*SELECTED_FEATURES)
+    return output.read("scored")
 
 
 def _fit_scaled(rows: DataFrame, features: Sequence[str], k: int) -> Clustering:
     return fit_kmeans(rows, features, KMeansSpec(k, scaler=fit_robust_scaler(rows, features)))
 
 
-def _version(fit: Clustering, valid_from: date, model: ClusterModel | None = None) -> dict:
-    return {
-        "valid_from": str(valid_from),
-        "mean_cost": fit.cost / max(fit.n, 1),
-        "model": (model or fit.model).to_dict(),
-    }
+def _version(fit: Clustering, model: ClusterModel, valid_from: date) -> dict:
+    mean_cost = fit.cost / max(fit.n, 1)
+    return {"valid_from": str(valid_from), "mean_cost": mean_cost, "model": model.to_dict()}
 
 
 def _between(rows: DataFrame, first: date | str, end: date | str) -> DataFrame:
@@ -150,7 +143,7 @@ def _refit_on_drift(closed: DataFrame, versions: list[dict], rule: DriftRule) ->
         fit = _fit_scaled(_between(closed, month, next_month), model.features, model.k)
         # A month with fewer distinct messages than clusters cannot carry the numbers on.
         if fit.model.k == model.k:
-            successor = _version(fit, next_month, keep_numbers(fit.model, model.raw_centers()))
+            successor = _version(fit, keep_numbers(fit.model, model.raw_centers()), next_month)
             return _refit_on_drift(closed, [*versions, successor], rule)
     return versions
 
@@ -160,11 +153,9 @@ def _by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, Clusteri
     if not model.k:
         return []
     clusters = model.assign(rows).groupBy(_MONTH, "cluster")
-    means = F.array(*map(F.avg, model.features))
+    totals = clusters.agg(F.count("*"), F.sum("sq_distance"), F.array(*map(F.avg, model.features)))
     months = {}
-    for month, cluster, n, cost, mean in clusters.agg(
-        F.count("*"), F.sum("sq_distance"), means
-    ).collect():
+    for month, cluster, n, cost, mean in totals.collect():
         empty = Clustering(model, np.zeros(model.k, int), np.zeros(model.k), model.centers.copy())
         figures = months.setdefault(month, empty)
         figures.sizes[cluster], figures.costs[cluster] = n, cost
@@ -172,13 +163,13 @@ def _by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, Clusteri
     return sorted(months.items())
 
 
-def _score(batch: DataFrame, versions: list[dict], earliest: date) -> DataFrame:
-    starts = [date.fromisoformat(version["valid_from"]) for version in versions]
-    parts = [
-        ClusterModel.from_dict(version["model"]).score(
-            _between(batch, first, end).withColumn("model_version", F.lit(index + 1))
-        )
-        for index, (version, first, end) in enumerate(zip(versions, starts, [*starts[1:], date.max]))
-        if end > earliest
-    ]
+def _score(messages: DataFrame, versions: list[dict], earliest: date) -> DataFrame:
+    """Score messages from the month ``earliest`` on, each by the version of its own month."""
+    limits = [date.fromisoformat(version["valid_from"]) for version in versions] + [date.max]
+    parts = []
+    for index, (first, end) in enumerate(pairwise(limits)):
+        if end > earliest:
+            model = ClusterModel.from_dict(versions[index]["model"])
+            own = _between(messages, first, end).withColumn("model_version", F.lit(index + 1))
+            parts.append(model.score(own).drop(*model.features))
     return reduce(DataFrame.unionByName, parts)

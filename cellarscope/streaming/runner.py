@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellarscope.runtime import is_single_machine
 from cellarscope.sources.outputs import OutputFolder
 
 # State has an entry for every message or sample ever seen, so it belongs on disk. These settings
@@ -16,17 +17,19 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 def start(writer: DataStreamWriter, output: OutputFolder, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its checkpoint in the output folder."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output.path}/checkpoint")
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(output.spark)}
     settings = output.spark.conf
-    left_open = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    left_open = [name for name in defaults if settings.get(name, None) is None]
     try:
         for name in left_open:
-            settings.set(name, _STATE_SETTINGS[name])
+            settings.set(name, defaults[name])
         return writer.start()
     finally:
         for name in left_open:
@@ -46,4 +49,11 @@ def keep_current(
     def publish(current: DataFrame, batch_id: int) -> None:
         output.table(name).replace(finish(current) if finish else current, batch_id=batch_id)
 
-    return start(aggregate.writeStream.outputMode("complete").foreachBatch(publish), output, interval)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, output, interval)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed at the first start, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)

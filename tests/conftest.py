@@ -45,6 +45,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def nothing_stays_cached(spark):
+    yield
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 @pytest.fixture(scope="session")
 def open_lab(tmp_path_factory):
     @cache

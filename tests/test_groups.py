@@ -25,6 +25,7 @@ from tests.support.checks import assert_matches_sql, assert_rows, assert_settled
 @pytest.fixture
 def tiny_broadcasts(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 4)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
 
 
 def test_only_heavy_groups_are_broadcast_when_there_are_many(spark, tiny_broadcasts):
