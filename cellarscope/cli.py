@@ -24,8 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _watch(
     spark: SparkSession, input_path: str, output_dir: str, model_dir: str, interval: str | None
 ) -> DataFrame:
-    model = load_model(spark, model_dir)
-    start_file_ingest(watch_exports(spark, input_path), model, output_dir, interval).awaitTermination()
+    lines, model = watch_exports(spark, input_path), load_model(spark, model_dir)
+    start_file_ingest(lines, model, output_dir, interval).awaitTermination()
     return ingested_counts(spark, output_dir)
 
 

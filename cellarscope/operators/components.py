@@ -74,7 +74,8 @@ class Components:
 
     def residual(self, count: int) -> Column:
         """The squared length of what the first components miss of a row minus the mean."""
-        missed = [dot(self.features, rest) - float(rest @ self.mean) for rest in self.vectors[count:]]
+        others = self.vectors[count:]
+        missed = [dot(self.features, other) - float(other @ self.mean) for other in others]
         return sum((part * part for part in missed), F.lit(0.0))
 
     def loadings_table(self, spark: SparkSession, count: int) -> DataFrame:
@@ -90,11 +91,10 @@ class Components:
     def variance_table(self, spark: SparkSession) -> DataFrame:
         """Each component's ``eigenvalue`` and share of the variance; null if there is none."""
         running = np.cumsum(self.eigenvalues)
-        rows = [
-            (index + 1, value, *(part / running[-1] if running[-1] else None for part in parts))
-            for index, value in enumerate(self.eigenvalues)
-            for parts in [(value, running[index])]
-        ]
+        rows = []
+        for number, (value, so_far) in enumerate(zip(self.eigenvalues, running), start=1):
+            shares = (value / running[-1], so_far / running[-1]) if running[-1] else (None, None)
+            rows.append((number, value, *shares))
         schema = "component int, eigenvalue double, share double, cumulative_share double"
         return small_table(spark, rows, schema)
 

@@ -8,12 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import Features, fits_formula, vector
+from cellarscope.functions.geometry import Features, vector
 from cellarscope.functions.sql_text import number, quoted
 from cellarscope.operators.blocks import pack
 from cellarscope.operators.scaling import RobustScaler
 from cellarscope.runtime import small_table
 
+# More features need over a hundred sums, which Spark no longer compiles into the scan's loop.
+_MAX_COMPILED_FEATURES = 12
 _ORIGIN_CANDIDATES = 15
 
 
@@ -53,7 +55,7 @@ def covariance(df: DataFrame, features: Features) -> Covariance:
     whose spread is tiny beside its mean, and makes the variance of a constant exactly 0.
     """
     origin = _origin(df, features)
-    if fits_formula(features, len(origin) // 2 + 2):
+    if not isinstance(features, str) and len(features) <= _MAX_COMPILED_FEATURES:
         offsets = as_offsets(df, features, [number(value) for value in origin])
         sums = np.array(offsets.agg(product_sums(features)).first()[0], dtype=float)
     else:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from cellarscope.functions.geometry import squared_distance, vector
 from cellarscope.operators.blocks import as_points
 from cellarscope.operators.ranking import uniform_draw
-from cellarscope.operators.silhouette import MAX_CLUSTERS, cluster_moments, contrast
+from cellarscope.operators.silhouette import cluster_moments, contrast
 from cellarscope.runtime import collect_bounded
 
 # At this expected sample size per cluster, the standard error of a mean silhouette is about 0.003.
 SAMPLE_ROWS = 8192
+MAX_CLUSTERS = 64
 _MAX_PANELS = 32
 _MIN_ROWS_PER_PANEL = 256
 
@@ -43,10 +44,11 @@ def estimate_silhouettes(
         sample = df.sparkSession.sparkContext.broadcast(drawn)
 
         @F.arrow_udf("double")
-        def silhouette(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def silhouette(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             scorer = _Scorer(sample.value, sizes)
             for points, clusters, lots in batches:
-                yield pa.array(scorer.score(as_points(points), clusters.to_numpy(), lots.to_numpy()))
+                scores = scorer.score(as_points(points), clusters.to_numpy(), lots.to_numpy())
+                yield pa.array(scores)
 
         score = silhouette(vector(features), "cluster", uniform_draw(row_id, seed + 1))
     return df.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(score).alias("silhouette"))

@@ -19,8 +19,10 @@ def with_ml_vector(df: DataFrame, features: Sequence[str], output: str = "featur
 
 def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -> ClusterModel:
     """Fit with MLlib's defaults: k-means|| starts, 20 iterations and a tolerance of 0.0001."""
-    if df.isEmpty():
-        return ClusterModel(features, np.empty((0, len(features))), spec.scaler)
-    vectors = with_ml_vector(spec.scaler.transform(df) if spec.scaler else df, features)
-    fitted = KMeans(k=spec.k, seed=spec.seed).fit(vectors.select("features"))
-    return ClusterModel(features, np.array(fitted.clusterCenters()), spec.scaler)
+    scaled = spec.scaler.transform(df) if spec.scaler else df
+    vectors = with_ml_vector(scaled, features).select("features")
+    # MLlib fails on fewer than two rows, which are their own centres.
+    centers = [row.features.toArray() for row in vectors.take(2)]
+    if len(centers) == 2:
+        centers = KMeans(k=spec.k, seed=spec.seed).fit(vectors).clusterCenters()
+    return ClusterModel(features, np.reshape(centers, (-1, len(features))), spec.scaler)

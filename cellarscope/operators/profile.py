@@ -10,7 +10,7 @@ from cellarscope.functions.sql_text import quoted
 from cellarscope.functions.validity import finite_or_null, is_finite
 from cellarscope.operators.joins import GroupTable, join_null_safe
 from cellarscope.operators.ranking import top_rows
-from cellarscope.runtime import checkpoint
+from cellarscope.runtime import checkpoint, small_table
 from cellarscope.schema import GRADE
 
 PREVIEW_ROWS = 20
@@ -105,38 +105,39 @@ def rank_by_grade_effect(df: DataFrame, features: Sequence[str], grade: str = GR
     Also gives ``n`` and the Pearson ``correlation`` with the grade. All of it follows from the
     per-grade profiles, so the table is read once. Ties keep the order of ``features``.
     """
-    cells = describe_by_grade(df, features, grade).where("n > 0")
-    cells = checkpoint(cells.withColumn("level", F.col(grade).cast("double")))
-
-    def weighted_mean(column: str) -> Column:
-        general = F.sum(F.col("n") * F.col(column)) / F.sum("n")
-        return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(general)
-
-    overall = cells.groupBy("feature").agg(
-        weighted_mean("mean").alias("overall_mean"), weighted_mean("level").alias("overall_level")
-    )
-    n = F.col("n")
-    gap, level_gap = F.col("mean") - F.col("overall_mean"), F.col("level") - F.col("overall_level")
-    by_feature = cells.join(F.broadcast(overall), "feature").groupBy("feature")
-    sums = by_feature.agg(
-        F.sum(n).alias("n"),
-        (F.min("min_value") < F.max("max_value")).alias("varies"),
-        F.sum(n * gap * gap).alias("between"),
-        F.sum((n - 1) * F.coalesce(F.col("stddev") ** 2, F.lit(0.0))).alias("within"),
-        F.sum(n * level_gap * level_gap).alias("of_level"),
-        F.sum(n * gap * level_gap).alias("joint"),
-    )
+    sums = _sums_of_squares(describe_by_grade(df, features, grade), grade)
     total = F.when(F.col("varies"), F.col("between") + F.col("within"))
-    listed = df.sparkSession.range(1).select(
-        F.posexplode(F.lit(list(features))).alias("position", "feature")
-    )
+    listed = small_table(df.sparkSession, enumerate(features), "position int, feature string")
     effects = listed.join(F.broadcast(sums), "feature", "left").select(
         "position",
         "feature",
-        F.coalesce(n, F.lit(0)).alias("n"),
-        F.try_divide("joint", F.sqrt(total * F.col("of_level"))).alias("correlation"),
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.try_divide("joint", F.sqrt(total * F.col("of_grade"))).alias("correlation"),
         F.try_divide("between", total).alias("grade_share"),
     )
     # Shares that differ only by rounding are ties.
     order = [F.round("grade_share", 14).desc_nulls_last(), "position"]
     return top_rows(effects, order, len(features)).drop("position")
+
+
+def _sums_of_squares(profiles: DataFrame, grade: str) -> DataFrame:
+    """One row per feature, with its sums of squares and of products around the overall means."""
+    cells = checkpoint(profiles.where("n > 0").withColumn("level", F.col(grade).cast("double")))
+    n = F.col("n")
+
+    def overall(column: str) -> Column:
+        weighted = F.sum(n * F.col(column)) / F.sum(n)
+        mean = F.when(F.min(column) == F.max(column), F.min(column)).otherwise(weighted)
+        return mean.alias(f"overall_{column}")
+
+    means = cells.groupBy("feature").agg(overall("mean"), overall("level"))
+    gap, grade_gap = F.expr("mean - overall_mean"), F.expr("level - overall_level")
+    by_feature = cells.join(F.broadcast(means), "feature").groupBy("feature")
+    return by_feature.agg(
+        F.sum(n).alias("n"),
+        (F.min("min_value") < F.max("max_value")).alias("varies"),
+        F.sum(n * gap * gap).alias("between"),
+        F.sum((n - 1) * F.coalesce(F.col("stddev") ** 2, F.lit(0.0))).alias("within"),
+        F.sum(n * grade_gap * grade_gap).alias("of_grade"),
+        F.sum(n * gap * grade_gap).alias("joint"),
+    )

@@ -19,7 +19,7 @@ from cellarscope.operators.kernels import fit_in_memory
 from cellarscope.operators.scaling import RobustScaler
 
 CORESET_ROWS = 8192
-_CORESET_MIN_GAIN = 1e-5
+_MIN_GAIN = 1e-5
 
 
 @dataclass(frozen=True)
@@ -42,44 +42,37 @@ class KMeansSpec:
         if self.k < 1 or self.restarts < 1:
             raise ValueError(f"k and restarts must be at least 1, not {self.k} and {self.restarts}")
 
-    def scale(self, points: np.ndarray) -> np.ndarray:
-        """Raw points in the space that is clustered."""
-        return self.scaler.scale(points) if self.scaler else points
-
 
 def choose_starts(blocks: PointBlocks, specs: Sequence[KMeansSpec]) -> list[ClusterModel]:
     """A start for every spec. It has k centres, unless the table has fewer distinct points."""
     spread = blocks.spread
+    blanks = [ClusterModel(blocks.features, np.empty((0, 0)), spec.scaler) for spec in specs]
     if spread.n == 0:
-        return [ClusterModel(blocks.features, np.empty((0, 0)), spec.scaler) for spec in specs]
+        return blanks
 
     def draw(points: np.ndarray) -> Iterator[dict]:
-        # Seeding with the block's content makes a task that is run again draw the same rows.
-        fingerprint = zlib.crc32(points[:, 0].tobytes())
         samples = {}
         for index, spec in enumerate(specs):
             kind = spec.seed, spec.scaler
             if kind not in samples:
-                random = np.random.default_rng([spec.seed, fingerprint])
-                samples[kind] = _coreset(points, spec, spread, random).tobytes()
+                samples[kind] = _coreset(points, spread, blanks[index], spec.seed).tobytes()
             if samples[kind]:
                 yield {"spec": index, "sample": samples[kind]}
 
     def fit(parts: pa.Table) -> pa.Table:
-        index = parts["spec"][0].as_py()
-        spec = specs[index]
+        spec = specs[parts["spec"][0].as_py()]
         sample = np.frombuffer(b"".join(parts["sample"].to_pylist()))
         sample = sample.reshape(-1, 1 + len(spread.mean))
         weights, points = sample[:, 0], sample[:, 1:]
-        centers = fit_in_memory(points, weights, spec.k, spec.seed, spec.restarts, _CORESET_MIN_GAIN)
-        return pa.table({"spec": [index], "centers": [centers.tolist()]})
+        centers = fit_in_memory(points, weights, spec.k, spec.seed, spec.restarts, _MIN_GAIN)
+        return pa.table({"spec": parts["spec"][:1], "centers": [centers.tolist()]})
 
     samples = blocks.map(draw, "spec bigint, sample binary")
     by_spec = samples.repartition(len(specs), "spec").groupBy("spec")
     found = dict(by_spec.applyInArrow(fit, "spec bigint, centers array<array<double>>").collect())
     return [
-        add_centers(blocks, ClusterModel(blocks.features, np.array(found[i]), spec.scaler), spec.k)
-        for i, spec in enumerate(specs)
+        add_centers(blocks, blanks[index].with_centers(np.array(found[index])), spec.k)
+        for index, spec in enumerate(specs)
     ]
 
 
@@ -96,16 +89,20 @@ def add_centers(blocks: PointBlocks, model: ClusterModel, k: int) -> ClusterMode
     return model
 
 
-def _coreset(
-    points: np.ndarray, spec: KMeansSpec, spread: Spread, random: np.random.Generator
-) -> np.ndarray:
-    """Rows of weight and coordinates. Half the odds are even and half favour remote points."""
-    emphasis = np.square(spec.scale(np.ones_like(spread.mean)))
+def _coreset(points: np.ndarray, spread: Spread, space: ClusterModel, seed: int) -> np.ndarray:
+    """A block's share of the sample, as rows of weight and coordinates in a model's space.
+
+    Half the odds are even and half favour remote points. Over all blocks they add up to
+    ``CORESET_ROWS``, which bounds the sample at any table size.
+    """
+    emphasis = np.square(space.coordinates(np.ones_like(spread.mean)))
     variance = spread.variance @ emphasis
     remoteness = np.square(points - spread.mean) @ emphasis / (variance or 1.0)
     chance = np.minimum(1.0, CORESET_ROWS * (1 + remoteness) / (2 * spread.n))
+    # Seeding with the block's content makes a task that is run again draw the same rows.
+    random = np.random.default_rng([seed, zlib.crc32(points.sum(axis=1))])
     drawn = random.random(len(points)) < chance
-    return np.column_stack([1 / chance[drawn], spec.scale(points[drawn])])
+    return np.column_stack([1 / chance[drawn], space.coordinates(points[drawn])])
 
 
 def _farthest(blocks: PointBlocks, model: ClusterModel) -> tuple[float, list[float]]:

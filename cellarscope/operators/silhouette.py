@@ -55,7 +55,7 @@ def cluster_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 
 def with_silhouettes(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``neighbor_cluster`` and ``silhouette`` to rows whose ``cluster`` is an integer from 0."""
+    """Add ``neighbor_cluster`` and ``silhouette`` to rows with a ``cluster`` number from 0."""
     moments = sorted(collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters"))
     if len(moments) < 2:
         return _with_result(df, F.lit(None).cast("int"), F.lit(None).cast("double"))
@@ -196,7 +196,7 @@ class _Clusters:
 def _sums_by_cluster(
     blocks: PointBlocks, label: _Labeller, ways: int, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster sizes and summed silhouettes, as (ways, k) arrays, from passes that all ways share."""
+    """Cluster sizes and summed silhouettes, as (ways, k) arrays, from shared passes."""
 
     def feature_sums(block: np.ndarray) -> np.ndarray:
         return np.stack([sums_by_label(labels, k, points) for points, labels in label(block)])
@@ -216,8 +216,8 @@ def _sums_by_cluster(
 
     spreads = blocks.total(scatter, (ways, k)) / np.maximum(sizes, 1)
     clusterings = [
-        _Clusters(np.flatnonzero(filled), sizes[way, filled], means[way, filled], spreads[way, filled])
-        for way, filled in enumerate(sizes > 0)
+        _Clusters(np.flatnonzero(size), size[size > 0], mean[size > 0], spread[size > 0])
+        for size, mean, spread in zip(sizes, means, spreads)
     ]
 
     def score_sums(block: np.ndarray) -> np.ndarray:

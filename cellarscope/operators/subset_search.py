@@ -6,7 +6,7 @@ second one totals their clusters. Thousands of fits share each pass over the tab
 can be exhaustive.
 """
 
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from cellarscope.schema import GRADE
 MAX_FEATURES = 12
 SEARCH_STOP = StopRule(min_gain=1e-3)
 
+# Few enough rows that their side of every plane stays in the processor's cache.
 _CHUNK_ROWS = 32
 _SCHEMA = (
     "rank_no int, features string, n_features int, n_total bigint, n_graded bigint,"
@@ -50,13 +51,14 @@ def rank_feature_subsets(
     with point_blocks(df.withColumns(sides), [*features, *sides], use_all_cores=True) as blocks:
         counts, costs = _fit_all(blocks, scaler, spread, masks, stop)
 
+    indices = [adjusted_rand_index(table) if table.sum() >= 2 else None for table in counts]
+    ranking = sorted(range(len(masks)), key=lambda i: (-(indices[i] or 0), masks[i].sum()))
     rows = []
-    for mask, table, cost in zip(masks, counts, costs):
-        names = [name for name, used in zip(features, mask) if used]
-        index = adjusted_rand_index(table) if table.sum() >= 2 else None
-        rows.append((",".join(names), len(names), spread.n, table.sum(), index, purity(table), cost))
-    rows.sort(key=lambda row: (-(row[4] or 0), row[1]))
-    return small_table(df.sparkSession, [(i + 1, *row) for i, row in enumerate(rows)], _SCHEMA)
+    for rank, i in enumerate(ranking, start=1):
+        names = list(compress(features, masks[i]))
+        scores = indices[i], purity(counts[i]), costs[i]
+        rows.append((rank, ",".join(names), len(names), spread.n, counts[i].sum(), *scores))
+    return small_table(df.sparkSession, rows, _SCHEMA)
 
 
 def _fit_all(
@@ -78,6 +80,7 @@ def _fit_all(
         gains = (sizes * np.square(means - centers[running])).sum(axis=(1, 2))
         centers[running], counts[running] = means, sides
         costs[running] = np.maximum(scatter[running] - explained, 0)
+        # The first centres only fix the direction of the split, so their gain means nothing.
         if iteration:
             running = running[gains > stop.min_gain * costs[running]]
         if not len(running):

@@ -1,6 +1,5 @@
 """How good a clustering is, and how well it lines up with the grades."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -64,8 +64,9 @@ def store_assignments(samples: DataFrame, model: ClusterModel, store_dir: str) -
     """Start the table ``assignments`` with the cluster of every usable sample."""
     spark = samples.sparkSession
     assignments = model.assign(usable(samples, model.features)).select("sample_id", "cluster")
-    tables = {"assignments": assignments, "applied_messages": small_table(spark, [], _APPLIED_SCHEMA)}
-    OutputFolder(spark, store_dir).write_all(tables)
+    no_messages = small_table(spark, [], _APPLIED_SCHEMA)
+    output = OutputFolder(spark, store_dir)
+    output.write_all({"assignments": assignments, "applied_messages": no_messages})
 
 
 def update_assignments(messages: DataFrame, model: ClusterModel, store_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cellarscope.sources.catalog import read_table
 from cellarscope.sources.outputs import OutputFolder
 
 
-def write_feature_vectors(samples: DataFrame, features: Sequence[str], output_dir: str) -> DataFrame:
+def write_vectors(samples: DataFrame, features: Sequence[str], output_dir: str) -> DataFrame:
     """Write and return ``vectors``, one per usable sample; the others go to ``quarantine``."""
     output = OutputFolder(samples.sparkSession, output_dir)
     vectors = assemble(usable(samples, features), features).select("sample_id", "features")
@@ -25,7 +25,7 @@ def write_feature_vectors(samples: DataFrame, features: Sequence[str], output_di
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of every usable sample, element by element."""
     samples = read_table(spark, data_dir, "lab_samples")
-    vectors = write_feature_vectors(samples, SELECTED_FEATURES, new_run_folder(spark, "vectors"))
+    vectors = write_vectors(samples, SELECTED_FEATURES, new_run_folder(spark, "vectors"))
     return vector_elements(vectors, SELECTED_FEATURES)
 
 

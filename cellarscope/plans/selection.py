@@ -5,6 +5,7 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellarscope.functions.grades import side_counts
 from cellarscope.operators.agreement import adjusted_rand_index, model_joint_counts
@@ -25,7 +26,9 @@ from cellarscope.sources.outputs import OutputFolder
 MAX_SETTINGS = 10_000
 
 _FIT_SCHEMA = "n_total bigint, cost double"
-_SWEEP_SCHEMA = f"setting_id bigint, {center_schema(MEASUREMENTS)}, {_FIT_SCHEMA}, silhouette double"
+_SWEEP_SCHEMA = (
+    f"setting_id bigint, {center_schema(MEASUREMENTS)}, {_FIT_SCHEMA}, silhouette double"
+)
 
 
 def run_sweep(samples: DataFrame, settings: DataFrame, output_dir: str) -> DataFrame:
@@ -43,9 +46,8 @@ def run_sweep(samples: DataFrame, settings: DataFrame, output_dir: str) -> DataF
     output.write("refused_settings", refused)
 
     results = output.table("results")
-    pending = settings.where(supported)
-    if results.exists():
-        pending = pending.join(results.read(), "setting_id", "left_anti")
+    results.declare(StructType.fromDDL(_SWEEP_SCHEMA))
+    pending = settings.where(supported).join(results.read(), "setting_id", "left_anti")
     by_features = {}
     for row in collect_bounded(pending, MAX_SETTINGS, "settings"):
         preset = Preset(row.k, row.scale_data, row.select_features)
@@ -53,7 +55,7 @@ def run_sweep(samples: DataFrame, settings: DataFrame, output_dir: str) -> DataF
     for features, presets in by_features.items():
         rows = _fit_settings(usable(samples, features), features, presets)
         results.append(small_table(spark, rows, _SWEEP_SCHEMA), batch_id=results.writes())
-    return results.read() if results.exists() else small_table(spark, [], _SWEEP_SCHEMA)
+    return results.read()
 
 
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def silhouettes(source: str, part: str = "0", name: str = "scored") -> str:
                first(cluster ORDER BY reach, cluster) FILTER (NOT own) AS neighbor_cluster
         FROM reaches GROUP BY ALL)
     SELECT m.*, neighbor_cluster,
-           CASE WHEN a <> b THEN (b - a) / greatest(a, b) WHEN b IS NOT NULL THEN 0 END AS silhouette
+           CASE WHEN a <> b THEN (b - a) / greatest(a, b) WHEN b IS NOT NULL THEN 0 END
+               AS silhouette
     FROM members m
     JOIN sides s ON m.sample_id = s.sample_id AND m.part IS NOT DISTINCT FROM s.part)"""
 
@@ -134,7 +135,8 @@ MESSAGES = "messages AS (SELECT DISTINCT * FROM lab_arrivals)"
 
 NEWEST = """newest AS (
     SELECT * FROM lab_arrivals
-    QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY revision DESC, message_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY revision DESC, message_id DESC) = 1
+)"""
 
 _READABLE = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *|NaN|Inf|-Inf"
 _TYPED_FIELDS = ", ".join(

@@ -127,7 +127,10 @@ def _cluster_exports(input_path: str, output: OutputFolder, preset: Preset) -> _
             return scaler, fit, export_clusters(fit.model.assign(kept), scaler, output.path)
 
         (scaler, fit, clustered), components, _ = concurrently(
-            spark, cluster, lambda: fit_components(kept, features), lambda: output.write_all(profile)
+            spark,
+            cluster,
+            lambda: fit_components(kept, features),
+            lambda: output.write_all(profile),
         )
     save_model(spark, fit.model, output.path)
     views = {

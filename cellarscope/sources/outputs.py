@@ -86,6 +86,12 @@ class StoredTable:
         """Whether there is anything to read."""
         return self._journal.latest(before_batch) is not None
 
+    def declare(self, schema: StructType) -> None:
+        """Let the table be read, as empty, until its first rows are written."""
+        if not self.writes():
+            entry = {"mode": "replace", "batch_id": -1, "folder": None}
+            self._journal.add({**entry, "schema": schema.jsonValue()})
+
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), batch_id: int = -1
     ) -> DataFrame:
@@ -111,10 +117,10 @@ class StoredTable:
         """The plain Parquet folders that hold the current rows. All others may be expired."""
         by_batch = {}
         for entry in self._journal.newest_first(before_batch):
-            by_batch.setdefault(entry["batch_id"], f"{self.path}/{entry['folder']}")
+            by_batch.setdefault(entry["batch_id"], entry["folder"])
             if entry["mode"] == "replace":
                 break
-        return sorted(by_batch.values())
+        return sorted(f"{self.path}/{folder}" for folder in by_batch.values() if folder)
 
     def _write(self, df: DataFrame, partition_by: Sequence[str], entry: dict) -> DataFrame:
         folder = f"v{self.writes():08d}-{uuid.uuid4().hex[:8]}"

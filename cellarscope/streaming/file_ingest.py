@@ -1,5 +1,7 @@
 """Typing, validating and clustering export files as they appear in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.features import unusable, usable
 from cellarscope.runtime import cached, concurrently
 from cellarscope.sources.exports import typed_rows
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources.outputs import OutputFolder, StoredTable
 from cellarscope.streaming.runner import start
 
 
@@ -21,18 +23,20 @@ def start_file_ingest(
         lines: A stream of ``file_id`` and ``raw_line``, as ``watch_exports`` gives it.
     """
     output = OutputFolder(lines.sparkSession, output_dir)
+    typed = typed_rows(lines, model.features)
+
+    def destinations(rows: DataFrame) -> list[tuple[StoredTable, DataFrame]]:
+        clustered = model.assign(usable(rows, model.features)).drop("raw_line")
+        quarantined = unusable(rows, model.features)
+        return [(output.table("clustered"), clustered), (output.table("quarantine"), quarantined)]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            good = model.assign(usable(batch, model.features)).drop("raw_line")
-            bad = unusable(batch, model.features)
-            concurrently(
-                batch.sparkSession,
-                lambda: output.table("clustered").append(good, batch_id),
-                lambda: output.table("quarantine").append(bad, batch_id),
-            )
+            writes = [partial(table.append, rows, batch_id) for table, rows in destinations(batch)]
+            concurrently(batch.sparkSession, *writes)
 
-    typed = typed_rows(lines, model.features)
+    for table, rows in destinations(typed):
+        table.declare(rows.schema)
     return start(typed.writeStream.foreachBatch(ingest), output, interval)
 
 

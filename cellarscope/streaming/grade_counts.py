@@ -15,12 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellarscope.operators.revisions import RECENCY
-from cellarscope.runtime import new_run_folder
 from cellarscope.schema import GRADE
-from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import thin_out
-from cellarscope.streaming.runner import start
+from cellarscope.streaming.runner import run_over_feed, start
 
 # One state entry covers 8192 consecutive sample ids, so Python is called per range, not per id.
 _RANGE_BITS = 13
@@ -55,9 +53,7 @@ def start_grade_counts(
 
 def stream_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of the feed per grade, after all their re-tests."""
-    output = OutputFolder(spark, new_run_folder(spark, "grade-counts"))
-    start_grade_counts(stream_table(spark, data_dir, "lab_arrivals"), output.path).awaitTermination()
-    return output.read("grade_counts")
+    return run_over_feed(spark, data_dir, "grade_counts", start_grade_counts)
 
 
 def _grade_changes(messages: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from cellarscope.functions.periods import month_start, week_start
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.features import usable
 from cellarscope.plans.inputs import given_model
-from cellarscope.runtime import new_run_folder, small_table
+from cellarscope.runtime import small_table
 from cellarscope.schema import GRADE
-from cellarscope.sources.catalog import read_table, stream_table
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources.catalog import read_table
 from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import keep_current
+from cellarscope.streaming.runner import keep_current, run_over_feed
 
 
 def start_weekly_confusion(
@@ -69,19 +68,16 @@ def start_cluster_drift(
 
 def stream_weekly_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how the feed's low and high grades fall across the first two styles."""
-    output = OutputFolder(spark, new_run_folder(spark, "weekly-confusion"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    start_weekly_confusion(feed, given_model(spark, data_dir, 2), output.path).awaitTermination()
-    return output.read("weekly_confusion")
+    model = given_model(spark, data_dir, 2)
+    return run_over_feed(spark, data_dir, "weekly_confusion", start_weekly_confusion, model=model)
 
 
 def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the feed fits the styles as the stored samples do."""
-    output = OutputFolder(spark, new_run_folder(spark, "cluster-drift"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    samples = read_table(spark, data_dir, "lab_samples")
-    start_cluster_drift(feed, samples, given_model(spark, data_dir), output.path).awaitTermination()
-    return output.read("cluster_drift")
+    samples, model = read_table(spark, data_dir, "lab_samples"), given_model(spark, data_dir)
+    return run_over_feed(
+        spark, data_dir, "cluster_drift", start_cluster_drift, samples=samples, model=model
+    )
 
 
 def _baseline(samples: DataFrame, model: ClusterModel) -> DataFrame:

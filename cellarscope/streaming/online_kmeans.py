@@ -19,12 +19,11 @@ from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.features import usable
 from cellarscope.operators.kmeans import measure
 from cellarscope.plans.inputs import given_model
-from cellarscope.runtime import new_run_folder, small_table
+from cellarscope.runtime import small_table
 from cellarscope.schema import ddl
-from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import start
+from cellarscope.streaming.runner import run_over_feed, start
 
 _EPOCH = date(1970, 1, 1)
 
@@ -53,10 +52,8 @@ def start_online_kmeans(
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two centres that start at the first two styles move with each month of the feed."""
-    output = OutputFolder(spark, new_run_folder(spark, "online-kmeans"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    start_online_kmeans(feed, given_model(spark, data_dir, 2), output.path).awaitTermination()
-    return output.read("centers")
+    initial = given_model(spark, data_dir, 2)
+    return run_over_feed(spark, data_dir, "centers", start_online_kmeans, initial=initial)
 
 
 def _add_batch(earlier: _Totals, batch: DataFrame, initial: ClusterModel) -> _Totals:

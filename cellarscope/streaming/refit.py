@@ -25,12 +25,10 @@ from cellarscope.operators.kmeans import Clustering, fit_kmeans
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.plans.inputs import usable_samples
-from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
-from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import start
+from cellarscope.streaming.runner import run_over_feed, start
 
 _MONTH = "month_start"
 
@@ -113,10 +111,7 @@ def keep_numbers(fresh: ClusterModel, previous_centers: np.ndarray) -> ClusterMo
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message in one of two scaled clusters, first fitted on the stored samples."""
     initial = _fit_scaled(usable_samples(spark, data_dir), SELECTED_FEATURES, k=2)
-    output = OutputFolder(spark, new_run_folder(spark, "adaptive-scoring"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    start_adaptive_scoring(feed, initial, output.path).awaitTermination()
-    return output.read("scored")
+    return run_over_feed(spark, data_dir, "scored", start_adaptive_scoring, initial=initial)
 
 
 def _fit_scaled(rows: DataFrame, features: Sequence[str], k: int) -> Clustering:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellarscope.runtime import is_single_machine
+from cellarscope.runtime import is_single_machine, new_run_folder
+from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 
 # State has an entry for every message or sample ever seen, so it belongs on disk. These settings
@@ -53,6 +54,16 @@ def keep_current(
     return start(writer, output, interval)
 
 
+def run_over_feed(
+    spark: SparkSession, data_dir: str, table: str, start_job: Callable, **arguments
+) -> DataFrame:
+    """Run a ``start_*`` function on all of ``lab_arrivals``, and return the table that it keeps."""
+    output = OutputFolder(spark, new_run_folder(spark, table))
+    feed = stream_table(spark, data_dir, "lab_arrivals")
+    start_job(feed, output_dir=output.path, **arguments).awaitTermination()
+    return output.read(table)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """One per core. The number is fixed at the first start, so a cluster gets room to grow."""
     cores = spark.sparkContext.defaultParallelism

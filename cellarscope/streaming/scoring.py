@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.plans.inputs import given_model, usable_samples
-from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
-from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import start
+from cellarscope.streaming.runner import run_over_feed, start
 
 
 def start_scoring(
@@ -29,6 +27,4 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = fit_robust_scaler(usable_samples(spark, data_dir), SELECTED_FEATURES)
     # Without stored samples there are no ranges, and so no centres to assign to.
     model = given_model(spark, data_dir, 2 if scaler.n else 0).scaled_by(scaler)
-    output = OutputFolder(spark, new_run_folder(spark, "scoring"))
-    start_scoring(stream_table(spark, data_dir, "lab_arrivals"), model, output.path).awaitTermination()
-    return output.read("scored")
+    return run_over_feed(spark, data_dir, "scored", start_scoring, model=model)

@@ -12,19 +12,16 @@ from cellarscope.operators.components import Components
 from cellarscope.operators.covariance import Covariance
 from cellarscope.operators.features import usable
 from cellarscope.operators.quantiles import approximate_quartiles
-from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
-from cellarscope.sources.catalog import stream_table
-from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import keep_current
+from cellarscope.streaming.runner import keep_current, run_over_feed
 
 
 def start_components(
     messages: DataFrame,
-    features: Sequence[str],
     output_dir: str,
     interval: str | None = None,
+    features: Sequence[str] = SELECTED_FEATURES,
     count: int = 3,
 ) -> StreamingQuery:
     """Keep ``components`` current: the loadings and eigenvalues that one fit on all would give.
@@ -51,7 +48,10 @@ def start_components(
 
 
 def start_robust_stats(
-    messages: DataFrame, features: Sequence[str], output_dir: str, interval: str | None = None
+    messages: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    features: Sequence[str] = SELECTED_FEATURES,
 ) -> StreamingQuery:
     """Keep ``quartiles`` current, to a rank error of 0.1%, from one sketch per feature."""
     quartiles = approximate_quartiles(_usable_once(messages, features), features)
@@ -60,19 +60,14 @@ def start_robust_stats(
 
 def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three principal components of the feed's selected features."""
-    output = OutputFolder(spark, new_run_folder(spark, "components"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    start_components(feed, SELECTED_FEATURES, output.path).awaitTermination()
-    return output.read("components")
+    return run_over_feed(spark, data_dir, "components", start_components)
 
 
 def stream_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate quartiles and interquartile range of the feed's selected features."""
-    output = OutputFolder(spark, new_run_folder(spark, "quartiles"))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
-    start_robust_stats(feed, SELECTED_FEATURES, output.path).awaitTermination()
-    return output.read("quartiles")
+    return run_over_feed(spark, data_dir, "quartiles", start_robust_stats)
 
 
 def _usable_once(messages: DataFrame, features: Sequence[str]) -> DataFrame:
-    return each_message_once(usable(messages, features).select("message_id", *map(quoted, features)))
+    narrow = usable(messages, features).select("message_id", *map(quoted, features))
+    return each_message_once(narrow)

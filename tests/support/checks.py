@@ -58,7 +58,8 @@ def assert_settled(
         return np.empty(0, int), np.empty(0)
     labels, distances = brute_force.assign(points, centers)
     assert set(labels) == set(range(len(centers)))
-    assert distances.sum() - brute_force.scatter(points, labels) <= max_gain * distances.sum() + 1e-9
+    gain = distances.sum() - brute_force.scatter(points, labels)
+    assert gain <= max_gain * distances.sum() + 1e-9
     return labels, distances
 
 

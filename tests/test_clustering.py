@@ -29,13 +29,15 @@ def test_two_centres_are_settled_and_beat_a_plain_split(spark, lab, query):
     assert list(result.n) == list(np.bincount(labels))
     assert list(result.cost) == close_to(list(np.bincount(labels, distances)))
     assert (result.n_total == len(raw)).all()
-    assert distances.sum() <= 1.1 * scatter_of_split(raw, samples.total_sulfur_dioxide.values) + 1e-9
+    split = scatter_of_split(raw, samples.total_sulfur_dioxide.to_numpy())
+    assert distances.sum() <= 1.1 * split + 1e-9
 
 
 def test_seven_scaled_clusters(spark, lab):
-    result = clustering.kmeans_scaled_assignments(spark, lab.path).toPandas().sort_values("sample_id")
-    samples = lab.samples(MEASUREMENTS)
-    np.testing.assert_array_equal(result[["sample_id", "quality"]], samples[["sample_id", "quality"]])
+    result = clustering.kmeans_scaled_assignments(spark, lab.path).toPandas()
+    result, samples = result.sort_values("sample_id"), lab.samples(MEASUREMENTS)
+    unchanged = ["sample_id", "quality"]
+    np.testing.assert_array_equal(result[unchanged], samples[unchanged])
     scaled, labels = brute_force.scale(points(samples, MEASUREMENTS)), result.cluster.to_numpy()
     slices = scatter_of_slices(scaled, samples.total_sulfur_dioxide.to_numpy(), 7)
     assert_good_clusters(scaled, labels, 7, 0.9, slices)
@@ -47,10 +49,10 @@ def test_warm_start_equals_plain_lloyd(spark, lab):
     raw = points(lab.samples())
     centers, trace = brute_force.lloyd(raw, lab.styles())
     labels, distances = brute_force.assign(raw, centers)
-    expected = [
-        (cluster, *center, (labels == cluster).sum(), distances[labels == cluster].sum(), trace[-1][0])
-        for cluster, center in enumerate(centers)
-    ]
+    expected = []
+    for cluster, center in enumerate(centers):
+        members = labels == cluster
+        expected.append((cluster, *center, members.sum(), distances[members].sum(), trace[-1][0]))
     assert_rows(clustering.kmeans_warm_start(spark, lab.path), expected)
 
 

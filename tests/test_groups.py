@@ -53,7 +53,8 @@ def test_results_do_not_depend_on_broadcasting(spark, awkward, tiny_broadcasts,
 
 @pytest.mark.parametrize("max_group_rows", [0, 50])
 def test_large_groups_are_scaled_like_small_ones(spark, awkward, tiny_broadcasts, max_group_rows):
-    samples = usable_samples(spark, awkward.path).select("sample_id", "winery_id", *SELECTED_FEATURES)
+    columns = ["sample_id", "winery_id", *SELECTED_FEATURES]
+    samples = usable_samples(spark, awkward.path).select(*columns)
     scaled = robust_scale_per_group(samples, SELECTED_FEATURES, "winery_id", max_group_rows)
     assert_matches_sql(scaled, awkward, preparation_sql.FEATURES_SCALED_BY_WINERY)
 

@@ -59,7 +59,7 @@ def test_exact_quartiles_across_signs_and_magnitudes(spark, rows):
 
 
 def test_sketches_hold_their_rank_error_on_many_distinct_values(spark):
-    table = spark.range(0, 600_000, 1, 7).selectExpr("double(id) AS rising", "exp(randn(1)) AS tail")
+    table = spark.range(0, 600_000, 1, 7).selectExpr("id AS rising", "exp(randn(1)) AS tail")
     result = approximate_quartiles(table, table.columns).toPandas()
     assert_quartiles(result, table.toArrow().to_pandas(), table.columns)
 

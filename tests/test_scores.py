@@ -99,8 +99,8 @@ def test_density_grid_puts_a_constant_axis_in_the_middle(spark):
 @pytest.mark.parametrize("features", [["x", "y", "flat"], "vector"])
 def test_covariance_keeps_a_tiny_spread_beside_a_large_mean(spark, features):
     values = 1e9 + np.random.default_rng(8).normal(size=(500, 2)) * 1e-3
-    table = clustered(spark, values, 0).selectExpr("*", "0.1D AS flat", "array(x, y, flat) AS vector")
-    matrix = covariance(table, features).matrix
+    table = clustered(spark, values, 0).withColumn("flat", F.lit(0.1))
+    matrix = covariance(table.withColumn("vector", F.array(*XY, "flat")), features).matrix
     assert matrix[:2, :2] == close_to(np.cov((values - 1e9).T), 1e-18)
     assert not matrix[2].any()
 

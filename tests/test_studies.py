@@ -77,7 +77,8 @@ def test_study_writes_consistent_tables(spark, awkward, tmp_path):
     output = OutputFolder(spark, tmp_path)
     assert_matches_sql(output.read("grade_counts"), awkward, ingest_sql.LINES_PER_GRADE)
 
-    clustered, quarantine = output.read("clustered").toPandas(), output.read("quarantine").toPandas()
+    clustered = output.read("clustered").toPandas()
+    quarantine = output.read("quarantine").toPandas()
     assert len(clustered) == len(awkward.lines()) == report.first().n_total
     assert len(clustered) + len(quarantine) == len(awkward.lines([]))
     assert quarantine.raw_line.notna().all()
@@ -112,12 +113,11 @@ def test_commands_run_from_a_folder_of_text_files(spark, tmp_path, capsys):
     lines = [";".join([str(level)] * 11 + ["5"]) for level in (1, 2, 3, 21, 22, 23)]
     Path(inbox, "week 1.csv").write_text("\n".join([HEADER, *lines, "pending"]))
 
+    expected = [(1, 0), (2, 0), (3, 0), (21, 1), (22, 1), (23, 1)]
     cli.main(["points", inbox, study])
-    points_by_cluster = OutputFolder(spark, study).read("feature_points").select("x", "cluster")
-    assert_rows(points_by_cluster, [(1, 0), (2, 0), (3, 0), (21, 1), (22, 1), (23, 1)])
-
+    assert_rows(OutputFolder(spark, study).read("feature_points").select("x", "cluster"), expected)
     cli.main(["watch", inbox, live, study])
-    assert_rows(OutputFolder(spark, live).read("clustered").select("ph", "cluster"), points_by_cluster.collect())
+    assert_rows(OutputFolder(spark, live).read("clustered").select("ph", "cluster"), expected)
 
     capsys.readouterr()
     cli.main(["show", live, "quarantine"])
