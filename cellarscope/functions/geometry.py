@@ -36,6 +36,11 @@ def elements(array: str, width: int) -> list[str]:
     return [f"{array}[{position}]" for position in range(width)]
 
 
+def named_elements(array: str, names: Sequence[str]) -> list[Column]:
+    """The elements of an array expression as columns with the given names."""
+    return [F.expr(value).alias(name) for value, name in zip(elements(array, len(names)), names)]
+
+
 def squared_distance(columns: Sequence[str], point: Sequence[float | str]) -> Column:
     """Squared Euclidean distance to a point whose coordinates are numbers or SQL."""
     coordinates = [value if isinstance(value, str) else number(value) for value in point]

@@ -19,6 +19,7 @@ QUARTILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A KLL sketch of this size holds about 50,000 values. Its rank error is below 0.02% in 99 cases
 # out of 100, which leaves a wide margin to the 0.1% that is promised.
 SKETCH_SIZE = 16384
+_MERGE_LANES = 1024
 
 # A whole number that never falls as the value rises: 128 buckets per power of two, counted from
 # the smallest double there is.
@@ -61,12 +62,19 @@ def approximate_quartiles(
     """
     columns = [f"double({quoted(name)})" for name in features]
     sketches = [f"kll_sketch_agg_double({column}, {SKETCH_SIZE})" for column in columns]
-    sketched = df.groupBy(*by).agg(
+    # A table's sketches are merged in two steps, so that no task receives one from every
+    # partition. A stream can aggregate only once, and has few partitions.
+    lanes = [] if df.isStreaming else [(F.spark_partition_id() % _MERGE_LANES).alias("lane")]
+    sketched = df.groupBy(*by, *lanes).agg(
         F.count("*").alias("n"), F.expr(f"array({', '.join(sketches)})").alias("sketches")
     )
     per_feature = sketched.where("n > 0").select(
         *by, "n", F.posexplode("sketches").alias("position", "sketch")
     )
+    if lanes:
+        per_feature = per_feature.groupBy(*by, "position").agg(
+            F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+        )
     quartiles = per_feature.withColumns(
         {
             name: F.expr(f"kll_sketch_get_quantile_double(sketch, {number(level)})")

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarscope.functions.geometry import named_elements
 from cellarscope.functions.grades import side_counts
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import pack, point_blocks
@@ -117,13 +118,11 @@ def winery_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winery's own two centres, with the low and the high grades in their clusters."""
     samples = usable_samples(spark, data_dir)
     models = fit_kmeans_per_group(samples, SELECTED_FEATURES, "winery_id", k=2)
-    center = [
-        F.first(F.col("centers")[F.col("cluster")][position]).alias(name)
-        for position, name in enumerate(SELECTED_FEATURES)
-    ]
     assigned = assign_per_group(samples, SELECTED_FEATURES, models, k=2)
-    return assigned.groupBy("winery_id", "cluster").agg(
-        *center, *side_counts(), F.first("n_total").alias("n_total")
+    counts = assigned.groupBy("winery_id", "cluster").agg(*side_counts())
+    center = named_elements("centers[cluster]", SELECTED_FEATURES)
+    return models.attach(counts).select(
+        "winery_id", "cluster", *center, "n", "n_low", "n_high", "n_total"
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarscope.functions.geometry import named_elements
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.features import usable, with_vectors
 from cellarscope.operators.joins import without_keys
@@ -103,10 +104,7 @@ def export_clustered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = fit_robust_scaler(usable_samples(spark, data_dir), SELECTED_FEATURES)
     clustered = assigned_samples(spark, data_dir, 2).drop("sq_distance")
     export = export_clusters(clustered, scaler, new_run_folder(spark, "export"))
-    scaled = [
-        F.col("scaled_features")[position].alias(name)
-        for position, name in enumerate(SELECTED_FEATURES)
-    ]
+    scaled = named_elements("scaled_features", SELECTED_FEATURES)
     return export.select("sample_id", "winery_id", GRADE, "cluster", *scaled)
 
 
