@@ -62,6 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument(
         "--all-features", dest="select_features", action="store_false", help="use all eleven"
     )
+    study.add_argument(
+        "--mllib", dest="use_mllib", action="store_true", help="fit with MLlib's K-means"
+    )
 
     watch = file_command("watch", _watch, "cluster files as they appear, each exactly once")
     watch.add_argument("model_dir", help="a folder with a saved model, such as a study's output")

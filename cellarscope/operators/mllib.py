@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from cellarscope.functions.geometry import vector
 from cellarscope.operators.assignment import ClusterModel
+from cellarscope.operators.blocks import pack
+from cellarscope.operators.kmeans import Clustering, measure
 from cellarscope.operators.seeding import KMeansSpec
 
 
@@ -17,7 +19,7 @@ def with_ml_vector(df: DataFrame, features: Sequence[str], output: str = "featur
     return df.withColumn(output, array_to_vector(vector(features)))
 
 
-def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -> ClusterModel:
+def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -> Clustering:
     """Fit with MLlib's defaults: k-means|| starts, 20 iterations and a tolerance of 0.0001."""
     scaled = spec.scaler.transform(df) if spec.scaler else df
     vectors = with_ml_vector(scaled, features).select("features")
@@ -25,4 +27,5 @@ def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -
     centers = [row.features.toArray() for row in vectors.take(2)]
     if len(centers) == 2:
         centers = KMeans(k=spec.k, seed=spec.seed).fit(vectors).clusterCenters()
-    return ClusterModel(features, np.reshape(centers, (-1, len(features))), spec.scaler)
+    model = ClusterModel(features, np.reshape(centers, (-1, len(features))), spec.scaler)
+    return measure(pack(df, features), [model])[0]

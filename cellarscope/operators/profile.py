@@ -116,7 +116,7 @@ def rank_by_grade_effect(df: DataFrame, features: Sequence[str], grade: str = GR
         F.try_divide("between", total).alias("grade_share"),
     )
     # Shares that differ only by rounding are ties.
-    order = [F.round("grade_share", 14).desc_nulls_last(), "position"]
+    order = [F.round("grade_share", 12).desc_nulls_last(), "position"]
     return top_rows(effects, order, len(features)).drop("position")
 
 

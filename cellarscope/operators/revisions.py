@@ -28,5 +28,7 @@ def winning_messages(messages: DataFrame, earlier: DataFrame) -> DataFrame:
 
     Both have the same columns. The result is computed once, into the shared folder.
     """
-    rivals = earlier.join(messages.select("sample_id").distinct(), "sample_id", "left_semi")
-    return checkpoint(newest_messages(messages.unionByName(rivals)))
+    if not earlier.isEmpty():
+        rivals = earlier.join(messages.select("sample_id").distinct(), "sample_id", "left_semi")
+        messages = messages.unionByName(rivals)
+    return checkpoint(newest_messages(messages))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.geometry import named_elements
 from cellarscope.functions.grades import side_counts
 from cellarscope.operators.assignment import ClusterModel
-from cellarscope.operators.blocks import pack, point_blocks
+from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.components import fit_components
 from cellarscope.operators.grouped_kmeans import assign_per_group, fit_kmeans_per_group
 from cellarscope.operators.kmeans import UNTIL_STILL, StopRule, fit_kmeans, measure, refine
@@ -78,9 +78,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def mllib_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`kmeans_centers` but fitted by MLlib, to compare with models made there."""
     samples = usable_samples(spark, data_dir)
-    model = fit_mllib_kmeans(samples, SELECTED_FEATURES, KMeansSpec())
-    (fit,) = measure(pack(samples, SELECTED_FEATURES), [model])
-    return fit.centers_table(spark)
+    return fit_mllib_kmeans(samples, SELECTED_FEATURES, KMeansSpec()).centers_table(spark)
 
 
 def kmeans_scaled_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from cellarscope.functions.validity import is_finite
 from cellarscope.operators.features import unusable, usable
 from cellarscope.operators.joins import GroupTable, group_sizes
 from cellarscope.operators.profile import count_grades, preview
-from cellarscope.runtime import cached, concurrently, new_run_folder
+from cellarscope.runtime import cached, checkpoint, concurrently, new_run_folder
 from cellarscope.schema import FIELDS, GRADE, MEASUREMENTS
 from cellarscope.sources.catalog import table_path
 from cellarscope.sources.exports import Exports, open_exports, typed_rows, with_fields
 from cellarscope.sources.outputs import OutputFolder
 
+_MAX_LISTED_FILES = 2000
+
 
 def profile_exports(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Take a first look at export files, and return the number of lines per grade.
@@ -41,7 +43,7 @@ def ingest_exports(spark: SparkSession, input_path: str, output_dir: str) -> Dat
         exports = _not_yet_loaded(exports, ledger.read())
 
     load = ledger.writes()
-    with cached(typed_rows(exports.lines, MEASUREMENTS)) as typed:
+    with cached(typed_rows(exports.lines, MEASUREMENTS), fill=True) as typed:
         good = usable(typed, MEASUREMENTS).drop("raw_line")
         bad = unusable(typed, MEASUREMENTS).select("file_id", "raw_line", "bad_feature")
         accepted, quarantined = concurrently(
@@ -72,18 +74,20 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _not_yet_loaded(exports: Exports, loaded: DataFrame) -> Exports:
-    sizes = group_sizes(exports.lines, "file_id").join(loaded, "file_id", "left_anti")
-    lines = GroupTable(sizes, "file_id").attach(exports.lines).drop("n_total")
-    return Exports(exports.files.join(loaded, "file_id", "left_anti"), lines)
+    files = checkpoint(exports.files.join(loaded, "file_id", "left_anti"))
+    if files.count() <= _MAX_LISTED_FILES:
+        # A list of ids reaches the scan, which then skips the files that are loaded.
+        is_new = F.col("file_id").isin([row.file_id for row in files.collect()])
+        return Exports(files, exports.lines.where(is_new))
+    sizes = group_sizes(exports.lines, "file_id").join(files, "file_id")
+    return Exports(files, GroupTable(sizes, "file_id").attach(exports.lines).drop("n_total"))
 
 
 def _account(files: DataFrame, accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Count what the written tables hold for each file."""
-    outcomes = (
-        accepted.select("file_id", F.lit(True).alias("accepted"), is_finite(GRADE).alias("graded"))
-        .unionByName(quarantined.select("file_id", F.lit(False).alias("accepted")), True)
-        .unionByName(files, allowMissingColumns=True)
-    )
+    good = accepted.select("file_id", F.expr("true AS accepted"), is_finite(GRADE).alias("graded"))
+    bad = quarantined.selectExpr("file_id", "false", "NULL")
+    outcomes = good.union(bad).union(files.selectExpr("file_id", "NULL", "NULL"))
     return outcomes.groupBy("file_id").agg(
         F.count("accepted").alias("n_lines"),
         F.count_if("accepted").alias("n_accepted"),

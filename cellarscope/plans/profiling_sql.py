@@ -51,7 +51,8 @@ effects AS (
     FROM unnest({list(MEASUREMENTS)}) listed(feature) LEFT JOIN pairs USING (feature)
     GROUP BY ALL)
 SELECT *, row_number() OVER (
-           ORDER BY grade_share DESC NULLS LAST, list_position({list(MEASUREMENTS)}, feature)
+           ORDER BY round(grade_share, 12) DESC NULLS LAST,
+                    list_position({list(MEASUREMENTS)}, feature)
        )::INT AS rank_no,
        feature IN {SELECTED_FEATURES} AS selected
 FROM effects

@@ -18,10 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.grades import grade_band, side_counts
+from cellarscope.functions.grades import confusion_counts, grade_band, side_counts
 from cellarscope.operators.components import Components, fit_components
 from cellarscope.operators.features import unusable, usable
 from cellarscope.operators.kmeans import Clustering, center_schema, fit_kmeans
+from cellarscope.operators.mllib import fit_mllib_kmeans
 from cellarscope.operators.profile import count_grades
 from cellarscope.operators.scaling import RobustScaler, fit_robust_scaler
 from cellarscope.operators.silhouette import with_silhouettes
@@ -51,23 +52,31 @@ def run_cluster_study(
     k: int = 2,
     scale_data: bool = False,
     select_features: bool = True,
+    use_mllib: bool = False,
 ) -> DataFrame:
     """Cluster the samples in export files, and measure how the clusters line up with the grades.
 
-    Also writes ``histogram``, grade against cluster, and ``report``, which is returned: each
-    cluster's centre, ``n``, ``n_low`` and ``n_high``, beside ``n_total`` and the mean
-    ``silhouette`` on the unscaled features.
+    Also writes ``histogram``, grade against cluster; ``confusion``, the low and high grades inside
+    and outside cluster 0; and ``report``, which is returned: each cluster's centre, ``n``,
+    ``n_low`` and ``n_high``, beside ``n_total`` and the mean ``silhouette`` on unscaled features.
+
+    Args:
+        input_path: An export file, a folder of them, or a ``.parquet`` table of their lines.
+        output_dir: The folder for the tables. Those of an earlier run are replaced.
+        k, scale_data, select_features: See :class:`Preset`.
+        use_mllib: Fit with MLlib's K-means, which is slower, to reproduce clusters made with it.
 
     Raises:
         ValueError: If k is not from 2 to 7. Nothing has been read or written then.
     """
     preset = Preset(k, scale_data, select_features)
     output = OutputFolder(spark, output_dir)
-    study = _cluster_exports(input_path, output, preset)
+    study = _cluster_exports(input_path, output, preset, use_mllib)
     report, *_ = concurrently(
         spark,
         lambda: output.write("report", _report(study)),
         lambda: output.write("histogram", grade_by_cluster(study.clustered)),
+        lambda: output.write("confusion", study.clustered.agg(*confusion_counts())),
         lambda: output.write_all(study.views),
     )
     return report
@@ -114,16 +123,20 @@ def scaled_cluster_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scaled_study(spark, lines, new_run_folder(spark, "scaled-study"))
 
 
-def _cluster_exports(input_path: str, output: OutputFolder, preset: Preset) -> _Study:
+def _cluster_exports(
+    input_path: str, output: OutputFolder, preset: Preset, use_mllib: bool = False
+) -> _Study:
     """Parse the files once, fit everything on them, and write the tables that need their rows."""
     spark, features = output.spark, preset.features
-    with cached(typed_rows(open_exports(spark, input_path).lines, features)) as typed:
+    fit_clusters = fit_mllib_kmeans if use_mllib else fit_kmeans
+    lines = open_exports(spark, input_path).lines
+    with cached(typed_rows(lines, features), fill=True) as typed:
         kept = usable(typed, features).drop("raw_line")
         profile = {"grade_counts": count_grades(typed), "quarantine": unusable(typed, features)}
 
         def cluster() -> tuple[RobustScaler, Clustering, DataFrame]:
             scaler = fit_robust_scaler(kept, features)
-            fit = fit_kmeans(kept, features, preset.spec(scaler))
+            fit = fit_clusters(kept, features, preset.spec(scaler))
             return scaler, fit, export_clusters(fit.model.assign(kept), scaler, output.path)
 
         (scaler, fit, clustered), components, _ = concurrently(

@@ -49,10 +49,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` within a ``with`` block. Lineage is kept, so lost partitions are rebuilt."""
+def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache ``df`` within a ``with`` block. Lineage is kept, so lost partitions are rebuilt.
+
+    Args:
+        fill: Compute it at once, so that actions that run side by side do not each compute it.
+    """
     df.persist()
     try:
+        if fill:
+            df.count()
         yield df
     finally:
         df.unpersist()

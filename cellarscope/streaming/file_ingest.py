@@ -31,7 +31,7 @@ def start_file_ingest(
         return [(output.table("clustered"), clustered), (output.table("quarantine"), quarantined)]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             writes = [partial(table.append, rows, batch_id) for table, rows in destinations(batch)]
             concurrently(batch.sparkSession, *writes)
 

@@ -67,7 +67,9 @@ def test_profile_writes_schema_preview_and_counts(spark, tmp_path):
     assert [field["name"] for field in output.journal("schema").latest()["fields"]] == [*FIELDS]
 
 
-def test_files_are_loaded_once_even_after_a_failed_load(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("max_listed", [0, 9], ids=["joined", "listed"])
+def test_files_are_loaded_once_even_after_a_failed_load(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(ingest, "_MAX_LISTED_FILES", max_listed)
     inbox, output = tmp_path / "inbox", OutputFolder(spark, tmp_path / "out")
     inbox.mkdir()
     (inbox / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, GOOD_LINE, "1;NaN;x"]))

@@ -34,7 +34,7 @@ def blobs():
 
 def test_separate_groups_get_the_centres_that_mllib_finds(spark, blobs):
     table = table_of(spark, blobs)
-    theirs = fit_mllib_kmeans(table, FEATURES, KMeansSpec(3)).centers
+    theirs = fit_mllib_kmeans(table, FEATURES, KMeansSpec(3)).model.centers
     for partitions in (1, 5):
         ours = fit_kmeans(table.repartition(partitions), FEATURES, KMeansSpec(3)).model.centers
         assert ours == close_to(theirs[theirs[:, 0].argsort()])

@@ -5,11 +5,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 
 from cellarscope import cli
+from cellarscope.functions.grades import confusion_counts
+from cellarscope.operators.mllib import with_ml_vector
 from cellarscope.plans import ingest_sql, studies
 from cellarscope.plans.maintenance import load_model
 from cellarscope.schema import FIELDS, MEASUREMENTS, SELECTED_FEATURES
+from cellarscope.sources.exports import read_delimited
 from cellarscope.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.checks import (
@@ -99,6 +104,24 @@ def test_study_writes_consistent_tables(spark, awkward, tmp_path):
     assert (len(histogram), histogram.n.sum()) == (100, np.isfinite(clustered.quality).sum())
 
 
+def test_study_of_a_file_can_reproduce_what_mllib_gives(spark, open_lab, tmp_path):
+    export = str(tmp_path / "export.csv")
+    open_lab("sf0.001").samples(FIELDS).to_csv(export, sep=";", columns=FIELDS, index=False)
+    report = studies.run_cluster_study(spark, export, tmp_path / "out", k=3, use_mllib=True)
+
+    vectors = with_ml_vector(read_delimited(spark, export), SELECTED_FEATURES)
+    model = KMeans(k=3, seed=1, predictionCol="cluster").fit(vectors)
+    clustered = model.transform(vectors)
+    silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(clustered)
+    clusters = enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
+    assert_rows(
+        report.select("cluster", *SELECTED_FEATURES, "n", "silhouette"),
+        [(cluster, *center, n, silhouette) for cluster, (center, n) in clusters],
+    )
+    confusion = OutputFolder(spark, tmp_path / "out").read("confusion")
+    assert_rows(confusion, clustered.agg(*confusion_counts()).collect())
+
+
 @pytest.mark.parametrize("k", [1, 8])
 def test_study_refuses_an_unsupported_k_before_it_writes(spark, tmp_path, k):
     with pytest.raises(ValueError, match="from 2 to 7"):
