@@ -1,6 +1,6 @@
 """Vector arithmetic on scalar columns, written out term by term so that it is compiled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +19,16 @@ def fits_formula(features: Features, vectors: int) -> bool:
     return not isinstance(features, str) and len(features) * vectors <= MAX_FORMULA_TERMS
 
 
+def array_of(formulas: Iterable[str]) -> Column:
+    """An array of the values of SQL expressions."""
+    return F.expr(f"array({', '.join(formulas)})")
+
+
 def vector(features: Features) -> Column:
     """The features as one array, in their order and their stored type."""
     if isinstance(features, str):
         return F.col(quoted(features))
-    return F.expr(f"array({', '.join(map(quoted, features))})")
+    return array_of(map(quoted, features))
 
 
 def feature_name(features: Sequence[str], position: str) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import Features, vector
+from cellarscope.functions.geometry import Features, array_of, vector
 from cellarscope.functions.sql_text import number, quoted
 from cellarscope.operators.blocks import pack
 from cellarscope.operators.scaling import RobustScaler
@@ -74,8 +74,7 @@ def as_offsets(df: DataFrame, features: Sequence[str], origin: Sequence[str]) ->
 def product_sums(features: Sequence[str]) -> Column:
     """An aggregate: the upper triangle, row by row, of the summed outer products of (1, x)."""
     factors = ["1D", *map(quoted, features)]
-    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2)]
-    return F.expr(f"array({', '.join(sums)})")
+    return array_of(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
 
 
 def moments(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

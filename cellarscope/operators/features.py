@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import feature_name, vector
+from cellarscope.functions.geometry import array_of, feature_name, vector
 from cellarscope.functions.validity import first_invalid, is_finite
 from cellarscope.operators.scaling import RobustScaler
 
@@ -27,8 +27,7 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
 
 def with_vectors(df: DataFrame, scaler: RobustScaler) -> DataFrame:
     """Add a scaler's features as the vectors ``features`` and ``scaled_features``."""
-    scaled = F.array(*map(F.expr, scaler.formulas()))
-    return assemble(df, scaler.features).withColumn("scaled_features", scaled)
+    return assemble(df, scaler.features).withColumn("scaled_features", array_of(scaler.formulas()))
 
 
 def vector_elements(df: DataFrame, features: Sequence[str], column: str = "features") -> DataFrame:

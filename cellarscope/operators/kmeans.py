@@ -66,6 +66,11 @@ class Clustering:
         """The summed squared distance of all rows to their centres."""
         return float(self.costs.sum())
 
+    @property
+    def mean_cost(self) -> float:
+        """The cost per row, or 0 without rows."""
+        return self.cost / max(self.n, 1)
+
     @property
     def shifts(self) -> np.ndarray:
         """How far each centre is from its mean."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import feature_name
+from cellarscope.functions.geometry import array_of, feature_name
 from cellarscope.functions.sql_text import quoted
 from cellarscope.functions.validity import finite_or_null, is_finite
 from cellarscope.operators.joins import GroupTable, join_null_safe
@@ -68,7 +68,7 @@ def count_invalid(df: DataFrame, features: Sequence[str], selected: Sequence[str
         for name in map(quoted, features)
     ]
     totals = df.withColumn("_faults", faults).agg(
-        F.expr(f"array({', '.join(kinds)})").alias("kinds"),
+        array_of(kinds).alias("kinds"),
         F.struct(
             F.count("*").alias("n_rows"),
             F.count_if(is_finite(*selected)).alias("n_usable_selected"),
@@ -86,17 +86,17 @@ def describe_by_grade(df: DataFrame, features: Sequence[str], grade: str = GRADE
 
     Each feature is taken on its own, over the readings that are finite.
     """
-    readings = F.posexplode(F.array(*map(finite_or_null, features))).alias("position", "value")
-    values = df.where(is_finite(grade)).select(grade, readings)
-    described = values.groupBy(grade, "position").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    readings = df.withColumns({name: finite_or_null(name) for name in features})
+    summaries = [
+        f"struct(count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS stddev,"
+        f" min({name}) AS min_value, max({name}) AS max_value)"
+        for name in map(quoted, features)
+    ]
+    by_grade = readings.where(is_finite(grade)).groupBy(grade)
+    described = by_grade.agg(array_of(summaries).alias("summaries"))
+    return described.select(grade, F.posexplode("summaries").alias("position", "summary")).select(
+        grade, feature_name(features, "position").alias("feature"), "summary.*"
     )
-    named = described.withColumn("position", feature_name(features, "position"))
-    return named.withColumnRenamed("position", "feature")
 
 
 def rank_by_grade_effect(df: DataFrame, features: Sequence[str], grade: str = GRADE) -> DataFrame:

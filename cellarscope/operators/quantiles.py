@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarscope.functions.geometry import feature_name, vector
+from cellarscope.functions.geometry import array_of, feature_name, vector
 from cellarscope.functions.sql_text import number, quoted
 from cellarscope.operators.joins import join_null_safe
 from cellarscope.runtime import checkpoint
@@ -66,7 +66,7 @@ def approximate_quartiles(
     # partition. A stream can aggregate only once, and has few partitions.
     lanes = [] if df.isStreaming else [(F.spark_partition_id() % _MERGE_LANES).alias("lane")]
     sketched = df.groupBy(*by, *lanes).agg(
-        F.count("*").alias("n"), F.expr(f"array({', '.join(sketches)})").alias("sketches")
+        F.count("*").alias("n"), array_of(sketches).alias("sketches")
     )
     per_feature = sketched.where("n > 0").select(
         *by, "n", F.posexplode("sketches").alias("position", "sketch")

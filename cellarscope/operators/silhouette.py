@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import (
+    array_of,
     elements,
     fits_formula,
     label_of_smallest,
@@ -49,7 +50,7 @@ def cluster_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] =
     variances = [unless_constant(name, "0", f"var_pop({name})") for name in names]
     return df.groupBy(*by, "cluster").agg(
         F.count("*").alias("n"),
-        F.expr(f"array({', '.join(means)})").alias("mean"),
+        array_of(means).alias("mean"),
         F.expr(" + ".join(variances)).alias("spread"),
     )
 

@@ -2,15 +2,14 @@
 
 A month of ``sent_at`` is checked once a later month has begun. If it has drifted, the scaler and
 the centres are refitted on its messages, and the new model scores the months after it. Every
-message is scored by the model of its own month, so a feed in ``sent_at`` order gives the same
-result wherever its batches begin and end.
+message is scored by the model of its own month, so for a feed in ``sent_at`` order the switches
+do not depend on where its batches begin and end.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +44,7 @@ class DriftRule:
         min_messages: A month with fewer usable messages is no evidence.
     """
 
-    max_gain: float = 0.02
+    max_gain: float = 0.01
     max_cost_ratio: float = 1.5
     min_messages: int = 200
 
@@ -56,12 +55,29 @@ class DriftRule:
         # Without drift, recentring k clusters of n messages saves about k / n of the cost.
         chance = 3 * month.model.k / month.n
         moved = month.gain > (self.max_gain + chance) * month.cost
-        return moved or month.cost > self.max_cost_ratio * fitted_mean_cost * month.n
+        return moved or month.mean_cost > self.max_cost_ratio * fitted_mean_cost
 
 
 DEFAULT_DRIFT_RULE = DriftRule()
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A model, the first month that it scores, and its cost per row when it was fitted."""
+
+    model: ClusterModel
+    valid_from: date
+    mean_cost: float
+
+    def to_dict(self) -> dict:
+        return {**vars(self), "model": self.model.to_dict(), "valid_from": str(self.valid_from)}
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "_Version":
+        model = ClusterModel.from_dict(saved["model"])
+        return cls(model, date.fromisoformat(saved["valid_from"]), saved["mean_cost"])
+
+
 def start_adaptive_scoring(
     messages: DataFrame,
     initial: Clustering,
@@ -76,13 +92,15 @@ def start_adaptive_scoring(
     """
     output = OutputFolder(messages.sparkSession, output_dir)
     features, journal = initial.model.features, output.journal("models")
-    if not journal.count():
-        first = _version(initial, initial.model, date.min)
-        journal.add({"batch_id": -1, "open_month": str(date.min), "versions": [first]})
+
+    def save(batch_id: int, open_month: date, versions: list[_Version]) -> None:
+        saved = [version.to_dict() for version in versions]
+        journal.add({"batch_id": batch_id, "open_month": str(open_month), "versions": saved})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = journal.latest(before_batch=batch_id)
-        versions, was_open = state["versions"], date.fromisoformat(state["open_month"])
+        versions = [_Version.from_dict(saved) for saved in state["versions"]]
+        was_open = date.fromisoformat(state["open_month"])
         stored = output.table("messages").append(batch.sortWithinPartitions(_MONTH), batch_id)
         earliest, latest = stored.agg(F.min(_MONTH), F.max(_MONTH)).first()
         open_month = max(was_open, latest or was_open)
@@ -90,24 +108,15 @@ def start_adaptive_scoring(
             closed = _between(output.read("messages"), was_open, open_month)
             versions = _refit_on_drift(usable(closed, features), versions, rule)
         output.table("scored").append(_score(stored, versions, earliest or open_month), batch_id)
-        journal.add({"batch_id": batch_id, "open_month": str(open_month), "versions": versions})
+        save(batch_id, open_month, versions)
 
+    if not journal.count():
+        save(-1, date.min, [_Version(initial.model, date.min, initial.mean_cost)])
     month = month_start("sent_at").alias(_MONTH)
     dated = messages.select("message_id", "sample_id", month, *features)
     return start(each_message_once(dated).writeStream.foreachBatch(process), output, interval)
 
 
-def keep_numbers(fresh: ClusterModel, previous_centers: np.ndarray) -> ClusterModel:
-    """Renumber a model's clusters after previous centres in raw units, closest pairs first."""
-    distances = squared_distances(fresh.centers, fresh.coordinates(previous_centers))
-    successors = np.empty(fresh.k, int)
-    for _ in range(fresh.k):
-        previous, successor = np.unravel_index(distances.argmin(), distances.shape)
-        successors[previous] = successor
-        distances[previous, :] = distances[:, successor] = np.inf
-    return fresh.with_centers(fresh.centers[successors])
-
-
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message in one of two scaled clusters, first fitted on the stored samples."""
     initial = _fit_scaled(usable_samples(spark, data_dir), SELECTED_FEATURES, k=2)
@@ -118,31 +127,37 @@ def _fit_scaled(rows: DataFrame, features: Sequence[str], k: int) -> Clustering:
     return fit_kmeans(rows, features, KMeansSpec(k, scaler=fit_robust_scaler(rows, features)))
 
 
-def _version(fit: Clustering, model: ClusterModel, valid_from: date) -> dict:
-    mean_cost = fit.cost / max(fit.n, 1)
-    return {"valid_from": str(valid_from), "mean_cost": mean_cost, "model": model.to_dict()}
-
-
-def _between(rows: DataFrame, first: date | str, end: date | str) -> DataFrame:
+def _between(rows: DataFrame, first: date, end: date) -> DataFrame:
     return rows.where(f"{_MONTH} >= DATE '{first}' AND {_MONTH} < DATE '{end}'")
 
 
-def _refit_on_drift(closed: DataFrame, versions: list[dict], rule: DriftRule) -> list[dict]:
-    """The versions, with one more for each month in ``closed`` that drifted from the one before."""
-    current = versions[-1]
-    model = ClusterModel.from_dict(current["model"])
-    for month, figures in _by_month(_between(closed, current["valid_from"], date.max), model):
-        if not rule.has_drifted(figures, current["mean_cost"]):
+def _refit_on_drift(closed: DataFrame, versions: list[_Version], rule: DriftRule) -> list[_Version]:
+    """The versions, with one more for each month in ``closed`` that drifted from its model."""
+    current, model = versions[-1], versions[-1].model
+    for month, figures in _by_month(_between(closed, current.valid_from, date.max), model):
+        if not rule.has_drifted(figures, current.mean_cost):
             continue
         next_month = (month + timedelta(days=31)).replace(day=1)
         fit = _fit_scaled(_between(closed, month, next_month), model.features, model.k)
         # A month with fewer distinct messages than clusters cannot carry the numbers on.
         if fit.model.k == model.k:
-            successor = _version(fit, keep_numbers(fit.model, model.raw_centers()), next_month)
+            renumbered = _keep_numbers(fit.model, model.raw_centers())
+            successor = _Version(renumbered, next_month, fit.mean_cost)
             return _refit_on_drift(closed, [*versions, successor], rule)
     return versions
 
 
+def _keep_numbers(fresh: ClusterModel, previous_centers: np.ndarray) -> ClusterModel:
+    """Renumber a model's clusters after previous centres in raw units, closest pairs first."""
+    distances = squared_distances(fresh.centers, fresh.coordinates(previous_centers))
+    successors = np.empty(fresh.k, int)
+    for _ in range(fresh.k):
+        previous, successor = np.unravel_index(distances.argmin(), distances.shape)
+        successors[previous] = successor
+        distances[previous, :] = distances[:, successor] = np.inf
+    return fresh.with_centers(fresh.centers[successors])
+
+
 def _by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, Clustering]]:
     """How each month falls to the model's centres, in calendar order; from one aggregation."""
     if not model.k:
@@ -158,13 +173,13 @@ def _by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, Clusteri
     return sorted(months.items())
 
 
-def _score(messages: DataFrame, versions: list[dict], earliest: date) -> DataFrame:
+def _score(messages: DataFrame, versions: list[_Version], earliest: date) -> DataFrame:
     """Score messages from the month ``earliest`` on, each by the version of its own month."""
-    limits = [date.fromisoformat(version["valid_from"]) for version in versions] + [date.max]
+    ends = [version.valid_from for version in versions[1:]] + [date.max]
     parts = []
-    for index, (first, end) in enumerate(pairwise(limits)):
+    for number, (version, end) in enumerate(zip(versions, ends), start=1):
         if end > earliest:
-            model = ClusterModel.from_dict(versions[index]["model"])
-            own = _between(messages, first, end).withColumn("model_version", F.lit(index + 1))
-            parts.append(model.score(own).drop(*model.features))
+            own = _between(messages, version.valid_from, end)
+            scored = version.model.score(own.withColumn("model_version", F.lit(number)))
+            parts.append(scored.drop(*version.model.features))
     return reduce(DataFrame.unionByName, parts)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellarscope.functions.geometry import array_of
 from cellarscope.functions.sql_text import quoted
 from cellarscope.operators.components import Components
 from cellarscope.operators.covariance import Covariance
@@ -32,7 +33,7 @@ def start_components(
     rows, columns = np.triu_indices(len(features))
     pairs = [f"covar_samp({names[i]}, {names[j]})" for i, j in zip(rows, columns)]
     summary = _usable_once(messages, features).agg(
-        F.count("*"), F.array(*map(F.avg, names)), F.expr(f"array({', '.join(pairs)})")
+        F.count("*"), F.array(*map(F.avg, names)), array_of(pairs)
     )
 
     def decompose(current: DataFrame) -> DataFrame:
