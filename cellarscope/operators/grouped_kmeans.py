@@ -7,7 +7,6 @@ rows, wherever they lie, together with the other large groups.
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from cellarscope.functions.geometry import (
 from cellarscope.functions.sql_text import quoted
 from cellarscope.operators.blocks import as_points
 from cellarscope.operators.joins import GroupTable, large_groups
-from cellarscope.operators.kernels import fit_in_memory
+from cellarscope.operators.kernels import fit_groups
 from cellarscope.runtime import checkpoint
 
 MAX_TASK_ROWS = 50_000
@@ -38,12 +37,17 @@ def fit_kmeans_per_group(
     seed: int = 1,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> GroupTable:
-    """The key, ``n_total`` and ``centers`` of each group: k, unless distinct rows are fewer."""
+    """The key, ``n_total`` and up to k ``centers`` of each group. No centre is without rows.
+
+    Args:
+        seed: Decides the samples that large groups start from. Nothing else is random.
+        max_task_rows: The size above which a group is large.
+    """
     large = large_groups(df, key, max_task_rows)
-    models = _fit_in_tasks(large.exclude(df), features, key, k, seed)
+    models = _fit_in_tasks(large.exclude(df), features, key, k)
     if large.groups:
         sample = large.attach(df).where(F.rand(seed) * F.col("n_total") < max_task_rows)
-        starts = large.attach(_fit_in_tasks(sample, features, key, k, seed).drop("n_total"))
+        starts = large.attach(_fit_in_tasks(sample, features, key, k).drop("n_total"))
         for finished in _iterate(df, features, GroupTable(starts, key), k):
             models = models.unionByName(finished)
     return GroupTable(models, key)
@@ -66,17 +70,20 @@ def assign_per_group(
     return models.attach(df).withColumns(distances).withColumns(found).drop(*distances)
 
 
-def _fit_in_tasks(df: DataFrame, features: Sequence[str], key: str, k: int, seed: int) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        points = as_points(group["point"].combine_chunks()).astype(float)
-        centers = fit_in_memory(points, np.ones(len(points)), k, seed, 1, MIN_GAIN)
-        return pa.table(
-            {key: group[key][:1], "n_total": [len(points)], "centers": [centers.tolist()]}
-        )
+def _fit_in_tasks(df: DataFrame, features: Sequence[str], key: str, k: int) -> DataFrame:
+    """Fit groups of bounded size. Python is called per batch of groups, not per group."""
+
+    @F.arrow_udf("array<array<double>>")
+    def fit(groups: pa.Array) -> pa.Array:
+        points, sizes = as_points(groups.flatten()), groups.value_lengths().to_numpy()
+        centers, filled = fit_groups(points.astype(float), sizes, k, MIN_GAIN)
+        return pa.array([group[used].tolist() for group, used in zip(centers, filled)])
 
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"{quoted(key)} {key_type}, n_total bigint, centers array<array<double>>"
-    return df.select(key, vector(features).alias("point")).groupBy(key).applyInArrow(fit, schema)
+    # Lists do not shrink when they are built before the shuffle, so plain rows are shuffled.
+    groups = df.repartition(key).groupBy(key)
+    points = F.collect_list(vector(features)).alias("points")
+    lists = groups.agg(F.count("*").alias("n_total"), points)
+    return lists.select(key, "n_total", fit("points").alias("centers"))
 
 
 def _iterate(df: DataFrame, features: Sequence[str], models: GroupTable, k: int) -> list[DataFrame]:

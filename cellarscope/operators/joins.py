@@ -20,7 +20,8 @@ def without_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     While those keys are few enough to broadcast, ``df`` is not shuffled.
     """
     keys = other.select(key)
-    return df.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, key, "anti")
+    strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge"
+    return df.join(keys.hint(strategy), key, "left_anti")
 
 
 def join_null_safe(
@@ -70,7 +71,7 @@ class GroupTable:
         if self.groups <= MAX_BROADCAST_ROWS:
             return F.broadcast(self.frame), None
         is_heavy = F.col("n_total") > self._rows / MAX_BROADCAST_ROWS
-        return F.broadcast(self.frame.where(is_heavy)), self.frame.where(~is_heavy)
+        return F.broadcast(self.frame.where(is_heavy)), self.frame.where(~is_heavy).hint("merge")
 
 
 def group_sizes(df: DataFrame, key: str) -> DataFrame:

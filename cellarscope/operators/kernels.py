@@ -37,7 +37,7 @@ def sums_by_label(labels: np.ndarray, k: int, *values: np.ndarray) -> np.ndarray
     return np.column_stack([members.sum(axis=1), *(members @ part for part in values)])
 
 
-def fit_in_memory(
+def fit_sample(
     points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int, min_gain: float
 ) -> np.ndarray:
     """The best of some weighted K-means++ fits: k centres, unless distinct points are fewer.
@@ -84,3 +84,54 @@ def _settle(
         else:
             break
     return cost, centers
+
+
+def fit_groups(
+    points: np.ndarray, sizes: np.ndarray, k: int, min_gain: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit many small groups side by side. Their points lie one group after another.
+
+    Returns:
+        A (groups, k, d) array of centres, and a (groups, k) mask of those that have points.
+    """
+    labels = _split_groups(points, sizes, k)
+    counts, centers = _group_means(points, sizes, labels, k)
+    running = np.arange(len(sizes))
+    for remaining in reversed(range(_MAX_ITERATIONS)):
+        distances = np.repeat(np.where(counts[running].T, 0.0, np.inf), sizes, axis=1)
+        for values, coordinates in zip(points.T, centers[running].T):
+            distances += np.square(values - np.repeat(coordinates, sizes, axis=1))
+        labels, least = smallest_rows(distances)
+        counts[running], means = _group_means(points, sizes, labels, k)
+        gains = (counts[running] * np.square(means - centers[running]).sum(axis=2)).sum(axis=1)
+        moving = gains > min_gain * np.add.reduceat(least, sizes.cumsum() - sizes)
+        if not (remaining and moving.any()):
+            break
+        centers[running[moving]] = means[moving]
+        points = points.T.compress(np.repeat(moving, sizes), axis=1).T
+        running, sizes = running[moving], sizes[moving]
+    return centers, counts > 0
+
+
+def _split_groups(points: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Labels from k - 1 cuts per group, each at the mean of its widest cluster and feature."""
+    labels, rows = np.zeros(len(points), np.int32), np.arange(len(points))
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    for new_label in range(1, k):
+        gaps = points - _group_means(points, sizes, labels, k)[1][groups, labels]
+        counts, variances = _group_means(np.square(gaps), sizes, labels, k)
+        widest = (counts[..., None] * variances).reshape(len(sizes), -1).argmax(axis=1)
+        cluster, feature = np.divmod(widest[groups], points.shape[1])
+        labels[(labels == cluster) & (gaps[rows, feature] > 0)] = new_label
+    return labels
+
+
+def _group_means(
+    points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The count and the mean of each group's clusters."""
+    cells = np.repeat(np.arange(len(sizes)) * k, sizes) + labels
+    counts = np.bincount(cells, minlength=len(sizes) * k)
+    sums = np.column_stack([np.bincount(cells, values, len(counts)) for values in points.T])
+    means = sums / np.maximum(counts, 1)[:, None]
+    return counts.reshape(len(sizes), k), means.reshape(len(sizes), k, -1)

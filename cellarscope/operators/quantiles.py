@@ -20,6 +20,7 @@ QUARTILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # out of 100, which leaves a wide margin to the 0.1% that is promised.
 SKETCH_SIZE = 16384
 _MERGE_LANES = 1024
+_PROBE_ROWS = 1000
 
 # A whole number that never falls as the value rises: 128 buckets per power of two, counted from
 # the smallest double there is.
@@ -29,21 +30,17 @@ _BUCKET = "int(coalesce(signum(value) * (log2(abs(value)) + 1075) * 128, 0))"
 def exact_quartiles(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature: ``feature``, ``n``, ``q1``, ``median``, ``q3`` and ``iqr``.
 
-    The table is read once and never sorted. Equal values are counted before the shuffle, a
-    running total over buckets of values finds the bucket of each quartile, and only those
-    buckets are ranked. 32-bit floats fall in under 100,000 buckets of under 100,000 distinct
-    values each, which bounds both windows whatever the number of rows.
+    The table is never sorted. A running total over buckets of values finds the bucket of each
+    quartile, and only the distinct values in those buckets are ranked. 32-bit floats fall in
+    under 100,000 buckets of under 100,000 distinct values each, which bounds both windows
+    whatever the number of rows.
     """
     series = [*by, "position"]
     values = df.select(*by, F.posexplode(vector(features)).alias("position", "value"))
-    counts = values.groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    counts = checkpoint(counts.withColumn("bucket", F.expr(_BUCKET)))
-
-    buckets = _quartile_buckets(counts, series)
-    if not by:
-        # Without groups there are at most three such buckets per feature.
-        buckets = F.broadcast(buckets)
-    candidates = join_null_safe(counts, buckets, [*series, "bucket"])
+    if by or _readings_repeat(df, features):
+        candidates = _candidates_in_one_pass(values, by)
+    else:
+        candidates = _candidates_in_two_passes(values)
     in_bucket = F.sum("copies").over(Window.partitionBy(*series, "bucket").orderBy("value"))
     ranked = candidates.repartition(*series).withColumn("in_bucket", in_bucket)
     reached = [
@@ -89,6 +86,30 @@ def rank_at(level: float, count: str) -> str:
     return f"ceil({count} * {number(level)})"
 
 
+def _readings_repeat(df: DataFrame, features: Sequence[str]) -> bool:
+    """Whether all features look rounded. A wrong guess costs time, and changes no result."""
+    columns = zip(*df.selectExpr(*map(quoted, features)).take(_PROBE_ROWS))
+    return all(len(set(column)) < 0.99 * _PROBE_ROWS for column in columns)
+
+
+def _candidates_in_one_pass(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count every distinct value, of which rounded readings have few, and go on from the counts."""
+    series = [*by, "position"]
+    counts = values.groupBy(*series, "value").agg(F.count("*").alias("copies"))
+    counts = checkpoint(counts.withColumn("bucket", F.expr(_BUCKET)))
+    # There are at most three such buckets per feature, but the groups may be any number.
+    buckets = _quartile_buckets(counts, series).hint("merge" if by else "broadcast")
+    return join_null_safe(counts, buckets, [*series, "bucket"])
+
+
+def _candidates_in_two_passes(values: DataFrame) -> DataFrame:
+    """Count the buckets first, and then only the values in at most three buckets per feature."""
+    readings = values.withColumns({"bucket": F.expr(_BUCKET), "copies": F.lit(1)})
+    buckets = F.broadcast(_quartile_buckets(readings, ["position"]))
+    chosen = readings.join(buckets, ["position", "bucket"])
+    return chosen.groupBy(*buckets.columns, "value").agg(F.count("*").alias("copies"))
+
+
 def _quartile_buckets(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """The buckets that hold a quartile, with the number of values ``before`` each."""
     whole = Window.partitionBy(*series)

@@ -51,11 +51,7 @@ class RobustScaler:
 
 
 def fit_robust_scaler(df: DataFrame, features: Sequence[str], exact: bool = True) -> RobustScaler:
-    """Fit the ranges, in one pass.
-
-    Exact quartiles cost no more than sketched ones while readings are rounded. Pass
-    ``exact=False`` where most values are distinct and a rank error of 0.1% will do.
-    """
+    """Fit the ranges: exactly, or in one pass from sketches whose rank error is under 0.1%."""
     quartiles = exact_quartiles if exact else approximate_quartiles
     fitted = quartiles(df, features).collect()
     ranges = {row.feature: row.iqr for row in fitted}

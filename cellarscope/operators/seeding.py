@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import PointBlocks, Spread
-from cellarscope.operators.kernels import fit_in_memory
+from cellarscope.operators.kernels import fit_sample
 from cellarscope.operators.scaling import RobustScaler
 
 CORESET_ROWS = 8192
@@ -64,7 +64,7 @@ def choose_starts(blocks: PointBlocks, specs: Sequence[KMeansSpec]) -> list[Clus
         sample = np.frombuffer(b"".join(parts["sample"].to_pylist()))
         sample = sample.reshape(-1, 1 + len(spread.mean))
         weights, points = sample[:, 0], sample[:, 1:]
-        centers = fit_in_memory(points, weights, spec.k, spec.seed, spec.restarts, _MIN_GAIN)
+        centers = fit_sample(points, weights, spec.k, spec.seed, spec.restarts, _MIN_GAIN)
         return pa.table({"spec": parts["spec"][:1], "centers": [centers.tolist()]})
 
     samples = blocks.map(draw, "spec bigint, sample binary")

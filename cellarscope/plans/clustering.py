@@ -10,6 +10,7 @@ from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.components import fit_components
 from cellarscope.operators.grouped_kmeans import assign_per_group, fit_kmeans_per_group
+from cellarscope.operators.joins import join_null_safe
 from cellarscope.operators.kmeans import UNTIL_STILL, StopRule, fit_kmeans, measure, refine
 from cellarscope.operators.mllib import fit_mllib_kmeans
 from cellarscope.operators.scaling import fit_robust_scaler
@@ -119,7 +120,7 @@ def winery_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = assign_per_group(samples, SELECTED_FEATURES, models, k=2)
     counts = assigned.groupBy("winery_id", "cluster").agg(*side_counts())
     center = named_elements("centers[cluster]", SELECTED_FEATURES)
-    return models.attach(counts).select(
+    return join_null_safe(counts, models.frame, ["winery_id"]).select(
         "winery_id", "cluster", *center, "n", "n_low", "n_high", "n_total"
     )
 
