@@ -43,7 +43,8 @@ class Covariance:
         for (i, first), (j, second) in product(enumerate(self.features), repeat=2):
             value, scale = self.matrix[i, j], deviations[i] * deviations[j]
             known = value if self.n >= 2 else None
-            rows.append((first, second, self.n, known, value / scale if scale else None))
+            correlation = np.clip(value / scale, -1, 1) if scale else None
+            rows.append((first, second, self.n, known, correlation))
         schema = "feature_a string, feature_b string, n bigint, covariance double"
         return small_table(spark, rows, f"{schema}, correlation double")
 

@@ -17,6 +17,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -29,9 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """One of the tables as a stream, which picks up the files that are added to it."""
+    """One of the tables as a stream, which picks up the files that are added to it.
+
+    With ``files_per_batch=None``, a batch takes all the files that are waiting.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

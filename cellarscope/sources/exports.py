@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cellarscope.functions.validity import is_finite
 from cellarscope.runtime import checkpoint
 from cellarscope.schema import FIELD_SCHEMA, FIELDS
-from cellarscope.sources.catalog import SCHEMAS
+from cellarscope.sources.catalog import FILES_PER_BATCH, SCHEMAS
 
 # The export format: semicolons between fields, and a doubled quote inside a quoted field.
 CSV_OPTIONS = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
@@ -71,13 +71,10 @@ def exports_in_table(lines: DataFrame) -> Exports:
 
 
 def watch_exports(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The data lines of the files that appear under a folder, as a stream."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _data_lines(reader, folder)
+    return _data_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

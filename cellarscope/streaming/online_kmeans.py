@@ -53,7 +53,10 @@ def start_online_kmeans(
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two centres that start at the first two styles move with each month of the feed."""
     initial = given_model(spark, data_dir, 2)
-    return run_over_feed(spark, data_dir, "centers", start_online_kmeans, initial=initial)
+    # The stored feed is only roughly in order, and within one batch the job sorts the months.
+    return run_over_feed(
+        spark, data_dir, "centers", start_online_kmeans, files_per_batch=None, initial=initial
+    )
 
 
 def _add_batch(earlier: _Totals, batch: DataFrame, initial: ClusterModel) -> _Totals:

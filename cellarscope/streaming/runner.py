@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellarscope.runtime import is_single_machine, new_run_folder
-from cellarscope.sources.catalog import stream_table
+from cellarscope.sources.catalog import FILES_PER_BATCH, stream_table
 from cellarscope.sources.outputs import OutputFolder
 
 # State has an entry for every message or sample ever seen, so it belongs on disk. These settings
@@ -55,11 +55,16 @@ def keep_current(
 
 
 def run_over_feed(
-    spark: SparkSession, data_dir: str, table: str, start_job: Callable, **arguments
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start_job: Callable[..., StreamingQuery],
+    files_per_batch: int | None = FILES_PER_BATCH,
+    **arguments,
 ) -> DataFrame:
     """Run a ``start_*`` function on all of ``lab_arrivals``, and return the table that it keeps."""
     output = OutputFolder(spark, new_run_folder(spark, table))
-    feed = stream_table(spark, data_dir, "lab_arrivals")
+    feed = stream_table(spark, data_dir, "lab_arrivals", files_per_batch)
     start_job(feed, output_dir=output.path, **arguments).awaitTermination()
     return output.read(table)
 
