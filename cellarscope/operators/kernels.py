@@ -42,13 +42,17 @@ def fit_sample(
 ) -> np.ndarray:
     """The best of some weighted K-means++ fits: k centres, unless distinct points are fewer.
 
-    The result does not depend on the order of the points. Centres are returned by rising
-    distance from the origin, so that similar fits number their clusters alike.
+    Where several compete, so does a start from plain cuts, in case all the draws are unlucky. The
+    result does not depend on the order of the points. Centres are returned by rising distance
+    from the origin, so that similar fits number their clusters alike.
     """
     order = np.lexsort(points.T)
     points, weights = np.asfortranarray(points[order]), weights[order]
     random = np.random.default_rng(seed)
     starts = [_draw_centers(points, weights, k, random) for _ in range(restarts)]
+    if restarts > 1:
+        counts, means = _cut_groups(points, np.array([len(points)]), k, weights)
+        starts += [means[0]] if counts.all() else []
     fits = [_settle(points, weights, start, min_gain) for start in starts]
     _, centers = min(fits, key=lambda fit: fit[0])
     return centers[np.argsort(np.square(centers).sum(axis=1))]
@@ -94,8 +98,7 @@ def fit_groups(
     Returns:
         A (groups, k, d) array of centres, and a (groups, k) mask of those that have points.
     """
-    labels = _split_groups(points, sizes, k)
-    counts, centers = _group_means(points, sizes, labels, k)
+    counts, centers = _cut_groups(points, sizes, k)
     running = np.arange(len(sizes))
     for remaining in reversed(range(_MAX_ITERATIONS)):
         distances = np.repeat(np.where(counts[running].T, 0.0, np.inf), sizes, axis=1)
@@ -113,25 +116,32 @@ def fit_groups(
     return centers, counts > 0
 
 
-def _split_groups(points: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """Labels from k - 1 cuts per group, each at the mean of its widest cluster and feature."""
+def _cut_groups(
+    points: np.ndarray, sizes: np.ndarray, k: int, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each group k - 1 times, at the mean of its widest part and feature; counts and means."""
     labels, rows = np.zeros(len(points), np.int32), np.arange(len(points))
     groups = np.repeat(np.arange(len(sizes)), sizes)
     for new_label in range(1, k):
-        gaps = points - _group_means(points, sizes, labels, k)[1][groups, labels]
-        counts, variances = _group_means(np.square(gaps), sizes, labels, k)
+        gaps = points - _group_means(points, sizes, labels, k, weights)[1][groups, labels]
+        counts, variances = _group_means(np.square(gaps), sizes, labels, k, weights)
         widest = (counts[..., None] * variances).reshape(len(sizes), -1).argmax(axis=1)
-        cluster, feature = np.divmod(widest[groups], points.shape[1])
-        labels[(labels == cluster) & (gaps[rows, feature] > 0)] = new_label
-    return labels
+        part, feature = np.divmod(widest[groups], points.shape[1])
+        labels[(labels == part) & (gaps[rows, feature] > 0)] = new_label
+    return _group_means(points, sizes, labels, k, weights)
 
 
 def _group_means(
-    points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, k: int
+    points: np.ndarray,
+    sizes: np.ndarray,
+    labels: np.ndarray,
+    k: int,
+    weights: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The count and the mean of each group's clusters."""
+    """The count and the mean of each group's clusters. A weight counts a point that often."""
     cells = np.repeat(np.arange(len(sizes)) * k, sizes) + labels
-    counts = np.bincount(cells, minlength=len(sizes) * k)
-    sums = np.column_stack([np.bincount(cells, values, len(counts)) for values in points.T])
+    counts = np.bincount(cells, weights, len(sizes) * k)
+    columns = points.T if weights is None else points.T * weights
+    sums = np.column_stack([np.bincount(cells, values, len(counts)) for values in columns])
     means = sums / np.maximum(counts, 1)[:, None]
     return counts.reshape(len(sizes), k), means.reshape(len(sizes), k, -1)

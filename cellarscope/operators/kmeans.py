@@ -117,6 +117,17 @@ def fit_many(
     return refine(blocks, choose_starts(blocks, specs), stop, refill=True)
 
 
+def fit_each_k(blocks: PointBlocks, max_k: int) -> list[Clustering]:
+    """A fit for every k from 1 to ``max_k``, with costs that never rise."""
+    fits = fit_many(blocks, [KMeansSpec(k) for k in range(1, max_k + 1)])
+    for k in range(2, max_k + 1):
+        # An unlucky start can lose to the fit before it. That fit with one more centre cannot.
+        if fits[k - 1].cost > fits[k - 2].cost:
+            grown = add_centers(blocks, fits[k - 2].model, k)
+            fits[k - 1] = refine(blocks, [grown], UNTIL_SETTLED, refill=True)[0]
+    return fits
+
+
 def refine(
     blocks: PointBlocks,
     starts: Sequence[ClusterModel],

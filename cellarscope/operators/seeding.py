@@ -30,7 +30,8 @@ class KMeansSpec:
         k: The number of clusters.
         seed: Decides the sample and the draws of K-means++.
         scaler: Cluster the scaled features instead of the raw ones.
-        restarts: How many K-means++ fits of the sample compete to be the start.
+        restarts: How many K-means++ fits of the sample compete to be the start. With 1, the
+            start is purely random.
     """
 
     k: int = 2

@@ -100,7 +100,12 @@ def model_silhouettes(blocks: PointBlocks, models: Sequence[ClusterModel]) -> li
     def label(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         return [(points, model.nearest(points)[0]) for model in models]
 
-    sizes, sums = _sums_by_cluster(blocks, label, len(models), max(model.k for model in models))
+    if not blocks.spread.n:
+        return [None] * len(models)
+    origins = np.zeros((len(models), max(model.k for model in models), len(blocks.spread.mean)))
+    for origin, model in zip(origins, models):
+        origin[: model.k] = model.raw_centers()
+    sizes, sums = _sums_by_cluster(blocks, label, origins)
     return [
         float(total.sum() / size.sum()) if np.count_nonzero(size) > 1 else None
         for size, total in zip(sizes, sums)
@@ -125,8 +130,13 @@ def label_silhouettes(
         points, columns = block.T[:width], block.T[width:].astype(np.int32)
         return [(points.compress(tag >= 0, axis=1).T, tag[tag >= 0]) for tag in columns]
 
+    def feature_sums(block: np.ndarray) -> np.ndarray:
+        return np.stack([sums_by_label(tag, k, points) for points, tag in label(block)])
+
     with point_blocks(df.withColumns(tags), [*features, *tags]) as blocks:
-        sizes, sums = _sums_by_cluster(blocks, label, len(labels), k)
+        totals = blocks.total(feature_sums, (len(labels), k, 1 + width))
+        means = totals[..., 1:] / np.maximum(totals[..., :1], 1)
+        sizes, sums = _sums_by_cluster(blocks, label, means)
     return [
         [
             (index, size[index], total[index] / size[index] if size[index] < size.sum() else None)
@@ -195,27 +205,26 @@ class _Clusters:
 
 
 def _sums_by_cluster(
-    blocks: PointBlocks, label: _Labeller, ways: int, k: int
+    blocks: PointBlocks, label: _Labeller, origins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster sizes and summed silhouettes, as (ways, k) arrays, from shared passes."""
-
-    def feature_sums(block: np.ndarray) -> np.ndarray:
-        return np.stack([sums_by_label(labels, k, points) for points, labels in label(block)])
-
-    totals = blocks.total(feature_sums, (ways, k, -1))
-    if not totals.size:
-        return np.zeros((ways, k), np.int64), np.zeros((ways, k))
-    sizes = totals[..., 0]
-    means = totals[..., 1:] / np.maximum(totals[..., :1], 1)
+    """Cluster sizes and summed silhouettes, as (ways, k) arrays, from two shared passes.
 
-    def scatter(block: np.ndarray) -> np.ndarray:
-        sums = np.zeros((ways, k))
-        for way, (points, labels) in enumerate(label(block)):
-            gaps = points.T - means[way].T.take(labels, axis=1)
-            sums[way] = np.bincount(labels, np.einsum("ij,ij->j", gaps, gaps), k)
-        return sums
-
-    spreads = blocks.total(scatter, (ways, k)) / np.maximum(sizes, 1)
+    Args:
+        origins: A (ways, k, d) array with a point near each cluster, to take its moments around.
+    """
+    ways, k, width = origins.shape
+
+    def moments(block: np.ndarray) -> np.ndarray:
+        sums = []
+        for (points, labels), origin in zip(label(block), origins):
+            gaps = points.T - origin.T.take(labels, axis=1)
+            sums.append(sums_by_label(labels, k, np.einsum("ij,ij->j", gaps, gaps), gaps.T))
+        return np.stack(sums)
+
+    totals = blocks.total(moments, (ways, k, 2 + width))
+    sizes, averages = totals[..., 0], totals / np.maximum(totals[..., :1], 1)
+    means = origins + averages[..., 2:]
+    spreads = np.maximum(averages[..., 1] - np.square(averages[..., 2:]).sum(axis=2), 0)
     clusterings = [
         _Clusters(np.flatnonzero(size), size[size > 0], mean[size > 0], spread[size > 0])
         for size, mean, spread in zip(sizes, means, spreads)

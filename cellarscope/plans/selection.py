@@ -11,7 +11,7 @@ from cellarscope.functions.grades import side_counts
 from cellarscope.operators.agreement import adjusted_rand_index, model_joint_counts
 from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.features import usable
-from cellarscope.operators.kmeans import center_schema, fit_many, refine
+from cellarscope.operators.kmeans import center_schema, fit_each_k, fit_many, refine
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.operators.silhouette import model_silhouettes
@@ -71,7 +71,7 @@ def elbow_curve(spark: SparkSession, data_dir: str, max_k: int = 7) -> DataFrame
     The elbow is the k whose cost lies farthest below the line from the first cost to the last.
     """
     with point_blocks(usable_samples(spark, data_dir), SELECTED_FEATURES) as blocks:
-        fits = fit_many(blocks, [KMeansSpec(k) for k in range(1, max_k + 1)])
+        fits = fit_each_k(blocks, max_k)
     costs = np.array([fit.cost for fit in fits])
     elbow = 1 + int(np.argmax(np.linspace(costs[0], costs[-1], max_k) - costs))
     rows = [

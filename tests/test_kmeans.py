@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from cellarscope.functions import geometry
-from cellarscope.operators import seeding
+from cellarscope.operators import kmeans, seeding
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.kmeans import UNTIL_STILL, fit_kmeans, fit_many, refine
@@ -65,6 +65,15 @@ def test_poor_starts_are_put_right_on_the_whole_table(spark, monkeypatch):
     assert fit.cost == close_to(distances.sum())
 
 
+def test_cost_does_not_rise_with_k_after_an_unlucky_start(spark, monkeypatch):
+    values = np.array([[0, 0], [0, 1], [0, 2], [50, 0], [50, 1], [50, 2]])
+    starts = [[[25, 1]], [[0, 1], [50, 1]], [[25, 0], [25, 1], [25, 2]]]
+    models = [ClusterModel(FEATURES, np.array(centers, dtype=float)) for centers in starts]
+    monkeypatch.setattr(kmeans, "choose_starts", lambda *arguments: models)
+    with point_blocks(table_of(spark, values), FEATURES) as blocks:
+        assert [fit.cost for fit in kmeans.fit_each_k(blocks, 3)] == [3754, 4, 2.5]
+
+
 @pytest.mark.parametrize("refill, sizes", [(False, [4, 0]), (True, [2, 2])])
 def test_an_empty_centre_stays_unless_it_is_refilled(spark, refill, sizes):
     start = ClusterModel(FEATURES, np.array([[5.0, 0.0], [99.0, 99.0]]))
