@@ -21,6 +21,7 @@ from cellarscope.runtime import small_table
 from cellarscope.schema import GRADE
 
 MAX_FEATURES = 12
+START_ROWS = 500_000
 SEARCH_STOP = StopRule(min_gain=1e-3)
 
 # Few enough rows that their side of every plane stays in the processor's cache.
@@ -48,8 +49,15 @@ def rank_feature_subsets(
         return small_table(df.sparkSession, [], _SCHEMA)
     masks = np.array(list(product([True, False], repeat=len(features)))[:-1])
     sides = {"_low": is_low(grade).cast("float"), "_high": is_high(grade).cast("float")}
-    with point_blocks(df.withColumns(sides), [*features, *sides], use_all_cores=True) as blocks:
-        counts, costs = _fit_all(blocks, scaler, spread, masks, stop)
+    table, columns = df.withColumns(sides), [*features, *sides]
+    centers = _first_centers(spread, masks)
+    # On a large table, a sample brings the centres so close that most need one pass over all rows.
+    if spread.n > START_ROWS:
+        sample = table.sample(START_ROWS / spread.n, seed=1)
+        with point_blocks(sample, columns, use_all_cores=True) as blocks:
+            centers, _, _ = _fit_all(blocks, scaler, spread, masks, centers, stop)
+    with point_blocks(table, columns, use_all_cores=True) as blocks:
+        _, counts, costs = _fit_all(blocks, scaler, spread, masks, centers, stop)
 
     indices = [adjusted_rand_index(table) if table.sum() >= 2 else None for table in counts]
     ranking = sorted(range(len(masks)), key=lambda i: (-(indices[i] or 0), masks[i].sum()))
@@ -61,31 +69,37 @@ def rank_feature_subsets(
     return small_table(df.sparkSession, rows, _SCHEMA)
 
 
+def _first_centers(spread: Covariance, masks: np.ndarray) -> np.ndarray:
+    """One standard deviation to either side along each subset's first principal component."""
+    variances, axes = np.linalg.eigh(spread.matrix * masks[:, :, None] * masks[:, None, :])
+    steps = axes[..., -1] * masks * np.sqrt(np.abs(variances[:, -1:]))
+    return np.stack([-steps, steps], axis=1)
+
+
 def _fit_all(
-    blocks: PointBlocks, scaler: RobustScaler, spread: Covariance, masks: np.ndarray, stop: StopRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each subset's counts by cluster and side, and its cost. Centres are relative to the mean."""
-    within_subset = spread.matrix * masks[:, :, None] * masks[:, None, :]
-    axes = np.linalg.eigh(within_subset)[1][..., -1] * masks
-    centers = np.stack([-axes, axes], axis=1)
-    scatter = masks @ spread.matrix.diagonal() * (spread.n - 1)
+    blocks: PointBlocks,
+    scaler: RobustScaler,
+    spread: Covariance,
+    masks: np.ndarray,
+    starts: np.ndarray,
+    stop: StopRule,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each subset's centres, relative to the mean, its counts by cluster and side, and its cost."""
+    centers, variances = starts.copy(), masks @ spread.matrix.diagonal()
     counts, costs = np.zeros((len(masks), 2, 2), np.int64), np.zeros(len(masks))
-
     running = np.arange(len(masks))
-    for iteration in range(stop.max_iterations):
+    for _ in range(stop.max_iterations):
         totals = _cluster_totals(blocks, scaler, spread.mean, centers[running])
         sums, sides, sizes = totals[..., :-3], totals[..., -3:-1], totals[..., -1:]
         means = np.divide(sums, sizes, out=centers[running], where=sizes > 0) * masks[running, None]
         explained = (sizes * np.square(means)).sum(axis=(1, 2))
         gains = (sizes * np.square(means - centers[running])).sum(axis=(1, 2))
         centers[running], counts[running] = means, sides
-        costs[running] = np.maximum(scatter[running] - explained, 0)
-        # The first centres only fix the direction of the split, so their gain means nothing.
-        if iteration:
-            running = running[gains > stop.min_gain * costs[running]]
+        costs[running] = np.maximum(variances[running] * (sizes[0].sum() - 1) - explained, 0)
+        running = running[gains > stop.min_gain * costs[running]]
         if not len(running):
             break
-    return counts, costs
+    return centers, counts, costs
 
 
 def _cluster_totals(

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellarscope.operators import subset_search
 from cellarscope.operators.kmeans import UNTIL_STILL
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.subset_search import rank_feature_subsets
@@ -111,7 +112,9 @@ def test_subset_search_ranks_every_subset_once(spark, lab):
     assert (result.n_graded == sum(brute_force.sides(samples))).all()
 
 
-def test_subset_search_finds_the_planted_feature_and_equals_separate_fits(spark):
+@pytest.fixture
+def planted(spark):
+    """Made-up rows in which one feature follows the grade, and their table and scaler."""
     random = np.random.default_rng(3)
     high, unrelated = random.random((2, 600)) < 0.5
     rows = pd.DataFrame(
@@ -123,7 +126,20 @@ def test_subset_search_finds_the_planted_feature_and_equals_separate_fits(spark)
         }
     )
     table = spark.createDataFrame(rows)
-    scaler = fit_robust_scaler(table, ["noise", "signal", "decoy"])
+    return rows, table, fit_robust_scaler(table, ["noise", "signal", "decoy"])
+
+
+def test_subset_search_from_a_sampled_start_still_counts_all_rows(planted, monkeypatch):
+    rows, table, scaler = planted
+    monkeypatch.setattr(subset_search, "START_ROWS", 60)
+    best = rank_feature_subsets(table, scaler).orderBy("rank_no").first()
+    assert (best.features, best.n_graded, best.accuracy) == ("signal", 600, 1.0)
+    signal = brute_force.scale(points(rows, ["signal"]))
+    assert best.cost == close_to(brute_force.scatter(signal, rows.quality.to_numpy()))
+
+
+def test_subset_search_finds_the_planted_feature_and_equals_separate_fits(planted):
+    rows, table, scaler = planted
     ranking = rank_feature_subsets(table, scaler, stop=UNTIL_STILL).orderBy("rank_no").collect()
     assert (ranking[0].features, ranking[0].accuracy) == ("signal", 1.0)
     for found in ranking:
@@ -132,4 +148,4 @@ def test_subset_search_finds_the_planted_feature_and_equals_separate_fits(spark)
         centers, _ = brute_force.lloyd(scaled, scaled.mean(axis=0) + [-axis, axis])
         labels, distances = brute_force.assign(scaled, centers)
         assert found.cost == close_to(distances.sum())
-        assert found.adjusted_rand == close_to(brute_force.adjusted_rand(labels, high))
+        assert found.adjusted_rand == close_to(brute_force.adjusted_rand(labels, rows.quality))
