@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import Features, vector
-from cellarscope.runtime import cached
+from cellarscope.runtime import cached, checkpoint
 
 _BLOCK_SCHEMA = "part bigint, rows bigint, dtype string, data binary"
 
@@ -110,7 +110,9 @@ def point_blocks(
         frame = caches.enter_context(cached(pack(df, features, part).frame))
         partitions = frame.rdd.getNumPartitions()
         if use_all_cores and partitions < cores:
-            frame, partitions = caches.enter_context(cached(frame.repartition(cores))), cores
+            # Rebuilt blocks may group the rows differently, so they are fixed before the deal.
+            dealt = checkpoint(frame).repartition(cores)
+            frame, partitions = caches.enter_context(cached(dealt)), cores
         yield PointBlocks(frame, features, partitions <= MAX_UNSHUFFLED_SUBTOTALS)
 
 

@@ -16,9 +16,13 @@ from cellarscope.schema import GRADE
 PREVIEW_ROWS = 20
 
 
-def preview(df: DataFrame, order_by: Sequence[str] = (), rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows in an order. Without one they are any rows, and the scan stops early."""
-    return (df.orderBy(*order_by) if order_by else df).limit(rows)
+def preview(df: DataFrame, row_id: str | None = None, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The rows with the lowest ids. Without an id they are any rows, and the scan stops early."""
+    if row_id is None:
+        return df.limit(rows)
+    # Only the ids are read in full. The bound then lets the scan skip nearly all other data.
+    bound = df.select(row_id).orderBy(row_id).limit(rows).agg(F.max(row_id)).first()[0]
+    return df.where(F.col(row_id) <= bound).orderBy(row_id).limit(rows)
 
 
 def count_grades(df: DataFrame, grade: str = GRADE) -> DataFrame:

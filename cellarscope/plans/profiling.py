@@ -28,7 +28,7 @@ def write_grade_slices(samples: DataFrame, output_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 samples with the lowest ids."""
-    return preview(_samples(spark, data_dir).select("sample_id", *FIELDS), ["sample_id"])
+    return preview(_samples(spark, data_dir).select("sample_id", *FIELDS), "sample_id")
 
 
 def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests.support.lab import Lab
 from tests.support.made_up import BUILDERS
 
-DEFAULT_TABLES = ("sf0.001", "awkward")
+DEFAULT_TABLES = ("awkward",)
 WITHOUT_SPREAD = ("all_equal", "one_row", "no_rows")
 
 

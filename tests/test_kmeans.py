@@ -83,12 +83,19 @@ def test_an_empty_centre_stays_unless_it_is_refilled(spark, refill, sizes):
     assert (fit.model.centers[1] == 99).all() != refill
 
 
-def test_lost_blocks_are_rebuilt_from_their_lineage(spark, blobs):
-    with point_blocks(table_of(spark, blobs), FEATURES) as blocks:
-        (before,) = fit_many(blocks, [KMeansSpec(4)])
-        spark.catalog.clearCache()
-        (after,) = fit_many(blocks, [KMeansSpec(4)])
-    assert after.model.centers == close_to(before.model.centers)
+def test_blocks_that_are_lost_in_mid_fit_are_rebuilt(spark, blobs, monkeypatch):
+    table, measure = table_of(spark, blobs), kmeans.measure
+    undisturbed = fit_kmeans(table, FEATURES, KMeansSpec(4))
+
+    def lose_blocks_and_measure(*arguments):
+        context = spark.sparkContext._jsc
+        for cached_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached_id, True)
+        return measure(*arguments)
+
+    monkeypatch.setattr(kmeans, "measure", lose_blocks_and_measure)
+    disturbed = fit_kmeans(table, FEATURES, KMeansSpec(4))
+    assert disturbed.model.centers == close_to(undisturbed.model.centers)
 
 
 @pytest.mark.parametrize("max_terms", [0, 1000], ids=["arrow", "sql"])

@@ -48,6 +48,11 @@ def test_a_scan_reads_only_the_columns_that_are_needed(plan_of, query, columns):
     assert re.findall(r"(\w+):", schema) == columns
 
 
+def test_a_preview_skips_the_rows_beyond_its_last_id(plan_of):
+    plan = plan_of(profiling.preview_rows)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(sample_id,7\)", plan)
+
+
 def test_the_bulk_of_the_lines_is_filtered_in_the_scan_and_parsed_once(plan_of):
     plan = plan_of(ingest.csv_typed_scan)
     assert re.search(r"PushedFilters: .*GreaterThan\(line_no,3\)", plan)

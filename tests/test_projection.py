@@ -120,6 +120,7 @@ def test_density_grid_counts_every_point(spark, lab):
     assert_rows(result, [(*cell, n) for cell, n in counts.items()])
 
 
+@pytest.mark.also_on("sf0.01")
 def test_scatter_sample_is_fair_within_each_grade(spark, lab):
     result = views.scatter_point_sample(spark, lab.path).toPandas()
     graded = finite_rows(expected_points(lab), ["quality"])

@@ -63,6 +63,7 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.also_on("sf0.001")
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, lab, query):
     assert_matches_sql(query(spark, lab.path), lab, STATEMENTS[query])

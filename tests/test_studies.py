@@ -38,7 +38,7 @@ def assert_report(report: pd.DataFrame, lines: pd.DataFrame, raw: np.ndarray, la
         assert row.silhouette == close_to(silhouettes.mean())
 
 
-@pytest.mark.also_on("all_equal", "no_rows")
+@pytest.mark.also_on("sf0.001", "all_equal", "no_rows")
 def test_raw_study_report_follows_from_its_centres(spark, lab):
     report = studies.raw_cluster_study(spark, lab.path).toPandas().sort_values("cluster")
     lines = lab.lines()
