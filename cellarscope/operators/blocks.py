@@ -88,10 +88,13 @@ def pack(df: DataFrame, features: Features, part: Column | None = None) -> Point
     """The features of ``df``, which must be finite, as blocks for a single pass.
 
     Args:
-        part: An integer of few values, by which each partition is sorted. No block mixes parts.
+        part: An integer of few values. No block mixes rows of different parts.
     """
-    parts = [] if part is None else [part.alias("part")]
-    rows = df.select(vector(features).alias("point"), *parts)
+    point = vector(features).alias("point")
+    if part is None:
+        rows = df.select(point)
+    else:
+        rows = df.select(point, part.alias("part")).sortWithinPartitions("part")
     return PointBlocks(rows.mapInArrow(_pack, _BLOCK_SCHEMA), features)
 
 

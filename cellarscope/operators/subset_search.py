@@ -59,7 +59,7 @@ def rank_feature_subsets(
     with point_blocks(table, columns, use_all_cores=True) as blocks:
         _, counts, costs = _fit_all(blocks, scaler, spread, masks, centers, stop)
 
-    indices = [adjusted_rand_index(table) if table.sum() >= 2 else None for table in counts]
+    indices = [adjusted_rand_index(cells) if cells.sum() >= 2 else None for cells in counts]
     ranking = sorted(range(len(masks)), key=lambda i: (-(indices[i] or 0), masks[i].sum()))
     rows = []
     for rank, i in enumerate(ranking, start=1):

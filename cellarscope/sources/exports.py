@@ -24,8 +24,8 @@ CSV_OPTIONS = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 _PARSER_MAX_FIELDS = 20480
 _DECLARED_FIELDS = rf'^(?:(?:"[^"]*+")*+[^;]*+;?){{{len(FIELDS)}}}'
 
-# A separator that is no character, so that the CSV source yields whole lines.
-_WHOLE_LINE_OPTIONS = {"sep": "￿", "quote": "", "header": True, "recursiveFileLookup": True}
+# Unicode reserves these two never to occur in text, so the CSV source leaves every line whole.
+_WHOLE_LINES = {"sep": chr(0xFFFF), "quote": chr(0xFFFE), "escape": chr(0xFFFE)}
 _FILE_PATH_AS_ID = "_metadata.file_path AS file_id"
 
 
@@ -103,5 +103,5 @@ def read_delimited(
 
 
 def _data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    lines = reader.schema("raw_line string").options(**_WHOLE_LINE_OPTIONS).csv(path)
-    return lines.selectExpr(_FILE_PATH_AS_ID, "raw_line")
+    reader = reader.options(header=True, recursiveFileLookup=True, **_WHOLE_LINES)
+    return reader.schema("raw_line string").csv(path).selectExpr(_FILE_PATH_AS_ID, "raw_line")

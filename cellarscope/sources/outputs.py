@@ -73,7 +73,8 @@ class Journal:
 class StoredTable:
     """A Parquet table that is replaced, or appended to, in atomic steps.
 
-    Each appended batch is a folder of its own; ``table.replace(table.read())`` merges them.
+    Each appended batch is a folder of its own. After the writing job has ended cleanly,
+    ``table.replace(table.read())`` merges them.
     """
 
     def __init__(self, spark: SparkSession, path: str):

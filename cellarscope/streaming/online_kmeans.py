@@ -61,8 +61,7 @@ def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _add_batch(earlier: _Totals, batch: DataFrame, initial: ClusterModel) -> _Totals:
     totals = dict(earlier)
-    by_month = batch.sortWithinPartitions("month")
-    with point_blocks(by_month, initial.features, part=F.unix_date("month")) as blocks:
+    with point_blocks(batch, initial.features, part=F.unix_date("month")) as blocks:
         for day, messages in blocks.parts():
             month = str(_EPOCH + timedelta(days=day))
             before = [sums for other, sums in totals.items() if other < month]

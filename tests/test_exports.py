@@ -58,6 +58,20 @@ def test_a_line_with_countless_fields_does_not_fail_the_job(spark):
     assert_rows(with_fields(lines).select(*FIELDS), [(1, None, 3, *[4] * 9)])
 
 
+def test_no_jumble_of_characters_fails_the_job_or_loses_a_line(spark, tmp_path):
+    pieces = ['"', '""', ";", ";", "1", ".", "e", "-", " ", "\t", "\\", "#", "NaN", "é", "\0"]
+    random = np.random.default_rng(10)
+    lines = [
+        "".join(pieces[index] for index in random.integers(len(pieces), size=number % 40)) + "7"
+        for number in range(3000)
+    ]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    from_table = with_fields(exports_in_table(line_table(spark, {1: [HEADER, *lines]})).lines)
+    from_file = with_fields(open_exports(spark, tmp_path).lines)
+    assert_rows(from_table.select("raw_line"), [(line,) for line in lines])
+    assert_rows(from_file.drop("file_id"), from_table.drop("file_id").collect())
+
+
 def test_profile_writes_schema_preview_and_counts(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join([HEADER, *[GOOD_LINE] * 30, "?"]))
     counts = ingest.profile_exports(spark, tmp_path / "export.csv", tmp_path / "out")
