@@ -35,6 +35,6 @@ class Preset:
         """The measurements to cluster."""
         return SELECTED_FEATURES if self.select_features else MEASUREMENTS
 
-    def spec(self, scaler: RobustScaler | None) -> KMeansSpec:
+    def spec(self, scaler: RobustScaler | None = None) -> KMeansSpec:
         """The fit that this preset asks for. The scaler is used only if it scales."""
         return KMeansSpec(self.k, scaler=scaler if self.scale_data else None)

@@ -14,6 +14,7 @@ The fitted model is saved in the same folder, for ``load_model``.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from cellarscope.sources.outputs import OutputFolder
 
 @dataclass(frozen=True)
 class _Study:
+    """The fitted models, the written ``clustered`` table, and the views still to be written."""
+
     fit: Clustering
     components: Components
     clustered: DataFrame
@@ -128,23 +131,17 @@ def _cluster_exports(
 ) -> _Study:
     """Parse the files once, fit everything on them, and write the tables that need their rows."""
     spark, features = output.spark, preset.features
-    fit_clusters = fit_mllib_kmeans if use_mllib else fit_kmeans
     lines = open_exports(spark, input_path).lines
     with cached(typed_rows(lines, features), fill=True) as typed:
         kept = usable(typed, features).drop("raw_line")
         profile = {"grade_counts": count_grades(typed), "quarantine": unusable(typed, features)}
-
-        def cluster() -> tuple[RobustScaler, Clustering, DataFrame]:
-            scaler = fit_robust_scaler(kept, features)
-            fit = fit_clusters(kept, features, preset.spec(scaler))
-            return scaler, fit, export_clusters(fit.model.assign(kept), scaler, output.path)
-
-        (scaler, fit, clustered), components, _ = concurrently(
+        (scaler, fit), components, _ = concurrently(
             spark,
-            cluster,
+            lambda: _fit_scaler_and_clusters(kept, preset, use_mllib),
             lambda: fit_components(kept, features),
             lambda: output.write_all(profile),
         )
+        clustered = export_clusters(fit.model.assign(kept), scaler, output.path)
     save_model(spark, fit.model, output.path)
     views = {
         "scaler": small_table(spark, zip(features, scaler.ranges), "feature string, iqr double"),
@@ -156,6 +153,19 @@ def _cluster_exports(
     return _Study(fit, components, clustered, views)
 
 
+def _fit_scaler_and_clusters(
+    rows: DataFrame, preset: Preset, use_mllib: bool
+) -> tuple[RobustScaler, Clustering]:
+    """The scaled vectors are always written, but raw clusters need not wait for the scaler."""
+    fit_scaler = partial(fit_robust_scaler, rows, preset.features)
+    fit_clusters = partial(fit_mllib_kmeans if use_mllib else fit_kmeans, rows, preset.features)
+    if preset.scale_data:
+        scaler = fit_scaler()
+        return scaler, fit_clusters(preset.spec(scaler))
+    scaler, fit = concurrently(rows.sparkSession, fit_scaler, partial(fit_clusters, preset.spec()))
+    return scaler, fit
+
+
 def _report(study: _Study) -> DataFrame:
     model = study.fit.model
     by_cluster = with_silhouettes(study.clustered, model.features).groupBy("cluster")
