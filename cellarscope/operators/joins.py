@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.runtime import checkpoint
@@ -45,21 +45,29 @@ class GroupTable:
         frame: The key, the group's number of rows as ``n_total``, and any further columns.
             It is computed once, into the shared folder.
         key: The name of the key column. Null is a group like any other.
+        width: For rows of more than a few hundred bytes, how many ordinary rows each counts as.
     """
 
-    def __init__(self, frame: DataFrame, key: str):
+    def __init__(self, frame: DataFrame, key: str, width: Column | None = None):
         self.frame = checkpoint(frame)
         self.key = key
-        self.groups, self._rows = self.frame.agg(F.count("*"), F.sum("n_total")).first()
+        self._width = F.lit(1) if width is None else width
+        totals = self.frame.agg(F.count("*"), F.sum("n_total"), F.sum(self._width)).first()
+        self.groups, self._rows, self._size = (total or 0 for total in totals)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to one of the groups, with their group's columns added."""
+    def attach(self, rows: DataFrame, keep_others: bool = False) -> DataFrame:
+        """The rows that belong to one of the groups, with their group's columns added.
+
+        Args:
+            keep_others: Keep the remaining rows as well, with nulls in those columns.
+        """
         heavy, light = self._split()
-        attached = join_null_safe(rows, heavy, [self.key])
+        how = "left" if keep_others else "inner"
         if light is None:
-            return attached
+            return join_null_safe(rows, heavy, [self.key], how)
         others = join_null_safe(rows, heavy, [self.key], "left_anti")
-        return attached.unionByName(join_null_safe(others, light, [self.key]))
+        attached = join_null_safe(rows, heavy, [self.key])
+        return attached.unionByName(join_null_safe(others, light, [self.key], how))
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to none of the groups."""
@@ -68,15 +76,15 @@ class GroupTable:
         return others if light is None else join_null_safe(others, light, [self.key], "left_anti")
 
     def _split(self) -> tuple[DataFrame, DataFrame | None]:
-        if self.groups <= MAX_BROADCAST_ROWS:
+        if self._size <= MAX_BROADCAST_ROWS:
             return F.broadcast(self.frame), None
-        is_heavy = F.col("n_total") > self._rows / MAX_BROADCAST_ROWS
+        is_heavy = F.col("n_total") / self._width > self._rows / MAX_BROADCAST_ROWS
         return F.broadcast(self.frame.where(is_heavy)), self.frame.where(~is_heavy).hint("merge")
 
 
-def group_sizes(df: DataFrame, key: str) -> DataFrame:
-    """The key and ``n_total``, the number of rows, of every group."""
-    return df.groupBy(key).agg(F.count("*").alias("n_total"))
+def group_sizes(df: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The key, the number of rows as ``n_total`` and any further aggregates of every group."""
+    return df.groupBy(key).agg(F.count("*").alias("n_total"), *more)
 
 
 def large_groups(df: DataFrame, key: str, max_rows: int) -> GroupTable:
