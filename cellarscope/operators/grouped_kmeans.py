@@ -1,14 +1,15 @@
 """A separate K-means model for every group of a table, however uneven the groups are.
 
-The models are rows of a table and never leave the cluster. A small group is fitted whole in one
-task. A large one only takes its start from a bounded sample, and is then iterated on all its
-rows, wherever they lie, together with the other large groups.
+Every group starts from cuts at the mean of its widest feature and follows the same stop rule, so
+its model does not depend on where it is fitted. A small group is fitted whole in one task. The rows
+of the large ones are cached where they lie and iterated together, by aggregation. The models are
+rows of a table and never leave the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import (
@@ -22,11 +23,10 @@ from cellarscope.functions.sql_text import quoted
 from cellarscope.operators.blocks import as_points
 from cellarscope.operators.joins import GroupTable, large_groups
 from cellarscope.operators.kernels import fit_groups
-from cellarscope.runtime import checkpoint
+from cellarscope.operators.kmeans import UNTIL_STILL, StopRule
+from cellarscope.runtime import cached, checkpoint
 
 MAX_TASK_ROWS = 50_000
-MAX_ITERATIONS = 50
-MIN_GAIN = 1e-3
 
 
 def fit_kmeans_per_group(
@@ -34,22 +34,21 @@ def fit_kmeans_per_group(
     features: Sequence[str],
     key: str,
     k: int = 2,
-    seed: int = 1,
+    stop: StopRule = UNTIL_STILL,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> GroupTable:
     """The key, ``n_total`` and up to k ``centers`` of each group. No centre is without rows.
 
     Args:
-        seed: Decides the samples that large groups start from. Nothing else is random.
-        max_task_rows: The size above which a group is large.
+        max_task_rows: The size above which a group is large. It does not affect the result.
     """
     large = large_groups(df, key, max_task_rows)
-    models = _fit_in_tasks(large.exclude(df), features, key, k)
+    models = _fit_in_tasks(large.exclude(df), features, key, k, stop)
     if large.groups:
-        sample = large.attach(df).where(F.rand(seed) * F.col("n_total") < max_task_rows)
-        starts = large.attach(_fit_in_tasks(sample, features, key, k).drop("n_total"))
-        for finished in _iterate(df, features, GroupTable(starts, key), k):
-            models = models.unionByName(finished)
+        with cached(large.attach(df).select(key, *map(quoted, features))) as rows:
+            starts = _start_by_cuts(rows, features, large, k)
+            for finished in _iterate(rows, features, starts, k, stop):
+                models = models.unionByName(finished)
     return GroupTable(models, key)
 
 
@@ -70,13 +69,15 @@ def assign_per_group(
     return models.attach(df).withColumns(distances).withColumns(found).drop(*distances)
 
 
-def _fit_in_tasks(df: DataFrame, features: Sequence[str], key: str, k: int) -> DataFrame:
+def _fit_in_tasks(
+    df: DataFrame, features: Sequence[str], key: str, k: int, stop: StopRule
+) -> DataFrame:
     """Fit groups of bounded size. Python is called per batch of groups, not per group."""
 
     @F.arrow_udf("array<array<double>>")
     def fit(groups: pa.Array) -> pa.Array:
         points, sizes = as_points(groups.flatten()), groups.value_lengths().to_numpy()
-        centers, filled = fit_groups(points.astype(float), sizes, k, MIN_GAIN)
+        centers, filled = fit_groups(points.astype(float), sizes, k, **vars(stop))
         return pa.array([group[used].tolist() for group, used in zip(centers, filled)])
 
     # Lists do not shrink when they are built before the shuffle, so plain rows are shuffled.
@@ -86,48 +87,66 @@ def _fit_in_tasks(df: DataFrame, features: Sequence[str], key: str, k: int) -> D
     return lists.select(key, "n_total", fit("points").alias("centers"))
 
 
-def _iterate(df: DataFrame, features: Sequence[str], models: GroupTable, k: int) -> list[DataFrame]:
-    """The final models, in one table for each iteration in which some of them settled."""
-    key, finished = models.key, []
-    for _ in range(MAX_ITERATIONS):
-        outcome = checkpoint(_step(assign_per_group(df, features, models, k), features, key, k))
-        finished.append(outcome.where("settled").drop("settled"))
-        models = GroupTable(outcome.where("NOT settled").drop("settled"), key)
+def _start_by_cuts(
+    rows: DataFrame, features: Sequence[str], groups: GroupTable, k: int
+) -> GroupTable:
+    """Cut each group k - 1 times, at the mean of its widest part and feature; the parts' means."""
+    key, columns = groups.key, _as_doubles(features)
+    cuts, part = [], F.lit(0)
+    for new_part in range(1, k):
+        spreads = [
+            F.struct(
+                (-F.count("*") * F.var_pop(column)).alias("narrowness"),
+                F.col("part"),
+                F.lit(position).alias("position"),
+                F.avg(column).alias("mean"),
+            )
+            for position, column in enumerate(columns)
+        ]
+        parts = groups.attach(rows).withColumn("part", part).groupBy(key, "n_total", *cuts, "part")
+        by_part = parts.agg(F.array_min(F.array(*spreads)).alias("widest"))
+        cut = f"cut_{new_part}"
+        widest = by_part.groupBy(key, "n_total", *cuts).agg(F.min("widest").alias(cut))
+        groups, cuts = GroupTable(widest, key), [*cuts, cut]
+        is_above = F.array(*columns)[F.col(f"{cut}.position")] > F.col(f"{cut}.mean")
+        part = F.when((part == F.col(f"{cut}.part")) & is_above, new_part).otherwise(part)
+
+    parts = groups.attach(rows).groupBy(key, "n_total", part.alias("part"))
+    means = parts.agg(F.array(*map(F.avg, columns)).alias("mean")).groupBy(key, "n_total")
+    centers = F.sort_array(F.collect_list(F.struct("part", "mean")))["mean"]
+    return GroupTable(means.agg(centers.alias("centers"), F.lit(False).alias("still")), key)
+
+
+def _iterate(
+    rows: DataFrame, features: Sequence[str], models: GroupTable, k: int, stop: StopRule
+) -> Iterator[DataFrame]:
+    """The final models, in one table for each pass. The last pass drops centres without rows."""
+    key = models.key
+    for remaining in reversed(range(stop.max_iterations + 1)):
+        outcome = checkpoint(_measure(assign_per_group(rows, features, models, k), features, key))
+        is_final = F.col("still") | F.lit(not remaining)
+        yield outcome.where(is_final).select(key, "n_total", F.col("filled.center").alias("centers"))
+        moved = F.col("filled.mean").alias("centers")
+        still = (F.col("shift") <= stop.max_shift).alias("still")
+        models = GroupTable(outcome.where(~is_final).select(key, "n_total", moved, still), key)
         if not models.groups:
-            return finished
-    return [*finished, models.frame]
+            return
 
 
-def _step(assigned: DataFrame, features: Sequence[str], key: str, k: int) -> DataFrame:
-    """Each group's next ``centers``, and whether they are ``settled`` and so have not moved.
-
-    A group with fewer than k filled clusters also gets its farthest row as a centre.
-    """
-    columns = [F.col(quoted(name)).cast("double") for name in features]
-    center = map(F.expr, elements("centers[cluster]", len(features)))
-    clusters = assigned.groupBy(key, "cluster").agg(
-        F.count("*").alias("n"),
-        F.sum("sq_distance").alias("cost"),
-        F.max("sq_distance").alias("reach"),
-        F.array(*map(F.first, center)).alias("center"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*[F.max_by(column, "sq_distance") for column in columns]).alias("farthest"),
+def _measure(assigned: DataFrame, features: Sequence[str], key: str) -> DataFrame:
+    """Per group, the centre and mean of each ``filled`` cluster, and the largest ``shift`` between."""
+    center = [F.first(F.expr(value)) for value in elements("centers[cluster]", len(features))]
+    mean = [F.avg(column) for column in _as_doubles(features)]
+    clusters = assigned.groupBy(key, "n_total", "still", "cluster").agg(
+        F.array(*center).alias("center"),
+        F.array(*mean).alias("mean"),
+        F.sqrt(sum((new - old) ** 2 for old, new in zip(center, mean))).alias("shift"),
     )
-    # At cost 0 a centre lies on all its rows, and averaging them could only blur it.
-    clusters = clusters.withColumn("mean", F.expr("if(cost = 0, center, mean)"))
-    moves = F.zip_with("center", "mean", lambda old, new: (new - old) * (new - old))
-    gain = F.sum(F.col("n") * F.aggregate(moves, F.lit(0.0), lambda total, move: total + move))
-    groups = clusters.groupBy(key).agg(
-        F.sum("n").alias("n_total"),
-        (gain <= MIN_GAIN * F.sum("cost")).alias("steady"),
-        ((F.count("*") < k) & (F.max("reach") > 0)).alias("short"),
-        F.max_by("farthest", "reach").alias("farthest"),
+    return clusters.groupBy(key, "n_total", "still").agg(
+        F.max("shift").alias("shift"),
         F.sort_array(F.collect_list(F.struct("cluster", "center", "mean"))).alias("filled"),
     )
-    centers = (
-        F.when(F.col("short"), F.array_append("filled.mean", F.col("farthest")))
-        .when(F.col("steady"), F.col("filled.center"))
-        .otherwise(F.col("filled.mean"))
-    )
-    settled = F.col("steady") & ~F.col("short")
-    return groups.select(key, "n_total", centers.alias("centers"), settled.alias("settled"))
+
+
+def _as_doubles(features: Sequence[str]) -> list[Column]:
+    return [F.col(quoted(name)).cast("double") for name in features]

@@ -2,8 +2,6 @@
 
 import numpy as np
 
-_MAX_ITERATIONS = 100
-
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """A (k, n) array. Terms are added in feature order, so that ties fall as they do in SQL."""
@@ -37,25 +35,32 @@ def sums_by_label(labels: np.ndarray, k: int, *values: np.ndarray) -> np.ndarray
     return np.column_stack([members.sum(axis=1), *(members @ part for part in values)])
 
 
-def fit_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int, min_gain: float
-) -> np.ndarray:
-    """The best of some weighted K-means++ fits: k centres, unless distinct points are fewer.
+def outward(centers: np.ndarray) -> np.ndarray:
+    """The centres by rising distance from the origin."""
+    return centers[np.argsort(np.square(centers).sum(axis=1), kind="stable")]
+
 
-    Where several compete, so does a start from plain cuts, in case all the draws are unlucky. The
-    result does not depend on the order of the points. Centres are returned by rising distance
-    from the origin, so that similar fits number their clusters alike.
+def draw_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int, draws: int) -> np.ndarray:
+    """Weighted K-means++ starting points: k of them, unless distinct points are fewer.
+
+    Of several draws, the one that divides the points into the tightest groups is taken. A start
+    from plain cuts competes with them, in case all are unlucky. The order of the points is of no
+    account.
     """
     order = np.lexsort(points.T)
     points, weights = np.asfortranarray(points[order]), weights[order]
-    random = np.random.default_rng(seed)
-    starts = [_draw_centers(points, weights, k, random) for _ in range(restarts)]
-    if restarts > 1:
-        counts, means = _cut_groups(points, np.array([len(points)]), k, weights)
+    random, sizes = np.random.default_rng(seed), np.array([len(points)])
+    starts = [_draw_centers(points, weights, k, random) for _ in range(draws)]
+    if draws > 1:
+        counts, means = _cut_groups(points, sizes, k, weights)
         starts += [means[0]] if counts.all() else []
-    fits = [_settle(points, weights, start, min_gain) for start in starts]
-    _, centers = min(fits, key=lambda fit: fit[0])
-    return centers[np.argsort(np.square(centers).sum(axis=1))]
+
+    def scatter(start: np.ndarray) -> float:
+        labels, _ = nearest(points, start)
+        _, (means,) = _group_means(points, sizes, labels, k, weights)
+        return weights @ np.square(points - means[labels]).sum(axis=1)
+
+    return outward(min(starts, key=scatter))
 
 
 def _draw_centers(
@@ -71,48 +76,27 @@ def _draw_centers(
     return points[chosen]
 
 
-def _settle(
-    points: np.ndarray, weights: np.ndarray, centers: np.ndarray, min_gain: float
-) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations until one would save under ``min_gain`` of the cost; cost and centres."""
-    weighted = np.column_stack([weights, points * weights[:, None]])
-    for _ in range(_MAX_ITERATIONS):
-        labels, distances = nearest(points, centers)
-        cost = weights @ distances
-        totals = (labels == np.arange(len(centers))[:, None]) @ weighted
-        mass, sums = totals[:, :1], totals[:, 1:]
-        if not mass.all():
-            centers[mass.argmin()] = points[distances.argmax()]
-        elif cost and (mass * np.square(sums / mass - centers)).sum() > min_gain * cost:
-            centers = sums / mass
-        else:
-            break
-    return cost, centers
-
-
 def fit_groups(
-    points: np.ndarray, sizes: np.ndarray, k: int, min_gain: float
+    points: np.ndarray, sizes: np.ndarray, k: int, max_iterations: int, max_shift: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit many small groups side by side. Their points lie one group after another.
+    """Lloyd's iterations from plain cuts, for many small groups that lie one after another.
 
     Returns:
         A (groups, k, d) array of centres, and a (groups, k) mask of those that have points.
     """
     counts, centers = _cut_groups(points, sizes, k)
-    running = np.arange(len(sizes))
-    for remaining in reversed(range(_MAX_ITERATIONS)):
+    running, moving = np.arange(len(sizes)), np.ones(len(sizes), bool)
+    for remaining in reversed(range(max_iterations + 1)):
         distances = np.repeat(np.where(counts[running].T, 0.0, np.inf), sizes, axis=1)
         for values, coordinates in zip(points.T, centers[running].T):
             distances += np.square(values - np.repeat(coordinates, sizes, axis=1))
-        labels, least = smallest_rows(distances)
-        counts[running], means = _group_means(points, sizes, labels, k)
-        gains = (counts[running] * np.square(means - centers[running]).sum(axis=2)).sum(axis=1)
-        moving = gains > min_gain * np.add.reduceat(least, sizes.cumsum() - sizes)
+        counts[running], means = _group_means(points, sizes, smallest_rows(distances)[0], k)
         if not (remaining and moving.any()):
             break
-        centers[running[moving]] = means[moving]
         points = points.T.compress(np.repeat(moving, sizes), axis=1).T
-        running, sizes = running[moving], sizes[moving]
+        running, sizes, means = running[moving], sizes[moving], means[moving]
+        shifts = np.linalg.norm(means - centers[running], axis=2) * (counts[running] > 0)
+        centers[running], moving = means, shifts.max(axis=1) > max_shift
     return centers, counts > 0
 
 

@@ -4,7 +4,7 @@ MLlib's estimator fits one model at a time, takes no starting centres and shows
 iteration. Sweeps, warm starts and resumable runs need all three.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarscope.functions.geometry import Features
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import PointBlocks, point_blocks
-from cellarscope.operators.kernels import nearest, sums_by_label
+from cellarscope.operators.kernels import nearest, outward, sums_by_label
 from cellarscope.operators.seeding import KMeansSpec, add_centers, choose_starts
 from cellarscope.runtime import small_table
 from cellarscope.schema import ddl
@@ -21,22 +21,18 @@ from cellarscope.schema import ddl
 
 @dataclass(frozen=True)
 class StopRule:
-    """When a fit ends: as soon as any of the three limits is reached.
+    """When a fit ends: as soon as either limit is reached.
 
     Attributes:
         max_iterations: The most times that the centres move.
         max_shift: Stop after an iteration in which no centre moved farther than this.
-        min_gain: Stop if another move would lower the cost by less than this share. Unlike a
-            shift, a share does not depend on the units of the features.
     """
 
     max_iterations: int = 20
     max_shift: float = 1e-4
-    min_gain: float = 1e-4
 
 
-UNTIL_SETTLED = StopRule()
-UNTIL_STILL = StopRule(min_gain=0.0)
+UNTIL_STILL = StopRule()
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +52,14 @@ class Clustering:
     means: np.ndarray
     iterations: int = 0
 
+    @classmethod
+    def from_totals(cls, model: ClusterModel, totals: np.ndarray) -> "Clustering":
+        """From one row per cluster with its size, its cost and the sums of its coordinates."""
+        sizes, costs, sums = totals[:, :1], totals[:, 1:2], totals[:, 2:]
+        # At cost 0 a centre has no rows or lies on all of them, and dividing could only blur it.
+        means = np.divide(sums, sizes, out=model.centers.astype(float), where=costs > 0)
+        return cls(model, sizes[:, 0].astype(np.int64), costs[:, 0], means)
+
     @property
     def n(self) -> int:
         """The number of rows."""
@@ -103,7 +107,7 @@ def center_schema(features: Sequence[str]) -> str:
 
 
 def fit_kmeans(
-    df: DataFrame, features: Features, spec: KMeansSpec, stop: StopRule = UNTIL_SETTLED
+    df: DataFrame, features: Features, spec: KMeansSpec, stop: StopRule = UNTIL_STILL
 ) -> Clustering:
     """Fit one model on rows whose features are finite."""
     with point_blocks(df, features) as blocks:
@@ -111,7 +115,7 @@ def fit_kmeans(
 
 
 def fit_many(
-    blocks: PointBlocks, specs: Sequence[KMeansSpec], stop: StopRule = UNTIL_SETTLED
+    blocks: PointBlocks, specs: Sequence[KMeansSpec], stop: StopRule = UNTIL_STILL
 ) -> list[Clustering]:
     """Fit a model for every spec, in as many passes as the slowest of them needs."""
     return refine(blocks, choose_starts(blocks, specs), stop, refill=True)
@@ -124,7 +128,7 @@ def fit_each_k(blocks: PointBlocks, max_k: int) -> list[Clustering]:
         # An unlucky start can lose to the fit before it. That fit with one more centre cannot.
         if fits[k - 1].cost > fits[k - 2].cost:
             grown = add_centers(blocks, fits[k - 2].model, k)
-            fits[k - 1] = refine(blocks, [grown], UNTIL_SETTLED, refill=True)[0]
+            fits[k - 1] = refine(blocks, [grown], refill=True)[0]
     return fits
 
 
@@ -136,22 +140,43 @@ def refine(
 ) -> list[Clustering]:
     """Iterate from given centres. Sizes and costs are those at the final positions.
 
-    A centre without rows stays where it is, or with ``refill`` moves to the farthest row.
+    A centre without rows stays where it is. With ``refill`` it moves to the farthest row instead,
+    and the centres are numbered outward from the origin, so that similar fits number them alike.
     """
-    fits = measure(blocks, starts)
-    running = [index for index, fit in enumerate(fits) if fit.model.k]
-    for iteration in range(1, stop.max_iterations + 1):
+    fits = {}
+    for finished in refine_gradually(blocks, starts, stop, refill):
+        fits.update(finished)
+    return [fits[index] for index in range(len(starts))]
+
+
+def refine_gradually(
+    blocks: PointBlocks,
+    starts: Sequence[ClusterModel],
+    stop: StopRule = UNTIL_STILL,
+    refill: bool = False,
+) -> Iterator[dict[int, Clustering]]:
+    """Like :func:`refine`, but hands over the fits, by their place, after the pass that ends them."""
+    models, still = dict(enumerate(starts)), set()
+    for iteration in range(stop.max_iterations + 1):
+        fits = dict(zip(models, measure(blocks, list(models.values()))))
+        finished = {
+            index: replace(fit, iterations=iteration)
+            for index, fit in fits.items()
+            if iteration == stop.max_iterations
+            or not fit.model.k
+            or (index in still and (fit.sizes.all() or not refill))
+        }
+        if finished:
+            yield finished
+        running = {index: fit for index, fit in fits.items() if index not in finished}
         if not running:
-            break
-        moved = [_next_model(blocks, fits[index], refill) for index in running]
-        for index, after in zip(list(running), measure(blocks, moved)):
-            still = fits[index].shifts.max() <= stop.max_shift
-            settled = after.gain < stop.min_gain * after.cost
-            refilling = refill and not (fits[index].sizes.all() and after.sizes.all())
-            if (still or settled) and not refilling:
-                running.remove(index)
-            fits[index] = replace(after, iterations=iteration)
-    return fits
+            return
+        models = {index: _next_model(blocks, fit, refill) for index, fit in running.items()}
+        still = {
+            index
+            for index, fit in running.items()
+            if fit.shifts.max() <= stop.max_shift and (fit.sizes.all() or not refill)
+        }
 
 
 def measure(blocks: PointBlocks, models: Sequence[ClusterModel]) -> list[Clustering]:
@@ -162,7 +187,7 @@ def measure(blocks: PointBlocks, models: Sequence[ClusterModel]) -> list[Cluster
 
     ends = np.cumsum([model.k for model in models])
     totals = blocks.total(summarize, (ends[-1], 2 + models[0].centers.shape[1]))
-    return [_clustering(model, part) for model, part in zip(models, np.split(totals, ends))]
+    return list(map(Clustering.from_totals, models, np.split(totals, ends)))
 
 
 def _cluster_totals(points: np.ndarray, model: ClusterModel) -> np.ndarray:
@@ -171,14 +196,8 @@ def _cluster_totals(points: np.ndarray, model: ClusterModel) -> np.ndarray:
     return sums_by_label(labels, model.k, distances, coordinates)
 
 
-def _clustering(model: ClusterModel, totals: np.ndarray) -> Clustering:
-    sizes, costs, sums = totals[:, :1], totals[:, 1:2], totals[:, 2:]
-    # At cost 0 a centre has no rows or lies on all of them, and dividing could only blur it.
-    means = np.divide(sums, sizes, out=model.centers.astype(float), where=costs > 0)
-    return Clustering(model, sizes[:, 0].astype(np.int64), costs[:, 0], means)
-
-
 def _next_model(blocks: PointBlocks, fit: Clustering, refill: bool) -> ClusterModel:
     if not refill:
         return fit.moved()
-    return add_centers(blocks, fit.model.with_centers(fit.means[fit.sizes > 0]), fit.model.k)
+    filled = add_centers(blocks, fit.model.with_centers(fit.means[fit.sizes > 0]), fit.model.k)
+    return filled.with_centers(outward(filled.centers))

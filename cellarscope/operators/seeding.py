@@ -1,8 +1,8 @@
 """Starting centres for K-means.
 
-Good starts save most of the passes over the table. Each fit draws a small weighted sample, a
-lightweight coreset (Bachem, Lucic and Krause, 2018), and one task runs K-means++ on it. The
-sample only decides where the iterations begin; the iterations themselves use every row.
+Each fit takes a small weighted sample, a lightweight coreset (Bachem, Lucic and Krause, 2018), and
+draws its starting points from that as K-means++ does. Nothing is iterated on the sample: every
+iteration is counted, and uses every row.
 """
 
 import zlib
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import PointBlocks, Spread
-from cellarscope.operators.kernels import fit_sample
+from cellarscope.operators.kernels import draw_start
 from cellarscope.operators.scaling import RobustScaler
 
 CORESET_ROWS = 8192
-_MIN_GAIN = 1e-5
+
+_STARTS_SCHEMA = "spec bigint, centers array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -30,18 +31,17 @@ class KMeansSpec:
         k: The number of clusters.
         seed: Decides the sample and the draws of K-means++.
         scaler: Cluster the scaled features instead of the raw ones.
-        restarts: How many K-means++ fits of the sample compete to be the start. With 1, the
-            start is purely random.
+        draws: How many K-means++ draws compete to be the start. With 1, it is purely random.
     """
 
     k: int = 2
     seed: int = 1
     scaler: RobustScaler | None = None
-    restarts: int = 4
+    draws: int = 4
 
     def __post_init__(self):
-        if self.k < 1 or self.restarts < 1:
-            raise ValueError(f"k and restarts must be at least 1, not {self.k} and {self.restarts}")
+        if self.k < 1 or self.draws < 1:
+            raise ValueError(f"k and draws must be at least 1, not {self.k} and {self.draws}")
 
 
 def choose_starts(blocks: PointBlocks, specs: Sequence[KMeansSpec]) -> list[ClusterModel]:
@@ -60,17 +60,17 @@ def choose_starts(blocks: PointBlocks, specs: Sequence[KMeansSpec]) -> list[Clus
             if samples[kind]:
                 yield {"spec": index, "sample": samples[kind]}
 
-    def fit(parts: pa.Table) -> pa.Table:
+    def choose(parts: pa.Table) -> pa.Table:
         spec = specs[parts["spec"][0].as_py()]
         sample = np.frombuffer(b"".join(parts["sample"].to_pylist()))
         sample = sample.reshape(-1, 1 + len(spread.mean))
         weights, points = sample[:, 0], sample[:, 1:]
-        centers = fit_sample(points, weights, spec.k, spec.seed, spec.restarts, _MIN_GAIN)
+        centers = draw_start(points, weights, spec.k, spec.seed, spec.draws)
         return pa.table({"spec": parts["spec"][:1], "centers": [centers.tolist()]})
 
     samples = blocks.map(draw, "spec bigint, sample binary")
     by_spec = samples.repartition(len(specs), "spec").groupBy("spec")
-    found = dict(by_spec.applyInArrow(fit, "spec bigint, centers array<array<double>>").collect())
+    found = dict(by_spec.applyInArrow(choose, _STARTS_SCHEMA).collect())
     return [
         add_centers(blocks, blanks[index].with_centers(np.array(found[index])), spec.k)
         for index, spec in enumerate(specs)

@@ -15,17 +15,15 @@ from cellarscope.functions.grades import is_high, is_low
 from cellarscope.operators.agreement import adjusted_rand_index, purity
 from cellarscope.operators.blocks import PointBlocks, point_blocks
 from cellarscope.operators.covariance import Covariance, covariance
-from cellarscope.operators.kmeans import StopRule
+from cellarscope.operators.kmeans import UNTIL_STILL, StopRule
 from cellarscope.operators.scaling import RobustScaler
 from cellarscope.runtime import small_table
 from cellarscope.schema import GRADE
 
 MAX_FEATURES = 12
-START_ROWS = 500_000
-SEARCH_STOP = StopRule(min_gain=1e-3)
 
-# Few enough rows that their side of every plane stays in the processor's cache.
-_CHUNK_ROWS = 32
+# So many rows and subsets that the side of each row under each plane stays in the processor's cache.
+_TILE_ROWS, _TILE_SUBSETS = 256, 256
 _SCHEMA = (
     "rank_no int, features string, n_features int, n_total bigint, n_graded bigint,"
     " adjusted_rand double, accuracy double, cost double"
@@ -33,7 +31,7 @@ _SCHEMA = (
 
 
 def rank_feature_subsets(
-    df: DataFrame, scaler: RobustScaler, grade: str = GRADE, stop: StopRule = SEARCH_STOP
+    df: DataFrame, scaler: RobustScaler, grade: str = GRADE, stop: StopRule = UNTIL_STILL
 ) -> DataFrame:
     """Rank the subsets of a scaler's features by how their two clusters match low and high grades.
 
@@ -50,14 +48,8 @@ def rank_feature_subsets(
     masks = np.array(list(product([True, False], repeat=len(features)))[:-1])
     sides = {"_low": is_low(grade).cast("float"), "_high": is_high(grade).cast("float")}
     table, columns = df.withColumns(sides), [*features, *sides]
-    centers = _first_centers(spread, masks)
-    # On a large table, a sample brings the centres so close that most need one pass over all rows.
-    if spread.n > START_ROWS:
-        sample = table.sample(START_ROWS / spread.n, seed=1)
-        with point_blocks(sample, columns, use_all_cores=True) as blocks:
-            centers, _, _ = _fit_all(blocks, scaler, spread, masks, centers, stop)
     with point_blocks(table, columns, use_all_cores=True) as blocks:
-        _, counts, costs = _fit_all(blocks, scaler, spread, masks, centers, stop)
+        counts, costs = _fit_all(blocks, scaler, spread, masks, stop)
 
     indices = [adjusted_rand_index(cells) if cells.sum() >= 2 else None for cells in counts]
     ranking = sorted(range(len(masks)), key=lambda i: (-(indices[i] or 0), masks[i].sum()))
@@ -77,29 +69,24 @@ def _first_centers(spread: Covariance, masks: np.ndarray) -> np.ndarray:
 
 
 def _fit_all(
-    blocks: PointBlocks,
-    scaler: RobustScaler,
-    spread: Covariance,
-    masks: np.ndarray,
-    starts: np.ndarray,
-    stop: StopRule,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each subset's centres, relative to the mean, its counts by cluster and side, and its cost."""
-    centers, variances = starts.copy(), masks @ spread.matrix.diagonal()
+    blocks: PointBlocks, scaler: RobustScaler, spread: Covariance, masks: np.ndarray, stop: StopRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each subset's counts by cluster and side, and its cost, at its final centres."""
+    centers, squares = _first_centers(spread, masks), masks @ spread.matrix.diagonal()
     counts, costs = np.zeros((len(masks), 2, 2), np.int64), np.zeros(len(masks))
-    running = np.arange(len(masks))
-    for _ in range(stop.max_iterations):
-        totals = _cluster_totals(blocks, scaler, spread.mean, centers[running])
-        sums, sides, sizes = totals[..., :-3], totals[..., -3:-1], totals[..., -1:]
-        means = np.divide(sums, sizes, out=centers[running], where=sizes > 0) * masks[running, None]
-        explained = (sizes * np.square(means)).sum(axis=(1, 2))
-        gains = (sizes * np.square(means - centers[running])).sum(axis=(1, 2))
-        centers[running], counts[running] = means, sides
-        costs[running] = np.maximum(variances[running] * (sizes[0].sum() - 1) - explained, 0)
-        running = running[gains > stop.min_gain * costs[running]]
+    running, moving = np.arange(len(masks)), np.ones(len(masks), bool)
+    for _ in range(stop.max_iterations + 1):
+        current = centers[running]
+        totals = _cluster_totals(blocks, scaler, spread.mean, current)
+        sums, counts[running], sizes = totals[..., :-3], totals[..., -3:-1], totals[..., -1:]
+        explained = (current * (2 * sums - sizes * current)).sum(axis=(1, 2))
+        costs[running] = np.maximum(squares[running] * (spread.n - 1) - explained, 0)
+        means = np.divide(sums, sizes, out=current.copy(), where=sizes > 0) * masks[running, None]
+        centers[running], shifts = means, np.linalg.norm(means - current, axis=2).max(axis=1)
+        running, moving = running[moving], shifts[moving] > stop.max_shift
         if not len(running):
             break
-    return centers, counts, costs
+    return counts, costs
 
 
 def _cluster_totals(
@@ -107,17 +94,22 @@ def _cluster_totals(
 ) -> np.ndarray:
     """Per subset and cluster: the sum of each feature, then the low, the high and all rows."""
     width = len(mean)
-    normals = (centers[:, 1] - centers[:, 0]).T
+    # With a 1 appended to each point, one product tells on which side of a plane it lies.
     limits = (np.square(centers[:, 1]) - np.square(centers[:, 0])).sum(axis=1) / 2
+    planes = np.column_stack([centers[:, 1] - centers[:, 0], -limits])
 
     def summarize(block: np.ndarray) -> np.ndarray:
-        points = scaler.scale(block[:, :width]) - mean
-        rows = np.column_stack([points, block[:, width:], np.ones(len(block))])
-        second = np.zeros((rows.shape[1], len(centers)))
-        for start in range(0, len(rows), _CHUNK_ROWS):
-            chunk = rows[start : start + _CHUNK_ROWS]
-            beyond = chunk[:, :width] @ normals
-            second += chunk.T @ np.greater(beyond, limits, out=beyond)
-        return np.stack([rows.sum(axis=0) - second.T, second.T], axis=1)
+        centered, ones = scaler.scale(block[:, :width]) - mean, np.ones(len(block))
+        points = np.ascontiguousarray(np.column_stack([centered, ones]))
+        rows = np.ascontiguousarray(np.column_stack([centered, block[:, width:], ones]))
+        second = np.zeros((len(planes), rows.shape[1]))
+        for some, own in product(_tiles(len(planes), _TILE_SUBSETS), _tiles(len(rows), _TILE_ROWS)):
+            beyond = planes[some] @ points[own].T
+            second[some] += np.greater(beyond, 0, out=beyond) @ rows[own]
+        return np.stack([rows.sum(axis=0) - second, second], axis=1)
 
     return blocks.total(summarize, (len(centers), 2, width + 3))
+
+
+def _tiles(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]

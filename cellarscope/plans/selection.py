@@ -1,6 +1,8 @@
 """Choosing how to cluster: the number of clusters, scaling, the features and the start."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,21 @@ from cellarscope.functions.grades import side_counts
 from cellarscope.operators.agreement import adjusted_rand_index, model_joint_counts
 from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.features import usable
-from cellarscope.operators.kmeans import center_schema, fit_each_k, fit_many, refine
+from cellarscope.operators.kmeans import (
+    Clustering,
+    center_schema,
+    fit_each_k,
+    fit_many,
+    refine,
+    refine_gradually,
+)
 from cellarscope.operators.scaling import fit_robust_scaler
-from cellarscope.operators.seeding import KMeansSpec
+from cellarscope.operators.seeding import KMeansSpec, choose_starts
 from cellarscope.operators.silhouette import model_silhouettes
 from cellarscope.operators.subset_search import rank_feature_subsets
 from cellarscope.plans.inputs import given_model, usable_samples
 from cellarscope.plans.presets import SUPPORTED_K, UNSUPPORTED_K, Preset
-from cellarscope.runtime import collect_bounded, new_run_folder, small_table
+from cellarscope.runtime import cached, collect_bounded, concurrently, new_run_folder, small_table
 from cellarscope.schema import MEASUREMENTS, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
 from cellarscope.sources.outputs import OutputFolder
@@ -34,10 +43,10 @@ _SWEEP_SCHEMA = (
 def run_sweep(samples: DataFrame, settings: DataFrame, output_dir: str) -> DataFrame:
     """Fit every setting that has no result yet, and return the results of all.
 
-    Settings on the same features are fitted in shared passes and appended to ``results``
-    together, so a run into the same folder repeats none of them. Settings with an unsupported k
-    are written to ``refused_settings``. Centres are in the fitted space, and the silhouette is
-    taken on unscaled features so that settings can be compared.
+    The samples are read once, and settings on the same features share their passes. Each is
+    appended to ``results`` as soon as it has converged, so a run into the same folder repeats none
+    of those. Settings with an unsupported k are written to ``refused_settings``. Centres are in the
+    fitted space, and the silhouette is taken on unscaled features so that settings can be compared.
     """
     spark = samples.sparkSession
     output = OutputFolder(spark, output_dir)
@@ -52,9 +61,16 @@ def run_sweep(samples: DataFrame, settings: DataFrame, output_dir: str) -> DataF
     for row in collect_bounded(pending, MAX_SETTINGS, "settings"):
         preset = Preset(row.k, row.scale_data, row.select_features)
         by_features.setdefault(preset.features, {})[row.setting_id] = preset
-    for features, presets in by_features.items():
-        rows = _fit_settings(usable(samples, features), features, presets)
-        results.append(small_table(spark, rows, _SWEEP_SCHEMA), batch_id=results.writes())
+    one_writer = Lock()
+
+    def sweep(measurements: DataFrame, features: tuple[str, ...]) -> None:
+        for rows in _fit_settings(usable(measurements, features), features, by_features[features]):
+            with one_writer:
+                results.append(small_table(spark, rows, _SWEEP_SCHEMA), batch_id=results.writes())
+
+    if by_features:
+        with cached(samples.select(*MEASUREMENTS), fill=True) as measurements:
+            concurrently(spark, *[partial(sweep, measurements, chosen) for chosen in by_features])
     return results.read()
 
 
@@ -87,7 +103,7 @@ def kmeans_seed_stability(
     spark: SparkSession, data_dir: str, k: int = 7, starts: int = 5
 ) -> DataFrame:
     """Fits from several random starts: the cheapest, and how far each one agrees with it."""
-    specs = [KMeansSpec(k, seed, restarts=1) for seed in range(1, starts + 1)]
+    specs = [KMeansSpec(k, seed, draws=1) for seed in range(1, starts + 1)]
     with point_blocks(usable_samples(spark, data_dir), SELECTED_FEATURES) as blocks:
         fits = fit_many(blocks, specs)
         best = min(fits, key=lambda fit: fit.cost)
@@ -123,19 +139,25 @@ def scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_settings(
     samples: DataFrame, features: tuple[str, ...], settings: Mapping[int, Preset]
-) -> list[tuple]:
+) -> Iterator[list[tuple]]:
+    """The result rows of the settings, in the order in which their fits end."""
     presets = list(dict.fromkeys(settings.values()))
     needs_scaler = any(preset.scale_data for preset in presets)
     scaler = fit_robust_scaler(samples, features) if needs_scaler else None
     with point_blocks(samples, features, use_all_cores=True) as blocks:
-        fits = fit_many(blocks, [preset.spec(scaler) for preset in presets])
-        silhouettes = model_silhouettes(blocks, [fit.model for fit in fits])
-
-    outcomes = dict(zip(presets, zip(fits, silhouettes)))
-    rows = []
-    for setting_id, preset in settings.items():
-        fit, silhouette = outcomes[preset]
-        for cluster, *center, n in fit.rows():
-            by_measurement = map(dict(zip(features, center)).get, MEASUREMENTS)
-            rows.append((setting_id, cluster, *by_measurement, n, fit.n, fit.cost, silhouette))
-    return rows
+        starts = choose_starts(blocks, [preset.spec(scaler) for preset in presets])
+        for fits in refine_gradually(blocks, starts, refill=True):
+            silhouettes = model_silhouettes(blocks, [fit.model for fit in fits.values()])
+            yield [
+                (setting_id, *row, silhouette)
+                for (index, fit), silhouette in zip(fits.items(), silhouettes)
+                for setting_id, preset in settings.items()
+                if preset == presets[index]
+                for row in _rows_by_measurement(fit)
+            ]
+
+
+def _rows_by_measurement(fit: Clustering) -> Iterator[tuple]:
+    for cluster, *center, n in fit.rows():
+        coordinates = map(dict(zip(fit.model.features, center)).get, MEASUREMENTS)
+        yield cluster, *coordinates, n, fit.n, fit.cost

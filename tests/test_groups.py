@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellarscope.functions.geometry import named_elements
 from cellarscope.operators import joins
-from cellarscope.operators.grouped_kmeans import fit_kmeans_per_group
+from cellarscope.operators.grouped_kmeans import assign_per_group, fit_kmeans_per_group
 from cellarscope.operators.joins import large_groups
+from cellarscope.operators.kmeans import StopRule
 from cellarscope.operators.scaling import robust_scale_per_group
 from cellarscope.plans import (
     evaluation,
@@ -77,3 +79,16 @@ def test_large_groups_are_iterated_on_all_their_rows(spark):
     for model in models:
         assert model.n_total == len(groups[model.lot])
         assert_settled(groups[model.lot], np.array(model.centers), k=3, max_gain=0.001)
+
+
+@pytest.mark.parametrize("k, max_iterations", [(2, 20), (3, 2)])
+def test_a_group_gets_the_same_centres_wherever_it_is_fitted(spark, awkward, k, max_iterations):
+    samples, stop = usable_samples(spark, awkward.path), StopRule(max_iterations)
+
+    def clusters(rows, max_task_rows):
+        models = fit_kmeans_per_group(rows, SELECTED_FEATURES, "winery_id", k, stop, max_task_rows)
+        center = named_elements("centers[cluster]", SELECTED_FEATURES)
+        assigned = assign_per_group(rows, SELECTED_FEATURES, models, k)
+        return assigned.groupBy("winery_id", "cluster", *center).count()
+
+    assert_rows(clusters(samples.repartition(5), 20), clusters(samples, 10_000).collect())

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from cellarscope.operators.kernels import fit_groups, fit_sample, nearest
+from cellarscope.operators.kernels import draw_start, fit_groups, nearest
 from tests.support import brute_force
 from tests.support.checks import assert_settled, scatter_of_split
 
@@ -23,27 +23,28 @@ def test_nearest_equals_brute_force_on_ties_too(points, centers):
 
 @repeatable
 @given(POINTS, st.integers(1, 7))
-def test_a_sample_fit_is_settled_in_any_order_of_its_points(points, k):
-    weights = np.ones(len(points))
-    centers = fit_sample(points, weights, k, seed=1, restarts=2, min_gain=1e-5)
-    assert_settled(points, centers, k, max_gain=1e-4)
-    np.testing.assert_array_equal(fit_sample(points[::-1], weights, k, 1, 2, 1e-5), centers)
+def test_a_draw_takes_distinct_points_whatever_their_order(points, k):
+    weights, distinct = np.ones(len(points)), np.unique(points, axis=0)
+    centers = draw_start(points, weights, k, seed=1, draws=1)
+    assert len(centers) == len(np.unique(centers, axis=0)) == min(k, len(distinct))
+    assert not nearest(centers, points)[1].any()
+    np.testing.assert_array_equal(draw_start(points[::-1], weights, k, 1, 1), centers)
 
 
 @repeatable
 @given(POINTS)
-def test_two_centres_are_never_worse_than_a_cut_of_the_widest_feature(points):
+def test_a_chosen_start_never_divides_worse_than_a_cut_of_the_widest_feature(points):
     points = points * [1, 1.0625, 1.1875]
-    centers = fit_sample(points, np.ones(len(points)), 2, seed=1, restarts=2, min_gain=1e-5)
+    centers = draw_start(points, np.ones(len(points)), 2, seed=1, draws=2)
     cut = scatter_of_split(points, points[:, points.var(axis=0).argmax()])
-    assert nearest(points, centers)[1].sum() <= cut * (1 + 1e-9)
+    assert brute_force.scatter(points, nearest(points, centers)[0]) <= cut * (1 + 1e-9)
 
 
 @repeatable
 @given(st.lists(POINTS, min_size=1, max_size=6))
 def test_groups_in_one_batch_do_not_affect_each_other(groups):
     sizes = np.array([len(group) for group in groups])
-    for group, centers, filled in zip(groups, *fit_groups(np.vstack(groups), sizes, 2, 1e-3)):
+    for group, centers, filled in zip(groups, *fit_groups(np.vstack(groups), sizes, 2, 20, 1e-4)):
         assert_settled(group, centers[filled], k=2, max_gain=1e-3)
-        (alone,), _ = fit_groups(group, np.array([len(group)]), 2, 1e-3)
+        (alone,), _ = fit_groups(group, np.array([len(group)]), 2, 20, 1e-4)
         np.testing.assert_array_equal(centers, alone)

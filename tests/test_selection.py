@@ -4,14 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellarscope.operators import subset_search
-from cellarscope.operators.kmeans import UNTIL_STILL
+from cellarscope.operators.blocks import point_blocks
+from cellarscope.operators.kernels import outward
 from cellarscope.operators.scaling import fit_robust_scaler
+from cellarscope.operators.seeding import KMeansSpec, choose_starts
 from cellarscope.operators.subset_search import rank_feature_subsets
 from cellarscope.plans import selection
+from cellarscope.plans.inputs import usable_samples
 from cellarscope.schema import MEASUREMENTS, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources.outputs import OutputFolder, StoredTable
 from tests.support import brute_force
 from tests.support.checks import assert_rows, assert_settled, close_to
 from tests.support.lab import points
@@ -38,21 +40,28 @@ def test_sweep_figures_follow_from_the_centres(spark, lab):
 def test_stopped_sweep_refits_no_finished_setting(spark, awkward, tmp_path, monkeypatch):
     samples = read_table(spark, awkward.path, "lab_samples")
     settings = read_table(spark, awkward.path, "run_settings")
-    attempts, fit_settings = [], selection._fit_settings
+    append, started = StoredTable.append, []
 
-    def fail_second_attempt(rows, features, presets):
-        attempts.append(sorted(presets))
-        if len(attempts) == 2:
+    def stop_after_one_write(table, rows, batch_id):
+        if table.folders() or rows.where("setting_id = 3").count():
             raise InterruptedError
-        return fit_settings(rows, features, presets)
+        return append(table, rows, batch_id)
 
-    monkeypatch.setattr(selection, "_fit_settings", fail_second_attempt)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", stop_after_one_write)
         selection.run_sweep(samples, settings, tmp_path)
+    saved = {row.setting_id for row in OutputFolder(spark, tmp_path).read("results").collect()}
+    assert saved in ({1, 4}, {2}), "the stop falls between two settings on the same features"
+
+    def note_starts(blocks, specs):
+        started.extend(spec.k for spec in specs)
+        return choose_starts(blocks, specs)
+
+    monkeypatch.setattr(selection, "choose_starts", note_starts)
     for _ in range(2):
         result = selection.run_sweep(samples, settings, tmp_path)
         assert_rows(result.groupBy("setting_id").count(), [(1, 2), (2, 7), (3, 3), (4, 2)])
-    assert len(attempts) == 3 and attempts[1] == attempts[2]
+    assert sorted(started) == ([2, 3] if saved == {2} else [3, 7])
     refused = OutputFolder(spark, tmp_path).read("refused_settings")
     assert_rows(refused.select("setting_id", "k"), [(5, 1), (6, 8)])
 
@@ -85,6 +94,18 @@ def test_seeds_are_compared_with_the_cheapest_fit(spark, lab):
             assert row.agreement == close_to(brute_force.adjusted_rand(labels, outcomes[best][0]))
 
 
+@pytest.mark.also_on("sf0.001")
+@pytest.mark.needs_spread
+def test_each_seed_is_plain_lloyd_from_its_drawn_rows(spark, lab):
+    result, raw = selection.kmeans_seed_stability(spark, lab.path).toPandas(), points(lab.samples())
+    with point_blocks(usable_samples(spark, lab.path), SELECTED_FEATURES) as blocks:
+        draws = choose_starts(blocks, [KMeansSpec(7, seed, draws=1) for seed in range(1, 6)])
+    for seed, draw in enumerate(draws, start=1):
+        assert not brute_force.assign(draw.centers, raw)[1].any()
+        centers, _ = brute_force.lloyd(raw, draw.centers)
+        assert points(result[result.seed == seed].sort_values("cluster")) == close_to(outward(centers))
+
+
 def test_scaling_effect_equals_two_plain_fits(spark, lab):
     samples, starts = lab.samples(), lab.styles(2)
     raw = points(samples)
@@ -129,23 +150,26 @@ def planted(spark):
     return rows, table, fit_robust_scaler(table, ["noise", "signal", "decoy"])
 
 
-def test_subset_search_from_a_sampled_start_still_counts_all_rows(planted, monkeypatch):
-    rows, table, scaler = planted
-    monkeypatch.setattr(subset_search, "START_ROWS", 60)
-    best = rank_feature_subsets(table, scaler).orderBy("rank_no").first()
-    assert (best.features, best.n_graded, best.accuracy) == ("signal", 600, 1.0)
-    signal = brute_force.scale(points(rows, ["signal"]))
-    assert best.cost == close_to(brute_force.scatter(signal, rows.quality.to_numpy()))
+def assert_equals_separate_fits(ranking: list, rows: pd.DataFrame) -> None:
+    graded = np.isfinite(rows.quality)
+    for found in ranking:
+        scaled = brute_force.scale(points(rows, found.features.split(",")))
+        variances, axes = brute_force.components(scaled)
+        step = axes[0] * np.sqrt(variances[0])
+        centers, _ = brute_force.lloyd(scaled, scaled.mean(axis=0) + [-step, step])
+        labels, distances = brute_force.assign(scaled, centers)
+        agreement = brute_force.adjusted_rand(labels[graded], rows.quality[graded] >= 6)
+        assert (found.cost, found.adjusted_rand) == close_to((distances.sum(), agreement))
 
 
 def test_subset_search_finds_the_planted_feature_and_equals_separate_fits(planted):
     rows, table, scaler = planted
-    ranking = rank_feature_subsets(table, scaler, stop=UNTIL_STILL).orderBy("rank_no").collect()
+    ranking = rank_feature_subsets(table, scaler).orderBy("rank_no").collect()
     assert (ranking[0].features, ranking[0].accuracy) == ("signal", 1.0)
-    for found in ranking:
-        scaled = brute_force.scale(points(rows, found.features.split(",")))
-        axis = brute_force.components(scaled)[1][0]
-        centers, _ = brute_force.lloyd(scaled, scaled.mean(axis=0) + [-axis, axis])
-        labels, distances = brute_force.assign(scaled, centers)
-        assert found.cost == close_to(distances.sum())
-        assert found.adjusted_rand == close_to(brute_force.adjusted_rand(labels, rows.quality))
+    assert_equals_separate_fits(ranking, rows)
+
+
+def test_subset_query_equals_separate_fits_on_overlapping_clusters(spark, open_lab):
+    lab = open_lab("sf0.001")
+    ranking = selection.feature_subset_search(spark, lab.path).orderBy("rank_no").collect()
+    assert_equals_separate_fits(ranking[:10] + ranking[10::20], lab.samples(MEASUREMENTS))
