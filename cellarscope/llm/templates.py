@@ -126,11 +126,11 @@ def main_text(
     # A form or a "sidebar-layout" that wraps the whole article is not furniture.
     landmarks = [tree for tree in page.subtrees if tree.tag == "h1" or tree.kind == "main"]
     landmarks = landmarks or [tree for tree in page.subtrees if tree.kind == "article"][:1]
-    furniture = [
-        tree
-        for tree in page.subtrees
-        if tree.kind == "furniture" and not (is_bulk(tree) and any(map(tree.holds, landmarks)))
-    ]
+
+    def wraps_article(tree: Subtree) -> bool:
+        return tree.tag != "header" and is_bulk(tree) and any(map(tree.holds, landmarks))
+
+    furniture = [t for t in page.subtrees if t.kind == "furniture" and not wraps_article(t)]
     article = _find_article(page, _outside(furniture, len(page.blocks)))
 
     def is_template(tree: Subtree) -> bool:
