@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import array_of, feature_name, vector
 from cellarscope.functions.sql_text import number, quoted
-from cellarscope.operators.joins import join_null_safe
-from cellarscope.runtime import checkpoint
+from cellarscope.operators.joins import GroupTable
 
 QUARTILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -20,7 +19,6 @@ QUARTILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # out of 100, which leaves a wide margin to the 0.1% that is promised.
 SKETCH_SIZE = 16384
 _MERGE_LANES = 1024
-_PROBE_ROWS = 1000
 
 # A whole number that never falls as the value rises: 128 buckets per power of two, counted from
 # the smallest double there is.
@@ -37,10 +35,7 @@ def exact_quartiles(df: DataFrame, features: Sequence[str], by: Sequence[str] =
     """
     series = [*by, "position"]
     values = df.select(*by, F.posexplode(vector(features)).alias("position", "value"))
-    if by or _readings_repeat(df, features):
-        candidates = _candidates_in_one_pass(values, by)
-    else:
-        candidates = _candidates_in_two_passes(values)
+    candidates = _candidates(values, by)
     in_bucket = F.sum("copies").over(Window.partitionBy(*series, "bucket").orderBy("value"))
     ranked = candidates.repartition(*series).withColumn("in_bucket", in_bucket)
     reached = [
@@ -86,34 +81,25 @@ def rank_at(level: float, count: str) -> str:
     return f"ceil({count} * {number(level)})"
 
 
-def _readings_repeat(df: DataFrame, features: Sequence[str]) -> bool:
-    """Whether all features look rounded. A wrong guess costs time, and changes no result."""
-    columns = zip(*df.selectExpr(*map(quoted, features)).take(_PROBE_ROWS))
-    return all(len(set(column)) < 0.99 * _PROBE_ROWS for column in columns)
-
-
-def _candidates_in_one_pass(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count every distinct value, of which rounded readings have few, and go on from the counts."""
+def _candidates(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the buckets first, and then only the values in the buckets that hold a quartile."""
     series = [*by, "position"]
-    counts = values.groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    counts = checkpoint(counts.withColumn("bucket", F.expr(_BUCKET)))
+    readings, keys = values.withColumn("bucket", F.expr(_BUCKET)), [*series, "bucket"]
+    buckets = _quartile_buckets(readings, series)
     # There are at most three such buckets per feature, but the groups may be any number.
-    buckets = _quartile_buckets(counts, series).hint("merge" if by else "broadcast")
-    return join_null_safe(counts, buckets, [*series, "bucket"])
-
-
-def _candidates_in_two_passes(values: DataFrame) -> DataFrame:
-    """Count the buckets first, and then only the values in at most three buckets per feature."""
-    readings = values.withColumns({"bucket": F.expr(_BUCKET), "copies": F.lit(1)})
-    buckets = F.broadcast(_quartile_buckets(readings, ["position"]))
-    chosen = readings.join(buckets, ["position", "bucket"])
-    return chosen.groupBy(*buckets.columns, "value").agg(F.count("*").alias("copies"))
+    if by:
+        cell = F.struct(*keys).alias("cell")
+        cells = GroupTable(buckets.select(cell, "n", "before", F.col("size").alias("n_total")), "cell")
+        chosen = cells.attach(readings.select("*", cell))
+    else:
+        chosen = readings.join(F.broadcast(buckets), keys)
+    return chosen.groupBy(*keys, "n", "before", "value").agg(F.count("*").alias("copies"))
 
 
-def _quartile_buckets(counts: DataFrame, series: Sequence[str]) -> DataFrame:
+def _quartile_buckets(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     """The buckets that hold a quartile, with the number of values ``before`` each."""
     whole = Window.partitionBy(*series)
-    sizes = counts.groupBy(*series, "bucket").agg(F.sum("copies").alias("size"))
+    sizes = readings.groupBy(*series, "bucket").agg(F.count("*").alias("size"))
     located = sizes.withColumns(
         {
             "n": F.sum("size").over(whole),

@@ -40,7 +40,6 @@ def test_centring_leaves_the_spread_alone(spark):
 
 @pytest.mark.parametrize("rows", [1, 2, 3, 801, 4001])
 def test_exact_quartiles_across_signs_and_magnitudes(spark, rows):
-    """The longest table has enough distinct values to be counted in two passes."""
     random = np.random.default_rng(rows)
     values = pd.DataFrame(
         {
