@@ -15,18 +15,18 @@ from cellarscope.plans.inputs import assigned_samples, given_model, usable_sampl
 from cellarscope.runtime import new_run_folder, small_table
 from cellarscope.schema import FIELDS, GRADE, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources.outputs import HandOver, OutputFolder
 
 _APPLIED_SCHEMA = "sample_id bigint, revision int, message_id bigint, cluster int"
 
 
-def export_clusters(clustered: DataFrame, scaler: RobustScaler, output_dir: str) -> DataFrame:
-    """Replace the table ``clustered``, which has one folder per cluster, and return it.
+def export_clusters(clustered: DataFrame, scaler: RobustScaler, output_dir: str) -> HandOver:
+    """Replace the table ``clustered``, which has one folder per cluster; its path and rows.
 
     Rows keep all their columns and gain the vectors ``features`` and ``scaled_features``.
     """
     output = OutputFolder(clustered.sparkSession, output_dir)
-    return output.write("clustered", with_vectors(clustered, scaler), partition_by=["cluster"])
+    return output.hand_over("clustered", with_vectors(clustered, scaler), partition_by=["cluster"])
 
 
 def save_model(spark: SparkSession, model: ClusterModel, model_dir: str) -> None:
@@ -105,7 +105,7 @@ def export_clustered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered = assigned_samples(spark, data_dir, 2).drop("sq_distance")
     export = export_clusters(clustered, scaler, new_run_folder(spark, "export"))
     scaled = named_elements("scaled_features", SELECTED_FEATURES)
-    return export.select("sample_id", "winery_id", GRADE, "cluster", *scaled)
+    return export.rows.select("sample_id", "winery_id", GRADE, "cluster", *scaled)
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

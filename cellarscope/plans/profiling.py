@@ -16,14 +16,14 @@ from cellarscope.operators.profile import (
 from cellarscope.runtime import new_run_folder
 from cellarscope.schema import FIELDS, GRADE, MEASUREMENTS, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources.outputs import HandOver, OutputFolder
 
 
-def write_grade_slices(samples: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the table ``slices``, which has one folder per grade, and return their sizes."""
+def write_grade_slices(samples: DataFrame, output_dir: str) -> HandOver:
+    """Replace the table ``slices``, which has one folder per grade; its path and rows."""
     output = OutputFolder(samples.sparkSession, output_dir)
     slices = graded(samples).withColumn("grade", grade_key())
-    return slice_sizes(output.write("slices", slices, partition_by=["grade"]))
+    return output.hand_over("slices", slices, partition_by=["grade"])
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the samples by grade, and report each slice's size and the number of grades."""
-    return write_grade_slices(_samples(spark, data_dir), new_run_folder(spark, "grade-slices"))
+    slices = write_grade_slices(_samples(spark, data_dir), new_run_folder(spark, "grade-slices"))
+    return slice_sizes(slices.rows)
 
 
 def threshold_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,22 @@ from pyspark.sql.types import StructType
 from cellarscope.functions.sql_text import quoted
 from cellarscope.runtime import concurrently
 
+# Every so many writes, an entry repeats the list of current folders, so that readers stop there.
+SUMMARY_INTERVAL = 16
+
+
+class HandOver(NamedTuple):
+    """A table that was written for other tools.
+
+    Attributes:
+        path: The plain Parquet folder that holds these rows and no others. Pass this on, and not
+            the folder above it, which also has the results of earlier runs.
+        rows: The rows as read back.
+    """
+
+    path: str
+    rows: DataFrame
+
 
 class Journal:
     """A growing list of small JSON documents, on any file system that Spark can reach."""
@@ -108,7 +125,10 @@ class StoredTable:
         Appending under the same ``batch_id`` again supersedes the earlier attempt, which makes
         a retry safe.
         """
-        return self._write(df, (), {"mode": "append", "batch_id": batch_id})
+        entry = {"mode": "append", "batch_id": batch_id}
+        if self.writes() % SUMMARY_INTERVAL == 0:
+            entry["earlier"] = list(self._folder_by_batch().items())
+        return self._write(df, (), entry)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
@@ -119,12 +139,18 @@ class StoredTable:
 
     def folders(self, before_batch: int | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows. All others may be expired."""
+        current = self._folder_by_batch(before_batch).values()
+        return sorted(f"{self.path}/{folder}" for folder in current if folder)
+
+    def _folder_by_batch(self, before_batch: int | None = None) -> dict[int, str | None]:
         by_batch = {}
         for entry in self._journal.newest_first(before_batch):
-            by_batch.setdefault(entry["batch_id"], entry["folder"])
-            if entry["mode"] == "replace":
+            for batch_id, folder in [(entry["batch_id"], entry["folder"]), *entry.get("earlier", ())]:
+                if before_batch is None or batch_id < before_batch:
+                    by_batch.setdefault(batch_id, folder)
+            if entry["mode"] == "replace" or "earlier" in entry:
                 break
-        return sorted(f"{self.path}/{folder}" for folder in by_batch.values() if folder)
+        return by_batch
 
     def _write(self, df: DataFrame, partition_by: Sequence[str], entry: dict) -> DataFrame:
         folder = f"v{self.writes():08d}-{uuid.uuid4().hex[:8]}"
@@ -158,6 +184,12 @@ class OutputFolder:
         """Replace a table by ``df``, and return it as read back."""
         return self.table(name).replace(df, partition_by)
 
+    def hand_over(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> HandOver:
+        """Replace a table by ``df``, and say where any Parquet reader finds it."""
+        table = self.table(name)
+        rows = table.replace(df, partition_by)
+        return HandOver(*table.folders(), rows)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, side by side."""
         concurrently(self.spark, *[partial(self.write, name, df) for name, df in tables.items()])

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellarscope.operators.features import usable
@@ -29,22 +30,29 @@ def partitions(spark, folder: Path, table: str) -> set[str]:
     return {path.name for path in Path(current).glob("*=*")}
 
 
+def assert_plain_readers_find(spark, path: str, expected) -> None:
+    ids = sorted(row.sample_id for row in expected.collect())
+    assert sorted(row.sample_id for row in spark.read.parquet(path).collect()) == ids
+    assert sorted(pq.read_table(path)["sample_id"].to_pylist()) == ids
+
+
 def test_second_export_replaces_the_first(spark, awkward, tmp_path):
     scaler = fit_robust_scaler(assigned_samples(spark, awkward.path, 2), SELECTED_FEATURES)
     for k in (4, 2):
         clustered = assigned_samples(spark, awkward.path, k)
         export = maintenance.export_clusters(clustered, scaler, tmp_path)
         assert partitions(spark, tmp_path, "clustered") == {f"cluster={c}" for c in range(k)}
-    assert export.columns == [*clustered.columns, "features", "scaled_features"]
+    assert export.rows.columns == [*clustered.columns, "features", "scaled_features"]
     stored = OutputFolder(spark, tmp_path).read("clustered")
     assert_rows(stored.select(*clustered.columns), clustered.collect())
+    assert_plain_readers_find(spark, export.path, clustered)
 
 
 def test_slices_keep_all_columns_and_share_a_folder_for_both_zeros(spark, awkward, tmp_path):
     samples = read_table(spark, awkward.path, "lab_samples")
     profiling.write_grade_slices(samples, tmp_path)
     few = samples.where("quality = 0 OR quality = 5.5")
-    profiling.write_grade_slices(few, tmp_path)
+    assert_plain_readers_find(spark, profiling.write_grade_slices(few, tmp_path).path, few)
     assert partitions(spark, tmp_path, "slices") == {"grade=0.0", "grade=5.5"}
     assert_rows(OutputFolder(spark, tmp_path).read("slices").drop("grade"), few.collect())
 

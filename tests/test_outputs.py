@@ -13,7 +13,8 @@ from cellarscope.runtime import (
     shared_folder,
     small_table,
 )
-from cellarscope.sources.outputs import OutputFolder
+from cellarscope.sources import outputs
+from cellarscope.sources.outputs import Journal, OutputFolder
 from tests.support.checks import assert_rows
 
 
@@ -58,6 +59,17 @@ def test_retried_batch_supersedes_its_first_attempt(spark, output):
     assert not table.exists(before_batch=0)
 
 
+def test_reading_many_batches_opens_few_journal_entries(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "SUMMARY_INTERVAL", 3)
+    table, read, opened = output.table("table"), Journal._read, []
+    for value, batch_id in enumerate([0, 1, 2, 2, 3, 4, 5, 5]):
+        table.append(small_table(spark, [(value,)], "value int"), batch_id)
+    assert_rows(table.read(before_batch=5), [(0,), (1,), (3,), (4,), (5,)])
+    monkeypatch.setattr(Journal, "_read", lambda *arguments: opened.append(1) or read(*arguments))
+    assert_rows(table.read(), [(0,), (1,), (3,), (4,), (5,), (7,)])
+    assert len(opened) == 3
+
+
 def test_reading_an_unwritten_table_is_an_error(output):
     with pytest.raises(FileNotFoundError):
         output.read("table")
