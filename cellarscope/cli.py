@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 
     file_command("profile", profile_exports, "preview the files and count their grades")
     file_command("ingest", ingest_exports, "load new files and quarantine bad lines")
-    file_command("points", run_scaled_study, "cluster scaled features and make the plot tables")
+    points = file_command("points", run_scaled_study, "cluster scaled features, make plot tables")
 
     study = file_command("study", run_cluster_study, "cluster, and compare with the grades")
     study.add_argument("--k", type=int, choices=SUPPORTED_K, default=2, help="number of clusters")
@@ -62,9 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument(
         "--all-features", dest="select_features", action="store_false", help="use all eleven"
     )
-    study.add_argument(
-        "--mllib", dest="use_mllib", action="store_true", help="fit with MLlib's K-means"
-    )
+    for fitting in (study, points):
+        fitting.add_argument("--mllib", dest="use_mllib", action="store_true", help="fit with MLlib")
 
     watch = file_command("watch", _watch, "cluster files as they appear, each exactly once")
     watch.add_argument("model_dir", help="a folder with a saved model, such as a study's output")

@@ -56,26 +56,32 @@ def grade_side(grade: str = GRADE, threshold: float = HIGH_GRADE) -> Column:
     return F.when(is_low(grade, threshold), "low").when(is_high(grade, threshold), "high")
 
 
-def side_counts(grade: str = GRADE, threshold: float = HIGH_GRADE) -> list[Column]:
-    """The aggregates ``n``, ``n_low`` and ``n_high``. Ungraded rows count only in ``n``."""
+def side_counts(
+    grade: str = GRADE, threshold: float = HIGH_GRADE, weight: str | None = None
+) -> list[Column]:
+    """The aggregates ``n``, ``n_low`` and ``n_high``. Ungraded rows count only in ``n``.
+
+    Args:
+        weight: For rows that are counts already, the column that holds them.
+    """
     return [
-        F.count("*").alias("n"),
-        F.count_if(is_low(grade, threshold)).alias("n_low"),
-        F.count_if(is_high(grade, threshold)).alias("n_high"),
+        _count(F.lit(True), weight).alias("n"),
+        _count(is_low(grade, threshold), weight).alias("n_low"),
+        _count(is_high(grade, threshold), weight).alias("n_high"),
     ]
 
 
 def confusion_counts(
-    grade: str = GRADE, threshold: float = HIGH_GRADE, cluster: int = 0
+    grade: str = GRADE, threshold: float = HIGH_GRADE, cluster: int = 0, weight: str | None = None
 ) -> list[Column]:
     """Four aggregates: the low and the high grades, inside and outside one cluster."""
     low, high = is_low(grade, threshold), is_high(grade, threshold)
     inside = F.col("cluster") == cluster
     return [
-        F.count_if(low & inside).alias("low_in_cluster"),
-        F.count_if(low & ~inside).alias("low_outside_cluster"),
-        F.count_if(high & inside).alias("high_in_cluster"),
-        F.count_if(high & ~inside).alias("high_outside_cluster"),
+        _count(low & inside, weight).alias("low_in_cluster"),
+        _count(low & ~inside, weight).alias("low_outside_cluster"),
+        _count(high & inside, weight).alias("high_in_cluster"),
+        _count(high & ~inside, weight).alias("high_outside_cluster"),
     ]
 
 
@@ -83,3 +89,9 @@ def grade_key(grade: str = GRADE) -> Column:
     """The grade with -0 written as 0, so that both name the same folder."""
     value = F.col(quoted(grade))
     return F.when(value == 0, F.abs(value)).otherwise(value)
+
+
+def _count(condition: Column, weight: str | None) -> Column:
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))

@@ -12,16 +12,24 @@ from cellarscope.runtime import checkpoint, small_table
 _HISTOGRAM_SCHEMA = "x_bin int, y_bin int, x_from double, y_from double, n bigint"
 
 
-def histogram_2d(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
+def histogram_2d(
+    df: DataFrame, x: str, y: str, bins: int = 10, weight: str | None = None
+) -> DataFrame:
     """Every cell of the grid over two finite columns, empty cells too; none without rows.
 
     A cell has ``x_bin``, ``y_bin``, its lower edges ``x_from`` and ``y_from``, and ``n``. Bins
     are those of ``numpy.histogram2d``: the last includes its upper edge, and an axis with a
     single value is widened by 0.5 on both sides. Equal pairs are counted first, so with axes of
     few values, such as grade and cluster, the table is read once and hardly anything is stored.
+
+    Args:
+        weight: For rows that are counts already, the column that holds them.
     """
-    pairs = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    pairs = checkpoint(pairs.groupBy("x", "y").count())
+    axes = F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+    if weight:
+        pairs = df.select(*axes, F.col(weight).alias("count"))
+    else:
+        pairs = checkpoint(df.groupBy(*axes).count())
     x_span, y_span = _spans(pairs, "x", "y")
     if x_span[0] is None:
         return small_table(df.sparkSession, [], _HISTOGRAM_SCHEMA)

@@ -1,8 +1,9 @@
-"""MLlib's own K-means, for users who need its centres or its vector type."""
+"""MLlib's own scaler and K-means, for users who need its centres or its vector type."""
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import feature
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from cellarscope.functions.geometry import vector
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import pack
 from cellarscope.operators.kmeans import Clustering, measure
+from cellarscope.operators.scaling import RobustScaler
 from cellarscope.operators.seeding import KMeansSpec
 
 
@@ -19,6 +21,15 @@ def with_ml_vector(df: DataFrame, features: Sequence[str], output: str = "featur
     return df.withColumn(output, array_to_vector(vector(features)))
 
 
+def fit_mllib_scaler(df: DataFrame, features: Sequence[str]) -> RobustScaler:
+    """The interquartile ranges as MLlib approximates them; all 0 without rows."""
+    n, ranges = df.count(), np.zeros(len(features))
+    if n:
+        scaler = feature.RobustScaler(inputCol="features", outputCol="scaled")
+        ranges = scaler.fit(with_ml_vector(df, features).select("features")).range.toArray()
+    return RobustScaler(tuple(features), tuple(ranges.tolist()), n)
+
+
 def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -> Clustering:
     """Fit with MLlib's defaults: k-means|| starts, 20 iterations and a tolerance of 0.0001."""
     scaled = spec.scaler.transform(df) if spec.scaler else df

@@ -40,40 +40,29 @@ _Labeller = Callable[[np.ndarray], Sequence[tuple[np.ndarray, np.ndarray]]]
 
 def cluster_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each ``cluster``'s ``n``, ``mean``, and ``spread``: the mean squared distance to the mean."""
-
-    def unless_constant(name: str, constant: str, general: str) -> str:
-        return f"if(min({name}) = max({name}), {constant}, {general})"
-
-    # Equal rows must be at distance 0 exactly, or a silhouette would be noise over noise.
-    names = [quoted(name) for name in features]
-    means = [unless_constant(name, f"min({name})", f"avg({name})") for name in names]
-    variances = [unless_constant(name, "0", f"var_pop({name})") for name in names]
-    return df.groupBy(*by, "cluster").agg(
-        F.count("*").alias("n"),
-        array_of(means).alias("mean"),
-        F.expr(" + ".join(variances)).alias("spread"),
-    )
+    return df.groupBy(*by, "cluster").agg(*_moments(features))
 
 
 def with_silhouettes(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``neighbor_cluster`` and ``silhouette`` to rows with a ``cluster`` number from 0."""
-    moments = sorted(collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters"))
-    if len(moments) < 2:
-        return _with_result(df, F.lit(None).cast("int"), F.lit(None).cast("double"))
-    # The formula that assigned the rows is as long as this one, and is compiled together with it.
-    if not fits_formula(features, 2 * len(moments)):
-        found = _Clusters(*map(np.array, zip(*moments))).by_batch(vector(features))
-        return _with_result(df, found["neighbor"], found["silhouette"])
-    clusters = {
-        cluster: (number(n), squared_distance(features, mean) + spread)
-        for cluster, n, mean, spread in moments
-    }
-    return _with_formula(df, clusters)
+    moments = collect_bounded(cluster_moments(df, features), MAX_CLUSTERS, "clusters")
+    return _score(df, features, sorted(moments))
 
 
 def mean_silhouette(df: DataFrame, features: Sequence[str]) -> float | None:
     """The mean silhouette of all rows, or None with fewer than two clusters."""
-    return with_silhouettes(df, features).agg(F.avg("silhouette")).first()[0]
+    return mean_silhouettes(df, [features])[0]
+
+
+def mean_silhouettes(df: DataFrame, spaces: Sequence[Sequence[str]]) -> list[float | None]:
+    """:func:`mean_silhouette` on each of several lists of features, from two passes in all."""
+    by_cluster = df.groupBy("cluster").agg(*[F.struct(*_moments(space)) for space in spaces])
+    clusters = sorted(collect_bounded(by_cluster, MAX_CLUSTERS, "clusters"))
+    scores = [f"_silhouette_{index}" for index in range(len(spaces))]
+    for index, (space, score) in enumerate(zip(spaces, scores)):
+        moments = [(cluster, *by_space[index]) for cluster, *by_space in clusters]
+        df = _score(df, space, moments).withColumnRenamed("silhouette", score)
+    return list(df.agg(*map(F.avg, scores)).first())
 
 
 def with_silhouettes_per_group(
@@ -151,6 +140,32 @@ def contrast(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b)
 
 
+def _moments(features: Sequence[str]) -> list[Column]:
+    def unless_constant(name: str, constant: str, general: str) -> str:
+        return f"if(min({name}) = max({name}), {constant}, {general})"
+
+    # Equal rows must be at distance 0 exactly, or a silhouette would be noise over noise.
+    names = [quoted(name) for name in features]
+    means = [unless_constant(name, f"min({name})", f"avg({name})") for name in names]
+    variances = [unless_constant(name, "0", f"var_pop({name})") for name in names]
+    spread = F.expr(" + ".join(variances))
+    return [F.count("*").alias("n"), array_of(means).alias("mean"), spread.alias("spread")]
+
+
+def _score(df: DataFrame, features: Sequence[str], moments: Sequence[tuple]) -> DataFrame:
+    if len(moments) < 2:
+        return _with_result(df, F.lit(None).cast("int"), F.lit(None).cast("double"))
+    # The formula that assigned the rows is as long as this one, and is compiled together with it.
+    if not fits_formula(features, 2 * len(moments)):
+        found = _Clusters(*map(np.array, zip(*moments))).by_batch(vector(features))
+        return _with_result(df, found["neighbor"], found["silhouette"])
+    clusters = {
+        cluster: (number(n), squared_distance(features, mean) + spread)
+        for cluster, n, mean, spread in moments
+    }
+    return _with_formula(df, clusters)
+
+
 def _with_result(df: DataFrame, neighbor: Column, silhouette: Column) -> DataFrame:
     return df.withColumns({"neighbor_cluster": neighbor, "silhouette": silhouette})
 

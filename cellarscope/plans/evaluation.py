@@ -21,7 +21,7 @@ from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.operators.silhouette import (
     label_silhouettes,
-    mean_silhouette,
+    mean_silhouettes,
     with_silhouettes,
     with_silhouettes_per_group,
 )
@@ -33,9 +33,9 @@ from cellarscope.sources.catalog import read_table
 _GRADED_FEATURES = (*SELECTED_FEATURES, GRADE)
 
 
-def grade_by_cluster(clustered: DataFrame) -> DataFrame:
-    """The 10 by 10 histogram of finite grades against clusters."""
-    histogram = histogram_2d(usable(clustered, [GRADE]), GRADE, "cluster")
+def grade_by_cluster(clustered: DataFrame, weight: str | None = None) -> DataFrame:
+    """The 10 by 10 histogram of finite grades against clusters; a row counts ``weight`` times."""
+    histogram = histogram_2d(usable(clustered, [GRADE]), GRADE, "cluster", weight=weight)
     return histogram.toDF("grade_bin", "cluster_bin", "grade_from", "cluster_from", "n")
 
 
@@ -44,11 +44,8 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = usable_samples(spark, data_dir)
     scaler = fit_robust_scaler(samples, SELECTED_FEATURES)
     clustered = given_model(spark, data_dir, 2).scaled_by(scaler).assign(samples)
-    scores = concurrently(
-        spark,
-        lambda: mean_silhouette(scaler.transform(clustered), SELECTED_FEATURES),
-        lambda: mean_silhouette(clustered, SELECTED_FEATURES),
-    )
+    scaled = {f"scaled_{name}": F.expr(sql) for name, sql in zip(scaler.features, scaler.formulas())}
+    scores = mean_silhouettes(clustered.withColumns(scaled), [list(scaled), SELECTED_FEATURES])
     schema = "n bigint, silhouette_scaled double, silhouette_raw double"
     return small_table(spark, [(scaler.n, *scores)], schema)
 

@@ -44,7 +44,7 @@ def ingest_exports(spark: SparkSession, input_path: str, output_dir: str) -> Dat
 
     load = ledger.writes()
     with cached(typed_rows(exports.lines, MEASUREMENTS), fill=True) as typed:
-        good = usable(typed, MEASUREMENTS).drop("raw_line")
+        good = usable(typed, MEASUREMENTS).select("file_id", *FIELDS)
         bad = unusable(typed, MEASUREMENTS).select("file_id", "raw_line", "bad_feature")
         accepted, quarantined = concurrently(
             spark,
@@ -58,7 +58,7 @@ def ingest_exports(spark: SparkSession, input_path: str, output_dir: str) -> Dat
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the export files as its ``file_id`` and twelve floats."""
     exports = open_exports(spark, table_path(data_dir, "lab_lines"))
-    return with_fields(exports.lines).drop("raw_line")
+    return with_fields(exports.lines).select("file_id", *FIELDS)
 
 
 def load_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The end-to-end jobs, from export files to a folder of result tables.
 
-Both studies write these tables:
+All studies write these tables:
 
 - ``grade_counts``: the data lines per grade.
 - ``quarantine``: the lines with a feature that is not finite, with their text.
@@ -10,7 +10,8 @@ Both studies write these tables:
 - ``clustered``: every other line with its fields, raw and scaled vector and cluster.
 - ``points_3d`` and ``points_2d``: component scores with cluster and grade band.
 
-The fitted model is saved in the same folder, for ``load_model``.
+Rows carry their ``file_id``, and their ``line_no`` if the input is a table of lines. The fitted
+model is saved in the same folder, for ``load_model``.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from cellarscope.functions.grades import confusion_counts, grade_band, side_coun
 from cellarscope.operators.components import Components, fit_components
 from cellarscope.operators.features import unusable, usable
 from cellarscope.operators.kmeans import Clustering, center_schema, fit_kmeans
-from cellarscope.operators.mllib import fit_mllib_kmeans
+from cellarscope.operators.mllib import fit_mllib_kmeans, fit_mllib_scaler
 from cellarscope.operators.profile import count_grades
 from cellarscope.operators.scaling import RobustScaler, fit_robust_scaler
 from cellarscope.operators.silhouette import with_silhouettes
@@ -31,12 +32,15 @@ from cellarscope.plans.evaluation import grade_by_cluster
 from cellarscope.plans.maintenance import export_clusters, save_model
 from cellarscope.plans.presets import Preset
 from cellarscope.plans.views import component_points, raw_points
-from cellarscope.runtime import cached, concurrently, new_run_folder, small_table
+from cellarscope.runtime import cached, checkpoint, concurrently, new_run_folder, small_table
 from cellarscope.schema import GRADE, SELECTED_FEATURES
-from cellarscope.sources.catalog import table_path
-from cellarscope.sources.exports import open_exports, typed_rows
+from cellarscope.sources.catalog import read_table, table_path
+from cellarscope.sources.exports import open_exports, skipped_lines, typed_rows
 from cellarscope.sources.outputs import OutputFolder
 
+_LINE_IDS = ("file_id", "line_no")
+_POINT_COLUMNS = ("band", "pc1", "pc2", "pc3", "cluster")
+
 
 @dataclass(frozen=True)
 class _Study:
@@ -75,28 +79,44 @@ def run_cluster_study(
     preset = Preset(k, scale_data, select_features)
     output = OutputFolder(spark, output_dir)
     study = _cluster_exports(input_path, output, preset, use_mllib)
-    report, *_ = concurrently(
-        spark,
-        lambda: output.write("report", _report(study)),
-        lambda: output.write("histogram", grade_by_cluster(study.clustered)),
-        lambda: output.write("confusion", study.clustered.agg(*confusion_counts())),
-        lambda: output.write_all(study.views),
+    report, _ = concurrently(
+        spark, lambda: _compare_with_grades(study, output), lambda: output.write_all(study.views)
     )
     return report
 
 
-def run_scaled_study(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def run_scaled_study(
+    spark: SparkSession, input_path: str, output_dir: str, use_mllib: bool = False
+) -> DataFrame:
     """Put the scaled samples in export files into two clusters, and make the tables to plot them.
 
     Also writes ``feature_points``, the raw-feature view. Returns every clustered line with its
     features, grade, band, three component scores and cluster.
+
+    Args:
+        use_mllib: Fit with MLlib's scaler and K-means, to reproduce clusters made with them.
+    """
+    output = OutputFolder(spark, output_dir)
+    points = _plot_exports(input_path, output, Preset(k=2, scale_data=True), use_mllib)
+    return points.select(*SELECTED_FEATURES, GRADE, *_POINT_COLUMNS)
+
+
+def run_traced_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Put the unscaled samples in ``lab_lines`` into two clusters, and account for every line.
+
+    Also writes ``feature_points``. Returns each line's ids, grade and ``status``: blank, header,
+    quarantined, or clustered, in which case it has a band, three component scores and a cluster.
     """
     output = OutputFolder(spark, output_dir)
-    study = _cluster_exports(input_path, output, Preset(k=2, scale_data=True))
-    output.write_all({**study.views, "feature_points": raw_points(study.clustered, "file_id")})
-    scores = study.components.scores(3)
-    return study.clustered.withColumns(scores).select(
-        *SELECTED_FEATURES, GRADE, grade_band(2).alias("band"), *scores, "cluster"
+    points = _plot_exports(table_path(data_dir, "lab_lines"), output, Preset())
+
+    def with_status(lines: DataFrame, status: str, *more: str) -> DataFrame:
+        return lines.select(*_LINE_IDS, F.lit(status).alias("status"), GRADE, *more)
+
+    return (
+        with_status(points, "clustered", *_POINT_COLUMNS)
+        .unionByName(with_status(output.read("quarantine"), "quarantined"), allowMissingColumns=True)
+        .unionByName(skipped_lines(read_table(spark, data_dir, "lab_lines")), allowMissingColumns=True)
     )
 
 
@@ -126,6 +146,25 @@ def scaled_cluster_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scaled_study(spark, lines, new_run_folder(spark, "scaled-study"))
 
 
+def study_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every export line, with its own cluster, band and point if it has them."""
+    return run_traced_study(spark, data_dir, new_run_folder(spark, "traced-study"))
+
+
+def _line_ids(lines: DataFrame) -> list[str]:
+    return [name for name in _LINE_IDS if name in lines.columns]
+
+
+def _plot_exports(
+    input_path: str, output: OutputFolder, preset: Preset, use_mllib: bool = False
+) -> DataFrame:
+    """Write a study with all three views, and return its lines with band and component scores."""
+    study = _cluster_exports(input_path, output, preset, use_mllib)
+    feature_points = raw_points(study.clustered, _line_ids(study.clustered))
+    output.write_all({**study.views, "feature_points": feature_points})
+    return study.clustered.withColumns({"band": grade_band(2), **study.components.scores(3)})
+
+
 def _cluster_exports(
     input_path: str, output: OutputFolder, preset: Preset, use_mllib: bool = False
 ) -> _Study:
@@ -141,14 +180,15 @@ def _cluster_exports(
             lambda: fit_components(kept, features),
             lambda: output.write_all(profile),
         )
-        clustered = export_clusters(fit.model.assign(kept), scaler, output.path)
+        clustered = export_clusters(fit.model.assign(kept), scaler, output.path).rows
     save_model(spark, fit.model, output.path)
+    ids = _line_ids(clustered)
     views = {
         "scaler": small_table(spark, zip(features, scaler.ranges), "feature string, iqr double"),
         "centers": fit.centers_table(spark),
         "components": components.loadings_table(spark, 3),
-        "points_3d": component_points(clustered, "file_id", components, 3, bands=preset.k),
-        "points_2d": component_points(clustered, "file_id", components, 2, bands=preset.k),
+        "points_3d": component_points(clustered, ids, components, 3, bands=preset.k),
+        "points_2d": component_points(clustered, ids, components, 2, bands=preset.k),
     }
     return _Study(fit, components, clustered, views)
 
@@ -157,7 +197,8 @@ def _fit_scaler_and_clusters(
     rows: DataFrame, preset: Preset, use_mllib: bool
 ) -> tuple[RobustScaler, Clustering]:
     """The scaled vectors are always written, but raw clusters need not wait for the scaler."""
-    fit_scaler = partial(fit_robust_scaler, rows, preset.features)
+    sketch_scaler = partial(fit_robust_scaler, exact=False)
+    fit_scaler = partial(fit_mllib_scaler if use_mllib else sketch_scaler, rows, preset.features)
     fit_clusters = partial(fit_mllib_kmeans if use_mllib else fit_kmeans, rows, preset.features)
     if preset.scale_data:
         scaler = fit_scaler()
@@ -166,10 +207,22 @@ def _fit_scaler_and_clusters(
     return scaler, fit
 
 
-def _report(study: _Study) -> DataFrame:
-    model = study.fit.model
-    by_cluster = with_silhouettes(study.clustered, model.features).groupBy("cluster")
-    counts = by_cluster.agg(*side_counts(), F.sum("silhouette").alias("silhouettes")).collect()
+def _compare_with_grades(study: _Study, output: OutputFolder) -> DataFrame:
+    """Write report, histogram and confusion counts from one count by grade and cluster."""
+    scored = with_silhouettes(study.clustered, study.fit.model.features).groupBy(GRADE, "cluster")
+    cells = checkpoint(scored.agg(F.count("*").alias("lines"), F.sum("silhouette").alias("sum")))
+    report, *_ = concurrently(
+        output.spark,
+        lambda: output.write("report", _report(study, cells)),
+        lambda: output.write("histogram", grade_by_cluster(cells, weight="lines")),
+        lambda: output.write("confusion", cells.agg(*confusion_counts(weight="lines"))),
+    )
+    return report
+
+
+def _report(study: _Study, cells: DataFrame) -> DataFrame:
+    model, totals = study.fit.model, side_counts(weight="lines")
+    counts = cells.groupBy("cluster").agg(*totals, F.sum("sum").alias("silhouettes")).collect()
     silhouette = sum(row.silhouettes for row in counts) / study.fit.n if len(counts) > 1 else None
     rows = [
         (cluster, *model.centers[cluster], n, n_low, n_high, study.fit.n, silhouette)

@@ -29,21 +29,25 @@ FEATURE_AXES = ("volatile_acidity", "volatile_acidity", "free_sulfur_dioxide")
 
 
 def component_points(
-    clustered: DataFrame, row_id: str, components: Components, dimensions: int, bands: int = 2
+    clustered: DataFrame,
+    ids: Sequence[str],
+    components: Components,
+    dimensions: int,
+    bands: int = 2,
 ) -> DataFrame:
-    """Each row's id, component scores, grade, ``cluster`` and ``band``."""
+    """Each row's ids, component scores, grade, ``cluster`` and ``band``."""
     axes = list(components.scores(dimensions))
     return components.project(clustered, dimensions).select(
-        row_id, *axes, GRADE, "cluster", grade_band(bands).alias("band")
+        *ids, *axes, GRADE, "cluster", grade_band(bands).alias("band")
     )
 
 
 def raw_points(
-    clustered: DataFrame, row_id: str, axes: Sequence[str] = FEATURE_AXES, bands: int = 2
+    clustered: DataFrame, ids: Sequence[str], axes: Sequence[str] = FEATURE_AXES, bands: int = 2
 ) -> DataFrame:
-    """Each row's id, three measurements as ``x``, ``y`` and ``z``, grade, cluster and band."""
+    """Each row's ids, three measurements as ``x``, ``y`` and ``z``, grade, cluster and band."""
     position = [F.col(name).alias(axis) for axis, name in zip("xyz", axes, strict=True)]
-    return clustered.select(row_id, *position, GRADE, "cluster", grade_band(bands).alias("band"))
+    return clustered.select(*ids, *position, GRADE, "cluster", grade_band(bands).alias("band"))
 
 
 def write_grade_facets(points: DataFrame, output_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def feature_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable sample on three raw axes, with its cluster in the scaled space and its band."""
     samples = usable_samples(spark, data_dir)
     model = given_model(spark, data_dir, 2).scaled_by(fit_robust_scaler(samples, SELECTED_FEATURES))
-    return raw_points(model.assign(samples), "sample_id")
+    return raw_points(model.assign(samples), ["sample_id"])
 
 
 def attach_cluster_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +151,4 @@ def cluster_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sample_points(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     components = fit_components(usable_samples(spark, data_dir), SELECTED_FEATURES)
     clustered = assigned_samples(spark, data_dir, 2)
-    return component_points(clustered, "sample_id", components, dimensions)
+    return component_points(clustered, ["sample_id"], components, dimensions)

@@ -8,14 +8,14 @@ dropped, so no line fails a job.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cellarscope.functions.validity import is_finite
 from cellarscope.runtime import checkpoint
 from cellarscope.schema import FIELD_SCHEMA, FIELDS
-from cellarscope.sources.catalog import FILES_PER_BATCH, SCHEMAS
+from cellarscope.sources.catalog import FILES_PER_BATCH, SCHEMAS, read_table, stream_table
 
 # The export format: semicolons between fields, and a doubled quote inside a quoted field.
 CSV_OPTIONS = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
@@ -35,7 +35,7 @@ class Exports:
 
     Attributes:
         files: ``file_id`` of every file, also of those without data lines.
-        lines: ``file_id`` and ``raw_line`` of every data line.
+        lines: ``file_id`` and ``raw_line`` of every data line, and ``line_no`` if the input has it.
     """
 
     files: DataFrame
@@ -62,12 +62,25 @@ def exports_in_table(lines: DataFrame) -> Exports:
     before that point are joined with the headers, so the bulk of the text is never shuffled,
     however many files there are and however uneven their sizes.
     """
-    filled = lines.where(F.btrim("raw_line", F.lit(" \t")) != "")
-    headers = checkpoint(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-    is_early = F.col("line_no") <= (headers.agg(F.max("line_no")).first()[0] or 0)
-    early_data = filled.where(is_early).join(headers, ["file_id", "line_no"], "left_anti")
-    data = filled.where(~is_early).unionByName(early_data)
-    return Exports(lines.select("file_id").distinct(), data.select("file_id", "raw_line"))
+    return Exports(lines.select("file_id").distinct(), _without_headers(lines, stored=lines))
+
+
+def stream_exports_in_table(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The data lines of the table ``lab_lines``, as a stream to be worked off once.
+
+    Headers are those of the table as it stands now, so an export may be spread over its Parquet
+    files in any way. Make the stream anew to take in exports that were added since.
+    """
+    lines = stream_table(spark, data_dir, "lab_lines", files_per_batch)
+    return _without_headers(lines, stored=read_table(spark, data_dir, "lab_lines"))
+
+
+def skipped_lines(lines: DataFrame) -> DataFrame:
+    """``file_id``, ``line_no`` and the ``status``, blank or header, of the lines without data."""
+    blanks = lines.where(_is_blank()).select("file_id", "line_no", F.lit("blank").alias("status"))
+    return blanks.unionByName(_headers(lines).withColumn("status", F.lit("header")))
 
 
 def watch_exports(
@@ -102,6 +115,21 @@ def read_delimited(
     return spark.read.schema(schema).options(header=True, **options).csv(path)
 
 
+def _is_blank() -> Column:
+    return F.btrim("raw_line", F.lit(" \t")) == ""
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where(~_is_blank()).groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+
+
+def _without_headers(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    filled, headers = lines.where(~_is_blank()), checkpoint(_headers(stored))
+    is_early = F.col("line_no") <= (headers.agg(F.max("line_no")).first()[0] or 0)
+    early_data = filled.where(is_early).join(headers, ["file_id", "line_no"], "left_anti")
+    return filled.where(~is_early).unionByName(early_data).select("file_id", "line_no", "raw_line")
+
+
 def _data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     reader = reader.options(header=True, recursiveFileLookup=True, **_WHOLE_LINES)
     return reader.schema("raw_line string").csv(path).selectExpr(_FILE_PATH_AS_ID, "raw_line")

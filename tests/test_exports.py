@@ -49,7 +49,7 @@ def test_lines_read_alike_from_a_table_and_from_files(spark, tmp_path):
 def test_each_file_loses_only_its_own_first_line(spark):
     files = {1: ["h", "a", "b"], 2: ["", "", "", "h", "c"], 3: ["h"], 4: [" "], 5: ["d", "d"]}
     exports = exports_in_table(line_table(spark, files))
-    assert_rows(exports.lines, [(1, "a"), (1, "b"), (2, "c"), (5, "d")])
+    assert_rows(exports.lines, [(1, 2, "a"), (1, 3, "b"), (2, 5, "c"), (5, 2, "d")])
     assert_rows(exports.files, [(file_id,) for file_id in files])
 
 
@@ -69,7 +69,7 @@ def test_no_jumble_of_characters_fails_the_job_or_loses_a_line(spark, tmp_path):
     from_table = with_fields(exports_in_table(line_table(spark, {1: [HEADER, *lines]})).lines)
     from_file = with_fields(open_exports(spark, tmp_path).lines)
     assert_rows(from_table.select("raw_line"), [(line,) for line in lines])
-    assert_rows(from_file.drop("file_id"), from_table.drop("file_id").collect())
+    assert_rows(from_file.drop("file_id"), from_table.drop("file_id", "line_no").collect())
 
 
 def test_profile_writes_schema_preview_and_counts(spark, tmp_path):

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import RobustScaler
 
 from cellarscope import cli
 from cellarscope.functions.grades import confusion_counts
@@ -122,6 +123,47 @@ def test_study_of_a_file_can_reproduce_what_mllib_gives(spark, open_lab, tmp_pat
     assert_rows(confusion, clustered.agg(*confusion_counts()).collect())
 
 
+def test_scaled_study_can_reproduce_what_mllib_gives(spark, open_lab, tmp_path):
+    export = str(tmp_path / "export.csv")
+    open_lab("sf0.001").samples(FIELDS).to_csv(export, sep=";", columns=FIELDS, index=False)
+    result = studies.run_scaled_study(spark, export, tmp_path / "out", use_mllib=True)
+
+    vectors = with_ml_vector(read_delimited(spark, export), SELECTED_FEATURES)
+    scaled = RobustScaler(inputCol="features", outputCol="scaled").fit(vectors).transform(vectors)
+    model = KMeans(k=2, seed=1, featuresCol="scaled", predictionCol="cluster").fit(scaled)
+    columns = [*SELECTED_FEATURES, "cluster"]
+    assert_rows(result.select(columns), model.transform(scaled).select(columns).collect())
+
+
+@pytest.mark.also_on("sf0.001", "no_rows")
+def test_lineage_ties_every_line_to_its_own_point(spark, lab, tmp_path):
+    traced, ids = studies.run_traced_study(spark, lab.path, tmp_path), ["file_id", "line_no"]
+    lines = lab.frame("FROM lab_lines ORDER BY file_id, line_no")
+    result = lines.merge(traced.toPandas(), how="outer", on=ids, validate="1:1")
+    is_blank = lines.raw_line.str.strip(" \t") == ""
+    assert list(result.index[result.status == "blank"]) == list(lines.index[is_blank])
+    headers = lines[~is_blank].drop_duplicates("file_id")
+    assert list(result.index[result.status == "header"]) == list(headers.index)
+    assert result[result.status != "clustered"][["band", "pc1", "cluster"]].isna().all(axis=None)
+
+    output = OutputFolder(spark, tmp_path)
+    quarantined = result[result.status == "quarantined"][[*ids, "raw_line"]]
+    assert len(quarantined) == len(lab.lines([])) - len(lab.lines())
+    assert_rows(output.read("quarantine").select(*quarantined), quarantined.to_numpy().tolist())
+    clustered = result[result.status == "clustered"]
+    assert len(clustered) == len(lab.lines())
+    if len(clustered) > 100:
+        fields = clustered.raw_line.str.replace('"', "").str.split(";", expand=True)
+        raw = fields[list(map(FIELDS.index, SELECTED_FEATURES))].to_numpy(np.float32).astype(float)
+        scores = brute_force.scores(raw, 3)
+        assert points(clustered, ["pc1", "pc2", "pc3"]) == close_to(scores, 1e-6)
+        split = scatter_of_split(raw, scores[:, 0])
+        assert_good_clusters(raw, clustered.cluster.to_numpy(int), 2, 0.98, 1.1 * split)
+    expected = traced.where("status = 'clustered'").select(*ids, "cluster", "band")
+    for view in ("points_3d", "points_2d", "feature_points"):
+        assert_rows(output.read(view).select(expected.columns), expected.collect())
+
+
 @pytest.mark.parametrize("k", [1, 8])
 def test_study_refuses_an_unsupported_k_before_it_writes(spark, tmp_path, k):
     with pytest.raises(ValueError, match="from 2 to 7"):
