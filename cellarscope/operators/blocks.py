@@ -7,18 +7,18 @@ many models at once.
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import Features, vector
 from cellarscope.runtime import cached, checkpoint
 
-_BLOCK_SCHEMA = "part bigint, rows bigint, dtype string, data binary"
+_BLOCK_SCHEMA = "rows bigint, dtype string, data binary"
 
 # Up to this many tasks hand in their subtotals directly, which saves every pass a stage.
 MAX_UNSHUFFLED_SUBTOTALS = 32
@@ -41,11 +41,6 @@ class PointBlocks:
     features: Features
     few_partitions: bool = False
 
-    def parts(self) -> list[tuple[int, "PointBlocks"]]:
-        """The blocks of each part that the rows were packed by, in ascending order."""
-        parts = sorted(part for (part,) in self.frame.select("part").distinct().collect())
-        return [(part, replace(self, frame=self.frame.where(f"part = {part}"))) for part in parts]
-
     def map(self, emit: Callable[[np.ndarray], Iterable[dict]], schema: str) -> DataFrame:
         """A table of the few rows, given as dicts, that ``emit`` makes of each block."""
 
@@ -84,23 +79,15 @@ class PointBlocks:
         return Spread(int(counts.max(initial=0)), mean, np.abs(mean_square - mean**2) + rounding)
 
 
-def pack(df: DataFrame, features: Features, part: Column | None = None) -> PointBlocks:
-    """The features of ``df``, which must be finite, as blocks for a single pass.
-
-    Args:
-        part: An integer of few values. No block mixes rows of different parts.
-    """
-    point = vector(features).alias("point")
-    if part is None:
-        rows = df.select(point)
-    else:
-        rows = df.select(point, part.alias("part")).sortWithinPartitions("part")
-    return PointBlocks(rows.mapInArrow(_pack, _BLOCK_SCHEMA), features)
+def pack(df: DataFrame, features: Features) -> PointBlocks:
+    """The features of ``df``, which must be finite, as blocks for a single pass."""
+    points = df.select(vector(features).alias("point"))
+    return PointBlocks(points.mapInArrow(_pack, _BLOCK_SCHEMA), features)
 
 
 @contextmanager
 def point_blocks(
-    df: DataFrame, features: Features, part: Column | None = None, use_all_cores: bool = False
+    df: DataFrame, features: Features, use_all_cores: bool = False
 ) -> Iterator[PointBlocks]:
     """Like :func:`pack`, but cached within a ``with`` block.
 
@@ -110,7 +97,7 @@ def point_blocks(
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as caches:
-        frame = caches.enter_context(cached(pack(df, features, part).frame))
+        frame = caches.enter_context(cached(pack(df, features).frame))
         partitions = frame.rdd.getNumPartitions()
         if use_all_cores and partitions < cores:
             # Rebuilt blocks may group the rows differently, so they are fixed before the deal.
@@ -127,12 +114,9 @@ def as_points(vectors: pa.Array) -> np.ndarray:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts, starts = np.unique(batch["part"] if batch.num_columns > 1 else 0, return_index=True)
-        blocks = [
-            {"part": part, "rows": len(run), "dtype": run.dtype.str, "data": run.tobytes("F")}
-            for part, run in zip(parts.tolist(), np.split(as_points(batch["point"]), starts[1:]))
-        ]
-        yield pa.RecordBatch.from_pylist(blocks)
+        points = as_points(batch["point"])
+        block = {"rows": len(points), "dtype": points.dtype.str, "data": points.tobytes("F")}
+        yield pa.RecordBatch.from_pylist([block])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -19,9 +19,18 @@ def without_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     While those keys are few enough to broadcast, ``df`` is not shuffled.
     """
+    return _filter_by_keys(df, other, key, "left_anti")
+
+
+def with_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`without_keys` leaves out."""
+    return _filter_by_keys(df, other, key, "left_semi")
+
+
+def _filter_by_keys(df: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
     keys = other.select(key)
     strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge"
-    return df.join(keys.hint(strategy), key, "left_anti")
+    return df.join(keys.hint(strategy), key, how)
 
 
 def join_null_safe(

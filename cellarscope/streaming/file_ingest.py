@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.features import unusable, usable
-from cellarscope.runtime import cached, concurrently
-from cellarscope.sources.exports import typed_rows
+from cellarscope.plans.inputs import given_model
+from cellarscope.runtime import cached, concurrently, new_run_folder
+from cellarscope.sources.exports import stream_exports_in_table, typed_rows
 from cellarscope.sources.outputs import OutputFolder, StoredTable
 from cellarscope.streaming.runner import start
 
@@ -40,6 +41,13 @@ def start_file_ingest(
     return start(typed.writeStream.foreachBatch(ingest), output, interval)
 
 
+def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each export in ``lab_lines`` by the nearer of two styles, or quarantined."""
+    folder, model = new_run_folder(spark, "file-ingest"), given_model(spark, data_dir, 2)
+    start_file_ingest(stream_exports_in_table(spark, data_dir), model, folder).awaitTermination()
+    return ingested_counts(spark, folder)
+
+
 def ingested_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows written so far, by ``file_id`` and ``cluster``; quarantined rows have none."""
     output = OutputFolder(spark, output_dir)

@@ -1,100 +1,46 @@
 """Live counts of samples per grade, while re-tests move samples between grades.
 
-The state store holds each sample's newest message. When that changes, the sample leaves one
-grade and joins another, and these changes are added to the published counts. So a batch costs
-work in proportion to its own size, not to the history.
+The state store holds each sample's newest message, under the sample's own id. A batch yields the
+winners of the samples that it touched. Each joins its grade and takes its predecessor out of
+another, and these changes are added to the published counts.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cellarscope.operators.revisions import RECENCY
+from cellarscope.operators.joins import with_keys
+from cellarscope.operators.revisions import RECENCY, newest_messages
 from cellarscope.schema import GRADE
 from cellarscope.sources.outputs import OutputFolder
-from cellarscope.streaming.feed import thin_out
 from cellarscope.streaming.runner import run_over_feed, start
 
-# One state entry covers 8192 consecutive sample ids, so Python is called per range, not per id.
-_RANGE_BITS = 13
-
-# pandas reads a null grade as NaN, so ``has_grade`` tells the two apart.
-_MESSAGE = np.dtype(
-    [
-        ("sample_id", "<i8"),
-        ("revision", "<i4"),
-        ("message_id", "<i8"),
-        ("has_grade", "?"),
-        ("grade", "<f4"),
-    ]
-)
-
 
 def start_grade_counts(
     messages: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``grade_counts`` current: each sample once, under the grade of its newest message."""
+    """Keep ``grade_counts`` current: each sample once, under the grade of its newest message.
+
+    The table ``winners`` keeps every batch's winners. The predecessors are found by a scan of it,
+    which needs no shuffle unless the batch is very large.
+    """
     output = OutputFolder(messages.sparkSession, output_dir)
-    table = output.table("grade_counts")
+    counts, history = output.table("grade_counts"), output.table("winners")
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        if table.exists(before_batch=batch_id):
-            changes = changes.unionByName(table.read(before_batch=batch_id))
-        counts = changes.groupBy(GRADE).agg(F.sum("n").alias("n")).where("n > 0")
-        table.replace(counts, batch_id=batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        winners = history.append(batch, batch_id)
+        changes = winners.select(GRADE, F.lit(1).alias("n"))
+        if counts.exists(before_batch=batch_id):
+            earlier = with_keys(history.read(before_batch=batch_id), winners, "sample_id")
+            leaving = newest_messages(earlier).select(GRADE, F.lit(-1).alias("n"))
+            changes = changes.union(leaving).union(counts.read(before_batch=batch_id))
+        totals = changes.groupBy(GRADE).agg(F.sum("n").alias("n"))
+        counts.replace(totals.where("n > 0"), batch_id=batch_id)
 
-    return start(_grade_changes(messages).writeStream.foreachBatch(publish), output, interval)
+    newest = newest_messages(messages.select("sample_id", *RECENCY, GRADE))
+    return start(newest.writeStream.outputMode("update").foreachBatch(publish), output, interval)
 
 
 def stream_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of the feed per grade, after all their re-tests."""
     return run_over_feed(spark, data_dir, "grade_counts", start_grade_counts)
-
-
-def _grade_changes(messages: DataFrame) -> DataFrame:
-    """A stream of grades with ``n``: 1 for a sample that joins one, and -1 for one that leaves."""
-    grade = F.col(GRADE)
-    narrow = messages.select(
-        "sample_id", *RECENCY, grade.isNotNull().alias("has_grade"), grade.alias("grade")
-    )
-    ranges = (
-        thin_out(narrow, "sample_id", highest=RECENCY)
-        .withColumn("id_range", F.shiftright("sample_id", _RANGE_BITS))
-        .groupBy("id_range")
-    )
-    changes = ranges.applyInPandasWithState(
-        _update_range,
-        outputStructType="has_grade boolean, grade float, n bigint",
-        stateStructType="newest binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    restored = F.expr("if(has_grade, coalesce(grade, float('nan')), NULL)")
-    return changes.select(restored.alias(GRADE), "n")
-
-
-def _update_range(
-    _id_range: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", _MESSAGE)
-    for batch in batches:
-        arrived = np.rec.fromarrays([batch[name] for name in _MESSAGE.names], dtype=_MESSAGE)
-        after = _newest_per_sample(np.concatenate([after, arrived]))
-    state.update((after.tobytes(),))
-
-    left = before[~np.isin(before["message_id"], after["message_id"])]
-    joined = after[~np.isin(after["message_id"], before["message_id"])]
-    moves = np.concatenate([left, joined])
-    signs = np.repeat([-1, 1], [len(left), len(joined)])
-    yield pd.DataFrame({"has_grade": moves["has_grade"], "grade": moves["grade"], "n": signs})
-
-
-def _newest_per_sample(messages: np.ndarray) -> np.ndarray:
-    newest_first = messages[np.lexsort([messages["message_id"], messages["revision"]])[::-1]]
-    _, first_rows = np.unique(newest_first["sample_id"], return_index=True)
-    return newest_first[first_rows]

@@ -6,26 +6,23 @@ all that is kept, and it does not matter where batches begin and end. A message
 a later month has begun still counts in its own month; no assignment is ever revised.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarscope.functions.periods import month_start
 from cellarscope.operators.assignment import ClusterModel
-from cellarscope.operators.blocks import point_blocks
+from cellarscope.operators.blocks import pack
 from cellarscope.operators.features import usable
 from cellarscope.operators.kmeans import measure
 from cellarscope.plans.inputs import given_model
-from cellarscope.runtime import small_table
+from cellarscope.runtime import new_run_folder, small_table
 from cellarscope.schema import ddl
+from cellarscope.sources.catalog import stream_table
 from cellarscope.sources.outputs import OutputFolder
-from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import run_over_feed, start
-
-_EPOCH = date(1970, 1, 1)
+from cellarscope.streaming.monthly import MONTH, MonthlyJob, months_of
 
 # By month, as ISO text: for each cluster, its number of messages and then their feature sums.
 _Totals = dict[str, list[list[float]]]
@@ -35,6 +32,23 @@ def start_online_kmeans(
     messages: DataFrame, initial: ClusterModel, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``centers`` current: per month and cluster, its messages and the centre after them."""
+    return _job(messages, initial, output_dir).start(interval)
+
+
+def replay_online_kmeans(messages: DataFrame, initial: ClusterModel, output_dir: str) -> DataFrame:
+    """The ``centers`` of a backlog in any order, as if it had come in order. Each month is saved."""
+    job = _job(messages, initial, output_dir)
+    job.replay()
+    return job.output.read("centers")
+
+
+def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two centres that start at the first two styles move with each month of the feed."""
+    feed, initial = stream_table(spark, data_dir, "lab_arrivals"), given_model(spark, data_dir, 2)
+    return replay_online_kmeans(feed, initial, new_run_folder(spark, "centers"))
+
+
+def _job(messages: DataFrame, initial: ClusterModel, output_dir: str) -> MonthlyJob:
     output = OutputFolder(messages.sparkSession, output_dir)
     journal = output.journal("totals")
 
@@ -45,29 +59,19 @@ def start_online_kmeans(
         output.table("centers").replace(_history(output.spark, totals, initial), batch_id=batch_id)
 
     dated = usable(messages, initial.features).select(
-        "message_id", month_start("sent_at").alias("month"), *initial.features
-    )
-    return start(each_message_once(dated).writeStream.foreachBatch(update), output, interval)
-
-
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How two centres that start at the first two styles move with each month of the feed."""
-    initial = given_model(spark, data_dir, 2)
-    # The stored feed is only roughly in order, and within one batch the job sorts the months.
-    return run_over_feed(
-        spark, data_dir, "centers", start_online_kmeans, files_per_batch=None, initial=initial
+        "message_id", month_start("sent_at").alias(MONTH), *initial.features
     )
+    return MonthlyJob(dated, update, output)
 
 
 def _add_batch(earlier: _Totals, batch: DataFrame, initial: ClusterModel) -> _Totals:
     totals = dict(earlier)
-    with point_blocks(batch, initial.features, part=F.unix_date("month")) as blocks:
-        for day, messages in blocks.parts():
-            month = str(_EPOCH + timedelta(days=day))
-            before = [sums for other, sums in totals.items() if other < month]
-            (step,) = measure(messages, [_model_after(before, initial)])
-            added = np.column_stack([step.sizes, step.means * step.sizes[:, None]])
-            totals[month] = (added + totals.get(month, 0)).tolist()
+    for month in map(str, months_of(batch)):
+        before = [sums for other, sums in totals.items() if other < month]
+        messages = pack(batch.where(f"{MONTH} = DATE '{month}'"), initial.features)
+        (step,) = measure(messages, [_model_after(before, initial)])
+        added = np.column_stack([step.sizes, step.means * step.sizes[:, None]])
+        totals[month] = (added + totals.get(month, 0)).tolist()
     return totals
 
 

@@ -1,14 +1,15 @@
 """Scoring the feed with a model that is refitted whenever the feed has drifted away from it.
 
-A month of ``sent_at`` is checked once a later month has begun. If it has drifted, the scaler and
-the centres are refitted on its messages, and the new model scores the months after it. Every
-message is scored by the model of its own month, so for a feed in ``sent_at`` order the switches
-do not depend on where its batches begin and end.
+A batch is taken month by month of ``sent_at``. Each such *slice* is scored by the current model and
+then joins the evidence against it, however late or small it is; no month is ever closed. After every
+slice, three spans are checked: the slice alone, the slices since the last span that was large enough
+to judge, and everything since the last fit. The first catches a jump and the last a slow drift. The
+scaler and the centres are refitted on the shortest span that has drifted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 import numpy as np
@@ -24,58 +25,88 @@ from cellarscope.operators.kmeans import Clustering, fit_kmeans
 from cellarscope.operators.scaling import fit_robust_scaler
 from cellarscope.operators.seeding import KMeansSpec
 from cellarscope.plans.inputs import usable_samples
+from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
-from cellarscope.sources.outputs import OutputFolder
-from cellarscope.streaming.feed import each_message_once
-from cellarscope.streaming.runner import run_over_feed, start
-
-_MONTH = "month_start"
+from cellarscope.sources.catalog import stream_table
+from cellarscope.sources.outputs import OutputFolder, StoredTable
+from cellarscope.streaming.monthly import MONTH, MonthlyJob
 
 
 @dataclass(frozen=True)
 class DriftRule:
-    """When a month no longer fits the model.
+    """When messages no longer fit the model.
 
     Attributes:
         max_gain: The clusters have moved if recentring them would save more than this share of
             the cost, beyond what chance explains.
         max_cost_ratio: They have widened if the cost per message exceeds that at the time of the
             fit by this factor.
-        min_messages: A month with fewer usable messages is no evidence.
+        min_messages: Fewer usable messages are not judged yet, but wait for more.
     """
 
     max_gain: float = 0.01
     max_cost_ratio: float = 1.5
     min_messages: int = 200
 
-    def has_drifted(self, month: Clustering, fitted_mean_cost: float) -> bool:
-        """Whether a month's messages, as the model assigns them, call for a refit."""
-        if month.n < self.min_messages:
+    def has_drifted(self, span: Clustering, fitted_mean_cost: float) -> bool:
+        """Whether some messages, as the model assigns them, call for a refit."""
+        if span.n < self.min_messages:
             return False
         # Without drift, recentring k clusters of n messages saves about k / n of the cost.
-        chance = 3 * month.model.k / month.n
-        moved = month.gain > (self.max_gain + chance) * month.cost
-        return moved or month.mean_cost > self.max_cost_ratio * fitted_mean_cost
+        chance = 3 * span.model.k / span.n
+        moved = span.gain > (self.max_gain + chance) * span.cost
+        return moved or span.mean_cost > self.max_cost_ratio * fitted_mean_cost
 
 
 DEFAULT_DRIFT_RULE = DriftRule()
 
 
-@dataclass(frozen=True)
+@dataclass
+class _Span:
+    """The slices from one on, given as batch and month, with their totals under the model.
+
+    Attributes:
+        totals: Per cluster, the messages, their cost and the sums of their coordinates.
+    """
+
+    batch_id: int
+    month: str
+    totals: list[list[float]]
+
+    def extended(self, later: "_Span") -> "_Span":
+        return _Span(self.batch_id, self.month, np.add(self.totals, later.totals).tolist())
+
+
+@dataclass
 class _Version:
-    """A model, the first month that it scores, and its cost per row when it was fitted."""
+    """A model with its number, its cost per row when it was fitted, and the evidence since."""
 
+    number: int
     model: ClusterModel
-    valid_from: date
     mean_cost: float
+    unjudged: _Span | None = None
+    since_fit: _Span | None = None
+
+    def find_drift(self, latest: _Span, rule: DriftRule) -> _Span | None:
+        """Add a slice to the evidence, and return the shortest span that has drifted."""
+        recent = self.unjudged.extended(latest) if self.unjudged else latest
+        self.since_fit = self.since_fit.extended(latest) if self.since_fit else latest
+        self.unjudged = recent if self._figures(recent).n < rule.min_messages else None
+        spans = latest, recent, self.since_fit
+        return next((s for s in spans if rule.has_drifted(self._figures(s), self.mean_cost)), None)
 
     def to_dict(self) -> dict:
-        return {**vars(self), "model": self.model.to_dict(), "valid_from": str(self.valid_from)}
+        spans = [span and vars(span) for span in (self.unjudged, self.since_fit)]
+        model = self.model.to_dict()
+        return {"number": self.number, "model": model, "mean_cost": self.mean_cost, "spans": spans}
 
     @classmethod
     def from_dict(cls, saved: dict) -> "_Version":
-        model = ClusterModel.from_dict(saved["model"])
-        return cls(model, date.fromisoformat(saved["valid_from"]), saved["mean_cost"])
+        spans = [span and _Span(**span) for span in saved["spans"]]
+        return cls(saved["number"], ClusterModel.from_dict(saved["model"]), saved["mean_cost"], *spans)
+
+    def _figures(self, span: _Span) -> Clustering:
+        return Clustering.from_totals(self.model, np.array(span.totals))
 
 
 def start_adaptive_scoring(
@@ -87,64 +118,77 @@ def start_adaptive_scoring(
 ) -> StreamingQuery:
     """Append each message to ``scored`` once, with its ``model_version``, cluster and distance.
 
-    The table ``messages`` keeps their features, to refit on, and the journal ``models`` every
-    version. ``initial`` is version 1, unless the folder has a history already.
+    The table ``messages`` keeps their features, to refit on, and the journal ``models`` the
+    versions that each batch used. ``initial`` is version 1, unless the folder has a history.
     """
-    output = OutputFolder(messages.sparkSession, output_dir)
-    features, journal = initial.model.features, output.journal("models")
+    return _job(messages, initial, output_dir, rule).start(interval)
 
-    def save(batch_id: int, open_month: date, versions: list[_Version]) -> None:
-        saved = [version.to_dict() for version in versions]
-        journal.add({"batch_id": batch_id, "open_month": str(open_month), "versions": saved})
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = journal.latest(before_batch=batch_id)
-        versions = [_Version.from_dict(saved) for saved in state["versions"]]
-        was_open = date.fromisoformat(state["open_month"])
-        stored = output.table("messages").append(batch.sortWithinPartitions(_MONTH), batch_id)
-        earliest, latest = stored.agg(F.min(_MONTH), F.max(_MONTH)).first()
-        open_month = max(was_open, latest or was_open)
-        if open_month > was_open:
-            closed = _between(output.read("messages"), was_open, open_month)
-            versions = _refit_on_drift(usable(closed, features), versions, rule)
-        output.table("scored").append(_score(stored, versions, earliest or open_month), batch_id)
-        save(batch_id, open_month, versions)
-
-    if not journal.count():
-        save(-1, date.min, [_Version(initial.model, date.min, initial.mean_cost)])
-    month = month_start("sent_at").alias(_MONTH)
-    dated = messages.select("message_id", "sample_id", month, *features)
-    return start(each_message_once(dated).writeStream.foreachBatch(process), output, interval)
+def replay_adaptive_scoring(
+    messages: DataFrame, initial: Clustering, output_dir: str, rule: DriftRule = DEFAULT_DRIFT_RULE
+) -> DataFrame:
+    """The table ``scored`` for a backlog in any order, as if it had come month by month."""
+    job = _job(messages, initial, output_dir, rule)
+    job.replay()
+    return job.output.read("scored")
 
 
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message in one of two scaled clusters, first fitted on the stored samples."""
     initial = _fit_scaled(usable_samples(spark, data_dir), SELECTED_FEATURES, k=2)
-    return run_over_feed(spark, data_dir, "scored", start_adaptive_scoring, initial=initial)
+    feed = stream_table(spark, data_dir, "lab_arrivals")
+    return replay_adaptive_scoring(feed, initial, new_run_folder(spark, "scored"))
 
 
-def _fit_scaled(rows: DataFrame, features: Sequence[str], k: int) -> Clustering:
-    return fit_kmeans(rows, features, KMeansSpec(k, scaler=fit_robust_scaler(rows, features)))
+def _job(messages: DataFrame, initial: Clustering, output_dir: str, rule: DriftRule) -> MonthlyJob:
+    output = OutputFolder(messages.sparkSession, output_dir)
+    history, journal = output.table("messages"), output.journal("models")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        versions = [_Version.from_dict(journal.latest(before_batch=batch_id)["versions"][-1])]
+        parts = []
+        while change := _next_version(versions[-1], batch, batch_id, history, rule):
+            last_month, successor = change
+            parts.append(batch.where(F.col(MONTH) <= last_month))
+            batch = batch.where(F.col(MONTH) > last_month)
+            versions.append(successor)
+        scored = reduce(DataFrame.unionByName, map(_score, [*parts, batch], versions))
+        output.table("scored").append(scored, batch_id)
+        journal.add({"batch_id": batch_id, "versions": [version.to_dict() for version in versions]})
+
+    if not journal.count():
+        first = _Version(1, initial.model, initial.mean_cost)
+        journal.add({"batch_id": -1, "versions": [first.to_dict()]})
+    month = month_start("sent_at").alias(MONTH)
+    dated = messages.select("message_id", "sample_id", month, *initial.model.features)
+    return MonthlyJob(dated, process, output)
 
-def _between(rows: DataFrame, first: date, end: date) -> DataFrame:
-    return rows.where(f"{_MONTH} >= DATE '{first}' AND {_MONTH} < DATE '{end}'")
+
+def _fit_scaled(rows: DataFrame, features: Sequence[str], k: int) -> Clustering:
+    return fit_kmeans(rows, features, KMeansSpec(k, scaler=fit_robust_scaler(rows, features)))
 
 
-def _refit_on_drift(closed: DataFrame, versions: list[_Version], rule: DriftRule) -> list[_Version]:
-    """The versions, with one more for each month in ``closed`` that drifted from its model."""
-    current, model = versions[-1], versions[-1].model
-    for month, figures in _by_month(_between(closed, current.valid_from, date.max), model):
-        if not rule.has_drifted(figures, current.mean_cost):
+def _next_version(
+    current: _Version, batch: DataFrame, batch_id: int, history: StoredTable, rule: DriftRule
+) -> tuple[date, _Version] | None:
+    """Weigh a batch's slices in turn until one brings a refit; that month and the new version."""
+    model = current.model
+    for month, totals in _totals_by_month(usable(batch, model.features), model):
+        span = current.find_drift(_Span(batch_id, str(month), totals.tolist()), rule)
+        if span is None:
             continue
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        fit = _fit_scaled(_between(closed, month, next_month), model.features, model.k)
-        # A month with fewer distinct messages than clusters cannot carry the numbers on.
+        drifted = history.read().where(
+            f"(batch_id > {span.batch_id} OR {MONTH} >= DATE '{span.month}')"
+            f" AND (batch_id < {batch_id} OR {MONTH} <= DATE '{month}')"
+            f" AND batch_id >= {span.batch_id}"
+        )
+        fit = _fit_scaled(usable(drifted, model.features), model.features, model.k)
+        # Fewer distinct messages than clusters cannot carry the numbers on.
         if fit.model.k == model.k:
             renumbered = _keep_numbers(fit.model, model.raw_centers())
-            successor = _Version(renumbered, next_month, fit.mean_cost)
-            return _refit_on_drift(closed, [*versions, successor], rule)
-    return versions
+            return month, _Version(current.number + 1, renumbered, fit.mean_cost)
+    return None
 
 
 def _keep_numbers(fresh: ClusterModel, previous_centers: np.ndarray) -> ClusterModel:
@@ -158,28 +202,19 @@ def _keep_numbers(fresh: ClusterModel, previous_centers: np.ndarray) -> ClusterM
     return fresh.with_centers(fresh.centers[successors])
 
 
-def _by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, Clustering]]:
-    """How each month falls to the model's centres, in calendar order; from one aggregation."""
+def _totals_by_month(rows: DataFrame, model: ClusterModel) -> list[tuple[date, np.ndarray]]:
+    """Each month's totals per cluster, in calendar order; from one aggregation."""
     if not model.k:
         return []
-    clusters = model.assign(rows).groupBy(_MONTH, "cluster")
-    totals = clusters.agg(F.count("*"), F.sum("sq_distance"), F.array(*map(F.avg, model.features)))
+    clusters = model.assign(rows).groupBy(MONTH, "cluster")
+    totals = clusters.agg(F.count("*"), F.sum("sq_distance"), F.array(*map(F.sum, model.features)))
     months = {}
-    for month, cluster, n, cost, mean in totals.collect():
-        empty = Clustering(model, np.zeros(model.k, int), np.zeros(model.k), model.centers.copy())
-        figures = months.setdefault(month, empty)
-        figures.sizes[cluster], figures.costs[cluster] = n, cost
-        figures.means[cluster] = model.coordinates(np.array(mean))
+    for month, cluster, n, cost, sums in totals.collect():
+        figures = months.setdefault(month, np.zeros((model.k, 2 + len(sums))))
+        figures[cluster] = n, cost, *model.coordinates(np.array(sums))
     return sorted(months.items())
 
 
-def _score(messages: DataFrame, versions: list[_Version], earliest: date) -> DataFrame:
-    """Score messages from the month ``earliest`` on, each by the version of its own month."""
-    ends = [version.valid_from for version in versions[1:]] + [date.max]
-    parts = []
-    for number, (version, end) in enumerate(zip(versions, ends), start=1):
-        if end > earliest:
-            own = _between(messages, version.valid_from, end)
-            scored = version.model.score(own.withColumn("model_version", F.lit(number)))
-            parts.append(scored.drop(*version.model.features))
-    return reduce(DataFrame.unionByName, parts)
+def _score(messages: DataFrame, version: _Version) -> DataFrame:
+    numbered = messages.withColumn("model_version", F.lit(version.number))
+    return version.model.score(numbered).drop(*version.model.features)

@@ -5,6 +5,7 @@ from cellarscope.plans.shared_sql import (
     MESSAGES,
     NEWEST,
     RANGES,
+    TYPED_LINES,
     assigned,
     scaled,
     styles,
@@ -13,6 +14,11 @@ from cellarscope.plans.shared_sql import (
 
 SAMPLES_PER_NEWEST_GRADE = f"WITH {NEWEST} SELECT quality, count(*) AS n FROM newest GROUP BY ALL"
 
+ROWS_BY_FILE_AND_CLUSTER = f"""
+WITH {TYPED_LINES}, {styles(2)}, {assigned("typed")}
+SELECT file_id, cluster, count(*) AS n FROM assigned GROUP BY ALL
+"""
+
 SCORED_MESSAGES = f"""
 WITH {used()}, {RANGES}, {styles(2)}, {MESSAGES}, {scaled("messages")}, {scaled("styles")},
 {assigned("scaled_messages", "scaled_styles")}

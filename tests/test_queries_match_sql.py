@@ -20,7 +20,7 @@ from cellarscope.plans import (
     views,
     views_sql,
 )
-from cellarscope.streaming import grade_counts, monitors, results_sql, scoring
+from cellarscope.streaming import file_ingest, grade_counts, monitors, results_sql, scoring
 from tests.support.checks import assert_matches_sql
 
 STATEMENTS = {
@@ -56,6 +56,7 @@ STATEMENTS = {
     maintenance.export_clustered_samples: maintenance_sql.EXPORTED_SAMPLES,
     maintenance.upsert_samples: maintenance_sql.MERGED_SAMPLES,
     maintenance.refresh_assignments: maintenance_sql.ASSIGNMENT_CHANGES,
+    file_ingest.stream_file_ingest: results_sql.ROWS_BY_FILE_AND_CLUSTER,
     grade_counts.stream_grade_counts: results_sql.SAMPLES_PER_NEWEST_GRADE,
     scoring.stream_score_arrivals: results_sql.SCORED_MESSAGES,
     monitors.stream_weekly_confusion: results_sql.WEEKLY_CONFUSION,
