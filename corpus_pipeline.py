@@ -73,17 +73,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in sequences of 1024 tokens.
+    """Tokenise the documents, and place their pieces in sequences of 1024 tokens.
 
     Every row is packed, repeated ones and those with a null id too; a null text is only its end
-    token. A piece has its ``doc_id``, ``start`` and ``length`` in tokens, a checksum of its ids,
-    its ``sequence_id`` and its ``offset`` there.
+    token. A piece has its ``doc_id``, ``start``, ``length`` and ``token_ids``, and its
+    ``sequence_id`` and ``offset``. ``assemble_sequences`` joins the pieces into padded rows.
     """
     rows, limits = _open(spark, docs), Limits()
     texts = rows.frame.select(rows["doc_id"].alias("doc_id"), rows["text"].alias("text"))
-    pieces = cut_pieces(texts, tokenizer_file(TOKENIZER), limits.tokens)
-    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_examples(digested, limits)
+    return pack_examples(cut_pieces(texts, tokenizer_file(TOKENIZER), limits.tokens), limits)
 
 
 STAGES = [
