@@ -10,9 +10,9 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarscope.llm.frames import Carried
+from cellarscope.llm.frames import Carried, lot, shuffle_partitions
 
-_KEYS_PER_RANGE = 20
+_ARCS_PER_TASK, _KEYS_PER_ARC = 4, 20
 
 
 def sketch(text: Column, shingle_words: int = 5, fraction: float = 0.125) -> Column:
@@ -116,9 +116,11 @@ def _with_predecessor(df: DataFrame, **values: Column) -> DataFrame:
     Sampled keys cut the ring of all keys into even arcs, and a window runs along each. The row at
     the end of an arc is also lent to the next one, as the predecessor of that arc's first row.
     """
-    n_arcs = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = df.select("key").orderBy(F.xxhash64("key")).limit(n_arcs * _KEYS_PER_RANGE)
-    keys = sample.agg(F.sort_array(F.collect_set("key"))).first()[0][::_KEYS_PER_RANGE]
+    n_arcs = _ARCS_PER_TASK * shuffle_partitions(df.sparkSession)
+    is_sampled = lot("key") * df.count() < n_arcs * _KEYS_PER_ARC
+    sample = F.array_union(F.collect_set(F.when(is_sampled, F.col("key"))), F.array(F.min("key")))
+    ordered = F.sort_array(F.array_compact(sample))
+    keys = df.agg(F.filter(ordered, lambda _, place: place % _KEYS_PER_ARC == 0)).first()[0]
     as_json = F.lit(json.dumps([key.asDict() for key in keys]))
     ends = F.from_json(as_json, "array<struct<id: long, tie: long>>")
 

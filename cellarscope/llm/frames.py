@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from cellarscope.llm.arrays import portions
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-SALTS = 1024
 
 
 class Carried:
@@ -107,15 +106,27 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(8 << 20))
 
 
+def lot(*columns: str | Column) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on the values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_group(
     df: DataFrame, key: str, spread_by: str, name: str, merge: Callable, value: str | Column
 ) -> DataFrame:
     """Add to every row ``merge`` (a sum, minimum or maximum) of ``value`` over its group.
 
     Unlike a window over the rows, this splits each group by a salt taken from ``spread_by``, so
-    only one partial result per salt meets in a task. Keys must not be null.
+    only one partial result per salt meets in a task. There are as many salts as shuffle
+    partitions. Keys must not be null.
     """
-    salted = df.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(df.sparkSession)))
+    salted = df.withColumn("salt", salt)
     partial = salted.groupBy(key, "salt").agg(merge(value).alias(name))
     totals = partial.withColumn(name, merge(name).over(Window.partitionBy(key)))
     return salted.join(totals.hint("merge"), [key, "salt"]).drop("salt")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarscope.llm import arrays
-from cellarscope.llm.frames import Carried, text_udf
+from cellarscope.llm.frames import Carried, lot, text_udf
 from cellarscope.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
@@ -95,12 +95,11 @@ def fit_language_model(
     # Four times the wanted passages are drawn, since some will be copies of others.
     rates = [(lang, 4 * wanted / total) for lang, total in totals]
     rates = small_table(labelled.sparkSession, rates, "lang string, rate double")
-    lot = "pmod(xxhash64(seed, place), 1000000000000000) / 1E15"
     drawn = (
         texts.join(F.broadcast(rates), "lang")
         .withColumn("seed", F.xxhash64("text"))
         .withColumn("place", F.expr("explode(sequence(0, n_passages - 1))"))
-        .where(f"{lot} < rate")
+        .where(lot("seed", "place") < F.col("rate"))
         .selectExpr("lang", f"substr(text, place * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS}) AS text")
         .distinct()
     )

@@ -83,10 +83,13 @@ def _with_nodes(rows: Carried, id_col: str, text_col: str) -> DataFrame:
 
 
 def _one_row_each(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The row that has each node's ``id``. Joining on the id as well spreads the copies."""
+    """The row that has each node's ``id``.
+
+    Joining on the id as well spreads the copies, and repeated rows are merged before the shuffle.
+    """
     keys = ["node", "id_hash"]
     wanted = nodes.withColumn("id_hash", F.xxhash64("id")).hint("merge")
-    return keyed.join(wanted, keys).dropDuplicates(keys)
+    return keyed.dropDuplicates(keys).join(wanted, keys)
 
 
 def _classify(

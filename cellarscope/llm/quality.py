@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.sql_text import number
 from cellarscope.llm import gaussians
-from cellarscope.llm.frames import Carried
+from cellarscope.llm.frames import Carried, lot
 from cellarscope.llm.statistics import STATISTICS, statistic_formulas, with_statistics
 
 _NAMES = tuple(STATISTICS)
@@ -81,13 +81,14 @@ def fit_quality_model(
         max_examples: At most this many labels are used, drawn by a hash of the id. They are
             broadcast, so no text is shuffled.
     """
-    examples = (
+    valid = (
         labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .distinct()
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(max_examples)
     )
+    # Thinning first keeps the task that picks the lowest lots from receiving all labels.
+    likely = valid.where(lot("id") * valid.count() < 2 * max_examples)
+    examples = likely.orderBy(lot("id"), "id", "label").limit(max_examples)
     rows = Carried(docs)
     texts = rows.frame.select(rows[id_col].alias("id"), rows[text_col].alias("text"))
     vectors = _with_vectors(texts.join(F.broadcast(examples), "id"), "text")
