@@ -8,6 +8,7 @@ two, so what the markup itself declares to be furniture is deleted as well.
 
 from collections.abc import Container
 from itertools import accumulate, compress
+from operator import mul
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from cellarscope.runtime import checkpoint
 
 MAX_LINK_SHARE = 0.8
 
+_CONTENT = ("article", "main")
 _DIGESTS_PER_ROW = 32
 
 
@@ -118,60 +120,76 @@ def main_text(
     page: Page, layout: Container[int] = (), prose: Container[int] = ()
 ) -> tuple[str, int]:
     """A page's main text, and how many of its blocks lie in the subtrees of its site's template."""
-    sizes = [0, *accumulate(map(len, page.blocks))]
-
-    def is_bulk(tree: Subtree) -> bool:
-        return 2 * (sizes[tree.stop] - sizes[tree.start]) > sizes[-1]
-
-    # A form or a "sidebar-layout" that wraps the whole article is not furniture.
-    landmarks = [tree for tree in page.subtrees if tree.tag == "h1" or tree.kind == "main"]
-    landmarks = landmarks or [tree for tree in page.subtrees if tree.kind == "article"][:1]
-
-    def wraps_article(tree: Subtree) -> bool:
-        return tree.tag != "header" and is_bulk(tree) and any(map(tree.holds, landmarks))
-
-    furniture = [t for t in page.subtrees if t.kind == "furniture" and not wraps_article(t)]
-    article = _find_article(page, _outside(furniture, len(page.blocks)))
+    furniture, everything = _find_furniture(page), _Text(page, [])
+    article = _find_article(page, _Text(page, furniture))
 
     def is_template(tree: Subtree) -> bool:
         if article and tree.holds(article):
             return False
-        if tree.tag in PROSE_TAGS or (article.holds(tree) if article else is_bulk(tree)):
-            return tree.digest in prose
-        return tree.digest in layout
+        may_be_content = article.holds(tree) if article else everything.is_mostly_in(tree)
+        return tree.digest in (prose if may_be_content or tree.tag in PROSE_TAGS else layout)
 
     template = list(filter(is_template, page.subtrees))
-    kept = _outside(furniture + template, len(page.blocks))
+    rest = _Text(page, furniture + template)
     if article:
-        for tree in page.subtrees:
-            if tree.tag == "h1" and article.holds(tree) and tree.digest not in prose:
-                kept[tree.start] = True
-                break
-        chosen = compress(page.blocks[article.start : article.stop], kept[article.start :])
+        # The heading belongs to the article even where the markup puts it into a header.
+        heading = next((t for t in page.subtrees if t.tag == "h1" and article.holds(t)), None)
+        if heading and heading not in template:
+            rest.is_kept[heading.start] = True
+        kept = rest.is_kept
     else:
-        is_text = (share <= MAX_LINK_SHARE for share in page.link_shares)
-        chosen = compress(page.blocks, map(min, kept, is_text))
-    return "\n".join(chosen), _outside(template, len(page.blocks)).count(False)
+        article = _guess_article(page, rest)
+        kept = [flag and share <= MAX_LINK_SHARE for flag, share in zip(rest.is_kept, page.link_shares)]
+    span = slice(article.start, article.stop) if article else slice(None)
+    text = "\n".join(compress(page.blocks[span], kept[span]))
+    return text, _Text(page, template).is_kept.count(False)
+
+
+class _Text:
+    """The blocks of a page that remain when some subtrees are deleted."""
 
+    def __init__(self, page: Page, deleted: list[Subtree]):
+        changes = [0] * (len(page.blocks) + 1)
+        for tree in deleted:
+            changes[tree.start] += 1
+            changes[tree.stop] -= 1
+        self.is_kept = [depth == 0 for depth in accumulate(changes[:-1])]
+        self._before = [0, *accumulate(map(mul, map(len, page.blocks), self.is_kept))]
+
+    def size_in(self, tree: Subtree) -> int:
+        return self._before[tree.stop] - self._before[tree.start]
+
+    def is_mostly_in(self, tree: Subtree) -> bool:
+        return 2 * self.size_in(tree) > self._before[-1]
+
+
+def _find_furniture(page: Page) -> list[Subtree]:
+    """What the markup marks as furniture, but not a form or layout that wraps the article."""
+    everything = _Text(page, [])
+    landmarks = [tree for tree in page.subtrees if tree.tag == "h1" or tree.kind == "main"]
+    landmarks = landmarks or [tree for tree in page.subtrees if tree.kind == "article"][:1]
+
+    def wraps_article(tree: Subtree) -> bool:
+        is_large = tree.tag in _CONTENT or everything.is_mostly_in(tree)
+        return tree.tag != "header" and is_large and any(map(tree.holds, landmarks))
 
-def _outside(trees: list[Subtree], n_blocks: int) -> list[bool]:
-    """For each block, whether it lies in none of the subtrees."""
-    changes = [0] * (n_blocks + 1)
-    for tree in trees:
-        changes[tree.start] += 1
-        changes[tree.stop] -= 1
-    return [depth == 0 for depth in accumulate(changes[:-1])]
+    return [tree for tree in page.subtrees if tree.kind == "furniture" and not wraps_article(tree)]
 
 
-def _find_article(page: Page, is_content: list[bool]) -> Subtree | None:
-    """The declared article with the most content, or else the declared main part."""
-    sizes = [0, *accumulate(len(block) * flag for block, flag in zip(page.blocks, is_content))]
+def _find_article(page: Page, text: _Text) -> Subtree | None:
+    """The declared article with the most text, or else the declared main part."""
+    for name in _CONTENT:
+        declared = [tree for tree in page.subtrees if name in (tree.kind, tree.tag)]
+        if any(map(text.size_in, declared)):
+            return max(declared, key=text.size_in)
+    return None
 
-    def content(tree: Subtree) -> int:
-        return sizes[tree.stop] - sizes[tree.start]
 
-    declared = [tree for tree in page.subtrees if tree.kind in ("article", "main") and content(tree)]
-    return max(declared, key=lambda tree: (tree.kind == "article", content(tree)), default=None)
+def _guess_article(page: Page, text: _Text) -> Subtree | None:
+    """The smallest container with the main heading, more than that, and most of the text."""
+    heading = next((t for t in page.subtrees if t.tag == "h1" and text.size_in(t)), None)
+    around = [t for t in page.subtrees if heading and t.holds(heading) and not heading.holds(t)]
+    return next(filter(text.is_mostly_in, around), None)
 
 
 def _outline(htmls: pa.Array) -> pa.Array:

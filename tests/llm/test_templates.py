@@ -38,10 +38,12 @@ def unmarked_page(*paragraphs: str) -> str:
         ("<p>o<article><header><h1>T</h1>by A</header><p><a>x</a><footer>f</article>", "T\nx"),
         ("<aside><article>a long teaser</article></aside><main>o<article>x</article></main>", "x"),
         ('<form><div class="sidebar-wrap"><h1>T</h1><p>text</p><nav>n</nav></div></form>', "T\ntext"),
+        ('<article class="comments-open"><h1>T</h1></article><p>a longer remark', "T"),
+        ("<div><div><h1>T</h1></div><p>the story</div><div><p>remark</div>", "T\nthe story"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>d", "a\nb\nc\nd"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup(html, text):
     assert main_text(Page(html)) == (text, 0)
