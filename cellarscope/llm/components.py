@@ -18,16 +18,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = checkpoint(_downward(links.toDF("vertex", "root")))
     while not _are_stars(edges):
-        both_ways = edges.union(edges.select("root", "vertex")).toDF("vertex", "other")
-        nearest = over_group(both_ways, "vertex", "other", "lowest", F.min, "other")
-        large = nearest.where("other > vertex").selectExpr("other", "least(lowest, vertex)")
-
-        nearest = over_group(large.toDF("vertex", "other"), "vertex", "other", "root", F.min, "other")
-        small = nearest.select(F.explode(F.array("vertex", "other")).alias("vertex"), "root")
-        edges = checkpoint(_downward(small))
+        edges = checkpoint(_downward(_small_star(_large_star(edges))))
     return edges
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each vertex's higher neighbours on the least of itself and all its neighbours."""
+    both_ways = edges.union(edges.select("root", "vertex")).toDF("center", "vertex")
+    stars = over_group(both_ways, "center", "vertex", "lowest", F.min, "vertex")
+    return stars.where("vertex > center").selectExpr("vertex", "least(lowest, center) AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each vertex and its lower neighbours on the least of those."""
+    stars = over_group(edges, "vertex", "root", "lowest", F.min, "root")
+    return stars.selectExpr("explode(array(vertex, root)) AS vertex", "lowest AS root")
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("vertex", "root"), F.least("vertex", "root"))
     return ordered.toDF("vertex", "root").where("vertex != root").distinct()

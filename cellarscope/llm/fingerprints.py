@@ -54,13 +54,12 @@ def merge(left: Column, right: Column, fraction: float = 0.125) -> Column:
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has; 1 if it has none itself."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0))
+    return _share(F.array_intersect(part, whole), part)
 
 
 def resemblance(left: Column, right: Column) -> Column:
     """The estimated Jaccard similarity of two texts; 1 exactly if their sketches are equal."""
-    shared, either = F.array_intersect(left, right), F.array_union(left, right)
-    return F.coalesce(F.try_divide(F.size(shared), F.size(either)), F.lit(1.0))
+    return _share(F.array_intersect(left, right), F.array_union(left, right))
 
 
 def with_sketch(
@@ -141,6 +140,10 @@ def _with_predecessor(df: DataFrame, **values: Column) -> DataFrame:
     return placed.withColumns(earlier).where("lent = 0").drop("arc", "lent")
 
 
+def _share(some: Column, of: Column) -> Column:
+    return F.coalesce(F.try_divide(F.size(some), F.size(of)), F.lit(1.0))
+
+
 def _highest_hash(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError("The fraction must be above 0 and at most 1")

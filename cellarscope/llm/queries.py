@@ -54,7 +54,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and whether it passes the base rules and fits its language and source."""
+    """Each document's counts, and whether it is sound and typical of its language and source."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang", "source")
     described = checkpoint(with_statistics(docs).drop("text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,7 +86,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sketch, and its likeness to a half-rewritten copy and to the next document."""
+    """Each document's sketch, and its likeness to a half-rewritten copy and to the next."""
     return fingerprints.measure_edit_response(_texts(spark, data_dir)).select(
         "doc_id",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),

@@ -139,7 +139,8 @@ def main_text(
         kept = rest.is_kept
     else:
         article = _guess_article(page, rest)
-        kept = [flag and share <= MAX_LINK_SHARE for flag, share in zip(rest.is_kept, page.link_shares)]
+        blocks = zip(rest.is_kept, page.link_shares)
+        kept = [is_kept and link_share <= MAX_LINK_SHARE for is_kept, link_share in blocks]
     span = slice(article.start, article.stop) if article else slice(None)
     text = "\n".join(compress(page.blocks[span], kept[span]))
     return text, _Text(page, template).is_kept.count(False)

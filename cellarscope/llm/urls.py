@@ -64,15 +64,16 @@ class UrlIndex:
 
         @F.arrow_udf("rule string, blocks boolean")
         def look_up(candidates: pa.Array) -> pa.Array:
-            maps = [pa.memory_map(SparkFiles.get(name)) for name in names]
-            return longest_rules(candidates, [pa.ipc.open_stream(m).read_next_batch() for m in maps])
+            streams = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))) for name in names]
+            return longest_rules(candidates, [stream.read_next_batch() for stream in streams])
 
         rows = Carried(pages)
         url = rows.text(url_col)
         split = rows.frame.withColumns({"host": url_host(url), "path": url_path(url)})
         found = split.withColumn("found", look_up(self._candidates())).select("*", "found.*")
-        verdict = F.when(F.col("blocks"), "block").when(~F.col("blocks"), "allow").otherwise(default)
-        return rows.finish(found.withColumn("verdict", verdict), "host", "path", "rule", "verdict")
+        verdict = F.when(F.col("blocks"), "block").when(~F.col("blocks"), "allow")
+        judged = found.withColumn("verdict", verdict.otherwise(default))
+        return rows.finish(judged, "host", "path", "rule", "verdict")
 
     def _candidates(self) -> Column:
         """Every rule that could fit and be stored, with its digest, longer hosts first."""

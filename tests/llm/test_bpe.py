@@ -40,7 +40,8 @@ def test_stitched_scans_equal_one_scan(text, size, overlap):
     splitter = regex.compile(SPLIT_PATTERN)
     chunks = [text[at : at + size + overlap] for at in range(0, len(text), size)]
     scans = [scan_chunk(splitter, chunk, len(chunk) <= size) for chunk in chunks]
-    assert stitch(splitter, text, scans, size).tolist() == [m.end() for m in splitter.finditer(text)]
+    ends = [match.end() for match in splitter.finditer(text)]
+    assert stitch(splitter, text, scans, size).tolist() == ends
 
 
 @RELAXED

@@ -68,7 +68,9 @@ def test_odd_rows_ties_and_empty_tables(spark, labelled):
     untaught = fit_language_model(documents(spark, []))
     assert {row[-2:] for row in untaught.predict(docs).collect()} == {("und", 0)}
     assert model.predict(documents(spark, [])).count() == 0
-    assert_clutter_is_harmless(lambda df: fit_language_model(df).predict(df), docs, "verdict", "rate")
+    assert_clutter_is_harmless(
+        lambda df: fit_language_model(df).predict(df), docs, "verdict", "rate"
+    )
 
 
 def test_query_is_right_on_held_out_documents(spark, corpus, corpus_dir):

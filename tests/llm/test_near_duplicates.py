@@ -65,7 +65,8 @@ def test_empty_and_cluttered_tables(spark):
 
 
 def test_skip_merging_finds_what_counting_finds():
-    signatures = np.random.default_rng(0).choice(3, (200, 64), p=[0.7, 0.2, 0.1]) + 3 * np.arange(64)
+    values = np.random.default_rng(0).choice(3, (200, 64), p=[0.7, 0.2, 0.1])
+    signatures = values + 3 * np.arange(64)
     lists, everyone = PostingLists(signatures), np.ones(200, bool)
     for text in range(200):
         expected = np.flatnonzero((signatures == signatures[text]).sum(axis=1) >= 36)

@@ -13,14 +13,16 @@ def planted(spark, tmp_path_factory) -> str:
     """Clean documents below id 100, and from there on one case for each stage."""
     clean = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["aa", "bb"] * 30)]
     poor = [(100 + n, junk(n), "aa") for n in range(24)]
-    foreign = [(200, prose(200, 150).translate(str.maketrans("aeioulmnprstvdk", "αειουλμνπρστβδκ")), None)]
+    greek = str.maketrans("aeioulmnprstvdk", "αειουλμνπρστβδκ")
+    foreign = [(200, prose(200, 150).translate(greek), None)]
     copies = [(300, clean[0][1], "aa"), (301, clean[2][1] + " Kalo mira.", "aa")]
     quoting = [(400, f"{prose(400)}({PASSAGE}", "aa"), (401, f"{prose(401)}\n{PASSAGE}", "aa")]
     folder = tmp_path_factory.mktemp("planted")
     rows = [*clean, *poor, *foreign, *copies, *quoting, (402, PASSAGE, "aa")]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(row[0], int(row in clean)) for row in clean[:40] + poor[:16]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

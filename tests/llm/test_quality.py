@@ -42,8 +42,9 @@ def test_counts_by_hand(spark):
 
 
 def test_counts_of_odd_rows(spark):
-    counted = with_statistics(documents(spark, odd_rows()).coalesce(2)).select("doc_id", *COUNTS[:5])
-    assert bag(counted) == bag((doc_id, *base_counts(text)) for doc_id, text in odd_rows())
+    counted = with_statistics(documents(spark, odd_rows()).coalesce(2))
+    expected = [(doc_id, *base_counts(text)) for doc_id, text in odd_rows()]
+    assert bag(counted.select("doc_id", *COUNTS[:5])) == bag(expected)
     assert_clutter_is_harmless(with_statistics, documents(spark, odd_rows()[:4]), "counts")
 
 
@@ -59,7 +60,8 @@ def test_distances_equal_those_of_plain_concentration_steps(spark):
     distances = squared_distances(points, np.median(points, axis=0), ridge)
     for _ in range(30):
         distances = distances_from(points[distances.argsort()[: -(-3 * len(points) // 4)]], 0.75)
-    distances = distances_from(points[distances < gaussians.chi_square_quantile(0.975, width)], 0.975)
+    cutoff = gaussians.chi_square_quantile(0.975, width)
+    distances = distances_from(points[distances < cutoff], 0.975)
 
     described = with_statistics(docs)
     flagged = fit_outlier_model(described).flag(described).orderBy("doc_id").collect()
@@ -122,7 +124,8 @@ def test_scores_of_odd_rows_and_from_odd_labels(spark):
     docs, model = documents(spark, odd_rows()), fit([(0, 0), (1, 1)])
     rows = model.score(docs).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    by_text = {row.text or "": row.score for row in rows}
+    assert all(row.score == by_text[row.text or ""] for row in rows)
     for labels, score in [([], 1.0), ([(1, 1)], 1.0), ([(0, 0)], 0.0)]:
         assert {row.score for row in fit(labels).score(docs).collect()} == {score}
     assert model.score(documents(spark, [])).count() == 0
@@ -131,7 +134,7 @@ def test_scores_of_odd_rows_and_from_odd_labels(spark):
 
 def test_outlier_query_counts_exactly_and_separates_junk(spark, corpus, corpus_dir):
     rows = quality_outliers(spark, corpus_dir).collect()
-    counts = [(doc_id, *base_counts(text)) for doc_id, text in corpus("documents", "doc_id", "text")]
+    counts = [(i, *base_counts(text)) for i, text in corpus("documents", "doc_id", "text")]
     expected = [(*own, own[1] < 10 or 100 * own[5] > 20 * own[1]) for own in counts]
     assert bag(row[:7] for row in rows) == bag(expected)
     assert not any(row.kept and row.base_failed for row in rows)
@@ -141,7 +144,8 @@ def test_outlier_query_counts_exactly_and_separates_junk(spark, corpus, corpus_d
 
 
 def test_quality_query_is_right_on_held_out_labels(spark, corpus, corpus_dir):
-    rows, labels = quality_scores(spark, corpus_dir).collect(), corpus("labels", "doc_id", "quality")
+    rows = quality_scores(spark, corpus_dir).collect()
+    labels = corpus("labels", "doc_id", "quality")
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     predicted = {row.doc_id: row.predicted for row in rows if row.held_out}
     assert np.mean([predicted[i] == label for i, label in labels if i in predicted]) >= 0.97

@@ -71,7 +71,7 @@ def test_removal_matches_brute_force(spark, options):
 
 def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
     text = prose(5)
-    rows = [(1, text), (2, f"#{text[10:60]}#"), (3, f"#{text[100:149]}#"), (4, text[-25:] + text[:25])]
+    rows = enumerate([text, f"#{text[10:60]}#", f"#{text[100:149]}#", text[-25:] + text[:25]], 1)
     found = remove_repeats(documents(spark, rows)).collect()
     assert {r.doc_id: r.removed_spans for r in found} == {1: [], 2: [(1, 51)], 3: [], 4: []}
 
@@ -96,9 +96,10 @@ def test_odd_rows_and_tables(spark):
 
 def test_query_matches_brute_force_and_shuffles_the_texts_once(spark, corpus, corpus_dir):
     rows = corpus("documents", "doc_id", "text")
+    sizes = [len(text.encode()) for _, text in rows]
     expected = [
-        (i, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (i, text), (_, spans, kept) in zip(rows, without_repeats(rows))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, without_repeats(rows))
     ]
     result = repeated_passages(spark, corpus_dir)
     assert bag(result) == bag(expected)

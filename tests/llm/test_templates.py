@@ -28,7 +28,8 @@ def unmarked_page(*paragraphs: str) -> str:
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p>a \n\t b<b>c</b> &amp; &#x41;&eacute; &lt;p&gt;<P> </p>d<br/>e", "a bc & Aé <p>\nd\ne"),
+        ("<p>a \n\t b<b>c</b><P> </p>d<br/>e", "a bc\nd\ne"),
+        ("&amp; &#x41;&eacute; &lt;p&gt;", "& Aé <p>"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><style>s</style>1 < 2", "1 < 2"),
         ("<p title='a>b'>x<img alt=\"it's\">y<button>no</button><svg/>z<script>never", "xyz"),
         ("<header>h</header><nav>n</nav><p>x</p><aside>s</aside><form>f</form><footer>f", "x"),
@@ -37,13 +38,13 @@ def unmarked_page(*paragraphs: str) -> str:
         ("<ul><li><a href=/>Home</a><li><a>Shop</a></ul><p>See <a>this</a> one.", "See this one."),
         ("<p>o<article><header><h1>T</h1>by A</header><p><a>x</a><footer>f</article>", "T\nx"),
         ("<aside><article>a long teaser</article></aside><main>o<article>x</article></main>", "x"),
-        ('<form><div class="sidebar-wrap"><h1>T</h1><p>text</p><nav>n</nav></div></form>', "T\ntext"),
+        ('<form><div class="sidebar-wrap"><h1>T</h1><p>text</p><nav>n</nav></form>', "T\ntext"),
         ('<article class="comments-open"><h1>T</h1></article><p>a longer remark', "T"),
         ("<div><div><h1>T</h1></div><p>the story</div><div><p>remark</div>", "T\nthe story"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>d", "a\nb\nc\nd"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup(html, text):
     assert main_text(Page(html)) == (text, 0)

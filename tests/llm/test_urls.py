@@ -61,7 +61,8 @@ def test_many_rules_in_several_shards(spark):
         host = ".".join(draw.choices(["a", "b", "cc", "é"], k=draw.randint(1, 4)))
         return host, ("/" + "".join(draw.choices("xy/", k=4)))[: draw.randint(0, 5)]
 
-    rules = [(*rule, draw.choice(["allow", "block"])) for rule in sorted({address() for _ in range(300)})]
+    places = sorted({address() for _ in range(300)})
+    rules = [(*place, draw.choice(["allow", "block"])) for place in places]
     addresses = ["http://" + "".join(address()) for _ in range(2000)]
     index = build_url_index(spark.createDataFrame(rules, RULES), shard_bytes=1000)
     assert len(index.files) > 3
