@@ -56,7 +56,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what lies in 50-byte strings of a document with a smaller id, and recount ``n_chars``.
+    """Cut out all 50-byte strings that a document with a smaller id has, and recount ``n_chars``.
 
     Characters stay whole. A document that the cuts leave without a word goes, and one without
     cuts, as with a null text, is unchanged. A null id comes after all others.
