@@ -62,8 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument(
         "--all-features", dest="select_features", action="store_false", help="use all eleven"
     )
-    for fitting in (study, points):
-        fitting.add_argument("--mllib", dest="use_mllib", action="store_true", help="fit with MLlib")
+    for job in (study, points):
+        job.add_argument("--mllib", dest="use_mllib", action="store_true", help="fit with MLlib")
 
     watch = file_command("watch", _watch, "cluster files as they appear, each exactly once")
     watch.add_argument("model_dir", help="a folder with a saved model, such as a study's output")

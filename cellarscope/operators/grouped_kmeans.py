@@ -125,8 +125,8 @@ def _iterate(
     for remaining in reversed(range(stop.max_iterations + 1)):
         outcome = checkpoint(_measure(assign_per_group(rows, features, models, k), features, key))
         is_final = F.col("still") | F.lit(not remaining)
-        yield outcome.where(is_final).select(key, "n_total", F.col("filled.center").alias("centers"))
-        moved = F.col("filled.mean").alias("centers")
+        kept, moved = (F.col(f"filled.{name}").alias("centers") for name in ("center", "mean"))
+        yield outcome.where(is_final).select(key, "n_total", kept)
         still = (F.col("shift") <= stop.max_shift).alias("still")
         models = GroupTable(outcome.where(~is_final).select(key, "n_total", moved, still), key)
         if not models.groups:
@@ -134,7 +134,7 @@ def _iterate(
 
 
 def _measure(assigned: DataFrame, features: Sequence[str], key: str) -> DataFrame:
-    """Per group, the centre and mean of each ``filled`` cluster, and the largest ``shift`` between."""
+    """Per group, the centre and mean of each ``filled`` cluster, and the largest ``shift``."""
     center = [F.first(F.expr(value)) for value in elements("centers[cluster]", len(features))]
     mean = [F.avg(column) for column in _as_doubles(features)]
     clusters = assigned.groupBy(key, "n_total", "still", "cluster").agg(

@@ -40,7 +40,9 @@ def outward(centers: np.ndarray) -> np.ndarray:
     return centers[np.argsort(np.square(centers).sum(axis=1), kind="stable")]
 
 
-def draw_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int, draws: int) -> np.ndarray:
+def draw_start(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, draws: int
+) -> np.ndarray:
     """Weighted K-means++ starting points: k of them, unless distinct points are fewer.
 
     Of several draws, the one that divides the points into the tightest groups is taken. A start

@@ -155,7 +155,7 @@ def refine_gradually(
     stop: StopRule = UNTIL_STILL,
     refill: bool = False,
 ) -> Iterator[dict[int, Clustering]]:
-    """Like :func:`refine`, but hands over the fits, by their place, after the pass that ends them."""
+    """Like :func:`refine`, but hands over the fits, by their place, as soon as they end."""
     models, still = dict(enumerate(starts)), set()
     for iteration in range(stop.max_iterations + 1):
         fits = dict(zip(models, measure(blocks, list(models.values()))))

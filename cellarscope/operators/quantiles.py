@@ -89,8 +89,8 @@ def _candidates(values: DataFrame, by: Sequence[str]) -> DataFrame:
     # There are at most three such buckets per feature, but the groups may be any number.
     if by:
         cell = F.struct(*keys).alias("cell")
-        cells = GroupTable(buckets.select(cell, "n", "before", F.col("size").alias("n_total")), "cell")
-        chosen = cells.attach(readings.select("*", cell))
+        cells = buckets.select(cell, "n", "before", F.col("size").alias("n_total"))
+        chosen = GroupTable(cells, "cell").attach(readings.select("*", cell))
     else:
         chosen = readings.join(F.broadcast(buckets), keys)
     return chosen.groupBy(*keys, "n", "before", "value").agg(F.count("*").alias("copies"))

@@ -22,7 +22,7 @@ from cellarscope.schema import GRADE
 
 MAX_FEATURES = 12
 
-# So many rows and subsets that the side of each row under each plane stays in the processor's cache.
+# So few rows and subsets that each row's side of each plane stays in the processor's cache.
 _TILE_ROWS, _TILE_SUBSETS = 256, 256
 _SCHEMA = (
     "rank_no int, features string, n_features int, n_total bigint, n_graded bigint,"

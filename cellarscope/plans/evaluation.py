@@ -44,7 +44,7 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = usable_samples(spark, data_dir)
     scaler = fit_robust_scaler(samples, SELECTED_FEATURES)
     clustered = given_model(spark, data_dir, 2).scaled_by(scaler).assign(samples)
-    scaled = {f"scaled_{name}": F.expr(sql) for name, sql in zip(scaler.features, scaler.formulas())}
+    scaled = {f"_scaled_{place}": F.expr(sql) for place, sql in enumerate(scaler.formulas())}
     scores = mean_silhouettes(clustered.withColumns(scaled), [list(scaled), SELECTED_FEATURES])
     schema = "n bigint, silhouette_scaled double, silhouette_raw double"
     return small_table(spark, [(scaler.n, *scores)], schema)

@@ -113,10 +113,12 @@ def run_traced_study(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     def with_status(lines: DataFrame, status: str, *more: str) -> DataFrame:
         return lines.select(*_LINE_IDS, F.lit(status).alias("status"), GRADE, *more)
 
+    quarantined = with_status(output.read("quarantine"), "quarantined")
+    skipped = skipped_lines(read_table(spark, data_dir, "lab_lines"))
     return (
         with_status(points, "clustered", *_POINT_COLUMNS)
-        .unionByName(with_status(output.read("quarantine"), "quarantined"), allowMissingColumns=True)
-        .unionByName(skipped_lines(read_table(spark, data_dir, "lab_lines")), allowMissingColumns=True)
+        .unionByName(quarantined, allowMissingColumns=True)
+        .unionByName(skipped, allowMissingColumns=True)
     )
 
 

@@ -145,7 +145,8 @@ class StoredTable:
     def _folder_by_batch(self, before_batch: int | None = None) -> dict[int, str | None]:
         by_batch = {}
         for entry in self._journal.newest_first(before_batch):
-            for batch_id, folder in [(entry["batch_id"], entry["folder"]), *entry.get("earlier", ())]:
+            own = entry["batch_id"], entry["folder"]
+            for batch_id, folder in [own, *entry.get("earlier", ())]:
                 if before_batch is None or batch_id < before_batch:
                     by_batch.setdefault(batch_id, folder)
             if entry["mode"] == "replace" or "earlier" in entry:

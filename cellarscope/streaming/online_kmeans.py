@@ -36,7 +36,7 @@ def start_online_kmeans(
 
 
 def replay_online_kmeans(messages: DataFrame, initial: ClusterModel, output_dir: str) -> DataFrame:
-    """The ``centers`` of a backlog in any order, as if it had come in order. Each month is saved."""
+    """The ``centers`` of a backlog in any order, as if it had come month by month."""
     job = _job(messages, initial, output_dir)
     job.replay()
     return job.output.read("centers")

@@ -1,10 +1,10 @@
 """Scoring the feed with a model that is refitted whenever the feed has drifted away from it.
 
 A batch is taken month by month of ``sent_at``. Each such *slice* is scored by the current model and
-then joins the evidence against it, however late or small it is; no month is ever closed. After every
-slice, three spans are checked: the slice alone, the slices since the last span that was large enough
-to judge, and everything since the last fit. The first catches a jump and the last a slow drift. The
-scaler and the centres are refitted on the shortest span that has drifted.
+then joins the evidence against it, however late or small it is; no month is ever closed. After
+every slice, three spans are checked: the slice alone, the slices since the last span that was large
+enough to judge, and everything since the last fit. The first catches a jump and the last a slow
+drift. The scaler and the centres are refitted on the shortest span that has drifted.
 """
 
 from collections.abc import Sequence
@@ -103,7 +103,8 @@ class _Version:
     @classmethod
     def from_dict(cls, saved: dict) -> "_Version":
         spans = [span and _Span(**span) for span in saved["spans"]]
-        return cls(saved["number"], ClusterModel.from_dict(saved["model"]), saved["mean_cost"], *spans)
+        model = ClusterModel.from_dict(saved["model"])
+        return cls(saved["number"], model, saved["mean_cost"], *spans)
 
     def _figures(self, span: _Span) -> Clustering:
         return Clustering.from_totals(self.model, np.array(span.totals))

@@ -18,7 +18,13 @@ from tests.support.checks import assert_rows
 from tests.support.made_up import INF, NAN, write_table
 
 # Sample, winery, reading and grade. Sample 6 has no grade, and only its pH is not a number.
-SAMPLES = [(1, 1, 1.0, 5.0), (2, 1, 3.0, 5.0), (3, 1, 7.0, 7.0), (4, 1, 9.0, 7.0), (5, None, 5.0, 6.0)]
+SAMPLES = [
+    (1, 1, 1.0, 5.0),
+    (2, 1, 3.0, 5.0),
+    (3, 1, 7.0, 7.0),
+    (4, 1, 9.0, 7.0),
+    (5, None, 5.0, 6.0),
+]
 UNUSABLE = [NAN if name == "ph" else 2.0 for name in MEASUREMENTS]
 # Message, time of the test, reading and grade. 6 January 2025 is a Monday.
 MESSAGES = [
@@ -36,9 +42,10 @@ MESSAGES = [
 def tables(tmp_path_factory) -> str:
     folder, sent_at = tmp_path_factory.mktemp("by_hand"), datetime(2025, 3, 1)
     samples = [(number, winery, None, *[x] * 11, grade) for number, winery, x, grade in SAMPLES]
+    messages = [(n, n, 1, 1, at, sent_at, *[x] * 11, grade) for n, at, x, grade in MESSAGES]
     content = {
         "lab_samples": [*samples, (6, None, None, *UNUSABLE, None)],
-        "lab_arrivals": [(n, n, 1, 1, at, sent_at, *[x] * 11, grade) for n, at, x, grade in MESSAGES],
+        "lab_arrivals": messages,
         "given_centers": [(20, "full", *[10.0] * 11), (10, "light", *[0.0] * 11)],
         "center_colors": [(10, 1.0, 0.5, 0.0), (30, 0.0, 0.0, 1.0)],
     }
@@ -51,7 +58,8 @@ def test_feature_grade_ranking(spark, tables):
     # Deviations from the means: -4, -2, 2, 4, 0 and -1, -1, 1, 1, 0. Grade means: 2, 8 and 5.
     ranking = profiling.feature_grade_ranking(spark, tables).where("rank_no <= 2")
     figures = 5, 12 / (40 * 4) ** 0.5, 36 / 40
-    assert_rows(ranking, [("fixed_acidity", *figures, 1, False), ("volatile_acidity", *figures, 2, True)])
+    expected = [("fixed_acidity", *figures, 1, False), ("volatile_acidity", *figures, 2, True)]
+    assert_rows(ranking, expected)
 
 
 def test_feature_validity(spark, tables):
@@ -61,8 +69,9 @@ def test_feature_validity(spark, tables):
 
 
 def test_grade_feature_profiles(spark, tables):
-    profiles = profiling.grade_feature_profiles(spark, tables).where("feature = 'ph'").drop("feature")
-    assert_rows(profiles, [(5, 2, 2, 2**0.5, 1, 3), (6, 1, 5, None, 5, 5), (7, 2, 8, 2**0.5, 7, 9)])
+    profiles = profiling.grade_feature_profiles(spark, tables).where("feature = 'ph'")
+    expected = [(5, 2, 2, 2**0.5, 1, 3), (6, 1, 5, None, 5, 5), (7, 2, 8, 2**0.5, 7, 9)]
+    assert_rows(profiles.drop("feature"), expected)
 
 
 def test_winery_grade_counts(spark, tables):

@@ -103,7 +103,8 @@ def test_each_seed_is_plain_lloyd_from_its_drawn_rows(spark, lab):
     for seed, draw in enumerate(draws, start=1):
         assert not brute_force.assign(draw.centers, raw)[1].any()
         centers, _ = brute_force.lloyd(raw, draw.centers)
-        assert points(result[result.seed == seed].sort_values("cluster")) == close_to(outward(centers))
+        fit = result[result.seed == seed].sort_values("cluster")
+        assert points(fit) == close_to(outward(centers))
 
 
 def test_scaling_effect_equals_two_plain_fits(spark, lab):
