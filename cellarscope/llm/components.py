@@ -10,7 +10,7 @@ from cellarscope.runtime import checkpoint
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``vertex`` with its ``root``, the least vertex that it is connected to.
 
-    Roots themselves get no row. The number of rounds grows with the logarithm of the longest
+    Roots themselves get no row. The number of steps grows with the logarithm of the longest
     path, and a vertex with very many neighbours is spread over tasks.
 
     Args:

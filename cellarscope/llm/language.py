@@ -1,7 +1,7 @@
 """Language identification by cross-parsing, after Ziv and Merhav (1993).
 
-A text is cut, from left to right, into the longest phrases that occur in a language's reference
-text. The language whose phrases spell it in the fewest bits wins. The reference's suffix automaton
+A text is cut, from left to right, into the longest phrases that occur in a language's exemplar
+text. The language whose phrases spell it in the fewest bits wins. The exemplar's suffix automaton
 accepts exactly its substrings, so parsing costs one table lookup per byte and language.
 """
 
@@ -24,7 +24,7 @@ MAX_MODEL_BYTES = 1 << 30
 PASSAGE_CHARS = 128
 # Stretches of this many bytes are parsed side by side; each begins a new phrase.
 STRETCH = 512
-# What a phrase costs besides its place in the reference: its length, or one literal byte.
+# What a phrase costs besides its place in the exemplar: its length, or one literal byte.
 PHRASE_BITS = 8
 
 _PADDING, _UNKNOWN = 0, 1
@@ -34,19 +34,19 @@ class LanguageModel:
     """One suffix automaton per language.
 
     Args:
-        references: A text in each language. One without letters is left out.
+        exemplars: A text in each language. One without letters is left out.
     """
 
-    def __init__(self, references: Mapping[str, str]):
+    def __init__(self, exemplars: Mapping[str, str]):
         self.languages, self._automata = [], []
-        for language in sorted(references):
-            symbols, _, has_letter = normalise(pa.array([references[language]]))
+        for language in sorted(exemplars):
+            symbols, _, has_letter = normalise(pa.array([exemplars[language]]))
             if has_letter[0]:
                 bits = math.log2(len(symbols)) + PHRASE_BITS
                 self.languages.append(language)
                 self._automata.append((*parsing_table(symbols), bits))
             if sum(table.nbytes for _, table, _ in self._automata) > MAX_MODEL_BYTES:
-                raise ValueError("The automata are too large to broadcast; use shorter references")
+                raise ValueError("The automata are too large to broadcast; use shorter exemplars")
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``score``, from each whole text and nothing else.
@@ -72,20 +72,20 @@ class LanguageModel:
 
 def fit_language_model(
     labelled: DataFrame,
-    reference_chars: int = 32_768,
+    exemplar_chars: int = 32_768,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Build each language's reference from distinct passages, drawn evenly from all its texts.
+    """Build each language's exemplar from distinct passages, drawn evenly from all its texts.
 
     Rows with a null language or without text are ignored, and copies add nothing. The draw is by
     hash, so it does not depend on the layout. More than ``MAX_LANGUAGES`` labels are refused.
 
     Args:
-        reference_chars: The bound on the sample: so many characters per language at most. An
+        exemplar_chars: The bound on the sample: so many characters per language at most. An
             automaton takes about 300 bytes per character.
     """
-    rows, wanted = Carried(labelled), max(1, reference_chars // PASSAGE_CHARS)
+    rows, wanted = Carried(labelled), max(1, exemplar_chars // PASSAGE_CHARS)
     texts = rows.frame.select(
         rows[lang_col].cast("string").alias("lang"), rows.text(text_col).alias("text")
     ).where("lang IS NOT NULL AND text != ''")
@@ -95,18 +95,19 @@ def fit_language_model(
     # Four times the wanted passages are drawn, since some will be copies of others.
     rates = [(lang, 4 * wanted / total) for lang, total in totals]
     rates = small_table(labelled.sparkSession, rates, "lang string, rate double")
+    places = F.expr("sequence(0, n_passages - 1)")
+    lucky = F.filter(places, lambda place: lot("seed", place) < F.col("rate"))
     drawn = (
         texts.join(F.broadcast(rates), "lang")
         .withColumn("seed", F.xxhash64("text"))
-        .withColumn("place", F.expr("explode(sequence(0, n_passages - 1))"))
-        .where(lot("seed", "place") < F.col("rate"))
+        .withColumn("place", F.explode(lucky))
         .selectExpr("lang", f"substr(text, place * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS}) AS text")
         .distinct()
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= wanted)
-    references = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " "))
-    return LanguageModel(dict(references.collect()))
+    exemplars = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " "))
+    return LanguageModel(dict(exemplars.collect()))
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,18 +138,18 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols[symbols != 0], np.append(0, ends - np.arange(len(ends))), has_letter
 
 
-def parsing_table(reference: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The reference's suffix automaton, with a new phrase begun wherever it has no transition.
+def parsing_table(exemplar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exemplar's suffix automaton, with a new phrase begun wherever it has no transition.
 
     Returns:
         The column of each byte value, and the flat table. An entry is twice the place of the next
         state's row, plus 1 if the byte begins a phrase. Row 0 is the state between phrases.
     """
-    alphabet = np.unique(reference)
+    alphabet = np.unique(exemplar)
     column_of = np.full(256, _UNKNOWN, np.int32)
     column_of[0] = _PADDING
     column_of[alphabet] = np.arange(len(alphabet)) + 2
-    states, width = _suffix_automaton(column_of[reference].tolist()), len(alphabet) + 2
+    states, width = _suffix_automaton(column_of[exemplar].tolist()), len(alphabet) + 2
 
     table = np.ones((len(states) + 1, width), np.int32)
     table[:, _PADDING] = 0

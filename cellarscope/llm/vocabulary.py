@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from cellarscope.llm import arrays
 
-# Shorter pieces are merged side by side, one merge per round; longer ones singly, with a heap.
+# Shorter pieces are merged side by side, one merge at a time; longer ones singly, with a heap.
 LONG_PIECE = 128
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -70,7 +70,7 @@ class Vocabulary(NamedTuple):
         id_at[starts] = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
         is_open = id_at[starts] < 0
         short, long = is_open & (lengths < LONG_PIECE), is_open & (lengths >= LONG_PIECE)
-        self._merge_in_rounds(data, starts[short], lengths[short], id_at)
+        self._merge_side_by_side(data, starts[short], lengths[short], id_at)
         for start, end in zip(starts[long], offsets[1:][long]):
             id_at[start:end] = self._merge_by_heap(data[start:end])
         begins_token = id_at >= 0
@@ -81,7 +81,7 @@ class Vocabulary(NamedTuple):
         places = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[places] == pairs, self.merged[places], _NO_MERGE)
 
-    def _merge_in_rounds(
+    def _merge_side_by_side(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, id_at: np.ndarray
     ) -> None:
         # A stopper that merges with nothing follows each piece.

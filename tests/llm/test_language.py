@@ -15,13 +15,13 @@ from cellarscope.llm.queries import document_languages
 from tests.llm.support import SYLLABLES, assert_clutter_is_harmless, bag, documents, odd_rows, prose
 
 
-def phrases_by_search(text: str, reference: str) -> int:
+def phrases_by_search(text: str, exemplar: str) -> int:
     count = 0
     for begin in range(0, len(text), language.STRETCH):
         rest = text[begin : begin + language.STRETCH]
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in exemplar:
                 length += 1
             rest, count = rest[length:], count + 1
     return count
@@ -35,11 +35,11 @@ def labelled(spark):
 
 @settings(deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd"), min_size=1, max_size=4))
-def test_the_automaton_finds_the_longest_matches(reference, texts):
+def test_the_automaton_finds_the_longest_matches(exemplar, texts):
     texts = [*texts, texts[0] * 150]
-    table = language.parsing_table(np.frombuffer(reference.encode(), np.uint8))
+    table = language.parsing_table(np.frombuffer(exemplar.encode(), np.uint8))
     (counts,) = language.count_phrases(*flat_bytes(pa.array(texts)), [table])
-    assert counts.tolist() == [phrases_by_search(text, reference) for text in texts]
+    assert counts.tolist() == [phrases_by_search(text, exemplar) for text in texts]
 
 
 def test_only_letters_are_compared():
@@ -52,7 +52,7 @@ def test_only_letters_are_compared():
 def test_new_texts_are_judged_whole_and_in_any_layout(spark, labelled):
     rows = [(n, prose(100 + n, 12, lang), lang) for lang in SYLLABLES for n in range(20)]
     docs = documents(spark, [*rows, (0, prose(1, 3000, "aa") + prose(2, 9000, "bb"), "bb")])
-    found = fit_language_model(labelled, reference_chars=2048).predict(docs)
+    found = fit_language_model(labelled, exemplar_chars=2048).predict(docs)
     assert all(row.lang_pred == row.lang and row.score > 0.1 for row in found.collect())
     assert bag(fit_language_model(labelled.repartition(3), 2048).predict(docs)) == bag(found)
 
@@ -73,6 +73,12 @@ def test_odd_rows_ties_and_empty_tables(spark, labelled):
     )
 
 
+def test_a_single_very_long_text_teaches_its_language(spark):
+    docs = documents(spark, [(1, prose(1, 2000) * 800, "aa"), (2, prose(2, 2000, "bb"), "bb")])
+    found = fit_language_model(docs).predict(docs).select("lang", "lang_pred")
+    assert bag(found) == bag([("aa", "aa"), ("bb", "bb")])
+
+
 def test_query_is_right_on_held_out_documents(spark, corpus, corpus_dir):
     rows = document_languages(spark, corpus_dir).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
