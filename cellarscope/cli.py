@@ -30,9 +30,9 @@ def _watch(
 
 
 def _show(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    stored = OutputFolder(spark, output_dir).table(table)
-    print(*stored.folders(), sep="\n")
-    return stored.read()
+    output = OutputFolder(spark, output_dir)
+    print(*output.folders(table), sep="\n")
+    return output.read(table)
 
 
 def _parser() -> argparse.ArgumentParser:

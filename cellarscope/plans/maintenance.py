@@ -45,7 +45,8 @@ def load_model(spark: SparkSession, model_dir: str) -> ClusterModel:
 def store_samples(samples: DataFrame, store_dir: str) -> None:
     """Start the table ``samples``. Its rows are at revision 0 and come from no message."""
     origin = {"revision": F.lit(0), "message_id": F.lit(None).cast("bigint")}
-    OutputFolder(samples.sparkSession, store_dir).write("samples", samples.withColumns(origin))
+    table = OutputFolder(samples.sparkSession, store_dir).table("samples")
+    table.replace(samples.withColumns(origin))
 
 
 def merge_samples(messages: DataFrame, store_dir: str) -> DataFrame:

@@ -1,25 +1,19 @@
-"""Job outputs that can be written again, or interrupted, without harm.
+"""The folder in which a job keeps its results.
 
-Every write goes to a new Parquet folder and takes effect when a small journal entry names that
-folder. Readers therefore never see half a result, a table can be rebuilt from its own rows, and
-nothing is ever deleted. One job at a time may write to an output folder.
+A batch job writes each result as a plain Parquet folder, ``NAME/run-000001`` and so on. The newest
+that Spark has marked as complete is the current one, so a failed run changes nothing, and nothing
+is ever deleted. Only tables that grow or are merged into have a journal.
 """
 
-import json
-import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from cellarscope.functions.sql_text import quoted
 from cellarscope.runtime import concurrently
-
-# Every so many writes, an entry repeats the list of current folders, so that readers stop there.
-SUMMARY_INTERVAL = 16
+from cellarscope.sources.files import hadoop_files, write_parquet
+from cellarscope.sources.journal import Journal, StoredTable
 
 
 class HandOver(NamedTuple):
@@ -35,166 +29,52 @@ class HandOver(NamedTuple):
     rows: DataFrame
 
 
-class Journal:
-    """A growing list of small JSON documents, on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(folder).getFileSystem(hadoop_settings)
-
-    def count(self) -> int:
-        """The number of entries. They are numbered without gaps, so nothing has to be listed."""
-        bound = 0
-        while not self._is_free(bound):
-            bound = 2 * bound + 1
-        return bisect_left(range(bound), True, key=self._is_free)
-
-    def add(self, entry: dict) -> None:
-        """Add an entry. It appears whole or not at all."""
-        draft = self._path(f"{self._folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._entry_path(self.count())):
-            raise OSError(f"Could not add to {self._folder}; is another job writing to it?")
-
-    def newest_first(self, before_batch: int | None = None) -> Iterator[dict]:
-        """The entries, or only those whose ``batch_id`` is below ``before_batch``."""
-        for number in reversed(range(self.count())):
-            entry = self._read(number)
-            if before_batch is None or entry["batch_id"] < before_batch:
-                yield entry
-
-    def latest(self, before_batch: int | None = None) -> dict | None:
-        """The first of :meth:`newest_first`, or None."""
-        return next(self.newest_first(before_batch), None)
-
-    def _entry_path(self, number: int):
-        return self._path(f"{self._folder}/{number:08d}.json")
-
-    def _is_free(self, number: int) -> bool:
-        return not self._files.exists(self._entry_path(number))
-
-    def _read(self, number: int) -> dict:
-        stream = self._files.open(self._entry_path(number))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-
-class StoredTable:
-    """A Parquet table that is replaced, or appended to, in atomic steps.
-
-    Each appended batch is a folder of its own. After the writing job has ended cleanly,
-    ``table.replace(table.read())`` merges them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._spark = spark
-        self._journal = Journal(spark, f"{path}/_journal")
-
-    def writes(self) -> int:
-        """How many writes have taken effect."""
-        return self._journal.count()
-
-    def exists(self, before_batch: int | None = None) -> bool:
-        """Whether there is anything to read."""
-        return self._journal.latest(before_batch) is not None
-
-    def declare(self, schema: StructType) -> None:
-        """Let the table be read, as empty, until its first rows are written."""
-        if not self.writes():
-            entry = {"mode": "replace", "batch_id": -1, "folder": None}
-            self._journal.add({**entry, "schema": schema.jsonValue()})
-
-    def replace(
-        self, df: DataFrame, partition_by: Sequence[str] = (), batch_id: int = -1
-    ) -> DataFrame:
-        """Make ``df`` the table's whole content, and return it as read back."""
-        return self._write(df, partition_by, {"mode": "replace", "batch_id": batch_id})
-
-    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch of rows, and return them as read back.
-
-        Appending under the same ``batch_id`` again supersedes the earlier attempt, which makes
-        a retry safe.
-        """
-        entry = {"mode": "append", "batch_id": batch_id}
-        if self.writes() % SUMMARY_INTERVAL == 0:
-            entry["earlier"] = list(self._folder_by_batch().items())
-        return self._write(df, (), entry)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        entry = self._journal.latest(before_batch)
-        if entry is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._scan(self.folders(before_batch), StructType.fromJson(entry["schema"]))
-
-    def folders(self, before_batch: int | None = None) -> list[str]:
-        """The plain Parquet folders that hold the current rows. All others may be expired."""
-        current = self._folder_by_batch(before_batch).values()
-        return sorted(f"{self.path}/{folder}" for folder in current if folder)
-
-    def _folder_by_batch(self, before_batch: int | None = None) -> dict[int, str | None]:
-        by_batch = {}
-        for entry in self._journal.newest_first(before_batch):
-            own = entry["batch_id"], entry["folder"]
-            for batch_id, folder in [own, *entry.get("earlier", ())]:
-                if before_batch is None or batch_id < before_batch:
-                    by_batch.setdefault(batch_id, folder)
-            if entry["mode"] == "replace" or "earlier" in entry:
-                break
-        return by_batch
-
-    def _write(self, df: DataFrame, partition_by: Sequence[str], entry: dict) -> DataFrame:
-        folder = f"v{self.writes():08d}-{uuid.uuid4().hex[:8]}"
-        # Spark would spread the few rows of a local relation over as many files as it has cores.
-        rows = df.coalesce(1) if df.isLocal() else df
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
-        self._journal.add({**entry, "folder": folder, "schema": df.schema.jsonValue()})
-        return self._scan([f"{self.path}/{folder}"], df.schema)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows.selectExpr(*map(quoted, schema.names))
-
-
 class OutputFolder:
-    """The folder in which a job keeps its tables and journals, each under its name."""
+    """A job's results, tables and journals, each under its name. One job at a time may write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._files, self._path = hadoop_files(spark, self.path)
 
     def table(self, name: str) -> StoredTable:
-        """The table of that name, whether or not it has been written."""
+        """The growing or merged table of that name, whether or not it has been written."""
         return StoredTable(self.spark, f"{self.path}/{name}")
 
     def journal(self, name: str) -> Journal:
         """The journal of that name, whether or not it has entries."""
         return Journal(self.spark, f"{self.path}/{name}")
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table by ``df``, and return it as read back."""
-        return self.table(name).replace(df, partition_by)
-
     def hand_over(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> HandOver:
-        """Replace a table by ``df``, and say where any Parquet reader finds it."""
-        table = self.table(name)
-        rows = table.replace(df, partition_by)
-        return HandOver(*table.folders(), rows)
+        """Make ``df`` the current result of that name, and say where any reader finds it."""
+        folder = self._run_folder(name, max(self._runs(name), default=0) + 1)
+        return HandOver(folder, write_parquet(df, folder, partition_by))
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`hand_over`, for callers that only need the rows as read back."""
+        return self.hand_over(name, df, partition_by).rows
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, side by side."""
+        """Write several results, side by side."""
         concurrently(self.spark, *[partial(self.write, name, df) for name, df in tables.items()])
 
+    def folders(self, name: str) -> list[str]:
+        """The plain Parquet folders that hold the current rows of a result or table."""
+        for number in sorted(self._runs(name), reverse=True):
+            folder = self._run_folder(name, number)
+            if self._files.exists(self._path(f"{folder}/_SUCCESS")):
+                return [folder]
+        return self.table(name).folders()
+
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a result or table."""
+        if self._runs(name) and (folders := self.folders(name)):
+            return self.spark.read.parquet(*folders)
         return self.table(name).read()
+
+    def _runs(self, name: str) -> list[int]:
+        found = self._files.globStatus(self._path(f"{self.path}/{name}/run-{'[0-9]' * 6}"))
+        return [int(status.getPath().getName().removeprefix("run-")) for status in found or ()]
+
+    def _run_folder(self, name: str, number: int) -> str:
+        return f"{self.path}/{name}/run-{number:06d}"

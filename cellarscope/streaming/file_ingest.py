@@ -11,7 +11,8 @@ from cellarscope.operators.features import unusable, usable
 from cellarscope.plans.inputs import given_model
 from cellarscope.runtime import cached, concurrently, new_run_folder
 from cellarscope.sources.exports import stream_exports_in_table, typed_rows
-from cellarscope.sources.outputs import OutputFolder, StoredTable
+from cellarscope.sources.journal import StoredTable
+from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.runner import start
 
 

@@ -28,7 +28,8 @@ from cellarscope.plans.inputs import usable_samples
 from cellarscope.runtime import new_run_folder
 from cellarscope.schema import SELECTED_FEATURES
 from cellarscope.sources.catalog import stream_table
-from cellarscope.sources.outputs import OutputFolder, StoredTable
+from cellarscope.sources.journal import StoredTable
+from cellarscope.sources.outputs import OutputFolder
 from cellarscope.streaming.monthly import MONTH, MonthlyJob
 
 

@@ -134,7 +134,7 @@ def test_an_unusable_sample_is_quarantined_instead_of_assembled(spark, tables, t
 
 def test_each_grade_gets_a_facet_folder(spark, tables, tmp_path):
     views.write_grade_facets(views.pca_points_2d(spark, tables), tmp_path)
-    (facets,) = OutputFolder(spark, tmp_path).table("facets").folders()
+    (facets,) = OutputFolder(spark, tmp_path).folders("facets")
     assert len(list(Path(facets).glob("quality=*"))) == 3
     high = spark.read.parquet(f"{facets}/quality=7.0").select("sample_id", "pc1", "cluster")
     assert_rows(high, [(3, 7 * 7**0.5, 1), (4, 9 * 7**0.5, 1)])

@@ -11,7 +11,8 @@ from cellarscope.plans import maintenance, maintenance_sql, profiling
 from cellarscope.plans.inputs import assigned_samples, given_model
 from cellarscope.schema import FIELDS, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
-from cellarscope.sources.outputs import Journal, OutputFolder
+from cellarscope.sources.journal import Journal
+from cellarscope.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.checks import (
     assert_good_clusters,
@@ -26,7 +27,7 @@ BATCHES = ["revision = 3", "revision = 1", "revision = 2", "revision <= 2"]
 
 
 def partitions(spark, folder: Path, table: str) -> set[str]:
-    (current,) = OutputFolder(spark, folder).table(table).folders()
+    (current,) = OutputFolder(spark, folder).folders(table)
     return {path.name for path in Path(current).glob("*=*")}
 
 

@@ -13,8 +13,8 @@ from cellarscope.runtime import (
     shared_folder,
     small_table,
 )
-from cellarscope.sources import outputs
-from cellarscope.sources.outputs import Journal, OutputFolder
+from cellarscope.sources.journal import Journal
+from cellarscope.sources.outputs import OutputFolder
 from tests.support.checks import assert_rows
 
 
@@ -37,10 +37,11 @@ def test_replacing_leaves_no_earlier_partition_visible(spark, output):
     rows = spark.range(3).selectExpr("float(id) AS grade", "id")
     output.write("table", rows, ["grade"])
     output.write("table", output.read("table").where("id = 1"), ["grade"])
-    assert_rows(output.read("table"), [(1.0, 1)])
-    (folder,) = output.table("table").folders()
+    assert_rows(output.read("table").select(rows.columns), [(1.0, 1)])
+    (folder,) = output.folders("table")
     assert [path.name for path in Path(folder).glob("grade=*")] == ["grade=1.0"]
     assert output.write("table", rows.limit(0), ["grade"]).dtypes == rows.dtypes
+    assert spark.read.parquet(*output.folders("table")).dtypes == rows.dtypes
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, output):
@@ -60,7 +61,7 @@ def test_retried_batch_supersedes_its_first_attempt(spark, output):
 
 
 def test_reading_many_batches_opens_few_journal_entries(spark, output, monkeypatch):
-    monkeypatch.setattr(outputs, "SUMMARY_INTERVAL", 3)
+    monkeypatch.setattr("cellarscope.sources.journal.SUMMARY_INTERVAL", 3)
     table, read, opened = output.table("table"), Journal._read, []
     for value, batch_id in enumerate([0, 1, 2, 2, 3, 4, 5, 5]):
         table.append(small_table(spark, [(value,)], "value int"), batch_id)

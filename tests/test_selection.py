@@ -13,7 +13,8 @@ from cellarscope.plans import selection
 from cellarscope.plans.inputs import usable_samples
 from cellarscope.schema import MEASUREMENTS, SELECTED_FEATURES
 from cellarscope.sources.catalog import read_table
-from cellarscope.sources.outputs import OutputFolder, StoredTable
+from cellarscope.sources.journal import StoredTable
+from cellarscope.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.checks import assert_rows, assert_settled, close_to
 from tests.support.lab import points
