@@ -181,19 +181,23 @@ def refine_gradually(
 
 def measure(blocks: PointBlocks, models: Sequence[ClusterModel]) -> list[Clustering]:
     """Assign every row under each model and total the clusters, in one pass."""
+    # Tasks get bare arrays, which are much quicker to send than the models with all their code.
+    spaces = [(model.scaler.divisors if model.scaler else None, model.centers) for model in models]
 
     def summarize(points: np.ndarray) -> np.ndarray:
-        return np.vstack([_cluster_totals(points, model) for model in models])
+        return np.vstack([_cluster_totals(points, *space) for space in spaces])
 
     ends = np.cumsum([model.k for model in models])
     totals = blocks.total(summarize, (ends[-1], 2 + models[0].centers.shape[1]))
     return list(map(Clustering.from_totals, models, np.split(totals, ends)))
 
 
-def _cluster_totals(points: np.ndarray, model: ClusterModel) -> np.ndarray:
-    coordinates = model.coordinates(points)
-    labels, distances = nearest(coordinates, model.centers)
-    return sums_by_label(labels, model.k, distances, coordinates)
+def _cluster_totals(
+    points: np.ndarray, divisors: np.ndarray | None, centers: np.ndarray
+) -> np.ndarray:
+    coordinates = points if divisors is None else points / divisors
+    labels, distances = nearest(coordinates, centers)
+    return sums_by_label(labels, len(centers), distances, coordinates)
 
 
 def _next_model(blocks: PointBlocks, fit: Clustering, refill: bool) -> ClusterModel:

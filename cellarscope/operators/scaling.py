@@ -34,6 +34,11 @@ class RobustScaler:
     ranges: tuple[float, ...]
     n: int
 
+    @property
+    def divisors(self) -> np.ndarray:
+        """The ranges, with infinity in place of 0."""
+        return np.where(self.ranges, self.ranges, np.inf)
+
     def formulas(self) -> list[str]:
         """SQL for each scaled feature."""
         return [
@@ -47,7 +52,7 @@ class RobustScaler:
 
     def scale(self, points: np.ndarray) -> np.ndarray:
         """Scale an array that has one point per row."""
-        return points / np.where(self.ranges, self.ranges, np.inf)
+        return points / self.divisors
 
 
 def fit_robust_scaler(df: DataFrame, features: Sequence[str], exact: bool = True) -> RobustScaler:
