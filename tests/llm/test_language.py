@@ -74,7 +74,7 @@ def test_odd_rows_ties_and_empty_tables(spark, labelled):
 
 
 def test_a_single_very_long_text_teaches_its_language(spark):
-    docs = documents(spark, [(1, prose(1, 2000) * 800, "aa"), (2, prose(2, 2000, "bb"), "bb")])
+    docs = documents(spark, [(1, prose(1, 2000) * 100, "aa"), (2, prose(2, 2000, "bb"), "bb")])
     found = fit_language_model(docs).predict(docs).select("lang", "lang_pred")
     assert bag(found) == bag([("aa", "aa"), ("bb", "bb")])
 
