@@ -1,8 +1,8 @@
 """Shuffles of very many small records, bundled so that Spark moves one row per sender and address.
 
 Documents are dealt into *blocks* of a few megabytes. A block sends columns of records to *buckets*,
-and a bucket answers the blocks. A parcel holds the raw bytes of each column, so a record costs its
-own few bytes instead of a row.
+and a bucket answers the blocks. A parcel holds the bytes of each column, compressed if they are
+many, so a record costs a few bytes instead of a row.
 """
 
 from collections.abc import Callable
@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from cellarscope.llm import arrays
 
-PARCELS = "address int, sender int, columns array<binary>"
+PARCELS = "address int, sender int, records int, columns array<binary>"
 
 _KEYS_PER_BUCKET = 1_500_000
+_MIN_COMPRESSED_BYTES = 512
 _SHIFT = np.uint64(32)
 
 
@@ -34,11 +35,16 @@ def send(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
     firsts = np.flatnonzero(arrays.run_heads(addresses[order]))
     cuts, width = np.append(firsts, len(order)), len(columns)
     parts = pa.concat_arrays([arrays.binary_column(column[order], cuts) for column in columns])
+    codec = pa.Codec("zstd")
+    is_large = pc.greater_equal(pc.binary_length(parts), _MIN_COMPRESSED_BYTES)
+    packed = [codec.compress(part, asbytes=True) for part in parts.filter(is_large).to_pylist()]
+    parts = pc.replace_with_mask(parts, is_large, pa.array(packed, pa.binary()))
     by_parcel = parts.take(np.arange(len(parts)).reshape(width, len(firsts)).T.ravel())
     return pa.table(
         {
             "address": addresses[order[firsts]].astype(np.int32),
             "sender": np.full(len(firsts), sender, np.int32),
+            "records": np.diff(cuts).astype(np.int32),
             "columns": arrays.list_column(by_parcel, width * np.arange(len(cuts))),
         }
     )
@@ -46,9 +52,15 @@ def send(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
 
 def receive(parcels: pa.Table, *types) -> tuple[np.ndarray, ...]:
     """The sender of each record in the parcels, then the columns, which have these NumPy types."""
-    parts = [arrays.flat_bytes(pc.list_element(parcels["columns"], n)) for n in range(len(types))]
-    counts = np.diff(parts[0][1]) // np.dtype(types[0]).itemsize
-    columns = [np.frombuffer(data, kind) for (data, _), kind in zip(parts, types)]
+    counts, codec, columns = parcels["records"].to_numpy(), pa.Codec("zstd"), []
+    for number, kind in enumerate(map(np.dtype, types)):
+        parts = pc.list_element(parcels["columns"], number).combine_chunks()
+        sizes = counts * kind.itemsize
+        is_large = sizes >= _MIN_COMPRESSED_BYTES
+        packed = zip(parts.filter(is_large).to_pylist(), sizes[is_large].tolist())
+        unpacked = [codec.decompress(part, size, asbytes=True) for part, size in packed]
+        parts = pc.replace_with_mask(parts, pa.array(is_large), pa.array(unpacked, parts.type))
+        columns.append(np.frombuffer(arrays.flat_bytes(parts)[0], kind))
     return np.repeat(parcels["sender"].to_numpy(), counts), *columns
 
 
@@ -63,7 +75,7 @@ def deliver(
     step: Callable[[int, pa.Table, pa.Table], pa.Table],
     schema: StructType | str = PARCELS,
 ) -> DataFrame:
-    """What ``step(number, rows, parcels)`` returns for each ``block`` and the parcels sent to it."""
+    """What ``step(number, rows, parcels)`` returns for each ``block`` and its parcels."""
     # The parcels derive from the blocks; renaming gives this use of them columns of its own.
     own = blocks.toDF(*blocks.columns).groupBy("block")
     return own.cogroup(parcels.groupBy("address")).applyInArrow(

@@ -177,9 +177,9 @@ class _Job:
         """
         if number < 0:
             return parcels.set_column(0, "address", pc.bit_wise_not(parcels["address"]))
-        types = np.uint32, np.uint16, np.int32, np.int64, np.uint8
+        types = np.uint32, np.uint16, np.int32, np.int64, (np.uint8, self.width)
         blocks, keys, windows, places, owners, content = receive(parcels, *types)
-        content, windows = content.reshape(-1, self.width), windows.astype(np.int64)
+        windows = windows.astype(np.int64)
 
         # Equal excerpts are settled by their first suffix; only the earliest is looked into.
         first = self._first_excerpts(content, keys, windows, owners)
