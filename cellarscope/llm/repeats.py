@@ -1,14 +1,12 @@
 """Removal of passages that an earlier document already has, by a partitioned suffix array.
 
-A *window* is the first ``min_bytes`` of a suffix. Its *anchor* is a shorter string inside it, chosen
-by content alone (a minimiser), so equal windows have equal anchors and the suffix array falls apart
-into independent buckets. Neighbouring windows mostly share their anchor and travel together, as an
-*excerpt*. The job has five steps:
+Equal windows have equal anchors (see ``excerpts``), so the suffix array falls apart into buckets
+that can be sorted independently. The job has five steps:
 
 1. Blocks of documents report their anchors.
 2. Buckets count them. A suffix whose anchor no other document has can match nothing.
 3. Blocks sort their other excerpts, and send one of each kind to its anchor's bucket. Under a very
-   frequent anchor, each window goes to a bucket of its own choice instead.
+   frequent anchor, each window goes to the bucket of its own hash instead.
 4. Buckets sort the suffixes. In a run of equal windows, all but the first document's are repeats.
 5. Blocks cut the repeats out.
 
@@ -20,22 +18,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.llm import arrays
+from cellarscope.llm.excerpts import Anchoring, Excerpts
 from cellarscope.llm.frames import Carried, table_builder
 from cellarscope.llm.parcels import KeyCounter, count_parts, deliver, each_group, receive, send
-from cellarscope.llm.suffix_sort import sort_suffixes
-
-ANCHOR_BYTES = 32
 
 _ROW_BYTES = 100
-_POSITIONS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 18
 # A note says that the windows at a place are repeats, or else at which place to look that up.
-_NOTE_TYPES = np.int32, np.uint16, np.int32
+_NOTE_TYPES = np.int32, np.int16, np.int32
 _REPEAT = -1
 _OUTPUTS = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
@@ -59,8 +53,9 @@ def remove_repeats(
         min_bytes: From 16 to 1024.
         whole_characters: Leave a character that is only partly covered, so that ``kept_bytes``
             is valid UTF-8.
-        block_bytes: How much text a task holds at a time. It does not affect the result.
-        hot_documents: An anchor in more documents than this is split over the buckets. Nor does it.
+        block_bytes: How much text a task holds at a time.
+        hot_documents: An anchor in more documents than this is split over the buckets. Neither
+            this nor ``block_bytes`` affects the result.
 
     Returns:
         The documents with ``removed_spans``, the maximal removed runs as byte offsets ``start``
@@ -71,11 +66,9 @@ def remove_repeats(
     spark, rows = docs.sparkSession, Carried(docs)
     size = F.coalesce(F.octet_length(rows[text_col]), F.lit(0)) + _ROW_BYTES
     total = rows.frame.agg(F.sum(size)).first()[0] or 0
-    anchor_bytes = min(ANCHOR_BYTES, min_bytes - 8)
-    counter = KeyCounter.sized_for(spark, 2 * total / (min_bytes - anchor_bytes + 2))
-    n_blocks = count_parts(spark, total, block_bytes)
-    names = rows.name(id_col), rows.name(text_col)
-    job = _Job(*names, min_bytes, anchor_bytes, hot_documents, n_blocks, counter)
+    anchoring, n_blocks = Anchoring(min_bytes), count_parts(spark, total, block_bytes)
+    counter = KeyCounter.sized_for(spark, 2 * total / anchoring.max_windows)
+    job = _Job(rows.name(id_col), rows.name(text_col), anchoring, hot_documents, n_blocks, counter)
     schema, build = table_builder(rows, _OUTPUTS)
 
     def cut(number: int, block: pa.Table, notes: pa.Table) -> pa.Table:
@@ -89,85 +82,54 @@ def remove_repeats(
     return rows.finish(deliver(blocks, notes, cut, schema), "removed_spans", "kept_bytes")
 
 
-def first_copies(
-    text: np.ndarray, starts: np.ndarray, depth: int, buckets: np.ndarray, ids: np.ndarray
-) -> np.ndarray:
-    """For each suffix, the first one with the smallest id among those equal to it to ``depth``."""
-    order, heads = sort_suffixes(text, starts, depth, buckets)
-    firsts, runs = np.flatnonzero(heads), np.cumsum(heads) - 1
-    is_earliest = ids[order] == np.minimum.reduceat(ids[order], firsts)[runs]
-    copies = np.empty_like(order)
-    copies[order] = np.minimum.reduceat(np.where(is_earliest, order, len(order)), firsts)[runs]
-    return copies
-
-
 @dataclass(frozen=True)
 class _Job:
-    """The steps that run inside tasks. A *place* is a byte offset in a block's joined texts."""
+    """The steps that run inside tasks."""
 
     id_col: str
     text_col: str
-    min_bytes: int
-    anchor_bytes: int
+    anchoring: Anchoring
     hot_documents: int
     n_buckets: int
     counter: KeyCounter
 
-    @property
-    def max_windows(self) -> int:
-        """How many windows can share an anchor."""
-        return self.min_bytes - self.anchor_bytes + 1
-
-    @property
-    def width(self) -> int:
-        """The bytes of the longest excerpt; shorter ones are padded with zeros."""
-        return self.min_bytes + self.max_windows - 1
-
     def post_anchors(self, number: int, block: pa.Table) -> pa.Table:
         """Step 1: report each anchor once per document."""
         text, offsets, _ = self._open(block)
-        places, _, anchors = self._find_excerpts(text, offsets)
+        places, _, anchors = self.anchoring.find(text, offsets)
         rows = arrays.row_numbers(np.searchsorted(places, offsets))
         order, heads = arrays.group_within_rows(anchors, rows)
         return self.counter.post(number, anchors[order[heads]])
 
     def post_excerpts(self, number: int, block: pa.Table, counts: pa.Table) -> pa.Table:
         """Step 3: send the first of each kind of excerpt on, and notes on the others home."""
-        text, offsets, ids = self._open(block)
-        padded = np.concatenate([text, np.zeros(self.width, np.uint8)])
-        parcels = []
+        (text, offsets, ids), parcels = self._open(block), []
 
-        def thin_out(places: np.ndarray, windows: np.ndarray, keys: np.ndarray) -> tuple:
-            content = sliding_window_view(padded, self.width)[places]
-            content *= np.arange(self.width) < (windows + self.min_bytes - 1)[:, None]
+        def post_firsts(places, windows, hashes, may_go=True) -> np.ndarray:
+            """Send those that are the first of their kind and may go; return which are first."""
             owners = ids[np.searchsorted(offsets, places, "right") - 1]
-            first = self._first_excerpts(content, keys.astype(np.uint32), windows, owners)
+            narrow = hashes.astype(np.uint32), windows.astype(np.int16), places.astype(np.int32)
+            excerpts = Excerpts(*narrow, owners, self.anchoring.content(text, places, windows))
+            first = excerpts.first_equals()
             is_first = first == np.arange(len(first))
             sources = np.where(owners[first] < owners, _REPEAT, places[first])
             notes = [column[~is_first] for column in (places, windows, sources)]
-            parcels.append(_send_notes(np.full(len(notes[0]), ~number), *notes))
-            return is_first, (keys, windows, owners, places, content)
+            going = is_first & may_go
+            buckets = (hashes[going] >> np.uint64(32)) % np.uint64(self.n_buckets)
+            parcels.append(_send_notes(~number, *notes))
+            parcels.append(send(number, buckets, *excerpts.take(going)))
+            return is_first
 
-        def post(chosen: np.ndarray, columns: tuple) -> None:
-            keys, windows, owners, places, content = (column[chosen] for column in columns)
-            buckets = (keys >> np.uint64(32)) % np.uint64(self.n_buckets)
-            narrow = keys.astype(np.uint32), windows.astype(np.uint16), places.astype(np.int32)
-            parcels.append(send(number, buckets, *narrow, owners, content))
-
-        places, windows, anchors = self._find_excerpts(text, offsets)
+        places, windows, anchors = self.anchoring.find(text, offsets)
         totals = self.counter.totals(counts, anchors)
-        shared = totals > 1
-        places, windows = places[shared], windows[shared]
-        is_first, columns = thin_out(places, windows, anchors[shared])
-        is_hot = is_first & (totals[shared] > self.hot_documents)
-        post(is_first & ~is_hot, columns)
-
-        hot = np.flatnonzero(is_hot)
-        hot = hot[np.argsort(columns[0][hot], kind="stable")]
+        places, windows, anchors = (column[totals > 1] for column in (places, windows, anchors))
+        is_hot = totals[totals > 1] > self.hot_documents
+        hot = np.flatnonzero(post_firsts(places, windows, anchors, ~is_hot) & is_hot)
+        hot = hot[np.argsort(anchors[hot], kind="stable")]
         for part in arrays.portions(windows[hot], _SUFFIXES_AT_ONCE):
             singles = arrays.ranges(places[hot[part]], windows[hot[part]])
-            keys = arrays.hash_spans(text, singles, singles + self.min_bytes)
-            post(*thin_out(singles, np.ones_like(singles), keys))
+            hashes = arrays.hash_spans(text, singles, singles + self.anchoring.window_bytes)
+            post_firsts(singles, np.ones_like(singles), hashes)
         return pa.concat_tables(parcels)
 
     def find_repeats(self, number: int, parcels: pa.Table) -> pa.Table:
@@ -177,47 +139,29 @@ class _Job:
         """
         if number < 0:
             return parcels.set_column(0, "address", pc.bit_wise_not(parcels["address"]))
-        types = np.uint32, np.uint16, np.int32, np.int64, (np.uint8, self.width)
-        blocks, keys, windows, places, owners, content = receive(parcels, *types)
-        windows = windows.astype(np.int64)
+        blocks, *columns = receive(parcels, *self.anchoring.column_types)
+        found = Excerpts(*columns)
 
         # Equal excerpts are settled by their first suffix; only the earliest is looked into.
-        first = self._first_excerpts(content, keys, windows, owners)
-        is_later = owners[first] < owners
-        notes = [_send_notes(blocks[is_later], places[is_later], windows[is_later])]
+        is_later = found.owners[found.first_equals()] < found.owners
+        notes = [_send_notes(blocks[is_later], found.places[is_later], found.windows[is_later])]
         rivals = np.flatnonzero(~is_later)
-        rivals = rivals[np.argsort(keys[rivals])]
-        rivals = rivals[arrays.in_long_runs(arrays.run_heads(keys[rivals]))]
+        rivals = rivals[np.argsort(found.keys[rivals])]
+        rivals = rivals[arrays.in_long_runs(arrays.run_heads(found.keys[rivals]))]
 
-        cuts = np.append(np.flatnonzero(arrays.run_heads(keys[rivals])), len(rivals))
-        suffixes_per_key = np.diff(arrays.offsets_of(windows[rivals])[cuts])
+        cuts = np.append(np.flatnonzero(arrays.run_heads(found.keys[rivals])), len(rivals))
+        suffixes_per_key = np.diff(arrays.offsets_of(found.windows[rivals])[cuts])
         for part in arrays.portions(suffixes_per_key, _SUFFIXES_AT_ONCE):
             chosen = rivals[cuts[part.start] : cuts[part.stop]]
-            rows = np.repeat(np.arange(len(chosen)), windows[chosen])
-            excerpts, steps = chosen[rows], arrays.ranges(0, windows[chosen])
-            ids, starts = owners[excerpts], rows * self.width + steps
-            text = content[chosen].ravel()
-            repeats = ids[first_copies(text, starts, self.min_bytes, keys[excerpts], ids)] < ids
-            begins = np.flatnonzero(arrays.run_heads(2 * rows + repeats))
-            lengths = np.diff(begins, append=len(rows))[repeats[begins]]
-            begins = begins[repeats[begins]]
-            at = places[excerpts[begins]] + steps[begins]
-            notes.append(_send_notes(blocks[excerpts[begins]], at, lengths))
+            rows, *runs = found.take(chosen).repeated_windows(self.anchoring.window_bytes)
+            notes.append(_send_notes(blocks[chosen[rows]], *runs))
         return pa.concat_tables(notes)
 
     def cut(self, block: pa.Table, notes: pa.Table, whole_characters: bool) -> tuple:
         """Step 5: the removed spans and the kept bytes of each document."""
         text, offsets, _ = self._open(block)
-        _, places, windows, sources = receive(notes, *_NOTE_TYPES)
-        is_repeat, known = np.zeros(len(text), bool), sources == _REPEAT
-        is_repeat[arrays.ranges(places[known], windows[known])] = True
-        echoes, origins = (arrays.ranges(at[~known], windows[~known]) for at in (places, sources))
-        # An excerpt can refer to another whose windows, under a frequent anchor, refer onwards.
-        for _ in range(2):
-            is_repeat[echoes] = is_repeat[origins]
-
-        edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2] + self.min_bytes - 1
+        edges = np.flatnonzero(np.diff(_read_notes(notes, len(text)), prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + self.anchoring.window_bytes - 1
         rows = np.searchsorted(offsets, starts, "right") - 1
         opens = arrays.run_heads(rows)
         opens[1:] |= starts[1:] > ends[:-1]
@@ -241,46 +185,24 @@ class _Job:
         ids = block[self.id_col].cast(pa.int64()).fill_null(np.iinfo(np.int64).max)
         return *arrays.flat_bytes(block[self.text_col]), ids.to_numpy()
 
-    def _find_excerpts(self, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first place, number of windows and anchor hash of each run with one anchor."""
-        eights, sizes = arrays.eight_bytes(text), np.diff(offsets)
-        n_windows = np.maximum(sizes - self.min_bytes + 1, 0)
-        stretches = np.column_stack([n_windows, sizes - n_windows]).ravel()
-        is_window = np.repeat(np.tile([True, False], len(sizes)), stretches)
-        found = [np.zeros((3, 0), np.int64)]
-        step = _POSITIONS_AT_ONCE - self.max_windows
-        for base in range(0, len(text) - self.min_bytes + 1, step):
-            anchors = _minimisers(eights[base : base + step + self.max_windows - 1], self.max_windows)
-            anchors[~is_window[base : base + len(anchors)]] = -1
-            begins = np.flatnonzero(arrays.run_heads(anchors))
-            runs = [base + begins, np.diff(begins, append=len(anchors)), base + anchors[begins]]
-            found.append(np.array(runs)[:, anchors[begins] >= 0])
-        places, windows, anchors = np.concatenate(found, axis=1)
-        hashes = np.zeros(len(anchors), np.uint64)
-        for offset in range(0, self.anchor_bytes, 8):
-            hashes = arrays.scramble(hashes + eights[anchors + min(offset, self.anchor_bytes - 8)])
-        return places, windows, hashes
-
-    def _first_excerpts(
-        self, content: np.ndarray, keys: np.ndarray, windows: np.ndarray, owners: np.ndarray
-    ) -> np.ndarray:
-        starts = self.width * np.arange(len(content))
-        buckets = keys.astype(np.int64) << 16 | windows
-        return first_copies(content.ravel(), starts, self.width, buckets, owners)
-
-
-def _minimisers(eights: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` out of at most 65,536 positions, the first with the lowest hash."""
-    hashes = ((eights * arrays.GOLDEN) >> np.uint64(48)).astype(np.uint32)
-    lowest, covered = hashes << np.uint32(16) | np.arange(len(eights), dtype=np.uint32), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return (lowest & np.uint32(0xFFFF)).view(np.int32)
-
 
 def _send_notes(
-    blocks: np.ndarray, places: np.ndarray, windows: np.ndarray, sources: np.ndarray | None = None
+    blocks: np.ndarray | int,
+    places: np.ndarray,
+    windows: np.ndarray,
+    sources: np.ndarray | int = _REPEAT,
 ) -> pa.Table:
-    columns = places, windows, np.full(len(places), _REPEAT) if sources is None else sources
+    blocks, *columns = np.broadcast_arrays(blocks, places, windows, sources)
     return send(0, blocks, *(column.astype(kind) for column, kind in zip(columns, _NOTE_TYPES)))
+
+
+def _read_notes(notes: pa.Table, n_places: int) -> np.ndarray:
+    """For each place of a block, whether the window that begins there is a repeat."""
+    _, places, windows, sources = receive(notes, *_NOTE_TYPES)
+    is_repeat, known = np.zeros(n_places, bool), sources == _REPEAT
+    is_repeat[arrays.ranges(places[known], windows[known])] = True
+    echoes, origins = (arrays.ranges(at[~known], windows[~known]) for at in (places, sources))
+    # An excerpt can refer to another whose windows, under a frequent anchor, refer onwards.
+    for _ in range(2):
+        is_repeat[echoes] = is_repeat[origins]
+    return is_repeat
