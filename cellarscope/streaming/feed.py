@@ -1,6 +1,6 @@
 """Removing redeliveries from a stream of messages."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,15 @@ def each_message_once(messages: DataFrame) -> DataFrame:
     return thin_out(messages, "message_id").dropDuplicates(["message_id"])
 
 
-def thin_out(stream: DataFrame, key: str, highest: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key, the one with the ``highest`` values, within each Arrow batch.
+def thin_out(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch.
 
     Stateful operators shuffle their input as it is. Without this step, a key that floods the feed
     would send all its rows to one task.
     """
-    order = [(key, "ascending"), *[(name, "descending") for name in highest]]
 
     def keep_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(order)
-            _, first_rows = np.unique(ordered[key].to_numpy(), return_index=True)
-            yield ordered.take(first_rows)
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(keep_one, stream.schema)
