@@ -38,6 +38,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Far beyond any code point, and too many digits for ``unescape`` to convert.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Opening one of these ends the listed elements if they are still open; any block ends a paragraph.
@@ -80,7 +82,7 @@ class Page:
         self.blocks, self.link_shares, self.subtrees = [], [], []
         self._stack, self._open = [("", "", 0, [])], Counter()
         self._text, self._link_chars, self._in_link, self._muted = [], 0, False, 0
-        position = 0
+        html, position = _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for token in _TOKEN.finditer(html):
             if token.start() > position and not self._muted:
                 self._text.append(unescape(html[position : token.start()]))

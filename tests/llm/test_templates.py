@@ -41,10 +41,11 @@ def unmarked_page(*paragraphs: str) -> str:
         ('<form><div class="sidebar-wrap"><h1>T</h1><p>text</p><nav>n</nav></form>', "T\ntext"),
         ('<article class="comments-open"><h1>T</h1></article><p>a longer remark', "T"),
         ("<div><div><h1>T</h1></div><p>the story</div><div><p>remark</div>", "T\nthe story"),
+        ("&#" + "9" * 5000 + ";&#xD800;", "\N{REPLACEMENT CHARACTER}" * 2),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>d", "a\nb\nc\nd"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_markup(html, text):
     assert main_text(Page(html)) == (text, 0)
