@@ -53,10 +53,11 @@ def cut_pieces(
 
     rows = Carried(docs)
     prompt = rows.text(prompt_col) if prompt_col else F.lit("")
+    # Before a plain explode, Spark would tokenise once more to test for empty arrays.
     pieces = (
         rows.frame.withColumn("cut", tokenise(prompt, rows.text(text_col)))
         .select(*rows.columns, "cut.*")
-        .select("*", F.posexplode("pieces").alias("number", "token_ids"))
+        .select("*", F.posexplode_outer("pieces").alias("number", "token_ids"))
         .withColumn("start", F.col("number").cast("long") * max_tokens)
         .withColumn("length", F.expr("octet_length(token_ids) DIV 4"))
         .withColumn("n_loss", F.expr("least(length, greatest(start + length - prompt_tokens, 0))"))
