@@ -1,6 +1,7 @@
 """Tokenise documents or prompt-and-answer examples, and cut them to the length of a sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from cellarscope.llm import arrays
 from cellarscope.llm.frames import Carried
+from cellarscope.llm.memo import Memo
 from cellarscope.llm.words import is_blank
 
 _PORTION_BYTES = 10 << 20
@@ -41,11 +43,15 @@ def cut_pieces(
         little-endian unsigned 32-bit integers.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _token_bytes(definition)))
+    recipe = {"arguments": (definition, _token_bytes(definition))}
+    shared = docs.sparkSession.sparkContext.broadcast(recipe)
 
     @F.arrow_udf("pieces array<binary>, doc_tokens long, prompt_tokens long")
     def tokenise(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(*shared.value)
+        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(*shared.value["arguments"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             sizes = sum(np.diff(arrays.flat_bytes(column)[1]) for column in batch)
             for part in arrays.portions(sizes, _PORTION_BYTES):
@@ -78,11 +84,14 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, token_bytes: np.ndarray | None):
+        # Spark gives a task one core; the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = token_bytes
+        self._ids_of_words = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
@@ -92,8 +101,7 @@ class TextEncoder:
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = arrays.binary_column(data, cuts).dictionary_encode()
-        ids, ends = arrays.flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, ends = arrays.flat_bytes(self._ids_of_words(arrays.binary_column(data, cuts)))
         return ids.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -133,12 +141,19 @@ def _token_bytes(definition: str) -> np.ndarray | None:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """True before each ASCII blank that follows a character which is certainly not white space."""
+    """True where a pre-token is sure to end, whatever comes before and after.
+
+    That is before an ASCII blank that follows no white space, and between a small ASCII letter
+    and a full stop or comma.
+    """
     is_solid = (data > 32) & (data < 128)
     # No character from U+00C0 to U+07FF is white space; their first byte is 0xC3 or more.
     is_solid[1:] |= data[:-1] >= 0xC3
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = is_solid[:-1] & is_blank(data[1:])
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    ends[1:-1] |= is_letter[:-1] & is_stop[1:]
     return ends
 
 

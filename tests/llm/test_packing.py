@@ -5,9 +5,11 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from cellarscope.llm import memo
 from cellarscope.llm.packing import Limits, assemble_sequences, pack_examples, place_by_dot_product
 from cellarscope.llm.pieces import cut_pieces
 from cellarscope.llm.queries import TOKENIZER, packed_documents
@@ -37,7 +39,7 @@ def checked_sequences(rows: list, limits: Limits = Limits()) -> list[list]:
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
     draw, ids_of = random.Random(0), library_ids(name)
-    noise = ["".join(draw.choices("ab's1.  \n\t  \x85\x1cé日", k=60)) for _ in range(300)]
+    noise = ["".join(draw.choices("ab's1.,  \n\t  \x85\x1cé日", k=60)) for _ in range(300)]
     rows, expected = [*odd_rows(), *enumerate(noise, 100)], []
     for doc_id, text in rows:
         ids = np.array([*ids_of(text), 0], "<u4")
@@ -45,6 +47,22 @@ def test_pieces_hold_the_ids_of_the_library(spark, name):
             expected.append((doc_id, at, len(ids), ids[at : at + 100].tobytes()))
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(name), max_tokens=100)
     assert bag(pieces.select("doc_id", "start", "doc_tokens", "token_ids")) == bag(expected)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("max_bytes, calls", [(1000, b"abc"), (0, b"abcb")])
+def test_words_are_remembered_as_far_as_there_is_room(monkeypatch, max_bytes, calls):
+    monkeypatch.setattr(memo, "MAX_BYTES", max_bytes)
+    asked = []
+
+    def shout(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.binary())
+
+    remembered = memo.Memo(shout)
+    assert remembered(pa.array([b"a", b"b", b"a"])).to_pylist() == [b"A", b"B", b"A"]
+    assert remembered(pa.array([b"c", b"b"])).to_pylist() == [b"C", b"B"]
+    assert b"".join(asked) == calls
 
 
 def test_dot_product_pairs_opposite_demands():
