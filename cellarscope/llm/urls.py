@@ -128,10 +128,11 @@ def build_url_index(
         lambda table: _serialise(table, n_shards), "content binary"
     )
     # The text format writes a value's bytes as they are; Arrow never reads the line break.
-    shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(
-        folder, compression="none"
-    )
-    return UrlIndex(tuple(spark.read.text(folder).inputFiles()), max_labels, tuple(path_lengths))
+    writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none")
+    # The first task leaves a file even if it had no shard.
+    written = spark.read.format("binaryFile").load(folder).where("length > 0").select("path")
+    return UrlIndex(tuple(row.path for row in written.collect()), max_labels, tuple(path_lengths))
 
 
 def _serialise(entries: pa.Table, n_shards: int) -> pa.Table:

@@ -70,6 +70,14 @@ def test_many_rules_in_several_shards(spark):
     assert bag(judged) == bag((url, *plain_verdict(url, rules)) for url in addresses)
 
 
+def test_more_tasks_than_shards(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    index = build_url_index(session.createDataFrame(URL_RULES, RULES))
+    pages = session.createDataFrame([("http://a.net/",)], "url string")
+    assert len(index.files) == 1 and index.judge(pages).first().verdict == "block"
+
+
 def test_odd_rules(spark, monkeypatch):
     rules = [("A.test", None, "allow"), ("a.test", "", "block"), ("b.test", "/", None)]
     rules = spark.createDataFrame([*rules, (None, "/", "block"), ("b.te", "st", "block")], RULES)
