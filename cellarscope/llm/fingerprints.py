@@ -10,7 +10,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarscope.llm.frames import Carried, lot, shuffle_partitions
+from cellarscope.llm.frames import Carried, lot, shuffle_partitions, valid_text
 
 _ARCS_PER_TASK, _KEYS_PER_ARC = 4, 20
 
@@ -93,10 +93,11 @@ def measure_edit_response(
     text = rows.text(text_col)
     key = F.struct(rows[id_col].cast("long").alias("id"), F.xxhash64(text).alias("tie"))
     sketched = rows.frame.withColumns({"key": key, "sketch": sketch(text, shingle_words, fraction)})
-    paired = _with_predecessor(sketched, next_text=text, next_sketch=F.col("sketch"))
+    paired = _with_predecessor(sketched, next_text=rows[text_col], next_sketch=F.col("sketch"))
 
     half = F.shiftright(F.length(text), 1)
-    edited = F.concat(F.left(text, F.length(text) - half), F.left("next_text", half))
+    replacement = F.left(valid_text(F.col("next_text")), half)
+    edited = F.concat(F.left(text, F.length(text) - half), replacement)
     compared = paired.withColumn("edited_text", edited).withColumn(
         "edited_sketch", sketch(F.col("edited_text"), shingle_words, fraction)
     )

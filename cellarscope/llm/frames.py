@@ -41,8 +41,8 @@ class Carried:
         return F.col(self.name(column))
 
     def text(self, column: str) -> Column:
-        """A text column as valid UTF-8, with null as the empty text."""
-        return F.coalesce(F.make_valid_utf8(self[column].cast("string")), F.lit(""))
+        """One of the caller's columns as :func:`valid_text`."""
+        return valid_text(self[column])
 
     def finish(self, working: DataFrame, *outputs: str, without: tuple = ()) -> DataFrame:
         """The caller's columns under their own names, then the outputs, which win any clash."""
@@ -132,6 +132,11 @@ def over_group(
     return salted.join(totals.hint("merge"), [key, "salt"]).drop("salt")
 
 
+def valid_text(text: Column) -> Column:
+    """The text as valid UTF-8, with null as the empty text."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it was."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
