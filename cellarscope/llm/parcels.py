@@ -15,17 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellarscope.llm import arrays
+from cellarscope.llm.frames import shuffle_partitions
 
 PARCELS = "address int, sender int, records int, columns array<binary>"
 
 _KEYS_PER_BUCKET = 1_500_000
 _MIN_COMPRESSED_BYTES = 512
+_LEAST_FILL = 1 / 64
 _SHIFT = np.uint64(32)
 
 
 def count_parts(spark: SparkSession, total: float, per_part: float) -> int:
-    """How many blocks or buckets hold ``total``: enough to bound them and to give all tasks one."""
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + 64 * total // per_part)
+    """How many blocks or buckets hold ``total``.
+
+    There are enough to bound each by ``per_part``, and one for every task unless that would leave
+    them nearly empty.
+    """
+    tasks = min(shuffle_partitions(spark), 1 + total // (_LEAST_FILL * per_part))
     return int(max(tasks, -(-total // per_part)))
 
 
@@ -35,11 +41,7 @@ def send(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
     firsts = np.flatnonzero(arrays.run_heads(addresses[order]))
     cuts, width = np.append(firsts, len(order)), len(columns)
     parts = pa.concat_arrays([arrays.binary_column(column[order], cuts) for column in columns])
-    codec = pa.Codec("zstd")
-    is_large = pc.greater_equal(pc.binary_length(parts), _MIN_COMPRESSED_BYTES)
-    packed = [codec.compress(part, asbytes=True) for part in parts.filter(is_large).to_pylist()]
-    parts = pc.replace_with_mask(parts, is_large, pa.array(packed, pa.binary()))
-    by_parcel = parts.take(np.arange(len(parts)).reshape(width, len(firsts)).T.ravel())
+    by_parcel = _compress(parts).take(np.arange(len(parts)).reshape(width, len(firsts)).T.ravel())
     return pa.table(
         {
             "address": addresses[order[firsts]].astype(np.int32),
@@ -52,15 +54,11 @@ def send(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
 
 def receive(parcels: pa.Table, *types) -> tuple[np.ndarray, ...]:
     """The sender of each record in the parcels, then the columns, which have these NumPy types."""
-    counts, codec, columns = parcels["records"].to_numpy(), pa.Codec("zstd"), []
+    counts, columns = parcels["records"].to_numpy(), []
     for number, kind in enumerate(map(np.dtype, types)):
         parts = pc.list_element(parcels["columns"], number).combine_chunks()
-        sizes = counts * kind.itemsize
-        is_large = sizes >= _MIN_COMPRESSED_BYTES
-        packed = zip(parts.filter(is_large).to_pylist(), sizes[is_large].tolist())
-        unpacked = [codec.decompress(part, size, asbytes=True) for part, size in packed]
-        parts = pc.replace_with_mask(parts, pa.array(is_large), pa.array(unpacked, parts.type))
-        columns.append(np.frombuffer(arrays.flat_bytes(parts)[0], kind))
+        data, _ = arrays.flat_bytes(_decompress(parts, counts * kind.itemsize))
+        columns.append(np.frombuffer(data, kind))
     return np.repeat(parcels["sender"].to_numpy(), counts), *columns
 
 
@@ -119,6 +117,20 @@ class KeyCounter:
         return (keys >> _SHIFT) % np.uint64(self.n_buckets) << _SHIFT | keys.astype(np.uint32)
 
 
+def _compress(parts: pa.Array) -> pa.Array:
+    is_large = pc.greater_equal(pc.binary_length(parts), _MIN_COMPRESSED_BYTES)
+    codec = pa.Codec("zstd")
+    packed = [codec.compress(part, asbytes=True) for part in parts.filter(is_large).to_pylist()]
+    return pc.replace_with_mask(parts, is_large, pa.array(packed, parts.type))
+
+
+def _decompress(parts: pa.Array, sizes: np.ndarray) -> pa.Array:
+    is_large, codec = sizes >= _MIN_COMPRESSED_BYTES, pa.Codec("zstd")
+    packed = zip(parts.filter(is_large).to_pylist(), sizes[is_large].tolist())
+    unpacked = [codec.decompress(part, size, asbytes=True) for part, size in packed]
+    return pc.replace_with_mask(parts, pa.array(is_large), pa.array(unpacked, parts.type))
+
+
 def _tally(bucket: int, parcels: pa.Table) -> pa.Table:
     blocks, labels, counts = receive(parcels, np.uint32, np.uint32)
     ranked = np.sort(labels.astype(np.uint64) << _SHIFT | np.arange(len(labels), dtype=np.uint64))
