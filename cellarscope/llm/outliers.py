@@ -24,6 +24,7 @@ from cellarscope.llm import gaussians
 from cellarscope.llm.frames import Carried
 from cellarscope.llm.statistics import STATISTICS, statistic_formulas
 from cellarscope.operators.joins import GroupTable
+from cellarscope.operators.quantiles import QUARTILE_LEVELS, exact_quartiles
 from cellarscope.runtime import checkpoint
 
 MIN_WORDS = 10
@@ -46,6 +47,7 @@ RESOLUTION = {
 _NAMES = tuple(STATISTICS)
 _WIDTH = len(_NAMES)
 _RIDGE = np.diag([RESOLUTION[name] ** 2 for name in _NAMES])
+_GRID = min(RESOLUTION.values()) / 4
 _REWEIGHTING_SHARE = 0.975
 _FINEST_RING, _RINGS_PER_UNIT = 1e-4, 4
 _ESTIMATE = "center array<double>, triangle array<double>, log_determinant double, radius double"
@@ -147,9 +149,15 @@ def _squared_distance() -> Column:
 
 
 def _from_quartiles(vectors: DataFrame, support: float, min_documents: int) -> GroupTable:
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in _NAMES]
-    groups = vectors.groupBy("group").agg(
-        F.count("*").alias("n_total"),
+    # On a grid, even the largest group has only a few distinct values to rank.
+    coarse = vectors.withColumns({name: F.rint(F.col(name) / _GRID) * _GRID for name in _NAMES})
+    quartiles = [
+        F.array(*[F.max(F.when(F.col("feature") == name, F.col(q))) for q in QUARTILE_LEVELS])
+        for name in _NAMES
+    ]
+    by_group = exact_quartiles(coarse, _NAMES, ["group"]).groupBy("group")
+    groups = by_group.agg(
+        F.max("n").alias("n_total"),
         F.array(*quartiles).alias("figures"),
         F.lit(gaussians.chi_square_quantile(min(support, 0.999), _WIDTH)).alias("radius"),
         F.lit(float("inf")).alias("log_determinant"),
