@@ -10,6 +10,7 @@ Ids are stored as a binary column of little-endian unsigned 32-bit integers, whi
 """
 
 from collections.abc import Callable, Iterable
+from typing import TypeAlias
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from cellarscope.llm.vocabulary import Vocabulary
 # The pre-token pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Named as text, because the class itself cannot be sent to tasks with the functions that use it.
+Splitter: TypeAlias = "regex.Pattern"
+
 # The end of a chunk can change this many pre-tokens before it: "'re" cut after "'r" gives two.
 _UNSURE_PIECES = 2
 _PORTION_BYTES = 4 << 20
@@ -100,7 +104,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     return rows.finish(decoded, "decoded")
 
 
-def scan_chunk(splitter: "regex.Pattern", chunk: str, is_last: bool) -> np.ndarray:
+def scan_chunk(splitter: Splitter, chunk: str, is_last: bool) -> np.ndarray:
     """The boundaries of a chunk's pre-tokens from 0 on, as far as its cut end cannot move them."""
     pieces = splitter.findall(chunk)
     if not is_last:
@@ -109,7 +113,7 @@ def scan_chunk(splitter: "regex.Pattern", chunk: str, is_last: bool) -> np.ndarr
 
 
 def stitch(
-    splitter: "regex.Pattern", text: str, scans: Iterable[np.ndarray], chunk_chars: int
+    splitter: Splitter, text: str, scans: Iterable[np.ndarray], chunk_chars: int
 ) -> np.ndarray:
     """The ends of a text's pre-tokens, from the scans of its chunks.
 
@@ -131,7 +135,7 @@ def _scan_in_chunks(
     rows: Carried,
     is_long: Column,
     text_col: str,
-    splitter: "regex.Pattern",
+    splitter: Splitter,
     chunk_chars: int,
     overlap: int,
 ) -> DataFrame:
@@ -150,7 +154,7 @@ def _scan_in_chunks(
         rows.frame.where(is_long)
         .withColumns({"part": F.spark_partition_id(), "key": rows.row_key()})
         .withColumn("chunks", _each_text(cut, "array<string>")(rows.text(text_col)))
-        .select("part", "key", *others, F.posexplode("chunks").alias("number", "chunk"))
+        .select("part", "key", *others, F.posexplode_outer("chunks").alias("number", "chunk"))
         .withColumns({column: F.when(F.col("number") == 0, F.col(column)) for column in others})
         .repartition("part", "key", "number")
         .withColumn("scan", _each_text(scan, "binary")("chunk"))
