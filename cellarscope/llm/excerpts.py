@@ -6,6 +6,7 @@ and such a run of them is an *excerpt*. A *place* is a byte offset in the joined
 """
 
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from cellarscope.llm import arrays
 from cellarscope.llm.suffix_sort import sort_suffixes
 
 MAX_ANCHOR_BYTES = 32
+# The NumPy types of the excerpts that stand for whole texts.
+WHOLE_TEXT_TYPES = np.uint32, np.int32, np.int32, np.int64, (np.uint8, 32)
 
 _POSITIONS_AT_ONCE = 1 << 16
 
@@ -113,6 +116,15 @@ class Anchoring:
         rows *= np.arange(self.width) < (windows + self.window_bytes - 1)[:, None]
         return rows
 
+    def whole_texts(self, text: np.ndarray, offsets: np.ndarray, owners: np.ndarray) -> Excerpts:
+        """Each text that has a window as one excerpt, with its SHA-256 in place of its bytes."""
+        windows = np.diff(offsets) - self.window_bytes + 1
+        rows = np.flatnonzero(windows > 0)
+        digests = b"".join(sha256(text[offsets[row] : offsets[row + 1]]).digest() for row in rows)
+        content = np.frombuffer(digests, WHOLE_TEXT_TYPES[-1])
+        sizes = (column[rows].astype(np.int32) for column in (windows, offsets))
+        return Excerpts(content.view(np.uint32)[:, 0], *sizes, owners[rows], content)
+
 
 def _minimisers(eights: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` out of at most 65,536 positions, the first with the lowest hash."""

@@ -1,16 +1,17 @@
 """Removal of passages that an earlier document already has, by a partitioned suffix array.
 
 Equal windows have equal anchors (see ``excerpts``), so the suffix array falls apart into buckets
-that can be sorted independently. The job has five steps:
+that can be sorted independently. A later copy of a whole text is a repeat from end to end and adds
+no new suffix, so such copies are first set aside by their SHA-256. Five steps follow:
 
-1. Blocks of documents report their anchors.
+1. Blocks of documents report the anchors of all other texts.
 2. Buckets count them. A suffix whose anchor no other document has can match nothing.
 3. Blocks sort their other excerpts, and send one of each kind to its anchor's bucket. Under a very
    frequent anchor, each window goes to the bucket of its own hash instead.
 4. Buckets sort the suffixes. In a run of equal windows, all but the first document's are repeats.
 5. Blocks cut the repeats out.
 
-Hashes only decide where a suffix is sorted. Every removal rests on comparing the bytes themselves.
+Shorter hashes only decide where a suffix is sorted; the sort compares the bytes themselves.
 """
 
 from dataclasses import dataclass
@@ -22,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.llm import arrays
-from cellarscope.llm.excerpts import Anchoring, Excerpts
+from cellarscope.llm.excerpts import WHOLE_TEXT_TYPES, Anchoring, Excerpts
 from cellarscope.llm.frames import Carried, table_builder
 from cellarscope.llm.parcels import KeyCounter, count_parts, deliver, each_group, receive, send
 
 _ROW_BYTES = 100
 _SUFFIXES_AT_ONCE = 1 << 18
 # A note says that the windows at a place are repeats, or else at which place to look that up.
-_NOTE_TYPES = np.int32, np.int16, np.int32
+_NOTE_TYPES = np.int32, np.int32, np.int32
 _REPEAT = -1
 _OUTPUTS = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
@@ -76,9 +77,10 @@ def remove_repeats(
 
     blocks = rows.frame.withColumn("key", rows.row_key())
     blocks = blocks.withColumn("block", F.pmod("key", F.lit(n_blocks)).cast("int"))
-    counts = counter.tally(each_group(blocks, "block", job.post_anchors))
+    copies = each_group(each_group(blocks, "block", job.post_digests), "address", _find_copies)
+    counts = counter.tally(deliver(blocks, copies, job.post_anchors))
     excerpts = deliver(blocks, counts, job.post_excerpts)
-    notes = each_group(excerpts, "address", job.find_repeats)
+    notes = each_group(excerpts, "address", job.find_repeats).union(copies)
     return rows.finish(deliver(blocks, notes, cut, schema), "removed_spans", "kept_bytes")
 
 
@@ -93,10 +95,20 @@ class _Job:
     n_buckets: int
     counter: KeyCounter
 
-    def post_anchors(self, number: int, block: pa.Table) -> pa.Table:
-        """Step 1: report each anchor once per document."""
+    def post_digests(self, number: int, block: pa.Table) -> pa.Table:
+        """Send each distinct text's digest on, and notes on its later copies in the block home."""
+        texts = self.anchoring.whole_texts(*self._open(block))
+        first = texts.first_equals()
+        later, going = texts.take(texts.owners[first] < texts.owners), texts.take(np.unique(first))
+        notes = _send_notes(~number, later.places, later.windows)
+        return pa.concat_tables([notes, send(number, going.keys % self.n_buckets, *going)])
+
+    def post_anchors(self, number: int, block: pa.Table, copies: pa.Table) -> pa.Table:
+        """Step 1: report each anchor once per document that is not a later copy."""
         text, offsets, _ = self._open(block)
         places, _, anchors = self.anchoring.find(text, offsets)
+        is_new = ~_read_notes(copies, len(text))[places]
+        places, anchors = places[is_new], anchors[is_new]
         rows = arrays.row_numbers(np.searchsorted(places, offsets))
         order, heads = arrays.group_within_rows(anchors, rows)
         return self.counter.post(number, anchors[order[heads]])
@@ -133,12 +145,9 @@ class _Job:
         return pa.concat_tables(parcels)
 
     def find_repeats(self, number: int, parcels: pa.Table) -> pa.Table:
-        """Step 4: sort a bucket's suffixes, and tell the blocks which are repeats.
-
-        A block's notes to itself come by a negative address, and are only passed on.
-        """
+        """Step 4: sort a bucket's suffixes, and tell the blocks which are repeats."""
         if number < 0:
-            return parcels.set_column(0, "address", pc.bit_wise_not(parcels["address"]))
+            return _pass_home(parcels)
         blocks, *columns = receive(parcels, *self.anchoring.column_types)
         found = Excerpts(*columns)
 
@@ -186,6 +195,21 @@ class _Job:
         return *arrays.flat_bytes(block[self.text_col]), ids.to_numpy()
 
 
+def _find_copies(number: int, parcels: pa.Table) -> pa.Table:
+    """Tell the blocks which of a bucket's texts a smaller id has as a whole."""
+    if number < 0:
+        return _pass_home(parcels)
+    blocks, *columns = receive(parcels, *WHOLE_TEXT_TYPES)
+    texts = Excerpts(*columns)
+    is_later = texts.owners[texts.first_equals()] < texts.owners
+    return _send_notes(blocks[is_later], texts.places[is_later], texts.windows[is_later])
+
+
+def _pass_home(parcels: pa.Table) -> pa.Table:
+    """Pass on a block's notes to itself, which come by a negative address."""
+    return parcels.set_column(0, "address", pc.bit_wise_not(parcels["address"]))
+
+
 def _send_notes(
     blocks: np.ndarray | int,
     places: np.ndarray,
@@ -204,5 +228,5 @@ def _read_notes(notes: pa.Table, n_places: int) -> np.ndarray:
     echoes, origins = (arrays.ranges(at[~known], windows[~known]) for at in (places, sources))
     # An excerpt can refer to another whose windows, under a frequent anchor, refer onwards.
     for _ in range(2):
-        is_repeat[echoes] = is_repeat[origins]
+        is_repeat[echoes] |= is_repeat[origins]
     return is_repeat

@@ -69,6 +69,15 @@ def test_removal_matches_brute_force(spark, options):
     assert removals(remove_repeats(documents(spark, rows), **options)) == bag(expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 9000, "hot_documents": 2}])
+def test_whole_copies_among_shared_passages(spark, options):
+    draw, rows = random.Random(11), patchwork()[:40]
+    texts = [text for _, text in rows[:8]] + [prose(8), prose(9)[:50], prose(10)[:49]]
+    rows += [(draw.choice([None, 0, 0, draw.randrange(1000)]), text) for text in texts * 6]
+    rows += [(doc_id, prose(12, 8000)) for doc_id in (7, 3, 3, 9, 9)]
+    assert removals(remove_repeats(documents(spark, rows), **options)) == bag(without_repeats(rows))
+
+
 def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
     text = prose(5)
     rows = enumerate([text, f"#{text[10:60]}#", f"#{text[100:149]}#", text[-25:] + text[:25]], 1)
