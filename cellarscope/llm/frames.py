@@ -116,17 +116,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_of(spark: SparkSession, value: str | Column) -> Column:
+    """One of as many salts as there are shuffle partitions, chosen by a hash of the value."""
+    return F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(spark)))
+
+
 def over_group(
     df: DataFrame, key: str, spread_by: str, name: str, merge: Callable, value: str | Column
 ) -> DataFrame:
     """Add to every row ``merge`` (a sum, minimum or maximum) of ``value`` over its group.
 
     Unlike a window over the rows, this splits each group by a salt taken from ``spread_by``, so
-    only one partial result per salt meets in a task. There are as many salts as shuffle
-    partitions. Keys must not be null.
+    only one partial result per salt meets in a task. Keys must not be null.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(df.sparkSession)))
-    salted = df.withColumn("salt", salt)
+    salted = df.withColumn("salt", salt_of(df.sparkSession, spread_by))
     partial = salted.groupBy(key, "salt").agg(merge(value).alias(name))
     totals = partial.withColumn(name, merge(name).over(Window.partitionBy(key)))
     return salted.join(totals.hint("merge"), [key, "salt"]).drop("salt")

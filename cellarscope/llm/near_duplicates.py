@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.llm import arrays
 from cellarscope.llm.components import connected_components
-from cellarscope.llm.frames import Carried, over_group, text_udf
+from cellarscope.llm.frames import Carried, over_group, salt_of, text_udf
 from cellarscope.llm.parcels import KeyCounter, count_parts, deliver, each_group
 from cellarscope.llm.signatures import Similarity, link_texts
 from cellarscope.runtime import checkpoint
@@ -28,6 +28,7 @@ from cellarscope.runtime import checkpoint
 BLOCK_BYTES = 1 << 20
 
 _KEYS_PER_BLOCK = 1 << 19
+_BLOCKS_PER_SHELF = 1 << 10
 
 
 def label_near_duplicates(
@@ -49,9 +50,10 @@ def label_near_duplicates(
     rows = Carried(docs)
     keyed = _with_nodes(rows, id_col, text_col)
     classes = _classify(keyed, rows[id_col], rows.text(text_col), similarity, block_bytes)
-    # Both sides are plain shuffles here, so adaptive execution can split a much-copied text.
-    classes = checkpoint(classes.selectExpr("node", "n_shingles", "keeper.id AS component_id"))
-    labelled = keyed.join(classes.hint("merge"), "node")
+    outputs = "n_shingles", "keeper.id AS component_id"
+    # Salts split a much-copied text; the checkpoint lets adaptive execution split a repeated row.
+    classes = checkpoint(classes.selectExpr("node", "explode(salts) AS salt", *outputs))
+    labelled = keyed.join(classes.hint("merge"), ["node", "salt"])
     labelled = labelled.withColumn("kept", rows[id_col].eqNullSafe(F.col("component_id")))
     return rows.finish(labelled, "n_shingles", "component_id", "kept")
 
@@ -74,12 +76,16 @@ def drop_near_duplicates(
 
 
 def _with_nodes(rows: Carried, id_col: str, text_col: str) -> DataFrame:
-    """Add ``node``, a 128-bit digest of the text, or of the id if the text has no word."""
+    """Add ``node``, a 128-bit digest of the text, or of the id if the text has no word.
+
+    ``id_hash`` and ``salt`` come from the id, and so tell a text's copies apart.
+    """
     text, id_text = rows.text(text_col), F.coalesce(rows[id_col].cast("string"), F.lit(""))
     alone = F.concat(F.lit(b"\xff"), id_text.cast("binary"))
     content = F.when(text.rlike(r"\S"), text.cast("binary")).otherwise(alone)
     node = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
-    return rows.frame.withColumns({"node": node, "id_hash": F.xxhash64(rows[id_col])})
+    salt = salt_of(rows.frame.sparkSession, rows[id_col])
+    return rows.frame.withColumns({"node": node, "id_hash": F.xxhash64(rows[id_col]), "salt": salt})
 
 
 def _one_row_each(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def _one_row_each(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
 def _classify(
     keyed: DataFrame, doc_id: Column, text: Column, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Each ``node`` with its smallest ``id``, ``n_shingles``, and its group's ``keeper``."""
+    """Each ``node`` with its least ``id``, ``n_shingles``, ``salts`` and its group's ``keeper``."""
 
     def sign(texts: pa.Array) -> pa.Array:
         shingles, offsets = similarity.shingle_sets(texts)
@@ -106,18 +112,18 @@ def _classify(
     weight = F.octet_length(text) + 8 * similarity.coordinates
     signed = keyed.withColumn("signed", text_udf(sign, "n_shingles long, signature binary")(text))
     nodes = checkpoint(
-        signed.select("node", "signed.*", weight.alias("weight"), doc_id.alias("id"))
+        signed.select("node", "signed.*", "salt", weight.alias("weight"), doc_id.alias("id"))
         .groupBy("node", "n_shingles", "signature", "weight")
-        .agg(F.min("id").alias("id"))
+        .agg(F.min("id").alias("id"), F.collect_set("salt").alias("salts"))
     )
-    vertices = checkpoint(_post_prefixes(nodes.where("n_shingles > 0"), similarity))
+    vertices = checkpoint(_post_prefixes(nodes.where("n_shingles > 0").drop("salts"), similarity))
     texts = _one_row_each(keyed, vertices.select("node", "id", "vertex"))
     roots = _link(vertices, texts.select("vertex", text.alias("text")), similarity, block_bytes)
 
     rank = F.struct(F.col("id").isNull().alias("lacks_id"), "id", "node")
     members = _with_roots(vertices, roots).select("node", "id", "root")
     keepers = over_group(members, "root", "node", "keeper", F.min, rank).select("node", "keeper")
-    classes = nodes.select("node", "id", "n_shingles").join(keepers.hint("merge"), "node", "left")
+    classes = nodes.drop("signature", "weight").join(keepers.hint("merge"), "node", "left")
     return classes.withColumn("keeper", F.coalesce("keeper", rank))
 
 
@@ -197,7 +203,7 @@ def _link(
 
     # Those who did not reach their hub are dealt apart, so that few blocks hold several groups.
     dealt = deal(_with_roots(around_hubs, roots), F.col("hub"), F.col("root") <= F.col("hub"))
-    return connected_components(roots.union(join_tiles(_seat_strangers(dealt, n_blocks))))
+    return connected_components(roots.union(join_tiles(seat_strangers(dealt, n_blocks))))
 
 
 def _with_roots(vertices: DataFrame, roots: DataFrame) -> DataFrame:
@@ -205,24 +211,48 @@ def _with_roots(vertices: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "vertex"))
 
 
-def _seat_strangers(dealt: DataFrame, n_blocks: int) -> DataFrame:
-    """Each vertex in a ``tile`` with every block in which another group shares one of its lists."""
+def seat_strangers(dealt: DataFrame, n_blocks: int) -> DataFrame:
+    """Each vertex in a ``tile`` with every block in which another group shares one of its lists.
+
+    Args:
+        dealt: Each ``vertex`` with its group's ``root``, its ``block`` and its lists' ``keys``.
+    """
     postings = dealt.select("vertex", "root", "block", F.explode("keys").alias("key"))
-    whole_list = Window.partitionBy("key")
-    mixed_lists = (
-        postings.groupBy("key", "block")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        .withColumn("is_mixed", F.min("low").over(whole_list) < F.max("high").over(whole_list))
-        .where("is_mixed")
-        .withColumn("blocks", F.collect_list(F.struct("block", "low", "high")).over(whole_list))
-        .selectExpr("key", "block", "filter(blocks, b -> b.low < high OR b.high > low) AS blocks")
-    )
     strangers = F.expr("filter(blocks, b -> b.low != root OR b.high != root).block")
     partners = (
-        postings.join(mixed_lists.hint("merge"), ["key", "block"])
-        .groupBy("vertex", "root", "block")
+        postings.join(_blocks_to_meet(postings).hint("merge"), ["key", "block"])
+        .groupBy("vertex", "root", "block", "shelf")
         .agg(F.array_distinct(F.flatten(F.collect_set(strangers))).alias("partners"))
         .withColumn("partner", F.explode("partners"))
     )
     tile = F.least("block", "partner") * n_blocks + F.greatest("block", "partner")
     return partners.select("vertex", "root", tile.alias("tile"))
+
+
+def _blocks_to_meet(postings: DataFrame) -> DataFrame:
+    """Per list and block, the list's ``blocks`` with another group, a bounded ``shelf`` per row.
+
+    Blocks that hold only the list's usual group are never joined with one another, so a huge
+    group costs one step per block and stranger.
+    """
+    whole_list, alike = Window.partitionBy("key"), Window.partitionBy("key", "low", "high")
+    spans = (
+        postings.groupBy("key", "block")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        .withColumn("is_mixed", F.min("low").over(whole_list) < F.max("high").over(whole_list))
+        .where("is_mixed")
+        .withColumn("n_pure", F.count_if(F.col("low") == F.col("high")).over(alike))
+        .withColumn("usual", F.max(F.struct("n_pure", "low")).over(whole_list))
+        .withColumn("is_usual", F.expr("low = usual.low AND high = usual.low"))
+        .selectExpr("key", "is_usual", "struct(block, low, high) AS own")
+    )
+    unusual = spans.where("NOT is_usual").selectExpr("key", "own AS other")
+    there, back = "struct(own, other)", "named_struct('own', other, 'other', own)"
+    return (
+        spans.join(unusual.hint("merge"), "key")
+        .where("other.low < own.high OR other.high > own.low")
+        .selectExpr("key", f"inline(if(is_usual, array({there}, {back}), array({there})))")
+        .selectExpr("key", "own.block", f"other.block DIV {_BLOCKS_PER_SHELF} AS shelf", "other")
+        .groupBy("key", "block", "shelf")
+        .agg(F.sort_array(F.collect_list("other")).alias("blocks"))
+    )

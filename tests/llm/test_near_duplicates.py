@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from cellarscope.llm.components import connected_components
-from cellarscope.llm.near_duplicates import drop_near_duplicates, label_near_duplicates
+from cellarscope.llm.near_duplicates import (
+    drop_near_duplicates,
+    label_near_duplicates,
+    seat_strangers,
+)
 from cellarscope.llm.queries import near_duplicate_groups
 from cellarscope.llm.signatures import PostingLists, Similarity
 from tests.llm.support import (
@@ -19,6 +23,7 @@ from tests.llm.support import (
 )
 
 LABELS = ("doc_id", "n_shingles", "component_id", "kept")
+DEALT = "vertex long, root long, block long, keys array<long>"
 
 
 def tangled_texts() -> list[str]:
@@ -64,6 +69,28 @@ def test_empty_and_cluttered_tables(spark):
     assert_clutter_is_harmless(label_near_duplicates, docs, "node", "vertex", "id", "root")
 
 
+def test_all_strangers_on_a_list_share_a_tile_and_nobody_else_is_seated(spark):
+    draw = random.Random(5)
+    dealt = [
+        (vertex, draw.choice([0, 1, *[2] * 20, 3]), draw.randrange(9), draw.sample(range(40), 2))
+        for vertex in range(200)
+    ]
+    expected = {
+        (vertex, root, 9 * min(block, other_block) + max(block, other_block))
+        for vertex, root, block, keys in dealt
+        for _, other_root, other_block, other_keys in dealt
+        if root != other_root and set(keys) & set(other_keys)
+    }
+    assert bag(seat_strangers(spark.createDataFrame(dealt, DEALT), 9)) == bag(expected)
+
+
+def test_one_stranger_meets_a_group_of_very_many_blocks(spark):
+    blocks = range(30_000)
+    dealt = spark.createDataFrame([(-1, -1, 0, [7]), *[(n, 0, n, [7]) for n in blocks]], DEALT)
+    expected = [seat for n in blocks for seat in ((-1, -1, n), (n, 0, n))]
+    assert bag(seat_strangers(dealt, len(blocks))) == bag(expected)
+
+
 def test_skip_merging_finds_what_counting_finds():
     values = np.random.default_rng(0).choice(3, (200, 64), p=[0.7, 0.2, 0.1])
     signatures = values + 3 * np.arange(64)
