@@ -8,9 +8,11 @@ rows of a table and never leave the cluster.
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cellarscope.functions.geometry import (
     elements,
@@ -72,19 +74,35 @@ def assign_per_group(
 def _fit_in_tasks(
     df: DataFrame, features: Sequence[str], key: str, k: int, stop: StopRule
 ) -> DataFrame:
-    """Fit groups of bounded size. Python is called per batch of groups, not per group."""
-
-    @F.arrow_udf("array<array<double>>")
-    def fit(groups: pa.Array) -> pa.Array:
-        points, sizes = as_points(groups.flatten()), groups.value_lengths().to_numpy()
-        centers, filled = fit_groups(points.astype(float), sizes, k, **vars(stop))
-        return pa.array([group[used].tolist() for group, used in zip(centers, filled)])
-
-    # Lists do not shrink when they are built before the shuffle, so plain rows are shuffled.
-    groups = df.repartition(key).groupBy(key)
-    points = F.collect_list(vector(features)).alias("points")
-    lists = groups.agg(F.count("*").alias("n_total"), points)
-    return lists.select(key, "n_total", fit("points").alias("centers"))
+    """Fit groups of bounded size. Python holds one batch of rows and one group at most."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups, points in _whole_groups(batches):
+            centers, filled = fit_groups(points, groups["n_total"].to_numpy(), k, **vars(stop))
+            kept = pa.array([group[used].tolist() for group, used in zip(centers, filled)])
+            yield from groups.append_column("centers", kept).to_batches()
+
+    # Plain rows are sent, because a batch of one list per group would hold thousands of groups.
+    # The window puts the rows of a group together, and its count tells where the group ends.
+    n_total = F.count("*").over(Window.partitionBy(key)).alias("n_total")
+    rows = df.select(key, n_total, vector(features).alias("point"))
+    schema = rows.drop("point").schema.add("centers", ArrayType(ArrayType(DoubleType())))
+    return rows.mapInArrow(fit, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The groups that end in each batch: their keys and sizes, and all their points."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        sizes, starts, end = rows["n_total"].to_numpy(), [], 0
+        while end < len(sizes) and end + sizes[end] <= len(sizes):
+            starts.append(end)
+            end += sizes[end]
+        if starts:
+            points = as_points(rows["point"][:end].combine_chunks())
+            yield rows.drop_columns("point").take(starts), points.astype(float)
+        unfinished = rows.slice(end).to_batches()
 
 
 def _start_by_cuts(

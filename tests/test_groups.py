@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from cellarscope.functions.geometry import named_elements
-from cellarscope.operators import joins
+from cellarscope.operators import grouped_kmeans, joins
 from cellarscope.operators.grouped_kmeans import assign_per_group, fit_kmeans_per_group
 from cellarscope.operators.joins import large_groups
-from cellarscope.operators.kmeans import StopRule
+from cellarscope.operators.kernels import fit_groups
+from cellarscope.operators.kmeans import UNTIL_STILL, StopRule
 from cellarscope.operators.scaling import robust_scale_per_group
 from cellarscope.plans import (
     evaluation,
@@ -30,6 +31,14 @@ def tiny_broadcasts(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
 
 
+@pytest.fixture
+def batch_rows(spark):
+    setting, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", 50
+    spark.conf.set(setting, rows)
+    yield rows
+    spark.conf.unset(setting)
+
+
 def test_only_heavy_groups_are_broadcast_when_there_are_many(spark, tiny_broadcasts):
     sizes = {None: 40, 1: 30, **dict.fromkeys(range(2, 12), 2), 12: 1}
     keys = [(key,) for key, size in sizes.items() for _ in range(size)]
@@ -92,3 +101,24 @@ def test_a_group_gets_the_same_centres_wherever_it_is_fitted(spark, awkward, k,
         return assigned.groupBy("winery_id", "cluster", *center).count()
 
     assert_rows(clusters(samples.repartition(5), 20), clusters(samples, 10_000).collect())
+
+
+def test_small_groups_are_fitted_whole_but_few_rows_at_a_time(spark, monkeypatch, batch_rows):
+    random = np.random.default_rng(6)
+    sizes = {None: 3 * batch_rows + 1, **{lot: lot for lot in range(1, 2 * batch_rows + 1)}}
+    groups = {lot: random.normal(size=(size, 2)) for lot, size in sizes.items()}
+    rows = [(lot, *point) for lot, values in groups.items() for point in values.tolist()]
+    table = spark.createDataFrame(rows, "lot int, x double, y double").repartition(3)
+    max_rows = batch_rows + max(sizes.values())
+
+    def fit_few_rows(points, *arguments, **stop):
+        if len(points) > max_rows:
+            raise MemoryError(f"{len(points)} rows at once")
+        return fit_groups(points, *arguments, **stop)
+
+    monkeypatch.setattr(grouped_kmeans, "fit_groups", fit_few_rows)
+    models = fit_kmeans_per_group(table, ["x", "y"], "lot").frame
+    assert_rows(models.select("lot", "n_total"), sizes.items())
+    for lot, n_total, found in models.collect():
+        centers, filled = fit_groups(groups[lot], np.array([n_total]), 2, **vars(UNTIL_STILL))
+        np.testing.assert_allclose(found, centers[filled], rtol=0, atol=1e-12)
