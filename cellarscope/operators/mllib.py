@@ -1,19 +1,27 @@
 """MLlib's own scaler and K-means, for users who need its centres or its vector type."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 import numpy as np
 from pyspark.ml import feature
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellarscope.functions.geometry import vector
+from cellarscope.functions.sql_text import quoted
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import pack
 from cellarscope.operators.kmeans import Clustering, measure
 from cellarscope.operators.scaling import RobustScaler
 from cellarscope.operators.seeding import KMeansSpec
+from cellarscope.runtime import cached
+
+# MLlib caches a partition as one block of objects, at about 130 bytes for a row of seven features.
+MAX_PARTITION_ROWS = 500_000
 
 
 def with_ml_vector(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
@@ -31,12 +39,32 @@ def fit_mllib_scaler(df: DataFrame, features: Sequence[str]) -> RobustScaler:
 
 
 def fit_mllib_kmeans(df: DataFrame, features: Sequence[str], spec: KMeansSpec) -> Clustering:
-    """Fit with MLlib's defaults: k-means|| starts, 20 iterations and a tolerance of 0.0001."""
+    """Fit with MLlib's defaults: k-means|| starts, 20 iterations and a tolerance of 0.0001.
+
+    MLlib draws its starts partition by partition. They are those that it draws from ``df`` itself
+    unless a partition has more than ``MAX_PARTITION_ROWS`` rows; then all rows are dealt out anew.
+    """
     scaled = spec.scaler.transform(df) if spec.scaler else df
-    vectors = with_ml_vector(scaled, features).select("features")
-    # MLlib fails on fewer than two rows, which are their own centres.
-    centers = [row.features.toArray() for row in vectors.take(2)]
-    if len(centers) == 2:
-        centers = KMeans(k=spec.k, seed=spec.seed).fit(vectors).clusterCenters()
+    with _in_bounded_partitions(scaled.select(*map(quoted, features))) as rows:
+        vectors = with_ml_vector(rows, features).select("features")
+        # MLlib fails on fewer than two rows, which are their own centres.
+        centers = [row.features.toArray() for row in vectors.take(2)]
+        if len(centers) == 2:
+            centers = KMeans(k=spec.k, seed=spec.seed).fit(vectors).clusterCenters()
     model = ClusterModel(features, np.reshape(centers, (-1, len(features))), spec.scaler)
     return measure(pack(df, features), [model])[0]
+
+
+@contextmanager
+def _in_bounded_partitions(df: DataFrame) -> Iterator[DataFrame]:
+    """All rows, in partitions of at most ``MAX_PARTITION_ROWS``, within a ``with`` block."""
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    n, largest, filled = sizes.agg(F.sum("count"), F.max("count"), F.count("*")).first()
+    if not n or largest <= MAX_PARTITION_ROWS:
+        yield df
+        return
+    # Rows are dealt out only roughly evenly, so the aim is half the limit.
+    partitions = max(ceil(2 * n / MAX_PARTITION_ROWS), filled)
+    # Shuffled rows arrive in any order, and a seed fixes the starts only for a fixed order.
+    with cached(df.repartition(partitions).sortWithinPartitions(*map(quoted, df.columns))) as rows:
+        yield rows

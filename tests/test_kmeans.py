@@ -5,13 +5,14 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from cellarscope.functions import geometry
-from cellarscope.operators import kmeans, seeding
+from cellarscope.operators import kmeans, mllib, seeding
 from cellarscope.operators.assignment import ClusterModel
 from cellarscope.operators.blocks import point_blocks
 from cellarscope.operators.kmeans import UNTIL_STILL, fit_kmeans, fit_many, refine
-from cellarscope.operators.mllib import fit_mllib_kmeans
+from cellarscope.operators.mllib import fit_mllib_kmeans, with_ml_vector
 from cellarscope.operators.scaling import RobustScaler
 from cellarscope.operators.seeding import KMeansSpec
 from tests.support import brute_force
@@ -32,6 +33,22 @@ def blobs():
     return corners[random.integers(3, size=900)] + random.normal(size=(900, 2))
 
 
+@pytest.fixture
+def mllib_inputs(monkeypatch):
+    """The points of each partition of every table that MLlib fits, under a limit of 100 rows."""
+    inputs = []
+
+    class RecordingKMeans(KMeans):
+        def fit(self, vectors):
+            partitions = vectors.rdd.glom().collect()
+            inputs.append([[list(row.features) for row in rows] for rows in partitions])
+            return super().fit(vectors)
+
+    monkeypatch.setattr(mllib, "KMeans", RecordingKMeans)
+    monkeypatch.setattr(mllib, "MAX_PARTITION_ROWS", 100, raising=False)
+    return inputs
+
+
 def test_separate_groups_get_the_centres_that_mllib_finds(spark, blobs):
     table = table_of(spark, blobs)
     theirs = fit_mllib_kmeans(table, FEATURES, KMeansSpec(3)).model.centers
@@ -40,6 +57,24 @@ def test_separate_groups_get_the_centres_that_mllib_finds(spark, blobs):
         assert ours == close_to(theirs[theirs[:, 0].argsort()])
 
 
+def test_mllib_gets_every_row_in_bounded_partitions_of_fixed_order(spark, blobs, mllib_inputs):
+    values = np.vstack([blobs, np.zeros((600, 2))])
+    fit = fit_mllib_kmeans(table_of(spark, values).coalesce(1), FEATURES, KMeansSpec(3))
+    (partitions,) = mllib_inputs
+    assert max(map(len, partitions)) <= 100
+    assert all(points == sorted(points) for points in partitions)
+    assert sorted(point for points in partitions for point in points) == sorted(values.tolist())
+    assert_settled(values, fit.model.centers, k=3, max_gain=0)
+
+
+def test_mllib_gets_small_partitions_as_they_are(spark, blobs, mllib_inputs):
+    table = spark.createDataFrame(spark.sparkContext.parallelize(blobs.tolist(), 9), FEATURES)
+    fit = fit_mllib_kmeans(table, FEATURES, KMeansSpec(5))
+    assert mllib_inputs == [blobs.reshape(9, 100, 2).tolist()]
+    direct = KMeans(k=5, seed=1).fit(with_ml_vector(table, FEATURES).select("features"))
+    assert fit.model.centers == close_to(np.array(direct.clusterCenters()))
+
+
 def test_sharing_passes_does_not_change_a_fit(spark, blobs):
     scaler = RobustScaler(tuple(FEATURES), (0.5, 40.0), len(blobs))
     specs = [KMeansSpec(2), KMeansSpec(5, seed=2), KMeansSpec(4, scaler=scaler)]
